@@ -49,14 +49,14 @@ def fill_with_medians(sessions: Grouped, columns: Sequence[str]) -> DataFrame:
 def impute_results(results: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Fill the times, positions, points and lap counts of result lines, but for ``exclude``."""
     require_columns(results, ["abbreviation"], "results")
-    columns = [name for name in FILLABLE_RESULT_COLUMNS if name not in exclude]
+    columns = _without(FILLABLE_RESULT_COLUMNS, exclude)
     return fill_with_medians(group_rows(results, SESSION), columns)
 
 
 def impute_laps(laps: DataFrame, results: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Name laps by their car number and fill their times and measures, but for ``exclude``."""
     require_columns(results, ["abbreviation", "driver_number"], "results")
-    columns = [name for name in FILLABLE_LAP_COLUMNS if name not in exclude]
+    columns = _without(FILLABLE_LAP_COLUMNS, exclude)
     return fill_with_medians(laps_by_session(laps, results), columns)
 
 
@@ -67,3 +67,8 @@ def fill_report(filled: DataFrame, table_kind: str) -> DataFrame:
         F.count_if(F.isnull("abbreviation")).alias("n_unnamed"),
         *(F.sum(name).alias(name) for name in FILL_COUNTS),
     )
+
+
+def _without(columns: Sequence[str], exclude: Sequence[str]) -> list[str]:
+    """``exclude`` names columns as the input tables do, so durations have no suffix there."""
+    return [name for name in columns if name.removesuffix("_us") not in exclude]

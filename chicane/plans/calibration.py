@@ -2,13 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from chicane.models.calibration import CALIBRATORS, apply_calibrators, fit_calibrators
+from chicane.models.calibration import CALIBRATORS, Calibrator, apply_calibrators, fit_calibrators
 from chicane.operators.metrics import labelled, reliability
 from chicane.operators.splits import in_split
 from chicane.runtime import concurrently
-from chicane.sources.folders import Folder, next_version
+from chicane.sources.folders import Folder, committed_versions, next_version
 
 
 def calibrate_scores(scores: DataFrame, method: str, target: str) -> DataFrame:
@@ -25,6 +25,14 @@ def calibrate_scores(scores: DataFrame, method: str, target: str) -> DataFrame:
     return apply_calibrators(scores, calibrators)
 
 
+def load_calibrators(spark: SparkSession, target: str) -> dict[str, Calibrator]:
+    """The calibrators that ``calibrate_scores`` last saved in ``target``, by model name."""
+    for version, details in committed_versions(Folder(spark, target)):
+        kind = CALIBRATORS[details["method"]]
+        return {name: kind.load(version.folder / own) for name, own in details["folders"].items()}
+    raise FileNotFoundError(f"No calibrators in {target}")
+
+
 def compare_calibrations(scores: DataFrame) -> DataFrame:
     """Each model's test losses under every ``calibration``, and under ``none``."""
     fits = (partial(fit_calibrators, scores.where(in_split("val")), name) for name in CALIBRATORS)

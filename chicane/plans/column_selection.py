@@ -57,7 +57,7 @@ def _kept_text(files: DataFrame, kind: str) -> DataFrame:
 def _column_report(files: DataFrame) -> DataFrame:
     kept, missing = F.col("header"), F.array()
     for kind, columns in _KEPT_COLUMNS.items():
-        names = (f"nvl2({column.position_sql()}, '{column.name}', NULL)" for column in columns)
+        names = (f"if({column.is_present_sql()}, '{column.name}', NULL)" for column in columns)
         present = F.expr(f"array_compact(array({', '.join(names)}))")
         is_kind = F.col("table_kind") == kind
         kept = F.when(is_kind, present).otherwise(kept)

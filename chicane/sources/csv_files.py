@@ -16,6 +16,7 @@ from chicane.operators.grouping import latest_rows
 # Field texts that stand for a missing value.
 MISSING_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "nan", "None"]
 
+_BYTE_ORDER_MARK = r"^\x{FEFF}"
 # A field with its closing comma. Possessive quantifiers keep very long fields off the stack.
 _FIELD = r'\G((?:"[^"]*+"|[^,"]++)*+),'
 
@@ -33,15 +34,21 @@ class CsvColumn:
     any_case: bool = False
     default: str | None = None
 
+    def is_present_sql(self) -> str:
+        """SQL for whether the file's ``header`` has the column."""
+        return f"({' OR '.join(f'array_contains({search})' for search in self._searches())})"
+
     def position_sql(self) -> str:
         """SQL for the column's place in ``header``, from 1; null if the file lacks it."""
-        if self.any_case:
-            tests = (rf"name RLIKE r'(?i)^\Q{header}\E\z'" for header in self.headers)
-            searches = [f"transform(header, name -> {test}), true" for test in tests]
-        else:
-            searches = [f"header, '{header}'" for header in self.headers]
-        places = (f"nullif(int(array_position({search})), 0)" for search in searches)
-        return f"coalesce({', '.join(places)})"
+        cases = (f"WHEN array_contains({s}) THEN int(array_position({s}))" for s in self._searches())
+        return f"CASE {' '.join(cases)} END"
+
+    def _searches(self) -> list[str]:
+        """Per header: the array to search and the element to find, as SQL arguments."""
+        if not self.any_case:
+            return [f"header, '{header}'" for header in self.headers]
+        tests = (rf"name RLIKE r'(?i)^\Q{header}\E\z'" for header in self.headers)
+        return [f"transform(header, name -> {test}), true" for test in tests]
 
 
 def scan_folder(spark: SparkSession, folder: str, series_id: int) -> DataFrame:
@@ -64,23 +71,21 @@ def current_files(files: DataFrame, path_pattern: str) -> DataFrame:
 
 def split_files(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by ``header``, null if there is none, and the later ``lines``."""
-    text = r"regexp_replace(file_text, r'^﻿', '')"
-    lines = F.expr(rf"array_remove(split({text}, r'\r?\n'), '')")
-    parts = {
-        "header": F.expr(_fields_sql("get(_lines, 0)")),
-        "lines": F.expr("slice(_lines, 2, array_size(_lines))"),
-    }
-    return files.withColumn("_lines", lines).withColumns(parts).drop("file_text", "_lines")
+    lines = F.array_remove(F.split(F.regexp_replace("file_text", _BYTE_ORDER_MARK, ""), r"\r?\n"), "")
+    header, later = _fields_sql("get(_lines, 0)"), "slice(_lines, 2, array_size(_lines))"
+    # As plain columns these would be copied into every later filter and split the text again.
+    parts = f"inline(array(struct({header} AS header, {later} AS lines)))"
+    return files.withColumn("_lines", lines).selectExpr("*", parts).drop("file_text", "_lines")
 
 
 def has_any(columns: Sequence[CsvColumn]) -> Column:
     """Whether the file's header holds at least one of the columns."""
-    return F.expr(" OR ".join(f"{column.position_sql()} IS NOT NULL" for column in columns))
+    return F.expr(" OR ".join(column.is_present_sql() for column in columns))
 
 
 def has_all(columns: Sequence[CsvColumn]) -> Column:
     """Whether the file's header holds all of the columns."""
-    return F.expr(" AND ".join(f"{column.position_sql()} IS NOT NULL" for column in columns))
+    return F.expr(" AND ".join(column.is_present_sql() for column in columns))
 
 
 def record_count() -> Column:

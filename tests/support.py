@@ -7,7 +7,9 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +30,16 @@ ROW_DEFAULTS = {
     "issued_at": START,
     "modified_at": START,
 }
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+type Rows = Iterable[Mapping[str, Any]]
 
 
 def data_dir(name: str) -> str:
@@ -43,18 +55,29 @@ def duration(seconds: float | None) -> str | None:
     return None if seconds is None else f"0 days {START + timedelta(seconds=seconds):%H:%M:%S.%f}"
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping[str, Any]]) -> DataFrame:
-    """A small DataFrame from tuples, or from mappings that may leave columns out."""
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     struct = StructType.fromDDL(schema)
-    named = [row if isinstance(row, Mapping) else dict(zip(struct.names, row)) for row in rows]
+    named = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def input_rows(spark: SparkSession, table: InputTable, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
-    """Rows of an input table. Ids count up, and all rows share one race unless they say otherwise."""
+def input_table(table: InputTable, rows: Rows) -> pa.Table:
+    """Rows of an input table. Ids count up, and all rows share one race unless they name another."""
     id_column = next(iter(table.types))
-    filled = ({id_column: n, **ROW_DEFAULTS, **row} for n, row in enumerate(rows, start=1))
-    return frame(spark, table.schema, filled)
+    filled = [{id_column: n, **ROW_DEFAULTS, **row} for n, row in enumerate(rows, start=1)]
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in table.types.items()})
+    return pa.Table.from_pylist(filled, schema)
+
+
+def input_rows(spark: SparkSession, table: InputTable, rows: Rows) -> DataFrame:
+    return spark.createDataFrame(input_table(table, rows))
+
+
+def write_input(folder: Path, table: InputTable, rows: Rows) -> str:
+    """Store rows as an input table of a data folder, and return that folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(input_table(table, rows), table.path(str(folder)))
+    return str(folder)
 
 
 def values(rows: DataFrame, *columns: str) -> list:
@@ -72,6 +95,13 @@ def assert_has(row: Mapping[str, Any], **expected: Any) -> None:
     assert {name: row[name] for name in expected} == pytest.approx(expected, abs=1e-6)
 
 
+def roc_auc(scored: Iterable[tuple[int, float]]) -> float:
+    """The share of (winner, other) pairs that the scores put in order, counted pair by pair."""
+    labels, scores = np.array(list(scored)).T
+    differences = scores[labels == 1, None] - scores[None, labels == 0]
+    return float((np.sign(differences) + 1).mean() / 2)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
