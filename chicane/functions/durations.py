@@ -33,16 +33,10 @@ def duration_micros(name: str) -> Column:
 def duration_text(name: str) -> Column:
     """Microseconds as ``D days HH:MM:SS.ffffff``, which ``duration_micros`` reads back."""
     micros = f"floor(`{name}`)"
-    of_day = f"pmod({micros}, {MICROS_PER_DAY})"
-    seconds = f"({of_day} div {MICROS_PER_SECOND})"
-    return F.expr(
-        f"""concat(
-            string(({micros} - {of_day}) div {MICROS_PER_DAY}), ' days ', if({micros} < 0, '+', ''),
-            lpad(string({seconds} div 3600), 2, '0'), ':',
-            lpad(string({seconds} div 60 % 60), 2, '0'), ':',
-            lpad(string({seconds} % 60), 2, '0'), '.',
-            lpad(string({of_day} % {MICROS_PER_SECOND}), 6, '0'))"""
-    )
+    days = f"floor({micros} / {MICROS_PER_DAY})"
+    instant = f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01')"
+    time_of_day = f"date_format({instant}, 'HH:mm:ss.SSSSSS')"
+    return F.expr(f"concat({days}, if({micros} < 0, ' days +', ' days '), {time_of_day})")
 
 
 def clock_seconds(name: str) -> Column:

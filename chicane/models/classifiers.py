@@ -80,6 +80,7 @@ CLASSIFIERS = {
             "maxDepth": DEEPEST_TREE,
             "minInstancesPerNode": 1,
             "featureSubsetStrategy": "sqrt",
+            "cacheNodeIds": True,
         },
         size_param="numTrees",
         balanced_weights=True,

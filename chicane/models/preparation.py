@@ -108,8 +108,9 @@ class Preparation:
             (f"'{rule.feature}=' || {rule.value_column}", f"if({rule.slot_column} >= 0, 1D, NULL)")
             for rule in self.categorical
         ]
-        structs = (f"struct({name} encoded_feature, {value} feature_value)" for name, value in cells)
-        matrix = self._with_slots(rows).selectExpr(*keep, f"inline(array({', '.join(structs)}))")
+        structs = ", ".join(f"struct({name}, {value})" for name, value in cells)
+        kind = "array<struct<encoded_feature: string, feature_value: double>>"
+        matrix = self._with_slots(rows).selectExpr(*keep, f"inline(CAST(array({structs}) AS {kind}))")
         return matrix.where("feature_value IS NOT NULL")
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:

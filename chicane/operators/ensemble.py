@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.text import json_number
 from chicane.keys import CODED_EVENT
+from chicane.operators.frames import aggregate
 from chicane.operators.grouping import Grouped, group_rows, top_rows
 from chicane.operators.race_metrics import DEFAULT_KS, TIE_DECIMALS, favourites_first, hit_rates
 
@@ -68,8 +69,8 @@ def model_ranks(scores: DataFrame) -> DataFrame:
 
 def minmax_scores(scores: DataFrame) -> DataFrame:
     """Add ``scaled_score``: each model's scores stretched to [0, 1) within each event."""
-    bounds = {"_low": F.min("y_proba"), "_high": F.max("y_proba")}
-    bounded = group_rows(scores, EVENT_MODEL).with_aggregates(bounds).rows()
+    bounds = {"_low": "min(y_proba)", "_high": "max(y_proba)"}
+    bounded = group_rows(scores, EVENT_MODEL).with_figures(bounds).rows()
     scaled = F.expr(f"(y_proba - _low) / (_high - _low + {MINMAX_EPSILON}D)")
     return bounded.withColumn("scaled_score", scaled).drop(*bounds)
 
@@ -155,8 +156,7 @@ def _fuse(
 ) -> DataFrame:
     if weights is not None:
         scores = scores.join(weights.select(*EVENT_MODEL, "weight"), EVENT_MODEL)
-    named = (F.expr(f"{sql} AS `{name}`") for name, sql in figures.items())
-    return scores.groupBy(*CODED_EVENT, *entrant).agg(*named)
+    return aggregate(scores, [*CODED_EVENT, *entrant], figures)
 
 
 def _fuse_by_mode(

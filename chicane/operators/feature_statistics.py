@@ -52,7 +52,7 @@ def category_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
     most_frequent = "min_by(category, struct(category IS NULL, -n_train, category))"
     return (
         group_rows(counts, ["feature"])
-        .with_aggregates({"n_rows": F.sum("n_train"), "fill_category": F.expr(most_frequent)})
+        .with_figures({"n_rows": "sum(n_train)", "fill_category": most_frequent})
         .where("category IS NOT NULL")
         .transform(lambda rows: rows.withColumn("categories", F.lit(1)))
         .with_running_totals(["category"], ["categories", "n_train"])

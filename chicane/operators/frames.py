@@ -28,6 +28,11 @@ def with_nan_as_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in doubles})
 
 
+def aggregate(rows: DataFrame, keys: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
+    """One row per group: its keys, and each figure's SQL under the figure's name."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in figures.items()))
+
+
 def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

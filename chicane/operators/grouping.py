@@ -8,17 +8,21 @@ give the same answer.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chicane.operators import slicing
-from chicane.operators.frames import join_null_safe, union_by_name
+from chicane.operators.frames import aggregate, join_null_safe, union_by_name
 from chicane.operators.slicing import Order, OrderStatistic
-from chicane.runtime import checkpoint
+from chicane.runtime import checkpoint, materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.chicane.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
+DEFAULT_MAX_GROUP_ROWS = 500_000
+# Up to this many oversized groups are picked by a filter, which reaches the scan, and not a join.
+MAX_FILTERED_GROUPS = 16
 MAX_BROADCAST_ROWS = 50_000
 
 type Step = Callable[[DataFrame], DataFrame]
@@ -53,17 +57,20 @@ def group_rows(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None =
 
     ``counts`` is an optional cheaper stand-in for ``rows``: the keys and a ``count`` to add up.
     """
+    keys = list(keys)
     counts = rows.select(*keys, F.lit(1).alias("count")) if counts is None else counts
-    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("count"))
-    oversized = checkpoint(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)))
-    if oversized.isEmpty():
-        return Grouped(list(keys), [rows], None)
-    oversized = _broadcast_if_few(oversized.select(*keys))
-    return Grouped(
-        list(keys),
-        whole=[join_null_safe(rows, oversized, keys, "left_anti")],
-        oversized=join_null_safe(rows, oversized, keys, "left_semi"),
-    )
+    sizes = aggregate(counts, keys, {"count": "sum(count)"})
+    too_large = sizes.where(F.col("count") > max_group_rows(rows.sparkSession))
+    too_large = checkpoint(too_large.select(keys))
+    listed = too_large.take(MAX_FILTERED_GROUPS + 1)
+    if not listed:
+        return Grouped.of_small_groups(rows, keys)
+    if len(listed) <= MAX_FILTERED_GROUPS:
+        is_oversized = reduce(or_, map(_has_key, listed))
+        return Grouped(keys, [rows.where(~is_oversized)], rows.where(is_oversized))
+    too_large = _broadcast_if_few(too_large)
+    whole = join_null_safe(rows, too_large, keys, "left_anti")
+    return Grouped(keys, [whole], join_null_safe(rows, too_large, keys, "left_semi"))
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
@@ -92,12 +99,18 @@ class Grouped:
     whole: list[DataFrame]
     oversized: DataFrame | None
 
+    @classmethod
+    def of_small_groups(cls, rows: DataFrame, keys: Sequence[str]) -> "Grouped":
+        """Group rows without counting them, where no group can be oversized."""
+        return cls(list(keys), [rows], None)
+
     @property
     def columns(self) -> list[str]:
         return self.whole[0].columns
 
     def rows(self) -> DataFrame:
-        return union_by_name(self.whole if self.oversized is None else [*self.whole, self.oversized])
+        parts = self.whole if self.oversized is None else [*self.whole, self.oversized]
+        return union_by_name(parts)
 
     def transform(self, step: Step, oversized_step: Step | None = None) -> "Grouped":
         """Apply a step that neither mixes groups nor enlarges them."""
@@ -107,6 +120,16 @@ class Grouped:
     def where(self, condition: Column | str) -> "Grouped":
         return self.transform(lambda rows: rows.where(condition))
 
+    def narrow(self, columns: Sequence[str]) -> "Grouped":
+        """Keep the keys and those ``columns`` that exist, and store the oversized groups.
+
+        Figures of oversized groups take several passes, which then read neither the other groups
+        nor the other columns.
+        """
+        kept = [name for name in self.columns if name in self.keys or name in columns]
+        narrowed = self.transform(lambda rows: rows.select(kept))
+        return narrowed.transform(lambda rows: rows, materialize)
+
     def regroup(self, keys: Sequence[str]) -> "Grouped":
         """Switch to other keys, which must include those that were counted."""
         return replace(self, keys=list(keys))
@@ -119,28 +142,15 @@ class Grouped:
         pieces = group_rows(self.oversized, keys)
         return Grouped(keys, self.whole + pieces.whole, pieces.oversized)
 
-    def with_aggregates(self, aggregates: Mapping[str, Column]) -> "Grouped":
-        """Give every row aggregates of its group."""
+    def with_figures(self, figures: Mapping[str, str | OrderStatistic]) -> "Grouped":
+        """Give every row aggregates and exact quantiles of its group."""
 
         def joined(rows: DataFrame) -> DataFrame:
-            named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-            return self._attach(rows, rows.groupBy(self.keys).agg(*named))
-
-        windowed = {name: value.over(self._window()) for name, value in aggregates.items()}
-        return self.transform(lambda rows: rows.withColumns(windowed), joined)
-
-    def with_quantiles(self, quantiles: Mapping[str, tuple[str, float]]) -> "Grouped":
-        """Give every row exact quantiles of its group, each stated as (column, fraction)."""
-
-        def joined(rows: DataFrame) -> DataFrame:
-            statistics = {name: quantile(*spec) for name, spec in quantiles.items()}
-            return self._attach(rows, slicing.order_statistics(rows, self.keys, statistics))
+            per_group = checkpoint(_summarise_oversized(rows, self.keys, figures))
+            return join_null_safe(rows, _broadcast_if_few(per_group), self.keys, "left")
 
         group = self._window()
-        windowed = {
-            name: F.expr(f"percentile(`{column}`, {fraction!r}D)").over(group)
-            for name, (column, fraction) in quantiles.items()
-        }
+        windowed = {name: _window_function(figure).over(group) for name, figure in figures.items()}
         return self.transform(lambda rows: rows.withColumns(windowed), joined)
 
     def with_running_totals(self, order: Order, counts: Sequence[str]) -> "Grouped":
@@ -190,15 +200,25 @@ class Grouped:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys)
 
-    def _attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
-        return join_null_safe(rows, _broadcast_if_few(checkpoint(per_group)), self.keys, "left")
+
+def _has_key(key: Row) -> Column:
+    return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in key.asDict().items()))
 
 
 def _broadcast_if_few(per_group: DataFrame) -> DataFrame:
-    """Broadcast a row per oversized group, unless they are so many that a shuffle spreads well."""
+    """Broadcast a row per oversized group, unless there are too many of them for that."""
     return F.broadcast(per_group) if per_group.count() <= MAX_BROADCAST_ROWS else per_group
 
 
+def _window_function(figure: str | OrderStatistic) -> Column:
+    match figure:
+        case str(sql):
+            return F.expr(sql)
+        case OrderStatistic(column, fraction, offset=0):
+            return F.expr(f"percentile(`{column}`, {fraction!r}D)")
+    raise ValueError(f"{figure} is available in summaries only")
+
+
 def _summarise_whole(rows: DataFrame, keys: list[str], figures: Mapping[str, Figure]) -> DataFrame:
     """These groups are known to be small, so each may gather its values in an array."""
     aggregates, results = {}, []
@@ -216,13 +236,13 @@ def _summarise_whole(rows: DataFrame, keys: list[str], figures: Mapping[str, Fig
             case _:
                 aggregates[name] = figure
         results.append(result)
-    return _aggregate(rows, keys, aggregates).selectExpr(*keys, *results)
+    return aggregate(rows, keys, aggregates).selectExpr(*keys, *results)
 
 
 def _summarise_oversized(
     rows: DataFrame, keys: list[str], figures: Mapping[str, Figure]
 ) -> DataFrame:
-    aggregates, statistics = {"_n_rows": "count(*)"}, {}
+    aggregates, statistics = {}, {}
     for name, figure in figures.items():
         match figure:
             case OrderStatistic():
@@ -231,12 +251,8 @@ def _summarise_oversized(
                 aggregates[name] = f"count(DISTINCT {column})"
             case _:
                 aggregates[name] = figure
-    summary = _aggregate(rows, keys, aggregates)
+    parts = [aggregate(rows, keys, aggregates)] if aggregates else []
     if statistics:
-        picked = slicing.order_statistics(rows, keys, statistics)
-        summary = join_null_safe(summary, picked, keys, "left")
+        parts.append(slicing.order_statistics(rows, keys, statistics))
+    summary = reduce(lambda left, right: join_null_safe(left, right, keys, "inner"), parts)
     return summary.select(*keys, *figures)
-
-
-def _aggregate(rows: DataFrame, keys: list[str], aggregates: Mapping[str, str]) -> DataFrame:
-    return rows.groupBy(keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))

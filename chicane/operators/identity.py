@@ -1,11 +1,9 @@
 """Telling whose lap is whose. A car number means something only within its event."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chicane.keys import EVENT_CAR, EVENT_DRIVER, QUALIFYING, RACE, SESSION, in_session
+from chicane.keys import EVENT, EVENT_CAR, EVENT_DRIVER, QUALIFYING, RACE, SESSION, in_session
 from chicane.operators.frames import with_absent_as_null
 from chicane.operators.grouping import Grouped, group_rows
 
@@ -49,11 +47,16 @@ def identify_laps(laps: DataFrame, results: DataFrame) -> DataFrame:
 
 def laps_by_driver(laps: DataFrame, results: DataFrame, session_code: str) -> Grouped:
     """The identified laps of the qualifying or race sessions, grouped by event and driver."""
-    return _group_named(
-        laps.where(in_session(session_code)),
-        lambda rows: identify_laps(rows, results).where("abbreviation IS NOT NULL"),
-        EVENT_DRIVER,
-    )
+
+    def named(rows: DataFrame) -> DataFrame:
+        return identify_laps(rows, results).where("abbreviation IS NOT NULL")
+
+    laps = laps.where(in_session(session_code))
+    # A driver has no more laps than the session, so only oversized sessions need a closer count.
+    crowded = group_rows(laps, EVENT).oversized
+    if crowded is None:
+        return Grouped.of_small_groups(named(laps), EVENT_DRIVER)
+    return group_rows(named(laps), EVENT_DRIVER, counts=named(_lap_counts(crowded)))
 
 
 def laps_by_session(laps: DataFrame, results: DataFrame) -> Grouped:
@@ -61,17 +64,15 @@ def laps_by_session(laps: DataFrame, results: DataFrame) -> Grouped:
 
     A lap of an unknown car stays, with a null abbreviation.
     """
-    cars = car_drivers(results)
-    return _group_named(
-        with_absent_as_null(laps, LAP_IDENTITY_TYPES),
-        lambda rows: rows.join(cars, SESSION_CAR, "left"),
-        SESSION,
-    )
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.join(car_drivers(results), SESSION_CAR, "left")
+
+    laps = with_absent_as_null(laps, LAP_IDENTITY_TYPES)
+    return group_rows(named(laps), SESSION, counts=named(_lap_counts(laps.drop("driver"))))
 
 
-def _group_named(
-    laps: DataFrame, name: Callable[[DataFrame], DataFrame], keys: Sequence[str]
-) -> Grouped:
-    """Name and group laps. Group sizes come from naming the far fewer lap counts per car."""
+def _lap_counts(laps: DataFrame) -> DataFrame:
+    """Lap counts by identity: far fewer rows to name than the laps themselves."""
     identity = [column for column in LAP_IDENTITY_TYPES if column in laps.columns]
-    return group_rows(name(laps), keys, counts=name(laps.groupBy(*SESSION, *identity).count()))
+    return laps.groupBy(*SESSION, *identity).count()

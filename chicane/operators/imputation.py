@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chicane.keys import SESSION
 from chicane.operators.frames import require_columns
-from chicane.operators.grouping import Grouped, group_rows
+from chicane.operators.grouping import Grouped, group_rows, quantile
 from chicane.operators.identity import laps_by_session
 from chicane.sources.tables import LAP_DURATIONS, LAP_MEASURES, RESULT_DURATIONS, RESULT_MEASURES
 
@@ -29,12 +29,13 @@ def fill_with_medians(sessions: Grouped, columns: Sequence[str]) -> DataFrame:
     Both medians are exact and use only original values. A session's unnamed rows form one group.
     """
     columns = [name for name in columns if name in sessions.columns]
-    session_medians = {f"_field_{name}": (name, 0.5) for name in columns}
-    own_medians = {f"_own_{name}": (name, 0.5) for name in columns}
+    session_medians = {f"_field_{name}": quantile(name, 0.5) for name in columns}
+    own_medians = {f"_own_{name}": quantile(name, 0.5) for name in columns}
     with_medians = (
-        sessions.with_quantiles(session_medians)
+        sessions.narrow(sessions.columns)
+        .with_figures(session_medians)
         .subdivide("abbreviation")
-        .with_quantiles(own_medians)
+        .with_figures(own_medians)
         .rows()
     )
 

@@ -36,6 +36,8 @@ QUALIFYING_FEATURES = [
     "q_best_compound",
 ]
 
+_TYRE_INPUTS = ["lap_id", "lap_number", "stint", "compound"]
+_RACE_INPUTS = [*_TYRE_INPUTS, *(f"{name}_us" for name in SECTOR_TIMES), *LAP_SPEEDS]
 _OPTIONAL_TYPES = {
     **{f"{name}_us": "bigint" for name in SECTOR_TIMES},
     **dict.fromkeys(["lap_number", "stint", *LAP_SPEEDS], "double"),
@@ -93,7 +95,7 @@ def race_pace(laps: Grouped) -> DataFrame:
 
 def tyre_strategy(laps: Grouped) -> DataFrame:
     """Stints, stops and compounds over valid race laps. Lap counts are null if no tyre is known."""
-    tyres = _summarise(valid_race_laps(laps), _TYRE_FIGURES)
+    tyres = _summarise(valid_race_laps(laps, _TYRE_INPUTS), _TYRE_FIGURES)
     return tyres.selectExpr("*", _PIT_STOPS).select(*laps.keys, *TYRE_COLUMNS)
 
 
@@ -105,7 +107,7 @@ def race_features(laps: Grouped) -> DataFrame:
         **{f"avg_sector{sector}_us": f"avg(sector{sector}_time_us)" for sector in (1, 2, 3)},
         **_top_speeds("race"),
     }
-    features = pace_summary(valid_race_laps(laps), "race", figures)
+    features = pace_summary(valid_race_laps(laps, _RACE_INPUTS), "race", figures)
     return features.selectExpr("*", _PIT_STOPS).select(*laps.keys, *RACE_FEATURES)
 
 

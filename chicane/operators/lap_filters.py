@@ -1,5 +1,7 @@
 """Deciding which laps show a car's true pace."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ FENCE_WIDTH = 1.5
 MIN_LAPS_FOR_QUARTILES = 3
 
 VALIDITY_TYPES = {"lap_time_us": "bigint", "deleted": "boolean"}
-QUARTILES = {"p25_us": ("lap_time_us", 0.25), "p75_us": ("lap_time_us", 0.75)}
+QUARTILES = {"p25_us": quantile("lap_time_us", 0.25), "p75_us": quantile("lap_time_us", 0.75)}
+FENCE_FIGURES = {"n_timed": "count(lap_time_us)", **QUARTILES}
 
 # Why a lap is left out of the features, in the order in which the reasons are tried.
 REJECTIONS = {
@@ -37,36 +40,32 @@ def valid_qualifying_laps(laps: DataFrame) -> DataFrame:
 
 def with_best_lap_flag(laps: Grouped) -> DataFrame:
     """Add ``is_best``, which marks every lap that equals its group's shortest time."""
-    with_best = laps.with_aggregates({"_best": F.min("lap_time_us")}).rows()
+    with_best = laps.with_figures({"_best": "min(lap_time_us)"}).rows()
     return with_best.withColumn("is_best", F.expr("lap_time_us = _best")).drop("_best")
 
 
 def race_fences(laps: Grouped) -> DataFrame:
     """Each group's outlier fence ``low_us`` to ``high_us``, with the figures it comes from."""
-    quartiles = {name: quantile(*spec) for name, spec in QUARTILES.items()}
-    figures = laps.transform(_judgeable).summarise({"n_timed": "count(lap_time_us)", **quartiles})
-    return _with_fence(figures)
-
-
-def with_race_fence(laps: Grouped) -> Grouped:
-    """Give every lap its group's fence. Deleted and mistimed laps count towards the quartiles."""
-    return (
-        laps.transform(_judgeable)
-        .with_aggregates({"n_timed": F.count("lap_time_us")})
-        .with_quantiles(QUARTILES)
-        .transform(_with_fence)
-    )
+    return _with_fence(_timed(laps, keep=[]).summarise(FENCE_FIGURES))
+
+
+def with_race_fence(laps: Grouped, keep: Sequence[str] = ()) -> Grouped:
+    """Each lap's time and ``keep`` columns beside its group's fence.
 
+    Deleted and mistimed laps count towards the quartiles.
+    """
+    return _timed(laps, keep).with_figures(FENCE_FIGURES).transform(_with_fence)
 
-def valid_race_laps(laps: Grouped) -> Grouped:
-    """Keep the laps run at racing speed: inside their group's fence and not struck out."""
-    return with_race_fence(laps).where(_counts_between(F.col("low_us"), F.col("high_us")))
+
+def valid_race_laps(laps: Grouped, keep: Sequence[str] = ()) -> Grouped:
+    """The time and ``keep`` columns of the laps that are inside the fence and not struck out."""
+    return with_race_fence(laps, keep).where(_counts_between(F.col("low_us"), F.col("high_us")))
 
 
 def rejection_audit(laps: DataFrame, results: DataFrame) -> DataFrame:
     """Per qualifying and race session, count the valid laps and the others by reason."""
     low, high = QUALIFYING_RANGE_US
-    fenced = with_race_fence(laps_by_driver(laps, results, RACE)).rows()
+    fenced = with_race_fence(laps_by_driver(laps, results, RACE), keep=["session_code"]).rows()
     others = (
         identify_laps(_judgeable(laps), results)
         .where(in_session(QUALIFYING) | F.isnull("abbreviation"))
@@ -85,6 +84,10 @@ def _judgeable(laps: DataFrame) -> DataFrame:
     return with_absent_as_null(laps, VALIDITY_TYPES)
 
 
+def _timed(laps: Grouped, keep: Sequence[str]) -> Grouped:
+    return laps.transform(_judgeable).narrow([*VALIDITY_TYPES, *keep])
+
+
 def _counts_between(low: Column | int, high: Column | int) -> Column:
     return F.expr("deleted IS NOT TRUE") & F.col("lap_time_us").between(low, high)
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chicane.operators.frames import join_null_safe
+from chicane.operators.frames import aggregate, join_null_safe
 from chicane.operators.grouping import Grouped, group_rows
 from chicane.runtime import checkpoint
 
@@ -72,7 +72,7 @@ def pointwise_metrics(
     scored: DataFrame, by: Sequence[str], threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Confusion counts, threshold metrics and losses. Being plain sums, they suit streams too."""
-    return _summarise(_as_counts(scored, by), by, _threshold_figures(threshold) | _LOSS_FIGURES)
+    return aggregate(_as_counts(scored, by), by, _threshold_figures(threshold) | _LOSS_FIGURES)
 
 
 def reliability(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -82,12 +82,12 @@ def reliability(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         "mean_proba": "sum((pos + neg) * y_proba) / sum(pos + neg)",
         "win_rate": "sum(pos) / sum(pos + neg)",
     }
-    return _summarise(_as_counts(scored, by), by, means | _LOSS_FIGURES)
+    return aggregate(_as_counts(scored, by), by, means | _LOSS_FIGURES)
 
 
 def ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact ROC AUC, in which a tie counts half, and the step-wise average precision."""
-    return _summarise(_cumulated(scored, by), by, _RANKING_FIGURES)
+    return aggregate(_cumulated(scored, by), by, _RANKING_FIGURES)
 
 
 def classification_metrics(
@@ -95,7 +95,7 @@ def classification_metrics(
 ) -> DataFrame:
     """The pointwise and the ranking metrics together, from one histogram of the scores."""
     figures = _threshold_figures(threshold) | _RANKING_FIGURES | _LOSS_FIGURES
-    return _summarise(_cumulated(scored, by), by, figures)
+    return aggregate(_cumulated(scored, by), by, figures)
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -122,7 +122,7 @@ def estimate_ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     logit = f"coalesce(ln(y_proba) - log1p(-y_proba), if(y_proba < 0.5, {lowest}, {highest}))"
     bins = _as_counts(scored, by).groupBy(*by, F.expr(f"floor({logit} * {_BINS_PER_LOGIT}) AS bin"))
     histogram = bins.agg(*_class_counts(), F.expr("int(min(y_proba) < max(y_proba)) AS mixed"))
-    bounded = Grouped(list(by), [histogram], None)
+    bounded = Grouped.of_small_groups(histogram, by)
     cumulated = bounded.with_running_totals([F.desc("bin")], ["pos", "neg"]).rows()
 
     best_precision = "running_pos / greatest(running_pos + running_neg - neg, 1)"
@@ -131,7 +131,7 @@ def estimate_ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         "roc_auc_error": "try_divide(sum(mixed * pos / 2 * neg), double(sum(pos)) * sum(neg))",
         "pr_auc_error": f"try_divide(sum(mixed * pos * ({best_precision} - {worst_precision})), sum(pos))",
     }
-    estimates = checkpoint(_summarise(cumulated, by, _RANKING_FIGURES | worst_errors))
+    estimates = checkpoint(aggregate(cumulated, by, _RANKING_FIGURES | worst_errors))
     too_rough = " OR ".join(f"{name}_error > {most}" for name, most in ESTIMATE_TOLERANCES.items())
     accurate = estimates.where(f"({too_rough}) IS NOT TRUE").drop(*worst_errors)
     crowded = estimates.where(too_rough).select(*by)
@@ -158,7 +158,3 @@ def _cumulated(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     histogram = score_histogram(scored, by).withColumn("scores", F.lit(1))
     groups = group_rows(histogram, by, counts=scored.groupBy(*by).count())
     return groups.with_running_totals([F.desc("y_proba")], ["pos", "neg", "scores"]).rows()
-
-
-def _summarise(counts: DataFrame, by: Sequence[str], figures: dict[str, str]) -> DataFrame:
-    return counts.groupBy(*by).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in figures.items()))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chicane.keys import EVENT, RACE, event_code, in_session
-from chicane.operators.frames import with_absent_as_null
+from chicane.operators.frames import aggregate, with_absent_as_null
 from chicane.operators.grouping import group_rows
 
 RESULT_COLUMNS = [
@@ -25,6 +25,7 @@ RESULT_COLUMNS = [
     "race_gap_s",
 ]
 
+_LEADER_TIME = {"leader_time_us": "min(race_time_us)"}
 _OPTIONAL_TYPES = {
     **dict.fromkeys(["driver_number", "race_time_us"], "bigint"),
     **dict.fromkeys(["team_id", "status"], "string"),
@@ -39,7 +40,7 @@ def race_lines(results: DataFrame) -> DataFrame:
 
 def leader_times(lines: DataFrame) -> DataFrame:
     """Each event's shortest race time. Race times must be totals, never gaps."""
-    return lines.groupBy(EVENT).agg(F.min("race_time_us").alias("leader_time_us"))
+    return aggregate(lines, EVENT, _LEADER_TIME)
 
 
 def with_standard_columns(lines: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def normalize_results(results: DataFrame) -> DataFrame:
     """Race lines with places gained, the gap to the leader and their ``list_order``."""
     return (
         group_rows(race_lines(results), EVENT)
-        .with_aggregates({"leader_time_us": F.min("race_time_us")})
+        .with_figures(_LEADER_TIME)
         .transform(lambda lines: with_standard_columns(lines).select(RESULT_COLUMNS))
         .with_row_number("list_order", classification_order())
         .rows()

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chicane.operators.frames import join_null_safe
+from chicane.operators.frames import aggregate, join_null_safe
 from chicane.runtime import checkpoint
 
 type Order = Sequence[Column | str]
@@ -43,9 +43,8 @@ def running_totals(
     """Add ``running_<c>``, the group's sum up to and with the row, and ``total_<c>`` per count."""
     n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range borders come from a sample; the checkpoint fixes them for both readers of the slices.
-    sliced = checkpoint(
-        rows.repartitionByRange(n_slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    in_ranges = rows.repartitionByRange(n_slices, *keys, *order)
+    sliced = checkpoint(in_ranges.withColumn("_slice", F.spark_partition_id()))
 
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -78,26 +77,23 @@ def running_totals(
 def order_statistics(
     rows: DataFrame, keys: Sequence[str], statistics: Mapping[str, OrderStatistic]
 ) -> DataFrame:
-    """One row of statistics per group that has any value. Only distinct values are shuffled."""
+    """One row of statistics per group. Only distinct values are shuffled."""
     columns = sorted({statistic.column for statistic in statistics.values()})
     value_counts = (
         rows.select(*keys, *(F.col(name).cast("double") for name in columns))
         .unpivot(list(keys), columns, "_column", "_value")
-        .where("_value IS NOT NULL")
         .groupBy(*keys, "_column", "_value")
-        .count()
+        .agg(F.count("_value").alias("count"))
     )
     cumulated = running_totals(value_counts, [*keys, "_column"], ["_value"], ["count"])
 
-    def pick(statistic: OrderStatistic) -> Column:
+    def pick(statistic: OrderStatistic) -> str:
         of_column = f"_column = '{statistic.column}'"
         position = statistic.position_sql("total_count")
         below, above = (
             f"min(_value) FILTER (WHERE {of_column} AND running_count > {side}({position}))"
             for side in ("floor", "ceil")
         )
-        return F.expr(interpolation_sql(f"max({position}) FILTER (WHERE {of_column})", below, above))
+        return interpolation_sql(f"max({position}) FILTER (WHERE {of_column})", below, above)
 
-    return cumulated.groupBy(*keys).agg(
-        *(pick(statistic).alias(name) for name, statistic in statistics.items())
-    )
+    return aggregate(cumulated, keys, {name: pick(wanted) for name, wanted in statistics.items()})

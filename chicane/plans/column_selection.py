@@ -29,7 +29,7 @@ KEPT_HEADERS = {
 _FORMER_HEADERS = {"RaceTime": ["Time"]}
 
 _KEPT_COLUMNS = {
-    kind: [CsvColumn(name, [name, *_FORMER_HEADERS.get(name, [])]) for name in headers]
+    kind: [CsvColumn(name, [name, *_FORMER_HEADERS.get(name, [])], F.col) for name in headers]
     for kind, headers in KEPT_HEADERS.items()
 }
 
@@ -51,7 +51,7 @@ def _kept_text(files: DataFrame, kind: str) -> DataFrame:
     files = accepted(files, kind)
     if kind not in _KEPT_COLUMNS:
         return csv_files.records(files, [*FILE_KEY, "header"])
-    return csv_files.read_columns(files, _KEPT_COLUMNS[kind], FILE_KEY, missing_tokens=())
+    return csv_files.read_columns(files, _KEPT_COLUMNS[kind], FILE_KEY)
 
 
 def _column_report(files: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.models.winner_model import load_models
+from chicane.operators.labels import SPLIT
 from chicane.operators.metrics import CONFUSION_COUNTS, roc_curve, with_prediction
 from chicane.operators.race_metrics import with_place
-from chicane.plans.reports import metric_columns, metrics_documents, write_leaderboard
+from chicane.plans.reports import metric_columns, write_leaderboards, write_metrics_documents
 from chicane.plans.run_folder import Holdout, Training
 from chicane.plans.training import judge, score_labelled
 from chicane.runtime import checkpoint, concurrently
@@ -29,14 +30,13 @@ def evaluate_models(spark: SparkSession, run_dir: str, settings: Settings) -> Da
     shown = ["n_rows", "n_winners", "n_events", *CONFUSION_COUNTS, *metric_columns(settings.ks)]
     board = checkpoint(with_place(metrics.select(*by_model, *shown), []))
     confusion = board.select(*by_model, *CONFUSION_COUNTS)
-    documents = board.withColumn("model", F.col("model_name"))
     concurrently(
         spark,
         [
             lambda: OutputTable(reports / "roc", by_model).write(roc_curve(scored, by_model)),
             lambda: OutputTable(reports / "confusion", file_format="csv").write(confusion),
-            lambda: metrics_documents(reports).write(documents),
-            lambda: write_leaderboard(board, reports),
+            lambda: write_metrics_documents(board, reports, about=by_model),
+            lambda: write_leaderboards(board.withColumn(SPLIT, F.lit("test")), reports),
         ],
     )
     return board

@@ -37,7 +37,7 @@ def predict_entries(
     aligned = align_to_training(entries, roles, described, settings.sheet_aliases)
     scores = materialize(score(aligned, models, described))
     documents = metrics_documents(training.validation_reports).read()
-    cards = documents.select("model_name", F.to_json(F.struct("validation")).alias("card_json"))
+    cards = documents.selectExpr("model AS model_name", "to_json(struct(validation)) AS card_json")
     weights = materialize(weights_for(mode, scores, cards))
 
     names = [model.name for model in models]

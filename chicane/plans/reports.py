@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chicane.keys import CODED_EVENT
 from chicane.models.classifiers import CLASSIFIERS
 from chicane.operators.ensemble import DEFAULT_TOP_K, prediction_report, resolve_mode, weights_for
+from chicane.operators.labels import SPLIT
 from chicane.operators.metrics import CLASSIFICATION_METRICS, DEFAULT_THRESHOLD, labelled
 from chicane.operators.race_metrics import DEFAULT_KS, all_metrics, hit_rate_columns, with_place
 from chicane.runtime import checkpoint, concurrently, materialize
@@ -21,15 +22,21 @@ def metric_columns(ks: Sequence[int] = DEFAULT_KS) -> list[str]:
     return [*CLASSIFICATION_METRICS, *hit_rate_columns(ks)]
 
 
-def metrics_documents(folder: Folder, contest: Sequence[str] = ()) -> OutputTable:
-    """One JSON document per model, each in a folder of its own."""
-    return OutputTable(folder / "metrics", [*contest, "model_name"], "json")
+def metrics_documents(folder: Folder) -> OutputTable:
+    """JSON documents of metrics, each in a folder of its own."""
+    return OutputTable(folder / "metrics", ["about"], "json")
 
 
-def write_leaderboard(board: DataFrame, folder: Folder, contest: Sequence[str] = ()) -> None:
-    """Write one CSV file per contest, with a row per model, best first."""
-    best_first = board.coalesce(1).sortWithinPartitions(*contest, "place")
-    OutputTable(folder / "leaderboard", contest, "csv").write(best_first)
+def write_metrics_documents(documents: DataFrame, folder: Folder, about: Sequence[str]) -> None:
+    """Write each row as a document, in a folder named after its ``about`` columns."""
+    metrics_documents(folder).write(documents.withColumn("about", _folder_name(about)))
+
+
+def write_leaderboards(board: DataFrame, folder: Folder) -> None:
+    """Write one CSV file per ``split_name``, with a row per model, best first."""
+    named = board.withColumn("split", _folder_name([SPLIT]))
+    best_first = named.repartition("split").sortWithinPartitions("split", SPLIT, "place")
+    OutputTable(folder / "leaderboard", ["split"], "csv").write(best_first)
 
 
 def publish_leaderboards(
@@ -39,12 +46,11 @@ def publish_leaderboards(
     ks: Sequence[int] = DEFAULT_KS,
 ) -> DataFrame:
     """Rank the models of a score log on each split, and write leaderboards and documents."""
-    folder, contest = Folder(scores.sparkSession, target), ["split_name"]
-    metrics = all_metrics(labelled(scores), [*contest, "model_name"], threshold, ks)
-    board = with_place(metrics.select(*contest, "model_name", *metric_columns(ks)), contest)
-    board = checkpoint(board)
-    write_leaderboard(board, folder, contest)
-    metrics_documents(folder, contest).write(board.withColumn("model", F.col("model_name")))
+    folder, by = Folder(scores.sparkSession, target), [SPLIT, "model_name"]
+    metrics = all_metrics(labelled(scores), by, threshold, ks)
+    board = checkpoint(with_place(metrics.select(*by, *metric_columns(ks)), [SPLIT]))
+    write_leaderboards(board, folder)
+    write_metrics_documents(board, folder, about=by)
     return board
 
 
@@ -80,3 +86,8 @@ def publish_event_reports(
     weights = materialize(weights_for(mode, scores, cards))
     report = prediction_report(scores, weights, mode, list(CLASSIFIERS))
     return EventReports(Folder(scores.sparkSession, target)).publish(report, weights, mode, k)
+
+
+def _folder_name(columns: Sequence[str]) -> Column:
+    """A name that any file system accepts. The exact values stay in the rows."""
+    return F.left(F.regexp_replace(F.concat_ws(".", *columns), r"[^\w.-]", "_"), F.lit(100))

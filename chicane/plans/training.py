@@ -13,7 +13,7 @@ from chicane.operators.labels import LABEL, ROW_KEY, SPLIT, FeatureRoles, traini
 from chicane.operators.metrics import with_prediction
 from chicane.operators.race_metrics import all_metrics, with_place
 from chicane.operators.splits import ClassBalance, exact_split, in_split, stable_split
-from chicane.plans.reports import metric_columns, metrics_documents, write_leaderboard
+from chicane.plans.reports import metric_columns, write_leaderboards, write_metrics_documents
 from chicane.plans.run_folder import Holdout, Training
 from chicane.runtime import checkpoint, concurrently, materialize
 from chicane.settings import Settings
@@ -82,8 +82,8 @@ def train_models(features: DataFrame, run_dir: str, settings: Settings) -> DataF
             lambda: OutputTable(reports / "scores", ["model_name"]).write(predictions),
         ],
     )
-    write_leaderboard(board, reports)
-    metrics_documents(reports).write(_model_cards(board, models, settings))
+    write_leaderboards(board.withColumn(SPLIT, F.lit("val")), reports)
+    write_metrics_documents(_model_cards(board, models, settings), reports, about=["model"])
     training.version.commit(settings=asdict(settings))
     return board
 
@@ -118,7 +118,6 @@ def _model_cards(board: DataFrame, models: list[WinnerModel], settings: Settings
     params = {model.name: dict(model.params) for model in models}
     params_by_model = F.parse_json(F.lit(json.dumps(params))).cast("map<string, variant>")
     return board.select(
-        "model_name",
         F.col("model_name").alias("model"),
         F.current_timestamp().alias("timestamp"),
         "pos_weight",

@@ -16,7 +16,7 @@ from chicane.queries.common_sql import (
 def _fields(line: str) -> str:
     return f"""[
         CASE WHEN part LIKE '"%"' THEN replace(part[2:-2], '""', '"') ELSE part END
-        FOR part IN regexp_extract_all({line} || ',', '((?:"[^"]*"|[^,"])*),', 1)
+        FOR part IN regexp_extract_all({line} || ',', '((?:"[^"]*"|[^,"])*(?:"[^"]*)?),', 1)
     ]"""
 
 

@@ -43,7 +43,8 @@ def race_lap_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_race_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The race laps without pit, caution, deleted and mistimed ones."""
-    laps = in_seconds(lap_filters.valid_race_laps(_by_driver(spark, data_dir, RACE)).rows())
+    kept = ["lap_id", "lap_number", "stint", "compound"]
+    laps = in_seconds(lap_filters.valid_race_laps(_by_driver(spark, data_dir, RACE), kept).rows())
     return laps.select("lap_id", *EVENT_DRIVER, "lap_number", "lap_time_s", "stint", "compound")
 
 

@@ -18,6 +18,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Figures per driver follow a window, whose sort a sort-based aggregate reuses.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+    # The JVM does not compile longer methods, which the wide projections here can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

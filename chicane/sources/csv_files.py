@@ -17,8 +17,15 @@ from chicane.operators.grouping import latest_rows
 MISSING_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "nan", "None"]
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
-# A field with its closing comma. Possessive quantifiers keep very long fields off the stack.
-_FIELD = r'\G((?:"[^"]*+"|[^,"]++)*+),'
+# A field with its closing comma; a quote left open takes the rest of the line. Possessive
+# quantifiers keep very long fields off the stack.
+_FIELD = r'\G((?:"[^"]*+"|[^,"]++)*+(?:"[^"]*)?),'
+
+
+def text(name: str) -> Column:
+    """A field as it stands, unless it is missing. Typed fields need no such test."""
+    # A lambda also keeps Spark from compiling a file's many parsers into one overlong method.
+    return F.when(F.forall(F.lit(MISSING_TOKENS), lambda token: token != F.col(name)), F.col(name))
 
 
 @dataclass(frozen=True)
@@ -30,7 +37,7 @@ class CsvColumn:
 
     name: str
     headers: Sequence[str]
-    parse: Callable[[str], Column] = F.col
+    parse: Callable[[str], Column] = text
     any_case: bool = False
     default: str | None = None
 
@@ -105,27 +112,16 @@ def broken_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return lines.select(*keep, "line_no", "line")
 
 
-def read_columns(
-    files: DataFrame,
-    columns: Sequence[CsvColumn],
-    keep: Sequence[str],
-    missing_tokens: Sequence[str] = MISSING_TOKENS,
-) -> DataFrame:
+def read_columns(files: DataFrame, columns: Sequence[CsvColumn], keep: Sequence[str]) -> DataFrame:
     """One row per record: the ``keep`` columns, its ``line_no`` and the parsed ``columns``."""
     places = {f"_at_{column.name}": F.expr(column.position_sql()) for column in columns}
+    fields = (f"element_at(fields, _at_{column.name}) AS {column.name}" for column in columns)
+    values = (
+        F.when(F.isnull(place), column.default).otherwise(column.parse(column.name)).alias(column.name)
+        for place, column in zip(places, columns)
+    )
     rows = records(files.withColumns(places), [*keep, *places])
-    tokens = ", ".join(f"'{token}'" for token in missing_tokens) or "NULL"
-
-    def text(column: CsvColumn) -> str:
-        field = f"element_at(fields, _at_{column.name})"
-        return f"if({field} IN ({tokens}), NULL, {field}) AS {column.name}"
-
-    def value(column: CsvColumn) -> Column:
-        parsed = F.when(F.expr(f"_at_{column.name} IS NOT NULL"), column.parse(column.name))
-        return parsed.otherwise(column.default).alias(column.name)
-
-    texts = rows.selectExpr(*keep, "line_no", *places, *map(text, columns))
-    return texts.select(*keep, "line_no", *map(value, columns))
+    return rows.selectExpr(*keep, "line_no", *places, *fields).select(*keep, "line_no", *values)
 
 
 def _numbered_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:

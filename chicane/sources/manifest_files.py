@@ -16,7 +16,7 @@ MANIFEST_COLUMNS = [
     CsvColumn("session_code", ["session"]),
     CsvColumn("table_kind", ["table"]),
     CsvColumn("declared_rows", ["rows"], whole_number),
-    CsvColumn("file_path", ["path"], forward_slashes),
+    CsvColumn("file_path", ["path"]),
 ]
 
 
@@ -32,4 +32,5 @@ def manifest_files(raw_files: DataFrame) -> DataFrame:
 def manifest_records(files: DataFrame) -> DataFrame:
     """All records of the usable ``manifest_files``, repeats and error lines included."""
     usable = files.where(F.isnull("problem"))
-    return csv_files.read_columns(usable, MANIFEST_COLUMNS, ["file_id", "series_id"]).drop("line_no")
+    records = csv_files.read_columns(usable, MANIFEST_COLUMNS, ["file_id", "series_id"])
+    return records.withColumn("file_path", forward_slashes("file_path")).drop("line_no")

@@ -8,6 +8,7 @@ from chicane.runtime import scratch_folder
 from chicane.sources.tables import InputTable
 
 REPLAY_BATCHES = 3
+MAX_REPLAY_FILE_ROWS = 50_000
 
 
 def read_feed(
@@ -23,14 +24,13 @@ def replay(
 ) -> DataFrame:
     """A stored table as a feed of about ``n_batches`` batches, to fill a live job with history.
 
-    A table of many files is read where it lies. One of too few is first cut up by arrival time.
+    A table of many files is read where it lies. One of too few is first cut into more.
     """
     inbox = table.path(data_dir)
     stored = table.read(spark, data_dir)
     if len(stored.inputFiles()) < n_batches:
         inbox = (scratch_folder(spark) / "inbox").path
-        arrival = "received_at" if "received_at" in stored.columns else stored.columns[0]
-        n_files = n_batches * spark.sparkContext.defaultParallelism
-        stored.repartitionByRange(n_files, arrival).write.parquet(inbox)
+        rows_per_file = min(math.ceil(stored.count() / n_batches), MAX_REPLAY_FILE_ROWS)
+        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
     n_files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
     return read_feed(spark, table, inbox, math.ceil(n_files / n_batches))

@@ -35,7 +35,7 @@ class SheetRanking(LiveJob):
         arrived = self.scores.append(batch, batch_id)
         ranked = (
             group_rows(self.scores.read_matching(arrived, CODED_EVENT), CODED_EVENT)
-            .with_aggregates({"n_entries": F.count("*")})
+            .with_figures({"n_entries": "count(*)"})
             .with_row_number("pick_rank", favourites_first(ties=["entry_id"]))
             .rows()
         )

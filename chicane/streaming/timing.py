@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chicane.functions.durations import in_seconds
 from chicane.keys import EVENT, EVENT_CAR, QUALIFYING, RACE, SESSION, in_session
 from chicane.operators.cleaning import type_laps, type_weather
-from chicane.operators.grouping import group_rows
+from chicane.operators.grouping import group_rows, top_rows
 from chicane.operators.lap_features import race_pace
 from chicane.operators.lap_filters import VALIDITY_TYPES, valid_qualifying_laps
 from chicane.operators.weather import weather_summary
@@ -46,7 +46,7 @@ class LapLanding(LiveJob):
         self.laps = OutputTable(self.folder / "laps", ["season"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = clean_laps(batch).dropDuplicates(["lap_id"])
+        arrived = top_rows(clean_laps(batch), ["lap_id"], ["lap_id"], 1, "copy").drop("copy")
         if self.laps.exists():
             known = self.laps.read_matching(batch, ["season", "lap_id"])
             arrived = arrived.join(known, "lap_id", "left_anti")
@@ -101,7 +101,7 @@ class QualifyingBoard(LiveJob):
         changed = self.best_laps.replace(batch, EVENT_CAR)
         ranked = (
             group_rows(self.best_laps.read_matching(changed, EVENT), EVENT)
-            .with_aggregates({"pole_us": F.min("q_best_lap_us")})
+            .with_figures({"pole_us": "min(q_best_lap_us)"})
             .with_shared_rank("place", "q_best_lap_us")
             .rows()
         )

@@ -65,7 +65,7 @@ def test_summary(grouped):
 
 
 def test_aggregates_and_quantiles_reach_every_row(grouped):
-    enriched = grouped.with_aggregates({"n": F.count("value")}).with_quantiles({"q": ("value", 0.25)})
+    enriched = grouped.with_figures({"n": "count(value)", "q": quantile("value", 0.25)})
     expected = [
         (row_id, len(own), np.quantile([value for value, _ in own], 0.25) if own else None)
         for row_id, key, _ in ROWS
@@ -98,11 +98,13 @@ def test_running_totals(grouped):
     assert values(totals, "id", "running_value", "total_value") == sorted(expected)
 
 
-def test_many_oversized_groups_are_joined_without_a_broadcast(configure, monkeypatch, rows):
+@pytest.mark.parametrize("max_broadcast_rows", [2, 100])
+def test_many_oversized_groups_are_found_by_a_join(configure, monkeypatch, rows, max_broadcast_rows):
     configure(grouping.MAX_GROUP_ROWS_SETTING, 1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(grouping, "MAX_BROADCAST_ROWS", 2)
-    sized = group_rows(rows, ["key"]).with_aggregates({"n": F.count("*")}).rows()
+    monkeypatch.setattr(grouping, "MAX_FILTERED_GROUPS", 2)
+    monkeypatch.setattr(grouping, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    sized = group_rows(rows, ["key"]).with_figures({"n": "count(*)"}).rows()
     assert dict(values(sized, "key", "n")) == Counter(KEYS)
 
 

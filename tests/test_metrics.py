@@ -113,7 +113,8 @@ def test_live_scores_are_labelled_by_the_results(spark):
 
 
 def test_each_split_gets_a_leaderboard_and_each_model_a_document(spark, tmp_path):
-    models = {"a_poor": [(1, 0.1), (0, 0.9)], "b_good": [(1, 0.9), (0, 0.1)]}
+    poor, good = "a", "b/" + "É" * 300
+    models = {poor: [(1, 0.1), (0, 0.9)], good: [(1, 0.9), (0, 0.1)]}
     rows = [
         row
         for split in ("val", "test")
@@ -122,7 +123,5 @@ def test_each_split_gets_a_leaderboard_and_each_model_a_document(spark, tmp_path
     ]
     publish_leaderboards(input_rows(spark, MODEL_SCORES, rows), str(tmp_path))
     boards = [path.read_text().splitlines() for path in tmp_path.rglob("*.csv")]
-    assert [[line.split(",")[0] for line in board] for board in boards] == [
-        ["model_name", "b_good", "a_poor"]
-    ] * 2
-    assert len(list(tmp_path.rglob("split_name=*/model_name=*/*.json"))) == 4
+    assert [[line.split(",")[1] for line in own[1:]] for own in boards] == [[good, poor]] * 2
+    assert len(list(tmp_path.rglob("about=*/*.json"))) == 4

@@ -36,7 +36,7 @@ def run_dir(spark, championship, tmp_path_factory):
 
 
 def validation_documents(run_dir):
-    paths = Path(run_dir).rglob("validation/metrics/*/model_name=*/*.json")
+    paths = Path(run_dir).rglob("validation/metrics/*/about=*/*.json")
     return {document["model"]: document for document in (json.loads(p.read_text()) for p in paths)}
 
 
