@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from chicane.models import series_solver
 from chicane.models.classifiers import CLASSIFIERS, LOGISTIC
 from chicane.models.winner_model import WinnerModel, fit_models
-from chicane.operators.frames import join_null_safe, union_by_name
+from chicane.operators.frames import lookup_join, union_by_name
 from chicane.operators.grouping import group_rows
 from chicane.operators.labels import LABEL, FeatureRoles
-from chicane.runtime import concurrently, materialize
+from chicane.runtime import checkpoint, concurrently, materialize, shuffle_partitions
 
 cloudpickle.register_pickle_by_value(series_solver)
 
+SERIES = ["series_id"]
 TERMS_SCHEMA = (
     "series_id bigint, kind string, feature string, category string, "
     "fill_value double, centre double, scale double, coefficient double"
@@ -57,18 +58,17 @@ def fit_series_terms(train: DataFrame, roles: FeatureRoles, overrides: dict, see
     def fit_in_task(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return fit_terms(rows.sort_values("result_id")).assign(series_id=key[0])
 
-    fittable = series_readiness(train).where("has_model").selectExpr("series_id", "n_train AS count")
-    rows = _as_model_input(train, roles, ["series_id", "result_id", LABEL])
-    series = group_rows(rows.join(fittable, "series_id", "left_semi"), ["series_id"], fittable)
-    # Fitting costs far more than its input's size suggests, so the partitions must not be merged.
-    n_tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    terms = series.transform(
-        lambda small: small.repartition(n_tasks, "series_id")
-        .groupBy("series_id")
-        .applyInPandas(fit_in_task, TERMS_SCHEMA),
-        lambda oversized: _fit_distributed(oversized, roles, overrides, seed),
-    )
-    return terms.rows()
+    def fit_small(rows: DataFrame) -> DataFrame:
+        # A fit costs far more than the size of its input suggests, so partitions must not merge.
+        spread = rows.repartition(shuffle_partitions(rows.sparkSession), *SERIES)
+        return spread.groupBy(SERIES).applyInPandas(fit_in_task, TERMS_SCHEMA)
+
+    fittable = checkpoint(series_readiness(train).where("has_model"))
+    inputs = _as_model_input(train, roles, [*SERIES, "result_id", LABEL])
+    inputs = lookup_join(inputs, fittable.select(SERIES), SERIES, "left_semi")
+    series = group_rows(inputs, SERIES, counts=fittable.withColumnRenamed("n_train", "count"))
+    fit_oversized = partial(_fit_distributed, roles=roles, overrides=overrides, seed=seed)
+    return series.transform(fit_small, fit_oversized).rows()
 
 
 def score_by_series(rows: DataFrame, terms: DataFrame, roles: FeatureRoles, keep: list[str]) -> DataFrame:
@@ -84,8 +84,7 @@ def score_by_series(rows: DataFrame, terms: DataFrame, roles: FeatureRoles, keep
     margin = """aggregate(slopes, intercept, (total, term) ->
         total + (coalesce(numbers[term.feature], term.fill_value) - term.centre) * term.slope)"""
     scored = (
-        _as_model_input(rows, roles, keep)
-        .join(lines, "series_id", "left")
+        lookup_join(_as_model_input(rows, roles, keep), lines, SERIES, "left")
         .withColumn("numbers", F.expr(f"map({numbers})"))
         .selectExpr(*dict.fromkeys([*keep, *roles.categorical]), f"{margin} AS _margin")
     )
@@ -93,7 +92,7 @@ def score_by_series(rows: DataFrame, terms: DataFrame, roles: FeatureRoles, keep
         effects = terms.where(f"kind = 'category' AND feature = '{name}'").selectExpr(
             "series_id", f"category AS `{name}`", "coefficient"
         )
-        matched = join_null_safe(scored, effects, ["series_id", name], "left")
+        matched = lookup_join(scored, effects, ["series_id", name], "left")
         total = F.col("_margin") + F.zeroifnull("coefficient")
         scored = matched.withColumn("_margin", total).drop("coefficient")
     return scored.selectExpr(*keep, "1 / (1 + exp(-_margin)) AS y_proba")

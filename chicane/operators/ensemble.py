@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.text import json_number
 from chicane.keys import CODED_EVENT
-from chicane.operators.frames import aggregate
+from chicane.operators.frames import aggregate, lookup_join
 from chicane.operators.grouping import Grouped, group_rows, top_rows
 from chicane.operators.race_metrics import DEFAULT_KS, TIE_DECIMALS, favourites_first, hit_rates
 
@@ -155,7 +155,7 @@ def _fuse(
     scores: DataFrame, weights: DataFrame | None, entrant: Sequence[str], figures: dict[str, str]
 ) -> DataFrame:
     if weights is not None:
-        scores = scores.join(weights.select(*EVENT_MODEL, "weight"), EVENT_MODEL)
+        scores = lookup_join(scores, weights.select(*EVENT_MODEL, "weight"), EVENT_MODEL, "inner")
     return aggregate(scores, [*CODED_EVENT, *entrant], figures)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chicane.keys import EVENT, EVENT_DRIVER, QUALIFYING, RACE, in_session
 from chicane.operators import lap_features
 from chicane.operators.catalog import listed_events, listing_flag
+from chicane.operators.frames import lookup_join
 from chicane.operators.identity import laps_by_driver
 from chicane.operators.imputation import FILL_COUNTS, impute_laps, impute_results
 from chicane.operators.results import (
@@ -100,12 +101,10 @@ def build_features(timing: TimingData, blocks: Sequence[FeatureBlock] = ALL_BLOC
         else:
             per_driver.append(block.build(timing))
 
-    # Result lines meet one frame per grain: Spark can split a hot key in a single join, but not
-    # in a chain of joins that share their partitioning.
     if per_driver:
         figures = reduce(lambda left, right: left.join(right, EVENT_DRIVER, "full"), per_driver)
-        lines = lines.join(figures, EVENT_DRIVER, "left")
-    return with_standard_columns(lines.join(per_event, EVENT)).selectExpr(
+        lines = lookup_join(lines, figures, EVENT_DRIVER, "left")
+    return with_standard_columns(lookup_join(lines, per_event, EVENT, "inner")).selectExpr(
         *RESULT_COLUMNS,
         *(
             f"if({listing_flag(block.session_code, block.table_kind)}, `{name}`, NULL) AS `{name}`"

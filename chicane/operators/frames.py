@@ -38,11 +38,16 @@ def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys whose null is a value like any other. The left side's key columns are kept."""
-    renamed = {key: f"_right_{key}" for key in keys}
+def lookup_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows, of which one key may hold very many, to a row per key. Null is a key too.
+
+    Spark broadcasts ``per_key`` if it measures it as small. Otherwise it splits the partition of a
+    hot key, but only in a join that shares its shuffle with no neighbouring aggregate, window or
+    join. The null-safe comparison sees to that, since it partitions by expressions of its own.
+    """
+    renamed = {key: f"_looked_up_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    joined = rows.join(per_key.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
 
 

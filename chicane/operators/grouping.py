@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chicane.operators import slicing
-from chicane.operators.frames import aggregate, join_null_safe, union_by_name
+from chicane.operators.frames import aggregate, lookup_join, union_by_name
 from chicane.operators.slicing import Order, OrderStatistic
 from chicane.runtime import checkpoint, materialize
 
@@ -69,8 +69,8 @@ def group_rows(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None =
         is_oversized = reduce(or_, map(_has_key, listed))
         return Grouped(keys, [rows.where(~is_oversized)], rows.where(is_oversized))
     too_large = _broadcast_if_few(too_large)
-    whole = join_null_safe(rows, too_large, keys, "left_anti")
-    return Grouped(keys, [whole], join_null_safe(rows, too_large, keys, "left_semi"))
+    whole = lookup_join(rows, too_large, keys, "left_anti")
+    return Grouped(keys, [whole], lookup_join(rows, too_large, keys, "left_semi"))
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
@@ -147,7 +147,7 @@ class Grouped:
 
         def joined(rows: DataFrame) -> DataFrame:
             per_group = checkpoint(_summarise_oversized(rows, self.keys, figures))
-            return join_null_safe(rows, _broadcast_if_few(per_group), self.keys, "left")
+            return lookup_join(rows, _broadcast_if_few(per_group), self.keys, "left")
 
         group = self._window()
         windowed = {name: _window_function(figure).over(group) for name, figure in figures.items()}
@@ -184,7 +184,7 @@ class Grouped:
             ranks = slicing.running_totals(ties, self.keys, order, ["count"]).select(
                 *self.keys, column, F.expr("int(running_count - count + 1)").alias(name)
             )
-            return join_null_safe(rows, ranks, [*self.keys, column], "inner")
+            return lookup_join(rows, ranks, [*self.keys, column], "inner")
 
         rank = F.rank().over(self._window().orderBy(*order))
         return self.transform(lambda rows: rows.withColumn(name, rank), sliced)
@@ -254,5 +254,5 @@ def _summarise_oversized(
     parts = [aggregate(rows, keys, aggregates)] if aggregates else []
     if statistics:
         parts.append(slicing.order_statistics(rows, keys, statistics))
-    summary = reduce(lambda left, right: join_null_safe(left, right, keys, "inner"), parts)
+    summary = reduce(lambda left, right: lookup_join(left, right, keys, "inner"), parts)
     return summary.select(*keys, *figures)

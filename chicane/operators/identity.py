@@ -1,10 +1,9 @@
 """Telling whose lap is whose. A car number means something only within its event."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chicane.keys import EVENT, EVENT_CAR, EVENT_DRIVER, QUALIFYING, RACE, SESSION, in_session
-from chicane.operators.frames import with_absent_as_null
+from chicane.operators.frames import aggregate, lookup_join, with_absent_as_null
 from chicane.operators.grouping import Grouped, group_rows
 
 SESSION_CAR = [*SESSION, "driver_number"]
@@ -21,7 +20,8 @@ def car_drivers(results: DataFrame) -> DataFrame:
 def driver_lookup(results: DataFrame) -> DataFrame:
     """``car_drivers`` with ``n_drivers``, which is above 1 for a shared car."""
     pairs = car_drivers(results)
-    return pairs.join(pairs.groupBy(SESSION_CAR).agg(F.count("*").alias("n_drivers")), SESSION_CAR)
+    crews = aggregate(pairs, SESSION_CAR, {"n_drivers": "count(*)"})
+    return lookup_join(pairs, crews, SESSION_CAR, "inner")
 
 
 def identify_laps(laps: DataFrame, results: DataFrame) -> DataFrame:

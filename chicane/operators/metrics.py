@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chicane.operators.frames import aggregate, join_null_safe
+from chicane.operators.frames import aggregate, lookup_join
 from chicane.operators.grouping import Grouped, group_rows
 from chicane.runtime import checkpoint
 
@@ -137,7 +137,7 @@ def estimate_ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     crowded = estimates.where(too_rough).select(*by)
     if crowded.isEmpty():
         return accurate
-    return accurate.unionByName(ranking_metrics(join_null_safe(scored, crowded, by, "left_semi"), by))
+    return accurate.unionByName(ranking_metrics(lookup_join(scored, crowded, by, "left_semi"), by))
 
 
 def score_histogram(scored: DataFrame, by: Sequence[str]) -> DataFrame:

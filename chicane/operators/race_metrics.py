@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chicane.keys import CODED_EVENT, RACE, event_code, in_session
-from chicane.operators.frames import join_null_safe
+from chicane.operators.frames import lookup_join
 from chicane.operators.grouping import group_rows, top_rows
 from chicane.operators.metrics import DEFAULT_THRESHOLD, classification_metrics
 
@@ -73,7 +73,7 @@ def all_metrics(
 ) -> DataFrame:
     """The classification metrics and the hit rates of each group, with their counts."""
     by_row = classification_metrics(scored, by, threshold)
-    return join_null_safe(by_row, hit_rates(scored, by, ks, ties), by, "inner")
+    return lookup_join(by_row, hit_rates(scored, by, ks, ties), by, "inner")
 
 
 def with_place(metrics: DataFrame, contest: Sequence[str]) -> DataFrame:
@@ -90,5 +90,5 @@ def settle(scores: DataFrame, results: DataFrame) -> DataFrame:
     entrant = [*CODED_EVENT, "abbreviation"]
     winners = lines.where("finish_pos = 1").select(*entrant, F.lit(1).alias("y_true")).distinct()
     raced = lines.select(*CODED_EVENT, "season").distinct()
-    settled = scores.drop("y_true").join(raced, CODED_EVENT).join(winners, entrant, "left")
-    return settled.fillna(0, ["y_true"])
+    of_raced = lookup_join(scores.drop("y_true"), raced, CODED_EVENT, "inner")
+    return of_raced.join(winners, entrant, "left").fillna(0, ["y_true"])

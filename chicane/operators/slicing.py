@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chicane.operators.frames import aggregate, join_null_safe
-from chicane.runtime import checkpoint
+from chicane.operators.frames import aggregate, lookup_join
+from chicane.runtime import checkpoint, shuffle_partitions
 
 type Order = Sequence[Column | str]
 
@@ -41,7 +41,7 @@ def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, counts: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<c>``, the group's sum up to and with the row, and ``total_<c>`` per count."""
-    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = shuffle_partitions(rows.sparkSession)
     # Range borders come from a sample; the checkpoint fixes them for both readers of the slices.
     in_ranges = rows.repartitionByRange(n_slices, *keys, *order)
     sliced = checkpoint(in_ranges.withColumn("_slice", F.spark_partition_id()))
@@ -64,7 +64,7 @@ def running_totals(
 
     # Only a slice's first and last group can cross its borders: at most two rows per slice.
     one_slice_per_task = sliced.repartitionById(n_slices, "_slice")
-    joined = join_null_safe(one_slice_per_task, F.broadcast(carried), [*keys, "_slice"], "left")
+    joined = lookup_join(one_slice_per_task, F.broadcast(carried), [*keys, "_slice"], "left")
     piece = Window.partitionBy("_slice", *keys)
     so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     figures = {}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chicane.keys import EVENT
 from chicane.operators.catalog import listed_events
 from chicane.operators.features import build_features
-from chicane.operators.frames import with_absent_as_null
+from chicane.operators.frames import lookup_join, with_absent_as_null
 from chicane.operators.results import classification_order, race_lines
 from chicane.runtime import materialize
 from chicane.sources.folders import Folder
@@ -75,13 +75,13 @@ class FeatureStore:
         missing = plan.where("action IN ('built', 'rebuilt')").select(*EVENT, "n_rows")
 
         def of_missing(rows: DataFrame) -> DataFrame:
-            return rows.where(F.col("season").isin(seasons)).join(missing, EVENT, "left_semi")
+            return _of_events(rows, missing, seasons)
 
         inputs = (timing.manifest, timing.results, timing.laps, timing.weather)
         rows = build_features(TimingFrames(*map(of_missing, inputs)))
         if damaged:
-            stored = self.features.read(skip_corrupt_files=True).where(F.col("season").isin(damaged))
-            rows = rows.unionByName(stored.join(plan.where("action = 'reused'"), EVENT, "left_semi"))
+            stored = self.features.read(skip_corrupt_files=True)
+            rows = rows.unionByName(_of_events(stored, plan.where("action = 'reused'"), damaged))
         # The ledger goes first: a stop in between leaves events that are seen to be incomplete.
         self._ledger.replace(missing, EVENT)
         self.features.replace_partitions(_in_reading_order(rows), "season", damaged)
@@ -92,5 +92,11 @@ def _buildable_events(timing: TimingData) -> DataFrame:
     return sizes.join(listed_events(timing.manifest), EVENT)
 
 
+def _of_events(rows: DataFrame, events: DataFrame, seasons: list[int]) -> DataFrame:
+    """The rows of those events that lie in the seasons. Other seasons are skipped by the scan."""
+    in_seasons = rows.where(F.col("season").isin(seasons))
+    return lookup_join(in_seasons, events.select(EVENT), EVENT, "left_semi")
+
+
 def _in_reading_order(features: DataFrame) -> DataFrame:
     return features.sortWithinPartitions("season", "series_id", "round_no", *classification_order())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chicane.models.classifiers import LOGISTIC
 from chicane.models.series_models import fit_series_terms, score_by_series, series_readiness
 from chicane.models.winner_model import load_models
-from chicane.operators.frames import union_by_name
+from chicane.operators.frames import lookup_join, union_by_name
 from chicane.operators.labels import LABEL, LEAKAGE_GUARDS, ROW_KEY, SPLIT
 from chicane.plans.reports import metric_columns
 from chicane.plans.training import TrainingData, judge, score_labelled
@@ -36,7 +36,7 @@ def train_series_models(features: DataFrame, target: str, settings: Settings) ->
     readiness = all_series.join(series_readiness(train), "series_id", "left")
     series = OutputTable(folder / "series").write(readiness.fillna({"n_train": 0, "has_model": False}))
     scored = score_by_series(data.part("val", "test"), terms, data.roles, [*ROW_KEY, SPLIT, LABEL])
-    return scored.join(series, "series_id").selectExpr(
+    return lookup_join(scored, series, ["series_id"], "inner").selectExpr(
         *ROW_KEY, SPLIT, f"{LABEL} AS y_true", "y_proba", "n_train", "has_model"
     )
 

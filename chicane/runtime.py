@@ -33,6 +33,10 @@ def create_session(master: str | None = None, conf: dict[str, str] | None = None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all machines share for intermediate data: ``spark.checkpoint.dir``.
 

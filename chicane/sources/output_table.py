@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chicane.operators.frames import join_null_safe, union_by_name
+from chicane.operators.frames import lookup_join, union_by_name
 from chicane.sources.folders import (
     VERSION_COLUMN,
     Folder,
@@ -99,7 +99,7 @@ class OutputTable:
         rows = self.read()
         for key, (low, high) in zip(keys, ranges):
             rows = rows.where(F.col(key).between(low, high))
-        return rows.join(wanted.distinct(), list(keys), "left_semi")
+        return lookup_join(rows, wanted.distinct(), keys, "left_semi")
 
     def compact(self) -> list[str]:
         """Rewrite the current rows as one version, and list the folders that are no longer read."""
@@ -158,5 +158,5 @@ class OutputTable:
 
 def _without_replaced(rows: DataFrame, replacements: DataFrame) -> DataFrame:
     keys = replacements.drop("replaced_in").columns
-    marked = join_null_safe(rows, replacements, keys, "left")
+    marked = lookup_join(rows, replacements, keys, "left")
     return marked.where(f"{VERSION_COLUMN} >= coalesce(replaced_in, 0)").drop("replaced_in")

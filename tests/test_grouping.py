@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chicane.operators import grouping, slicing
+from chicane.operators.frames import lookup_join
 from chicane.operators.grouping import DistinctCount, group_rows, nth_smallest, quantile
 from tests.support import assert_has, frame, values
 
@@ -117,6 +118,18 @@ def test_no_task_holds_much_of_a_sliced_group(spark):
     assert max(sizes) < 2_000
 
 
+def test_a_lookup_spreads_a_hot_key_even_if_it_cannot_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    skewed = spark.range(0, 8_000, 1, 8).selectExpr("id", "if(id % 4 = 0, id, -1) AS key")
+    joined = lookup_join(skewed, skewed.groupBy("key").count(), ["key"], "inner")
+    sizes = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+    assert sizes.total() == 8_000
+    assert max(sizes.values()) < 2_000
+
+
 def test_top_and_latest_rows(rows):
     first = grouping.top_rows(rows, ["key"], ["id"], 2, "place")
     assert Counter(values(first, "key")) == {key: min(n, 2) for key, n in Counter(KEYS).items()}
