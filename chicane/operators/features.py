@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chicane.keys import EVENT, EVENT_DRIVER, QUALIFYING, RACE, in_session
 from chicane.operators import lap_features

@@ -1,7 +1,6 @@
 """Live jobs on entry sheets and model scores."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chicane.keys import CODED_EVENT
 from chicane.models.winner_model import load_models, score
