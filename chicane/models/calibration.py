@@ -105,7 +105,8 @@ def fit_calibrators(validation_scores: DataFrame, method: str) -> dict[str, Cali
         F.expr("avg(y_proba) AS centre"),
         F.expr("max(y_proba) - min(y_proba) AS width"),
     )
-    return CALIBRATORS[method].fit_each(histogram, models.where("n_pos > 0 AND n_neg > 0").collect())
+    with_both_classes = models.where("n_pos > 0 AND n_neg > 0").collect()
+    return CALIBRATORS[method].fit_each(histogram, with_both_classes)
 
 
 def apply_calibrators(

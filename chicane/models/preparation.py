@@ -110,7 +110,8 @@ class Preparation:
         ]
         structs = ", ".join(f"struct({name}, {value})" for name, value in cells)
         kind = "array<struct<encoded_feature: string, feature_value: double>>"
-        matrix = self._with_slots(rows).selectExpr(*keep, f"inline(CAST(array({structs}) AS {kind}))")
+        one_per_row = f"inline(CAST(array({structs}) AS {kind}))"
+        matrix = self._with_slots(rows).selectExpr(*keep, one_per_row)
         return matrix.where("feature_value IS NOT NULL")
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chicane.models import series_solver
 from chicane.models.classifiers import CLASSIFIERS, LOGISTIC
 from chicane.models.winner_model import WinnerModel, fit_models
-from chicane.operators.frames import lookup_join, union_by_name
+from chicane.operators.frames import aggregate, lookup_join, union_by_name
 from chicane.operators.grouping import group_rows
 from chicane.operators.labels import LABEL, FeatureRoles
 from chicane.runtime import checkpoint, concurrently, materialize, shuffle_partitions
@@ -40,7 +40,9 @@ def series_readiness(train: DataFrame) -> DataFrame:
     )
 
 
-def fit_series_terms(train: DataFrame, roles: FeatureRoles, overrides: dict, seed: int) -> DataFrame:
+def fit_series_terms(
+    train: DataFrame, roles: FeatureRoles, overrides: dict, seed: int
+) -> DataFrame:
     """The terms of every series whose train rows hold both classes.
 
     A series that fits in a task is solved there. Each oversized one gets a distributed fit.
@@ -71,16 +73,17 @@ def fit_series_terms(train: DataFrame, roles: FeatureRoles, overrides: dict, see
     return series.transform(fit_small, fit_oversized).rows()
 
 
-def score_by_series(rows: DataFrame, terms: DataFrame, roles: FeatureRoles, keep: list[str]) -> DataFrame:
+def score_by_series(
+    rows: DataFrame, terms: DataFrame, roles: FeatureRoles, keep: list[str]
+) -> DataFrame:
     """The ``keep`` columns and ``y_proba``, which is null for a series without a model."""
     numbers = ", ".join(f"'{name}', `{name}`" for name in roles.numeric)
-    lines = terms.groupBy("series_id").agg(
-        F.expr("max(coefficient) FILTER (WHERE kind = 'intercept') AS intercept"),
-        F.expr(
-            "sort_array(collect_list(struct(feature, fill_value, centre, coefficient / scale slope))"
-            " FILTER (WHERE kind = 'number')) AS slopes"
-        ),
-    )
+    number_term = "struct(feature, fill_value, centre, coefficient / scale AS slope)"
+    line_parts = {
+        "intercept": "max(coefficient) FILTER (WHERE kind = 'intercept')",
+        "slopes": f"sort_array(collect_list({number_term}) FILTER (WHERE kind = 'number'))",
+    }
+    lines = aggregate(terms, SERIES, line_parts)
     margin = """aggregate(slopes, intercept, (total, term) ->
         total + (coalesce(numbers[term.feature], term.fill_value) - term.centre) * term.slope)"""
     scored = (
@@ -106,7 +109,9 @@ def _as_model_input(rows: DataFrame, roles: FeatureRoles, keep: list[str]) -> Da
     )
 
 
-def _fit_distributed(train: DataFrame, roles: FeatureRoles, overrides: dict, seed: int) -> DataFrame:
+def _fit_distributed(
+    train: DataFrame, roles: FeatureRoles, overrides: dict, seed: int
+) -> DataFrame:
     train = materialize(train)
 
     def fit(series_id: int) -> DataFrame:
@@ -136,4 +141,5 @@ def _terms_of(model: WinnerModel) -> DataFrame:
         for rule, value in zip(preparation.numeric, values[start:])
     ]
     intercept = {"kind": "intercept", "coefficient": model.classifier.intercept}
-    return union_by_name([spark.createDataFrame(pa.Table.from_pylist([*numbers, intercept])), *parts])
+    other_terms = spark.createDataFrame(pa.Table.from_pylist([*numbers, intercept]))
+    return union_by_name([other_terms, *parts])

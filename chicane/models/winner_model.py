@@ -83,7 +83,8 @@ def fit_models(
 
     def fit(name: str) -> WinnerModel:
         params = {**kinds[name].defaults, **overrides[name]}
-        return WinnerModel(name, params, preparation, kinds[name].fit(vectors, params, balance, seed))
+        classifier = kinds[name].fit(vectors, params, balance, seed)
+        return WinnerModel(name, params, preparation, classifier)
 
     return concurrently(train.sparkSession, (partial(fit, name) for name in kinds))
 
@@ -101,14 +102,14 @@ def load_models(folder: Folder, only: Collection[str] | None = None) -> list[Win
     return concurrently(folder.spark, (partial(WinnerModel.load, folder, name) for name in names))
 
 
-def with_scores(rows: DataFrame, models: Sequence[WinnerModel], prefix: str = "proba_") -> DataFrame:
-    """Add each model's win probability as ``<prefix><name>``. A shared preparation runs once."""
+def with_scores(rows: DataFrame, models: Sequence[WinnerModel]) -> DataFrame:
+    """Add each model's win probability as ``proba_<name>``. A shared preparation runs once."""
     preparations = {model.preparation.preparation_id: model.preparation for model in models}
     for preparation_id, preparation in preparations.items():
         rows = preparation.with_vectors(rows)
         for model in models:
             if model.preparation.preparation_id == preparation_id:
-                rows = _with_score(rows, model, prefix + model.name)
+                rows = _with_score(rows, model, f"proba_{model.name}")
         rows = rows.drop(PLAIN_VECTOR, SCALED_VECTOR)
     return rows
 

@@ -46,7 +46,8 @@ def ensemble_weights(scores: DataFrame, cards: DataFrame) -> DataFrame:
     number, its models weigh the same. Cards without a ``series_id`` hold for every series.
     """
     card_key = [name for name in ("series_id", "model_name") if name in cards.columns]
-    figures = cards.select(*card_key, json_number("card_json", "validation.race_top1").alias("figure"))
+    hit_rate = json_number("card_json", "validation.race_top1")
+    figures = cards.select(*card_key, hit_rate.alias("figure"))
     models = scores.select(EVENT_MODEL).distinct().join(figures, card_key, "left")
     raw = models.selectExpr(
         *EVENT_MODEL, "figure IS NOT NULL AS from_card", "coalesce(figure, 1) AS raw_weight"
@@ -75,7 +76,9 @@ def minmax_scores(scores: DataFrame) -> DataFrame:
     return bounded.withColumn("scaled_score", scaled).drop(*bounds)
 
 
-def model_top_k(scores: DataFrame, k: int = DEFAULT_TOP_K, entrant: str = "abbreviation") -> DataFrame:
+def model_top_k(
+    scores: DataFrame, k: int = DEFAULT_TOP_K, entrant: str = "abbreviation"
+) -> DataFrame:
     """Each model's ``k`` favourites in every event, numbered by ``pick_rank``."""
     return top_rows(scores, EVENT_MODEL, favourites_first(ties=[entrant]), k, "pick_rank")
 
@@ -107,7 +110,8 @@ def backtest_modes(
     fused = _fuse_by_mode(scored, weights, list(FUSIONS), {"y_true": "max(y_true)"})
     comparable = fused.withColumn("y_proba", F.round("proba_ensemble", TIE_DECIMALS))
     rates = hit_rates(comparable, ["ensemble_mode"], ks).drop("n_skipped")
-    modes = scored.sparkSession.range(1).select(F.explode(F.lit(list(FUSIONS))).alias("ensemble_mode"))
+    each_mode = F.explode(F.lit(list(FUSIONS))).alias("ensemble_mode")
+    modes = scored.sparkSession.range(1).select(each_mode)
     return modes.join(rates, "ensemble_mode", "left").fillna(0)
 
 
@@ -148,7 +152,8 @@ def _with_shared_rank(by_model: Grouped) -> Grouped:
 
 
 def _with_model_ranks(by_model: Grouped, entrant: str) -> Grouped:
-    return _with_shared_rank(by_model).with_row_number("strict_rank", favourites_first(ties=[entrant]))
+    strict_order = favourites_first(ties=[entrant])
+    return _with_shared_rank(by_model).with_row_number("strict_rank", strict_order)
 
 
 def _fuse(

@@ -28,13 +28,15 @@ def numeric_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
         }
     )
     share = "(n_filled / n_rows)"
+    centre = f"{share} * mean + (1 - {share}) * fill_value"
+    variance = f"{share} * (spread + (1 - {share}) * pow(mean - fill_value, 2))"
     filled = present.selectExpr(
         "feature",
         "n_filled",
         "fill_value",
         "is_constant",
-        f"if(is_constant, fill_value, {share} * mean + (1 - {share}) * fill_value) AS centre",
-        f"if(is_constant, 0, {share} * (spread + (1 - {share}) * pow(mean - fill_value, 2))) AS variance",
+        f"if(is_constant, fill_value, {centre}) AS centre",
+        f"if(is_constant, 0, {variance}) AS variance",
     )
     return filled.withColumn("scale", F.expr("if(variance = 0, 1, sqrt(variance))"))
 

@@ -75,7 +75,14 @@ QUALIFYING_WEATHER = _weather_block(QUALIFYING)
 ALL_BLOCKS = (RACE_LAPS, QUALIFYING_LAPS, RACE_WEATHER, QUALIFYING_WEATHER)
 
 FEATURE_COLUMNS = [*RESULT_COLUMNS, *(name for block in ALL_BLOCKS for name in block.columns)]
-TEXT_COLUMNS = ["abbreviation", "team", "status", "first_compound", "last_compound", "q_best_compound"]
+TEXT_COLUMNS = [
+    "abbreviation",
+    "team",
+    "status",
+    "first_compound",
+    "last_compound",
+    "q_best_compound",
+]
 
 
 def blocks_surviving(dropped: Collection[str]) -> list[FeatureBlock]:

@@ -52,7 +52,7 @@ def lookup_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
 
 
 def long_form(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], kind: str) -> DataFrame:
-    """One row per cell: the ``keep`` columns, the ``feature`` name and its ``value`` as ``kind``."""
+    """One row per cell: the ``keep`` columns, its ``feature`` name and ``value`` as ``kind``."""
     cells = ", ".join(f"struct('{name}', CAST(`{name}` AS {kind}))" for name in columns)
     typed = f"CAST(array({cells}) AS array<struct<feature: string, value: {kind}>>)"
     return rows.selectExpr(*keep, f"inline({typed})")

@@ -39,7 +39,9 @@ class FeatureRoles:
     def of(cls, frame: DataFrame, categorical_hints: Collection[str] = ()) -> "FeatureRoles":
         """Text and hinted columns are categorical; all others, booleans too, are numeric."""
         types = {name: kind for name, kind in frame.dtypes if name not in (*ROW_KEY, LABEL, SPLIT)}
-        categorical = [name for name in types if types[name] == "string" or name in categorical_hints]
+        categorical = [
+            name for name, kind in types.items() if kind == "string" or name in categorical_hints
+        ]
         return cls([name for name in types if name not in categorical], categorical)
 
 

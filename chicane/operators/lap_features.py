@@ -19,7 +19,13 @@ COMPOUND_LAP_COLUMNS = [f"laps_{compound.lower()}" for compound in COMPOUNDS]
 RACE_PACE_COLUMNS = [
     f"race_{figure}_s" for figure in ("best_lap", "median_pace", "pace_std", "p95", "top3_mean")
 ]
-TYRE_COLUMNS = ["stints", "pit_stop_count", "first_compound", "last_compound"] + COMPOUND_LAP_COLUMNS
+TYRE_COLUMNS = [
+    "stints",
+    "pit_stop_count",
+    "first_compound",
+    "last_compound",
+    *COMPOUND_LAP_COLUMNS,
+]
 RACE_FEATURES = [
     "race_laps",
     *RACE_PACE_COLUMNS,
@@ -89,7 +95,7 @@ def pace_summary(valid_laps: Grouped, prefix: str, more: Mapping[str, Figure]) -
 
 def race_pace(laps: Grouped) -> DataFrame:
     """The clean pace of each group of race laps that has a valid lap."""
-    pace = pace_summary(valid_race_laps(laps), "race", {})
+    pace = pace_summary(valid_race_laps(laps, keep=[]), "race", {})
     return pace.select(*laps.keys, "n_laps", *RACE_PACE_COLUMNS)
 
 

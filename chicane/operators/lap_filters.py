@@ -49,16 +49,17 @@ def race_fences(laps: Grouped) -> DataFrame:
     return _with_fence(_timed(laps, keep=[]).summarise(FENCE_FIGURES))
 
 
-def with_race_fence(laps: Grouped, keep: Sequence[str] = ()) -> Grouped:
-    """Each lap's time and ``keep`` columns beside its group's fence.
+def with_race_fence(laps: Grouped, keep: Sequence[str] | None = None) -> Grouped:
+    """Give every lap its group's fence. Deleted and mistimed laps count towards the quartiles.
 
-    Deleted and mistimed laps count towards the quartiles.
+    Naming the only further columns to ``keep`` makes oversized groups cheaper.
     """
-    return _timed(laps, keep).with_figures(FENCE_FIGURES).transform(_with_fence)
+    kept = laps.columns if keep is None else keep
+    return _timed(laps, kept).with_figures(FENCE_FIGURES).transform(_with_fence)
 
 
-def valid_race_laps(laps: Grouped, keep: Sequence[str] = ()) -> Grouped:
-    """The time and ``keep`` columns of the laps that are inside the fence and not struck out."""
+def valid_race_laps(laps: Grouped, keep: Sequence[str] | None = None) -> Grouped:
+    """The laps run at racing speed: inside the fence of ``with_race_fence`` and not struck out."""
     return with_race_fence(laps, keep).where(_counts_between(F.col("low_us"), F.col("high_us")))
 
 

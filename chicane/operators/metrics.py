@@ -127,9 +127,10 @@ def estimate_ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     best_precision = "running_pos / greatest(running_pos + running_neg - neg, 1)"
     worst_precision = "(running_pos - pos + 1) / (running_pos - pos + 1 + running_neg)"
+    precision_range = f"({best_precision} - {worst_precision})"
     worst_errors = {
         "roc_auc_error": "try_divide(sum(mixed * pos / 2 * neg), double(sum(pos)) * sum(neg))",
-        "pr_auc_error": f"try_divide(sum(mixed * pos * ({best_precision} - {worst_precision})), sum(pos))",
+        "pr_auc_error": f"try_divide(sum(mixed * pos * {precision_range}), sum(pos))",
     }
     estimates = checkpoint(aggregate(cumulated, by, _RANKING_FIGURES | worst_errors))
     too_rough = " OR ".join(f"{name}_error > {most}" for name, most in ESTIMATE_TOLERANCES.items())

@@ -19,7 +19,9 @@ DEFAULT_KS = (1, 3)
 TIE_DECIMALS = 12
 
 
-def favourites_first(score: Column | str = "y_proba", ties: Sequence[str] = ("abbreviation",)) -> list[Column]:
+def favourites_first(
+    score: Column | str = "y_proba", ties: Sequence[str] = ("abbreviation",)
+) -> list[Column]:
     return [F.desc(score), *(F.asc_nulls_last(name) for name in ties)]
 
 

@@ -33,7 +33,8 @@ class OrderStatistic:
 
 def interpolation_sql(position: str, below: str, above: str) -> str:
     """SQL for the value at a position, given the values at its floor and its ceiling."""
-    blend = f"(ceil({position}) - {position}) * {below} + ({position} - floor({position})) * {above}"
+    below_weight, above_weight = f"ceil({position}) - {position}", f"{position} - floor({position})"
+    blend = f"({below_weight}) * {below} + ({above_weight}) * {above}"
     return f"if({below} = {above}, double({below}), {blend})"
 
 

@@ -108,7 +108,8 @@ def class_weights(train: DataFrame) -> DataFrame:
     """The size and both weights of each class. Fails if a class is empty."""
     balance = ClassBalance.of(train)
     sizes = train.groupBy(LABEL).agg(F.count("*").alias("n_rows"))
-    return sizes.withColumns({"weight": balance.weight(), "balanced_weight": balance.balanced_weight()})
+    weights = {"weight": balance.weight(), "balanced_weight": balance.balanced_weight()}
+    return sizes.withColumns(weights)
 
 
 def _event_hash(seed: int) -> Column:

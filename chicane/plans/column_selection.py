@@ -41,8 +41,11 @@ def select_session_columns(raw_files: DataFrame, target: str) -> DataFrame:
     """
     folder = Folder(raw_files.sparkSession, target)
     files = materialize(accepted(session_files(raw_files)))
-    copies = (partial(OutputTable(folder / kind).write, _kept_text(files, kind)) for kind in TABLE_KINDS)
-    concurrently(folder.spark, copies)
+
+    def copy(kind: str) -> None:
+        OutputTable(folder / kind).write(_kept_text(files, kind))
+
+    concurrently(folder.spark, (partial(copy, kind) for kind in TABLE_KINDS))
     return OutputTable(folder / "column_report").write(_column_report(files))
 
 

@@ -58,4 +58,5 @@ def published_picks(spark: SparkSession, run_dir: str, k: int) -> DataFrame:
     fields = predictions.groupBy(CODED_EVENT).agg(F.count("*").alias("n_entries"))
     ranked = predictions.withColumnRenamed("rank_proba_ensemble", "pick_rank")
     picks = ranked.where(F.col("pick_rank") <= k).join(fields, CODED_EVENT)
-    return picks.select(*CODED_EVENT, "pick_rank", "n_entries", "entry_id", "driver", "proba_ensemble")
+    shown = ["pick_rank", "n_entries", "entry_id", "driver", "proba_ensemble"]
+    return picks.select(*CODED_EVENT, *shown)

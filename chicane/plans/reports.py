@@ -1,7 +1,6 @@
 """Writing leaderboards, metrics documents and per-event predictions."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,10 +70,11 @@ class EventReports:
         fusion = weights.groupBy(CODED_EVENT).agg(
             F.lit(mode).alias("ensemble_mode"), F.expr(by_model).alias("weights")
         )
-        writes = [(self.picks, picks), (self.weights, fusion)]
-        concurrently(
-            report.sparkSession, (partial(table.replace, rows, CODED_EVENT) for table, rows in writes)
-        )
+        writes = [
+            lambda: self.picks.replace(picks, CODED_EVENT),
+            lambda: self.weights.replace(fusion, CODED_EVENT),
+        ]
+        concurrently(report.sparkSession, writes)
         return stored
 
 

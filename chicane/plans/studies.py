@@ -34,7 +34,8 @@ def train_series_models(features: DataFrame, target: str, settings: Settings) ->
 
     all_series = data.rows.select("series_id").distinct()
     readiness = all_series.join(series_readiness(train), "series_id", "left")
-    series = OutputTable(folder / "series").write(readiness.fillna({"n_train": 0, "has_model": False}))
+    without_train_rows = {"n_train": 0, "has_model": False}
+    series = OutputTable(folder / "series").write(readiness.fillna(without_train_rows))
     scored = score_by_series(data.part("val", "test"), terms, data.roles, [*ROW_KEY, SPLIT, LABEL])
     return lookup_join(scored, series, ["series_id"], "inner").selectExpr(
         *ROW_KEY, SPLIT, f"{LABEL} AS y_true", "y_proba", "n_train", "has_model"

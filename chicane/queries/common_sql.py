@@ -8,7 +8,9 @@ EVENT = "series_id, season, round_no"
 SESSION = f"{EVENT}, session_code"
 EVENT_CODE = "season || '_' || round_no"
 
-LAP_DURATIONS = "session_time lap_start_time lap_time sector1_time sector2_time sector3_time".split()
+LAP_DURATIONS = """
+    session_time lap_start_time lap_time sector1_time sector2_time sector3_time
+""".split()
 LAP_MEASURES = """
     lap_number speed_i1 speed_i2 speed_fl speed_st stint tyre_life track_status track_position
 """.split()

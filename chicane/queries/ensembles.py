@@ -64,8 +64,8 @@ def compare_ensemble_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_event_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published report: every model's probability and rank beside the ensemble's."""
-    cards = MODEL_CARDS.read(spark, data_dir)
-    return reports.publish_event_reports(_scores(spark, data_dir), cards, scratch_folder(spark).path)
+    scores, cards = _scores(spark, data_dir), MODEL_CARDS.read(spark, data_dir)
+    return reports.publish_event_reports(scores, cards, scratch_folder(spark).path)
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

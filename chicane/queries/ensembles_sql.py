@@ -23,7 +23,8 @@ _CARD_FIGURES = """
 
 def _weights(scores: str) -> str:
     return f"""
-        SELECT *, CASE WHEN sum(raw_weight) OVER race > 0 THEN raw_weight / sum(raw_weight) OVER race
+        SELECT *, CASE
+            WHEN sum(raw_weight) OVER race > 0 THEN raw_weight / sum(raw_weight) OVER race
             ELSE 1 / count(*) OVER race END AS weight
         FROM (
             SELECT DISTINCT {RACE}, model_name, figure IS NOT NULL AS from_card,
@@ -80,7 +81,8 @@ MODEL_PICKS = f"""
 
 ENSEMBLE_PICKS = " UNION ALL ".join(
     f"""
-    SELECT '{mode}' AS ensemble_mode, {RACE}, ensemble_rank AS pick_rank, abbreviation, proba_ensemble
+    SELECT '{mode}' AS ensemble_mode, {RACE}, ensemble_rank AS pick_rank, abbreviation,
+        proba_ensemble
     FROM ({_fused(_ALL_SCORES, mode)}) WHERE ensemble_rank <= 3
     """
     for mode in _FUSIONS

@@ -106,13 +106,15 @@ def listed(rows: str, session_code: str, table_kind: str) -> str:
     """The rows of the events for which the manifest lists this table."""
     return f"""
         SELECT * FROM ({rows}) SEMI JOIN (
-            FROM session_manifest WHERE session_code = '{session_code}' AND table_kind = '{table_kind}'
+            FROM session_manifest
+            WHERE session_code = '{session_code}' AND table_kind = '{table_kind}'
         ) USING ({EVENT})
     """
 
 
 def _driver_features(typed_results: str, named_laps: str) -> str:
-    race, qualifying = laps_sql.race_features("FROM named"), laps_sql.qualifying_features("FROM named")
+    race = laps_sql.race_features("FROM named")
+    qualifying = laps_sql.qualifying_features("FROM named")
     return f"""
         WITH named AS MATERIALIZED ({named_laps})
         SELECT * FROM ({listed(race_results(typed_results), "R", "results")})

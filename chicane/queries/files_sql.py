@@ -27,10 +27,8 @@ def _is_record(line: str) -> str:
 _CURRENT_FILES = rf"""
     SELECT file_id, series_id, file_path, {_fields("lines[1]")} AS header, lines[2:] AS body
     FROM (
-        SELECT *, [
-            line FOR line IN regexp_split_to_array(regexp_replace(file_text, '^\x{{FEFF}}', ''), '\r?\n')
-            IF line <> ''
-        ] AS lines
+        SELECT *, regexp_replace(file_text, '^\x{{FEFF}}', '') AS unmarked,
+            [line FOR line IN regexp_split_to_array(unmarked, '\r?\n') IF line <> ''] AS lines
         FROM raw_files
         QUALIFY row_number() OVER (
             PARTITION BY series_id, file_path ORDER BY modified_at DESC, file_id DESC
@@ -55,7 +53,8 @@ _SESSION_FILES = f"""
         WHEN table_kind = 'laps'
             AND list_has_any(lower_header, ['abbreviation', 'driver', 'drivernumber']) THEN 'landed'
         WHEN table_kind = 'weather'
-            AND list_has_any(header, {["Time", "Rainfall", *_WEATHER_HEADERS.values()]}) THEN 'landed'
+            AND list_has_any(header, {["Time", "Rainfall", *_WEATHER_HEADERS.values()]})
+            THEN 'landed'
         ELSE 'rejected' END AS outcome
     FROM (
         SELECT *, [lower(name) FOR name IN header] AS lower_header,
@@ -73,14 +72,16 @@ _N_RECORDS = f"len([line FOR line IN body IF {_is_record('line')}])"
 def _records(files: str) -> str:
     missing = "('', 'NA', 'N/A', 'NULL', 'NaN', 'nan', 'None')"
     return f"""
-        SELECT *, [CASE WHEN cell NOT IN {missing} THEN cell END FOR cell IN {_fields("line")}] AS cells
+        SELECT *,
+            [CASE WHEN cell NOT IN {missing} THEN cell END FOR cell IN {_fields("line")}] AS cells
         FROM (SELECT * EXCLUDE (body), unnest(body) AS line FROM ({files}))
         WHERE {_is_record("line")}
     """
 
 
 def _landed_records(table_kind: str) -> str:
-    return _records(f"FROM ({_SESSION_FILES}) WHERE outcome = 'landed' AND table_kind = '{table_kind}'")
+    is_wanted = f"outcome = 'landed' AND table_kind = '{table_kind}'"
+    return _records(f"FROM ({_SESSION_FILES}) WHERE {is_wanted}")
 
 
 def _cell(*names: str, header: str = "header") -> str:
@@ -92,7 +93,9 @@ def _numbers(headers: dict[str, str]) -> str:
 
 
 def _seconds(headers: dict[str, str]) -> str:
-    return ", ".join(f"{micros(_cell(header))} / 1e6 AS {name}_s" for name, header in headers.items())
+    return ", ".join(
+        f"{micros(_cell(header))} / 1e6 AS {name}_s" for name, header in headers.items()
+    )
 
 
 def _flags(headers: dict[str, str]) -> str:
@@ -151,7 +154,8 @@ RESULT_FILE_RECORDS = f"""
     SELECT file_id, {SESSION}, {_cell("Abbreviation")} AS abbreviation,
         {whole_number(_cell("DriverNumber"))} AS driver_number, {_cell("TeamId")} AS team,
         {number(_cell("GridPosition"))} AS grid_pos,
-        {number(_cell("ClassifiedPosition", "Position"))} AS finish_pos, {_cell("Status")} AS status,
+        {number(_cell("ClassifiedPosition", "Position"))} AS finish_pos,
+        {_cell("Status")} AS status,
         {_numbers({"points": "Points", "laps_completed": "Laps"})},
         {_seconds({"q1": "Q1", "q2": "Q2", "q3": "Q3"})},
         {micros(_cell("RaceTime", "Time"))} / 1e6 AS race_time_s

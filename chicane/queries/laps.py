@@ -81,7 +81,7 @@ def approx_session_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_field_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the clean pace of each race's whole field."""
-    valid = lap_filters.valid_race_laps(_by_driver(spark, data_dir, RACE))
+    valid = lap_filters.valid_race_laps(_by_driver(spark, data_dir, RACE), keep=[])
     return estimates.estimate_field_pace(valid.rows())
 
 

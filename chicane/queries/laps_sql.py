@@ -39,7 +39,9 @@ NAMED_LAPS = f"""
     WHERE lap.session_code IN ('Q', 'R')
 """
 
-LAP_IDENTITY = f"SELECT lap_id, {SESSION}, driver_number, abbreviation, named_by FROM ({NAMED_LAPS})"
+LAP_IDENTITY = f"""
+    SELECT lap_id, {SESSION}, driver_number, abbreviation, named_by FROM ({NAMED_LAPS})
+"""
 
 
 def fenced_race_laps(named_laps: str) -> str:
@@ -147,7 +149,8 @@ LAP_REJECTION_AUDIT = f"""
             ELSE 'valid' END AS verdict
         FROM named LEFT JOIN fences USING ({SESSION}, abbreviation)
     )
-    SELECT {SESSION}, count(*) AS n_laps, {each("count(*) FILTER (verdict = '@') AS n_@", _VERDICTS)}
+    SELECT {SESSION}, count(*) AS n_laps,
+        {each("count(*) FILTER (verdict = '@') AS n_@", _VERDICTS)}
     FROM judged GROUP BY {SESSION}
 """
 

@@ -98,7 +98,8 @@ def train_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows scored by two models loaded from storage, beside their scores before saving."""
-    data, names, key = training_data(spark, data_dir), (LOGISTIC, FOREST), ["result_id", "model_name"]
+    data = training_data(spark, data_dir)
+    names, key = (LOGISTIC, FOREST), ["result_id", "model_name"]
     fitted, models_dir = fit_and_save(data, *names)
     before = score_labelled(data.rows, fitted).selectExpr(*key, "y_proba AS y_proba_before")
     after = studies.rescore_history(data.rows, models_dir, scratch_folder(spark).path, only=names)

@@ -48,7 +48,8 @@ def align_entry_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry sheets with exactly the features that stored pre-race feature lists name."""
     folder = scratch_folder(spark)
     save_roles(labels.standard_roles(DEFAULTS.dropped_columns), folder)
-    return entry_sheets.align_to_training(normalize_entry_sheets(spark, data_dir), load_roles(folder))
+    entries = normalize_entry_sheets(spark, data_dir)
+    return entry_sheets.align_to_training(entries, load_roles(folder))
 
 
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:

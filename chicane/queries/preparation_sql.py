@@ -123,7 +123,8 @@ def _prepared(frame: str, numeric: list[str]) -> str:
             SELECT feature, category,
                 (row_number() OVER (PARTITION BY feature ORDER BY category) - 1)::INT AS slot,
                 count(*) AS n_train,
-                row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category) = 1 AS is_fill
+                row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category) = 1
+                    AS is_fill
             FROM category_cells WHERE split_name = 'train' AND category IS NOT NULL
             GROUP BY feature, category
         ),

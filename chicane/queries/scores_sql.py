@@ -31,7 +31,8 @@ def _ranking_metrics(scored: str, by: str) -> str:
     """The area under the curve comes from the winners' sum of mid-ranks."""
     return f"""
         SELECT {by}, sum(y_true)::BIGINT AS n_pos, sum(1 - y_true)::BIGINT AS n_neg,
-            (sum(y_true * mid_rank) - n_pos * (n_pos + 1) / 2) / nullif(n_pos * n_neg, 0) AS roc_auc,
+            (sum(y_true * mid_rank) - n_pos * (n_pos + 1) / 2) / nullif(n_pos * n_neg, 0)
+                AS roc_auc,
             avg(precision_here) FILTER (y_true = 1) AS pr_auc
         FROM (
             SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,

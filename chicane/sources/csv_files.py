@@ -47,7 +47,10 @@ class CsvColumn:
 
     def position_sql(self) -> str:
         """SQL for the column's place in ``header``, from 1; null if the file lacks it."""
-        cases = (f"WHEN array_contains({s}) THEN int(array_position({s}))" for s in self._searches())
+        cases = (
+            f"WHEN array_contains({search}) THEN int(array_position({search}))"
+            for search in self._searches()
+        )
         return f"CASE {' '.join(cases)} END"
 
     def _searches(self) -> list[str]:
@@ -78,7 +81,8 @@ def current_files(files: DataFrame, path_pattern: str) -> DataFrame:
 
 def split_files(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by ``header``, null if there is none, and the later ``lines``."""
-    lines = F.array_remove(F.split(F.regexp_replace("file_text", _BYTE_ORDER_MARK, ""), r"\r?\n"), "")
+    unmarked = F.regexp_replace("file_text", _BYTE_ORDER_MARK, "")
+    lines = F.array_remove(F.split(unmarked, r"\r?\n"), "")
     header, later = _fields_sql("get(_lines, 0)"), "slice(_lines, 2, array_size(_lines))"
     # As plain columns these would be copied into every later filter and split the text again.
     parts = f"inline(array(struct({header} AS header, {later} AS lines)))"
@@ -117,7 +121,9 @@ def read_columns(files: DataFrame, columns: Sequence[CsvColumn], keep: Sequence[
     places = {f"_at_{column.name}": F.expr(column.position_sql()) for column in columns}
     fields = (f"element_at(fields, _at_{column.name}) AS {column.name}" for column in columns)
     values = (
-        F.when(F.isnull(place), column.default).otherwise(column.parse(column.name)).alias(column.name)
+        F.when(F.isnull(place), column.default)
+        .otherwise(column.parse(column.name))
+        .alias(column.name)
         for place, column in zip(places, columns)
     )
     rows = records(files.withColumns(places), [*keep, *places])

@@ -104,6 +104,5 @@ def _version(output: Folder, number: int) -> Version:
 
 
 def _version_numbers(output: Folder) -> list[int]:
-    prefix = f"{VERSION_COLUMN}="
-    suffixes = (name.removeprefix(prefix) for name in output.subfolders() if name.startswith(prefix))
-    return [int(suffix) for suffix in suffixes if suffix.isdigit()]
+    names = (name.partition("=") for name in output.subfolders())
+    return [int(number) for key, _, number in names if key == VERSION_COLUMN and number.isdigit()]

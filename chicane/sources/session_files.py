@@ -70,7 +70,11 @@ FILE_COLUMNS = {
 }
 
 # A file is accepted if its header has any of these columns.
-_ESSENTIAL = {"results": [_RESULT_IDENTITY], "laps": _LAP_IDENTITY, "weather": FILE_COLUMNS["weather"]}
+_ESSENTIAL = {
+    "results": [_RESULT_IDENTITY],
+    "laps": _LAP_IDENTITY,
+    "weather": FILE_COLUMNS["weather"],
+}
 
 
 def session_files(raw_files: DataFrame, table_kind: str | None = None) -> DataFrame:

@@ -83,7 +83,7 @@ class WeatherBoard(LiveJob):
 
 
 class QualifyingBoard(LiveJob):
-    """Keeps each car's best valid lap, place and gap. Cars go by number, as no result exists yet."""
+    """Keeps each car's best valid lap, place and gap. With no results yet, cars go by number."""
 
     source = LAPS
     output_mode = "update"

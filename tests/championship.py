@@ -33,7 +33,7 @@ ENTRIES = [
     for series in (1, 2)
     for car in FIELD
 ] + [
-    {"event_code": "2025_1", "grid_pos": "PL", "team": "Newcomer", "abbreviation": "NEW", "q1": "-"},
+    {"event_code": "2025_1", "grid_pos": "PL", "team": "New", "abbreviation": "NEW", "q1": "-"},
     {"event_code": "2025_2"},
     {"event_code": "2025_2"},
 ]

@@ -62,7 +62,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
 
 
 def input_table(table: InputTable, rows: Rows) -> pa.Table:
-    """Rows of an input table. Ids count up, and all rows share one race unless they name another."""
+    """Rows of an input table. Ids count up, and all rows share one race unless they name one."""
     id_column = next(iter(table.types))
     filled = [{id_column: n, **ROW_DEFAULTS, **row} for n, row in enumerate(rows, start=1)]
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in table.types.items()})
@@ -138,4 +138,5 @@ def _is_close(a: Any, b: Any) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((0,) if x is None else (1, round(x, 7) if isinstance(x, float) else x) for x in row)
+    rounded = (round(x, 7) if isinstance(x, float) else x for x in row)
+    return tuple((0,) if x is None else (1, x) for x in rounded)

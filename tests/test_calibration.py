@@ -47,7 +47,8 @@ def labelled_arrays(name):
 def brute_force_isotonic(labels, raw):
     """Each score's value by the max-min formula over all runs of neighbouring scores."""
     knots = np.unique(raw)
-    means = np.array([[labels[(raw >= min(a, b)) & (raw <= max(a, b))].mean() for b in knots] for a in knots])
+    runs = [[labels[(raw >= min(a, b)) & (raw <= max(a, b))] for b in knots] for a in knots]
+    means = np.array([[run.mean() for run in from_one_knot] for from_one_knot in runs])
     return knots, [means[: k + 1, k:].min(axis=1).max() for k in range(len(knots))]
 
 
@@ -74,7 +75,9 @@ def test_the_isotonic_curve_equals_a_brute_force_fit(calibrated, name):
     assert own.y_calibrated.to_numpy() == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize(("method", "also_skipped"), [("sigmoid", {"one score"}), ("isotonic", set())])
+@pytest.mark.parametrize(
+    ("method", "also_skipped"), [("sigmoid", {"one score"}), ("isotonic", set())]
+)
 def test_a_skipped_model_keeps_its_scores(calibrated, method, also_skipped):
     skipped = calibrated[method].query("not fitted")
     assert set(skipped.model_name) == {"one class", "no validation"} | also_skipped
@@ -88,8 +91,9 @@ def test_the_comparison_judges_the_test_rows(spark, score_log, calibrated):
     for row in rows:
         chances = raw
         if row.calibration != "none":
-            table = calibrated[row.calibration].sort_values("y_proba")
-            chances = table.query("model_name == @row.model_name and split_name == 'test'").y_calibrated
+            tested = calibrated[row.calibration].query("split_name == 'test'")
+            own = tested[tested.model_name == row.model_name]
+            chances = own.sort_values("y_proba").y_calibrated
         brier = np.mean((chances - labels) ** 2)
         assert_has(row, n_rows=5, win_rate=0.4, mean_proba=chances.mean(), brier=brier)
 

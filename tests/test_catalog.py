@@ -19,12 +19,14 @@ def test_the_first_line_of_a_table_gives_its_path(spark):
         line("Results", round_no=2, file_path="wrong case"),
     ]
     inputs = only_row(catalog.event_inputs(input_rows(spark, SESSION_MANIFEST, lines)))
-    assert_has(inputs, event_code="2024_1", r_results_path="a/b/c", r_laps_path=None, q_laps_path=None)
+    assert_has(inputs, event_code="2024_1", r_results_path="a/b/c")
+    assert_has(inputs, r_laps_path=None, q_laps_path=None)
 
 
 def test_season_coverage(spark, folder):
     calendar = input_rows(spark, RACE_CALENDAR, [{}, {}, {"season": 2023, "round_no": None}])
-    lines = [line("laps"), line("laps", 5), line("laps", 9, round_no=2), line("laps", 1, season=2023)]
+    lines = [line("laps"), line("laps", 5)]
+    lines += [line("laps", 9, round_no=2), line("laps", 1, season=2023)]
     manifest = input_rows(spark, SESSION_MANIFEST, [*lines, line("ERROR", 3, season=2022)])
     coverage = audit_seasons(calendar, manifest, folder.path)
     planned = coverage.where("from_calendar")
@@ -32,7 +34,8 @@ def test_season_coverage(spark, folder):
         (2024, "Q", "ERROR", 0),
         (2024, "R", "laps", None),
     ]
-    assert values(coverage.where("NOT from_calendar"), "season", "declared_rows") == [(2022, 0)] * 48
+    assumed = coverage.where("NOT from_calendar")
+    assert values(assumed, "season", "declared_rows") == [(2022, 0)] * 48
 
     chosen = audit_seasons(calendar, manifest, folder.path, seasons=[2024], session_codes=["S"])
     assert values(chosen, "season", "session_code") == [(2024, "S")]
@@ -42,7 +45,8 @@ def test_reconciliation_verdicts(spark):
     declared = {1: 1, 2: 7, 3: None, 4: 7, 5: 0}
     lines = [line("laps", rows, round_no=round_no) for round_no, rows in declared.items()]
     laps = input_rows(spark, LAPS, [{"round_no": round_no} for round_no in (1, 2, 3, 6)])
-    compared = catalog.reconcile_manifest(input_rows(spark, SESSION_MANIFEST, lines), {"laps": laps})
+    manifest = input_rows(spark, SESSION_MANIFEST, lines)
+    compared = catalog.reconcile_manifest(manifest, {"laps": laps})
     verdicts = [verdict for _, verdict in values(compared, "round_no", "verdict")]
     assert verdicts == ["ok", "differs", "differs", "absent", "ok", "unlisted"]
 

@@ -64,7 +64,10 @@ def test_fusion(scores, cards, either_path, mode, fused, ranks):
 def test_rank_fusion_ignores_calibration(scores, cards):
     weights = ensemble.ensemble_weights(scores, cards)
     squashed = scores.withColumn("y_proba", F.pow("y_proba", 5))
-    assert_same_table(*(ensemble.ensemble_ranking(rows, "rank_rrf", weights) for rows in (scores, squashed)))
+    assert_same_table(
+        ensemble.ensemble_ranking(squashed, "rank_rrf", weights),
+        ensemble.ensemble_ranking(scores, "rank_rrf", weights),
+    )
 
 
 def test_model_ranks_picks_and_rescaled_scores(scores, either_path):

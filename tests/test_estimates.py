@@ -25,7 +25,8 @@ def test_lap_estimates_are_close_in_rank(spark, tmp_path):
     write_input(tmp_path, SESSION_RESULTS, [])
     source = write_input(tmp_path, LAPS, [*laps, {"lap_time": "NaT"}])
 
-    medians = {(r.round_no, r.column_name): r for r in approx_session_medians(spark, source).collect()}
+    estimates = approx_session_medians(spark, source).collect()
+    medians = {(row.round_no, row.column_name): row for row in estimates}
     paces = {row.round_no: row for row in approx_field_pace(spark, source).collect()}
     valid = values(valid_race_laps(spark, source), "round_no", "lap_time_s")
     assert len(medians) == 2 * 15

@@ -17,9 +17,11 @@ def three_races(spark, tmp_path):
     races = [{"round_no": round_no} for round_no in (1, 2, 3)]
     listed = [{"table_kind": kind} for kind in ("results", "results", "laps", "weather")]
     lines = [{**race, "abbreviation": name} for race in races for name in ("A", "A", "B", None)]
-    write_input(tmp_path, tables.SESSION_MANIFEST, [*listed, {"round_no": 2, "table_kind": "results"}])
+    listed.append({"round_no": 2, "table_kind": "results"})
+    laps = [{**race, "driver": "A", "lap_time": duration(90)} for race in races]
+    write_input(tmp_path, tables.SESSION_MANIFEST, listed)
     write_input(tmp_path, tables.SESSION_RESULTS, lines)
-    write_input(tmp_path, tables.LAPS, [{**r, "driver": "A", "lap_time": duration(90)} for r in races])
+    write_input(tmp_path, tables.LAPS, laps)
     write_input(tmp_path, tables.WEATHER_SAMPLES, [{**race, "air_temp": 21} for race in races])
     return TimingFolder(spark, str(tmp_path))
 
@@ -58,7 +60,10 @@ def test_features_from_exported_files(spark, tmp_path):
         "Q/laps": "LapTime,DriverNumber\n00:01:20,2\n00:01:22,2",
         "R/weather": "AirTemp\n20\n22",
     }
-    files = [{"file_path": f"data/raw/2025_3_{n}.csv", "file_text": text} for n, text in texts.items()]
+    files = [
+        {"file_path": f"data/raw/2025_3_{name}.csv", "file_text": text}
+        for name, text in texts.items()
+    ]
     table = features_from_files(spark, write_input(tmp_path, tables.RAW_FILES, files))
     first, second = table.orderBy("finish_pos").collect()
     assert_has(first, event_code="2025_3", q_laps=None, wx_r_air_temp_mean=21, wx_r_rain_any=False)
@@ -74,7 +79,8 @@ def test_the_store_builds_only_missing_and_unreadable_events(spark, championship
         return set(values(actions, "season", "action"))
 
     def files(season):
-        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob(f"season={season}/*.parquet")}
+        paths = tmp_path.rglob(f"season={season}/*.parquet")
+        return {path: path.stat().st_mtime_ns for path in paths}
 
     assert update("season < 2024") == {(2020, "built"), (2022, "built")}
     reused_files = files(2022)

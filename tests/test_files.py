@@ -110,14 +110,16 @@ def test_column_selection_keeps_text_unchanged_and_reports_absent_columns(folder
     results, weather = select_session_columns(files, folder.path).orderBy("file_id").collect()
     assert results.kept_columns == ["Abbreviation", "RaceTime"]
     assert results.missing_columns[:2] == ["DriverNumber", "TeamId"]
-    assert (weather.kept_columns, weather.missing_columns, weather.n_rows) == (["Gust", "AirTemp"], [], 1)
+    assert weather.kept_columns == ["Gust", "AirTemp"]
+    assert (weather.missing_columns, weather.n_rows) == ([], 1)
     copied = only_row(OutputTable(folder / "results").read())
     assert_has(copied, Abbreviation=" A ", RaceTime="NA", Points=None)
     assert "FullName" not in copied
 
 
 def test_manifests_are_stitched_and_unusable_ones_reported(folder, raw):
-    text = "path,rows,table,session,round,year\n" + "a\\\\b\\c,x,ERROR,r,07,2025\n" * 2 + "cut,short"
+    record = "a\\\\b\\c,x,ERROR,r,07,2025\n"
+    text = "path,rows,table,session,round,year\n" + record * 2 + "cut,short"
     files = raw(
         exported("archive/deep/manifest", text),
         exported("2025_1_R/manifest", "year,round\n2025,1"),
@@ -136,7 +138,10 @@ def test_sheets_in_both_header_styles(raw):
         "2025_3": "nothing,known\n1,2",
         "2025_1_old": "POS\n1",
     }
-    files = [{"file_path": f"data/inference/{n}.csv", "file_text": text} for n, text in texts.items()]
+    files = [
+        {"file_path": f"data/inference/{name}.csv", "file_text": text}
+        for name, text in texts.items()
+    ]
     entries = read_sheet_files(raw(*files)).orderBy("event_code", "entry_id")
     shown = entries.select("event_code", "team", "grid_pos", "abbreviation", "quali_best_s")
     assert shown.collect() == [

@@ -100,7 +100,7 @@ def test_running_totals(grouped):
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [2, 100])
-def test_many_oversized_groups_are_found_by_a_join(configure, monkeypatch, rows, max_broadcast_rows):
+def test_many_oversized_groups_are_joined(configure, monkeypatch, rows, max_broadcast_rows):
     configure(grouping.MAX_GROUP_ROWS_SETTING, 1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(grouping, "MAX_FILTERED_GROUPS", 2)

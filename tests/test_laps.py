@@ -71,7 +71,8 @@ def test_race_pace_leaves_out_a_pit_lap(grouped, either_path):
 def test_under_three_timed_laps_the_fence_is_the_whole_range(grouped):
     laps = grouped([lap(39), lap(240), lap(None), lap(None, driver="BBB")])
     fences = in_seconds(lap_filters.race_fences(laps))
-    assert values(fences, "n_timed", "p25_s", "low_s", "high_s") == [(n, None, 40, 240) for n in (0, 2)]
+    assert values(fences, "n_timed") == [0, 2]
+    assert values(fences, "p25_s", "low_s", "high_s") == [(None, 40, 240)] * 2
     assert_has(only_row(lap_features.race_pace(laps)), race_pace_std_s=0, race_top3_mean_s=240)
 
 
@@ -96,13 +97,15 @@ def test_tyre_strategy(grouped, either_path):
 
 
 def test_race_features_of_a_feed_without_the_optional_columns(grouped):
-    laps = grouped([lap(90), lap(91)], without=["stint", "compound", "lap_number", "deleted", "speed_st"])
-    features = only_row(lap_features.race_features(laps))
-    assert_has(features, race_laps=2, stints=1, laps_soft=0, last_compound=None, race_max_speed_st=None)
+    absent = ["stint", "compound", "lap_number", "deleted", "speed_st"]
+    features = only_row(lap_features.race_features(grouped([lap(90), lap(91)], without=absent)))
+    assert_has(features, race_laps=2, stints=1, laps_soft=0)
+    assert_has(features, last_compound=None, race_max_speed_st=None)
 
 
 def test_qualifying_features(grouped, either_path):
-    runs = [(29.999, "HARD"), (30, None), (30, "SOFT"), (81, "MEDIUM"), (200, "HARD"), (200.001, "WET")]
+    runs = [(29.999, "HARD"), (30, None), (30, "SOFT")]
+    runs += [(81, "MEDIUM"), (200, "HARD"), (200.001, "WET")]
     laps = [lap(time, compound=tyre, is_personal_best=str(time == 81)) for time, tyre in runs]
     laps += [lap(80, driver="BBB", speed_st=NAN), lap(81, driver="BBB", compound="SOFT")]
     features = lap_features.qualifying_features(grouped(laps, "Q"))
@@ -118,7 +121,8 @@ def test_all_laps_tied_for_best_are_marked(grouped):
 
 
 def test_the_audit_counts_each_lap_under_its_first_reason(spark):
-    laps = [lap(None, driver=None, deleted="y"), lap(None, deleted="y"), lap(None), lap(35), lap(220)]
+    untimed = [lap(None, driver=None, deleted="y"), lap(None, deleted="y"), lap(None)]
+    laps = [*untimed, lap(35), lap(220)]
     rows = input_rows(spark, LAPS, [{**row, "session_code": code} for code in "QR" for row in laps])
     audit = lap_filters.rejection_audit(type_laps(rows), input_rows(spark, SESSION_RESULTS, []))
     qualifying, race = audit.orderBy("session_code").collect()

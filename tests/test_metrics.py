@@ -30,7 +30,8 @@ def average_precision(pairs):
 def test_worked_example(spark, either_path):
     scored = input_rows(spark, MODEL_SCORES, score_rows(WORKED_EXAMPLE))
     figures = only_row(metrics.classification_metrics(scored, BY))
-    assert_has(figures, tp=2, fp=1, fn=1, tn=2, accuracy=2 / 3, precision=2 / 3, recall=2 / 3, f1=2 / 3)
+    assert_has(figures, tp=2, fp=1, fn=1, tn=2)
+    assert_has(figures, accuracy=2 / 3, precision=2 / 3, recall=2 / 3, f1=2 / 3)
     assert_has(figures, roc_auc=0.722222, pr_auc=0.755556, log_loss=0.668236, brier=0.238333)
     assert values(metrics.roc_curve(scored, BY), "point_no", "threshold", "tp", "fp") == [
         (0, None, 0, 0),
@@ -52,7 +53,8 @@ def test_a_single_class_and_extreme_scores(spark):
 
 def test_a_score_on_the_threshold_predicts_a_win(spark):
     scored = input_rows(spark, MODEL_SCORES, score_rows([(1, 0.3), (1, 0.29)]))
-    assert values(metrics.with_prediction(scored, 0.3), "y_proba", "y_pred") == [(0.29, 0), (0.3, 1)]
+    predicted = metrics.with_prediction(scored, 0.3)
+    assert values(predicted, "y_proba", "y_pred") == [(0.29, 0), (0.3, 1)]
     assert_has(only_row(metrics.pointwise_metrics(scored, BY, 0.3)), tp=1, fn=1)
 
 

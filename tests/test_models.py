@@ -64,9 +64,14 @@ def test_the_logistic_model_minimises_the_weighted_penalised_loss(data):
 def test_held_out_rows_do_not_influence_a_model(data):
     is_held_out = F.col("split_name") != "train"
     changes = {"is_winner": 1 - F.col("is_winner"), "grid_pos": F.lit(99.0), "team": F.lit("other")}
-    changed = {name: F.when(is_held_out, value).otherwise(F.col(name)) for name, value in changes.items()}
+    changed = {
+        name: F.when(is_held_out, value).otherwise(F.col(name)) for name, value in changes.items()
+    }
     tampered = replace(data, rows=data.rows.withColumns(changed).repartition(5))
-    assert_same_table(*(score_labelled(data.rows, own.fit(SMALL_FOREST)) for own in (data, tampered)))
+    assert_same_table(
+        score_labelled(data.rows, tampered.fit(SMALL_FOREST)),
+        score_labelled(data.rows, data.fit(SMALL_FOREST)),
+    )
 
 
 def test_saved_models_score_as_they_did_before(spark, championship, data):

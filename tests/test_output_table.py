@@ -79,7 +79,8 @@ def test_replaced_partitions_are_not_opened_again(folder, pairs, tmp_path):
 def test_read_matching(folder, pairs):
     table = OutputTable(folder)
     table.write(pairs((1, "a"), (2, "b"), (3, "c"), (4, "d")))
-    assert values(table.read_matching(pairs((1, ""), (3, ""), (3, "")), ["key"]), "text") == ["a", "c"]
+    wanted = pairs((1, ""), (3, ""), (3, ""))
+    assert values(table.read_matching(wanted, ["key"]), "text") == ["a", "c"]
     assert table.read_matching(pairs(), ["key"]).isEmpty()
 
 

@@ -33,9 +33,11 @@ def events(spark, n):
 def test_the_exact_split_cuts_the_hash_order(spark, n_events):
     rows = events(spark, n_events)
     assigned = splits.exact_split(rows, 0.15, 0.15, seed=42).assign(rows).distinct()
-    order = sorted(range(n_events), key=lambda n: hashlib.md5(f"42:{n}:2024_1".encode()).hexdigest())
+    digests = [hashlib.md5(f"42:{n}:2024_1".encode()).hexdigest() for n in range(n_events)]
+    order = sorted(range(n_events), key=lambda n: digests[n])
     n_test = math.ceil(3 * n_events / 20)
-    names = ["test"] * n_test + ["val"] * math.ceil(3 * (n_events - n_test) / 17) + ["train"] * n_events
+    n_val = math.ceil(3 * (n_events - n_test) / 17)
+    names = ["test"] * n_test + ["val"] * n_val + ["train"] * (n_events - n_test - n_val)
     assert values(assigned, "series_id", "split_name") == sorted(zip(order, names))
 
 
@@ -83,7 +85,8 @@ def test_numeric_statistics_describe_the_filled_column(spark, either_path):
 
 
 def test_category_statistics(spark, either_path):
-    statistics = feature_statistics.category_statistics(frame(spark, SCHEMA, TRAIN), ROLES.categorical)
+    train = frame(spark, SCHEMA, TRAIN)
+    statistics = feature_statistics.category_statistics(train, ROLES.categorical)
     assert values(statistics, "feature", "slot", "category", "n_train", "is_fill", "share") == [
         ("team", 0, "B", 1, False, 1 / 6),
         ("team", 1, "a", 2, True, 3 / 6),
@@ -95,7 +98,8 @@ def test_category_statistics(spark, either_path):
 def test_a_saved_preparation_fills_encodes_and_drops_constants(spark, folder):
     Preparation.fit(frame(spark, SCHEMA, TRAIN), ROLES).save(folder)
     preparation = Preparation.load(folder)
-    new = frame(spark, SCHEMA, [(1, None, True, 5, 5, None, "WET"), (2, 3.5, None, 5, 5, "unseen", None)])
+    rows = [(1, None, True, 5, 5, None, "WET"), (2, 3.5, None, 5, 5, "unseen", None)]
+    new = frame(spark, SCHEMA, rows)
     filled, unseen = preparation.with_vectors(new).orderBy("id").collect()
     assert list(filled[PLAIN_VECTOR].toArray()) == [0, 1, 0, 2.5, 1]
     assert list(unseen[SCALED_VECTOR].toArray()) == pytest.approx([0, 0, 0, 0, -1 / math.sqrt(5)])

@@ -38,7 +38,12 @@ def test_top_picks_are_cut_before_the_shuffle(plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [files.read_lap_files, features.impute_laps, preparation.feature_roles, ensembles.ensemble_top_k],
+    [
+        files.read_lap_files,
+        features.impute_laps,
+        preparation.feature_roles,
+        ensembles.ensemble_top_k,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_rows_stay_in_the_jvm_and_joins_have_keys(plan_of, query):

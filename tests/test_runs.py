@@ -23,7 +23,9 @@ from tests.championship import ENTRIES
 from tests.support import assert_same_table, roc_auc, values
 
 SETTINGS = Settings(
-    models=[LOGISTIC, FOREST], params={FOREST: {"numTrees": 5, "maxDepth": 5}}, calibration="isotonic"
+    models=[LOGISTIC, FOREST],
+    params={FOREST: {"numTrees": 5, "maxDepth": 5}},
+    calibration="isotonic",
 )
 
 
@@ -74,11 +76,10 @@ def test_inference_fuses_ranks_with_the_validation_weights(spark, championship,
     entries = normalize_entry_sheets(spark, championship)
     report = predict_entries(entries, run_dir, SETTINGS).toPandas()
     events = report.groupby(["series_id", "event_code"])
-    rates = {name: own["validation"]["race_top1"] for name, own in validation_documents(run_dir).items()}
-    fused = sum(
-        rate / sum(rates.values()) / (60 + events[f"proba_{name}"].rank(method="min", ascending=False))
-        for name, rate in rates.items()
-    )
+    documents = validation_documents(run_dir)
+    rates = {name: own["validation"]["race_top1"] for name, own in documents.items()}
+    ranks = {name: events[f"proba_{name}"].rank(method="min", ascending=False) for name in rates}
+    fused = sum(rate / sum(rates.values()) / (60 + ranks[name]) for name, rate in rates.items())
     assert np.allclose(report.proba_ensemble, fused, rtol=1e-12)
 
 
@@ -94,7 +95,8 @@ def test_inference_takes_an_event_override_and_an_allow_list(spark, championship
 
 def test_a_restart_resumes_at_the_first_unfinished_stage(spark, championship, run_dir):
     trained = Training.latest(spark, run_dir)
-    assert end_to_end.run_stages(spark, championship, run_dir, SETTINGS) == ["evaluation", "inference"]
+    resumed = end_to_end.run_stages(spark, championship, run_dir, SETTINGS)
+    assert resumed == ["evaluation", "inference"]
     assert end_to_end.run_stages(spark, championship, run_dir, SETTINGS) == []
     assert Training.latest(spark, run_dir) == trained
 

@@ -37,7 +37,12 @@ def test_cancelling_and_missing_winds(spark, directions, mean):
 def test_normalized_results(spark, either_path):
     race = [("R", 2, None), ("2", 1, 5405.5), ("1", 3, 5400), ("D", 0, 5401)]
     lines = [
-        {"classified_position": code, "grid_position": grid, "race_time": duration(time), "finish_order": 9}
+        {
+            "classified_position": code,
+            "grid_position": grid,
+            "race_time": duration(time),
+            "finish_order": 9,
+        }
         for code, grid, time in race
     ]
     results = normalize_results(type_results(input_rows(spark, SESSION_RESULTS, lines)))
@@ -57,7 +62,7 @@ def test_the_finishing_order_serves_a_table_without_classified_positions(spark):
 
 def test_gaps_take_the_drivers_median_and_then_the_sessions(spark, either_path):
     points = [("A", 10), ("A", 20), ("A", None), ("B", NAN), (None, 100), (None, None)]
-    lines = [{"abbreviation": name, "points": value, "grid_position": value} for name, value in points]
+    lines = [{"abbreviation": name, "points": n, "grid_position": n} for name, n in points]
     typed = type_results(input_rows(spark, SESSION_RESULTS, [*lines, {"round_no": 2}]))
     filled = impute_results(typed, exclude=["grid_position"]).orderBy("result_id").collect()
     assert [row.points for row in filled] == [10, 20, 15, 20, 100, 100, None]
@@ -86,11 +91,13 @@ def test_the_fill_job_writes_durations_and_can_be_run_again(spark, folder, tmp_p
     times = [(1, duration(90)), (1, duration(90.000001)), (1, "NaT"), (9, None)]
     laps = [{"driver_number": car, "lap_time": time} for car, time in times]
     write_input(tmp_path / "in", LAPS, laps)
-    source = write_input(tmp_path / "in", SESSION_RESULTS, [{"driver_number": 1, "abbreviation": "A"}])
+    results = [{"driver_number": 1, "abbreviation": "A"}]
+    source = write_input(tmp_path / "in", SESSION_RESULTS, results)
     for _ in range(2):
         report = impute_session_tables(spark, source, folder.path)
     counts = only_row(report.where("table_kind = 'laps'"))
-    assert_has(counts, n_rows=4, n_unnamed=1, n_missing=58, n_by_driver=1, n_by_session=1, n_left=56)
+    assert_has(counts, n_rows=4, n_unnamed=1)
+    assert_has(counts, n_missing=58, n_by_driver=1, n_by_session=1, n_left=56)
     written = values(OutputTable(folder / "laps").read(), "lap_time")
     assert written == [duration(90)] * 3 + [duration(90.000001)]
 
@@ -104,7 +111,8 @@ def test_the_fill_job_needs_car_numbers_in_the_results(spark, folder):
 
 def test_the_most_recently_issued_line_wins_whenever_it_is_loaded(spark, folder):
     def line(result_id, name, hour, points):
-        return {"result_id": result_id, "abbreviation": name, "issued_at": later(hour), "points": points}
+        identity = {"result_id": result_id, "abbreviation": name}
+        return {**identity, "issued_at": later(hour), "points": points}
 
     first = [line(1, "A", 5, 25), line(2, "B", 5, 18), line(3, "C", 5, 15)]
     second = [line(4, "A", 4, 0), line(5, "B", 5, None), line(6, "D", 1, NAN), line(7, None, 9, 1)]

@@ -45,8 +45,8 @@ def lap(car, seconds, **more):
 
 def test_files_land_by_version_and_not_by_arrival(deliver):
     def version(file_id, name, hour, text):
-        path = f"data/raw/2025_1_{name}/laps.csv"
-        return {"file_id": file_id, "file_path": path, "modified_at": later(hour), "file_text": text}
+        place = {"file_id": file_id, "file_path": f"data/raw/2025_1_{name}/laps.csv"}
+        return {**place, "modified_at": later(hour), "file_text": text}
 
     first = [version(1, "R", 5, "Driver\nA"), version(2, "Q", 5, "Driver\nB")]
     second = [version(3, "R", 4, "Driver\nOLD"), version(4, "Q", 6, "Driver\nC\nD")]
@@ -56,7 +56,8 @@ def test_files_land_by_version_and_not_by_arrival(deliver):
 
 
 def test_each_lap_is_stored_once(deliver):
-    one, two, three = lap(1, 90, lap_id=1), lap(1, 91, lap_id=2, deleted="t"), lap(1, None, lap_id=3)
+    one, two = lap(1, 90, lap_id=1), lap(1, 91, lap_id=2, deleted="t")
+    three = lap(1, None, lap_id=3)
     job = deliver(timing.LapLanding, [[one, one, two], [three, one]])
     assert_has(only_row(job.result()), n_laps=3, n_timed=2, n_deleted=1, total_time_s=181)
 
@@ -70,7 +71,8 @@ def test_a_late_sample_updates_its_sessions_weather(deliver):
 
 def test_a_new_best_lap_moves_the_other_cars(deliver):
     batches = [[lap(1, 81), lap(2, 81), lap(3, 85), lap(None, 40)], [lap(3, 80), lap(1, 29)]]
-    job = deliver(timing.QualifyingBoard, [[{**r, "session_code": "Q"} for r in rows] for rows in batches])
+    qualifying = [[{**row, "session_code": "Q"} for row in rows] for rows in batches]
+    job = deliver(timing.QualifyingBoard, qualifying)
     board = values(job.result(), "driver_number", "q_laps", "gap_s", "place")
     assert board == [(1, 1, 1, 2), (2, 1, 1, 2), (3, 2, 0, 1)]
 
@@ -79,12 +81,16 @@ def test_later_laps_can_exclude_earlier_ones_and_even_a_whole_car(deliver):
     first = [lap(1, 130), lap(1, 90), lap(2, 200), lap(3, 99)]
     second = [lap(1, 91), lap(1, 92), lap(1, 93), *[lap(2, 90, deleted="true")] * 4]
     job = deliver(timing.RacePaceBoard, [first, second])
-    assert values(job.result(), "driver_number", "n_laps", "race_median_pace_s") == [(1, 4, 91.5), (3, 1, 99)]
+    paces = values(job.result(), "driver_number", "n_laps", "race_median_pace_s")
+    assert paces == [(1, 4, 91.5), (3, 1, 99)]
 
 
 def test_a_late_model_displaces_a_pick(spark, deliver):
     def scores(model_name, **chances):
-        return [{"model_name": model_name, "abbreviation": a, "y_proba": p} for a, p in chances.items()]
+        return [
+            {"model_name": model_name, "abbreviation": name, "y_proba": chance}
+            for name, chance in chances.items()
+        ]
 
     batches = [scores("early", A=0.5, B=0.4, C=0.3, D=0.2), scores("late", D=0.8)]
     job = deliver(scoring.EnsemblePicks, batches, input_rows(spark, MODEL_CARDS, []))

@@ -33,7 +33,7 @@ CASES = {
         **{"1:30.250": 90.25, " 90.25 ": 90.25, "01:05": 65.0},
         **dict.fromkeys([None, "", "-", "nan", "DNF", "1:", ":5", "1:02:03", "-1:30"]),
     },
-    forward_slashes: {"a\\b": "a/b", "a\\\\b": "a/b", "a\\\\\\b": "a//b", "a//b": "a//b", None: None},
+    forward_slashes: {r"a\b": "a/b", r"a\\b": "a/b", r"a\\\b": "a//b", "a//b": "a//b", None: None},
 }
 
 
@@ -68,8 +68,9 @@ def test_json_number_needs_wholly_valid_json_and_a_real_number(spark):
 
 def test_duration_text_reads_back_to_the_same_microsecond(spark):
     chance = random.Random(1)
-    micros = [0, -1, 1] + [chance.randrange(-(10**n), 10**n) for n in range(3, 15) for _ in range(200)]
-    texts = frame(spark, "us bigint", [(us,) for us in micros]).withColumn("text", duration_text("us"))
+    drawn = [chance.randrange(-(10**n), 10**n) for n in range(3, 15) for _ in range(200)]
+    micros = frame(spark, "us bigint", [(us,) for us in (0, -1, 1, *drawn)])
+    texts = micros.withColumn("text", duration_text("us"))
     assert texts.where(~duration_micros("text").eqNullSafe(texts.us)).isEmpty()
 
 
