@@ -17,11 +17,13 @@ from chicane.plans.feature_store import FeatureStore
 from chicane.plans.inference import predict_entries
 from chicane.plans.run_folder import Training
 from chicane.plans.training import train_models
-from chicane.runtime import create_session
+from chicane.runtime import create_session, materialize
 from chicane.settings import Settings
 from chicane.sources import tables
 from chicane.sources.csv_files import scan_folder
-from chicane.sources.sheet_files import read_sheet_files
+from chicane.sources.feature_files import read_feature_csv, write_feature_csv
+from chicane.sources.output_table import OutputTable
+from chicane.sources.sheet_files import read_sheet, read_sheet_files
 from chicane.sources.timing import TimingFolder
 from chicane.streaming import scoring, timing
 from chicane.streaming.feeds import read_feed
@@ -43,15 +45,17 @@ ARGUMENTS = {
     "source": {"help": "folder of input tables"},
     "target": {"help": "folder for the job's output"},
     "run_dir": {"help": "folder of the run's features, models and reports"},
+    "table": {"help": "folder of an output table"},
     "job": {"choices": LIVE_JOBS},
     "inbox": {"help": "folder in which Parquet files arrive"},
-    "--csv-series": {"type": int, "help": "source is this series' folder of CSV files instead"},
+    "--csv-series": {"type": int, "help": "source is this series' CSV folder or file"},
     "--seasons": {"type": int, "nargs": "+", "help": "seasons to audit (default: all)"},
     "--sessions": {"nargs": "+", "default": ["Q", "R"], "help": "session codes to expect"},
     "--exclude": {"nargs": "+", "default": [], "help": "columns to leave unfilled"},
     "--landed": {"action": "store_true", "help": "source is the target of the land command"},
     "--filled": {"action": "store_true", "help": "fill gaps with medians first"},
     "--resume": {"action": "store_true", "help": "build only missing and unreadable events"},
+    "--feature-csv": {"help": "train on these CSV files instead of the run's feature table"},
     "--settings": {"help": "TOML file of settings"},
     "--models": {"nargs": "+", "help": "use only these models"},
     "--threshold": {"type": float, "help": "score from which an entrant is predicted to win"},
@@ -117,24 +121,30 @@ def features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.update(data) if args.resume else store.rebuild(data)
 
 
+def export_features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the feature table of a run as CSV files."""
+    write_feature_csv(FeatureStore(spark, args.run_dir).read(), args.target)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, calibrate and save the models of a run."""
-    return train_models(FeatureStore(spark, args.run_dir).read(), args.run_dir, _settings(args))
+    if args.feature_csv is None:
+        table = FeatureStore(spark, args.run_dir).read()
+    else:
+        table = materialize(read_feature_csv(spark, args.feature_csv))
+    return train_models(table, args.run_dir, _settings(args))
 
 
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Judge the saved models of a run on its hold-out."""
-    return evaluate_models(spark, args.run_dir, _settings(args))
+    settings = _settings(args)
+    return evaluate_models(spark, args.run_dir, settings.threshold, settings.ks)
 
 
 def predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score entry sheets with the saved models of a run and publish picks."""
     settings = _settings(args)
-    if args.csv_series is None:
-        entries = normalize_entry_sheets(tables.ENTRY_SHEETS.read(spark, args.source))
-    else:
-        entries = read_sheet_files(_raw_files(spark, args))
-    predict_entries(entries, args.run_dir, settings, args.event)
+    predict_entries(_entries(spark, args), args.run_dir, settings, args.event)
     return published_picks(spark, args.run_dir, settings.top_k)
 
 
@@ -160,6 +170,11 @@ def live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite an output table as one version, and print the folders that are no longer read."""
+    print(*OutputTable.open(spark, args.table).compact(), sep="\n")
+
+
 COMMANDS: dict[Command, str] = {
     land: "source target --csv-series",
     select_columns: "source target --csv-series",
@@ -169,11 +184,13 @@ COMMANDS: dict[Command, str] = {
     merge_results: "source target",
     impute: "source target --exclude",
     features: "source run_dir --landed --filled --resume",
-    train: "run_dir --settings --models",
+    export_features: "run_dir target",
+    train: "run_dir --settings --models --feature-csv",
     evaluate: "run_dir --settings --threshold --ks",
     predict: "source run_dir --csv-series --settings --models --ensemble-mode --top-k --event",
     run: "source run_dir --settings --stop-after",
     live: "job inbox target --interval --using",
+    compact: "table",
 }
 
 
@@ -198,6 +215,16 @@ def _raw_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return scan_folder(spark, args.source, args.csv_series)
 
 
+def _entries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.source.endswith(".csv"):
+        if args.csv_series is None or args.event is None:
+            raise SystemExit("A single sheet needs --csv-series and --event")
+        return read_sheet(spark, args.source, args.csv_series, args.event)
+    if args.csv_series is not None:
+        return read_sheet_files(_raw_files(spark, args))
+    return normalize_entry_sheets(tables.ENTRY_SHEETS.read(spark, args.source))
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     """Options win over the settings file, and that over the defaults."""
     settings = Settings.from_toml(args.settings) if args.settings else Settings()

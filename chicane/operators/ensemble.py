@@ -21,12 +21,13 @@ RANK_FUSION_OFFSET = 60
 # Keeps a rescaled score defined when all scores of an event are equal.
 MINMAX_EPSILON = 1e-9
 
-# How each mode combines an entrant's scores. A model that skipped the entrant adds nothing.
-FUSIONS = {
-    "mean": "avg(y_proba)",
-    "weighted": "sum(weight * y_proba)",
-    "rank_rrf": f"sum(weight / ({RANK_FUSION_OFFSET} + shared_rank))",
+# What each score adds to its entrant under each mode. A model that skipped one adds nothing.
+_TERMS = {
+    "mean": "y_proba",
+    "weighted": "weight * y_proba",
+    "rank_rrf": f"weight / ({RANK_FUSION_OFFSET} + shared_rank)",
 }
+MODES = list(_TERMS)
 # A common misspelling of rank fusion in existing settings files.
 MODE_ALIASES = {"rank_rff": "rank_rrf"}
 
@@ -34,8 +35,8 @@ MODE_ALIASES = {"rank_rff": "rank_rrf"}
 def resolve_mode(mode: str) -> str:
     """The standard name of an ensemble mode. An unknown one is an error."""
     name = MODE_ALIASES.get(mode.lower(), mode.lower())
-    if name not in FUSIONS:
-        raise ValueError(f"Unknown ensemble mode {mode!r}; choose from {', '.join(FUSIONS)}")
+    if name not in MODES:
+        raise ValueError(f"Unknown ensemble mode {mode!r}; choose from {', '.join(MODES)}")
     return name
 
 
@@ -85,7 +86,7 @@ def model_top_k(
 
 def ensemble_ranking(scores: DataFrame, mode: str, weights: DataFrame | None = None) -> DataFrame:
     """Every entrant's ``proba_ensemble`` and ``ensemble_rank``. The mean needs no weights."""
-    figures = {"n_models": "count(*)", "proba_ensemble": FUSIONS[mode]}
+    figures = {"n_models": "count(*)", "proba_ensemble": _fusion_sql(mode)}
     events = group_rows(scores, CODED_EVENT)
     if mode == "rank_rrf":
         events = _with_shared_rank(events.regroup(EVENT_MODEL)).regroup(CODED_EVENT)
@@ -107,10 +108,10 @@ def backtest_modes(
     scored: DataFrame, weights: DataFrame, ks: Sequence[int] = DEFAULT_KS
 ) -> DataFrame:
     """The hit rates of every ensemble mode on labelled scores."""
-    fused = _fuse_by_mode(scored, weights, list(FUSIONS), {"y_true": "max(y_true)"})
+    fused = _fuse_by_mode(scored, weights, MODES, {"y_true": "max(y_true)"})
     comparable = fused.withColumn("y_proba", F.round("proba_ensemble", TIE_DECIMALS))
     rates = hit_rates(comparable, ["ensemble_mode"], ks).drop("n_skipped")
-    each_mode = F.explode(F.lit(list(FUSIONS))).alias("ensemble_mode")
+    each_mode = F.explode(F.lit(MODES)).alias("ensemble_mode")
     modes = scored.sparkSession.range(1).select(each_mode)
     return modes.join(rates, "ensemble_mode", "left").fillna(0)
 
@@ -122,27 +123,37 @@ def prediction_report(
     model_names: Sequence[str],
     entrant: str = "abbreviation",
     details: Sequence[str] = (),
+    exact_ties: bool = False,
 ) -> DataFrame:
     """One row per entrant with ``proba_<m>`` and ``rank_proba_<m>`` of each model and the ensemble.
 
     ``details`` are further columns that describe the entrant. Models beyond ``model_names`` count
-    in the ensemble but get no columns.
+    in the ensemble but get no columns. With ``exact_ties`` ensemble scores tie only if they are
+    equal, and not already if they agree to ``TIE_DECIMALS``.
     """
     of_model = {name: f"FILTER (WHERE model_name = '{name}')" for name in model_names}
     figures = {
         **{f"proba_{name}": f"max(y_proba) {only}" for name, only in of_model.items()},
-        "proba_ensemble": FUSIONS[mode],
+        "proba_ensemble": _fusion_sql(mode, repeatable=exact_ties),
         **{f"rank_proba_{name}": f"max(strict_rank) {only}" for name, only in of_model.items()},
     }
+    order = favourites_first("proba_ensemble", [entrant]) if exact_ties else _best_first(entrant)
     return (
         _with_model_ranks(group_rows(scores, CODED_EVENT).regroup(EVENT_MODEL), entrant)
         .regroup(CODED_EVENT)
         .transform(lambda rows: _fuse(rows, weights, [entrant, *details], figures))
-        .with_row_number("rank_proba_ensemble", _best_first(entrant))
+        .with_row_number("rank_proba_ensemble", order)
         .rows()
     )
 
 
+def _fusion_sql(mode: str, repeatable: bool = False) -> str:
+    """A repeatable sum adds its terms, one per model, by size: equal terms give equal bits."""
+    in_order = f"aggregate(sort_array(collect_list({_TERMS[mode]})), 0D, (sum, x) -> sum + x)"
+    total = in_order if repeatable else f"sum({_TERMS[mode]})"
+    return f"{total} / count(*)" if mode == "mean" else total
+
+
 def _best_first(entrant: str) -> list[Column]:
     return favourites_first(F.round("proba_ensemble", TIE_DECIMALS), [entrant])
 
@@ -170,6 +181,7 @@ def _fuse_by_mode(
     """One row per entrant and ``ensemble_mode``, all modes from one aggregation."""
     if "rank_rrf" in modes:
         scores = _with_shared_rank(group_rows(scores, EVENT_MODEL)).rows()
-    fused = _fuse(scores, weights, ["abbreviation"], {mode: FUSIONS[mode] for mode in modes} | more)
+    figures = {mode: _fusion_sql(mode) for mode in modes}
+    fused = _fuse(scores, weights, ["abbreviation"], figures | more)
     kept = [*CODED_EVENT, "abbreviation", *more]
     return fused.unpivot(kept, list(modes), "ensemble_mode", "proba_ensemble")

@@ -38,7 +38,7 @@ def run_stages(
     actions = {
         "features": lambda: store.rebuild(TimingFolder(spark, data_dir)),
         "training": lambda: train_models(store.read(), run_dir, settings),
-        "evaluation": lambda: evaluate_models(spark, run_dir, settings),
+        "evaluation": lambda: evaluate_models(spark, run_dir, settings.threshold, settings.ks),
         "inference": lambda: predict_entries(
             normalize_entry_sheets(ENTRY_SHEETS.read(spark, data_dir)), run_dir, settings
         ),

@@ -1,33 +1,41 @@
 """The evaluation job: judge a run's saved models on the hold-out that was saved with them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.models.winner_model import load_models
 from chicane.operators.labels import SPLIT
-from chicane.operators.metrics import CONFUSION_COUNTS, roc_curve, with_prediction
-from chicane.operators.race_metrics import with_place
+from chicane.operators.metrics import (
+    CONFUSION_COUNTS,
+    DEFAULT_THRESHOLD,
+    roc_curve,
+    with_prediction,
+)
+from chicane.operators.race_metrics import DEFAULT_KS, with_place
 from chicane.plans.reports import metric_columns, write_leaderboards, write_metrics_documents
 from chicane.plans.run_folder import Holdout, Training
 from chicane.plans.training import judge, score_labelled
 from chicane.runtime import checkpoint, concurrently
-from chicane.settings import Settings
 from chicane.sources.output_table import OutputTable
 
 
-def evaluate_models(spark: SparkSession, run_dir: str, settings: Settings) -> DataFrame:
-    """Write the test reports of the run's latest training, and return its test leaderboard.
-
-    Nothing is refitted. Of the settings, only ``threshold`` and ``ks`` matter.
-    """
+def evaluate_models(
+    spark: SparkSession,
+    run_dir: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    ks: Sequence[int] = DEFAULT_KS,
+) -> DataFrame:
+    """Write the test reports of the run's latest training, and return its test leaderboard."""
     training = Training.latest(spark, run_dir)
     reports, by_model = training.test_reports, ["model_name"]
     scored = score_labelled(Holdout.load(training.holdout).rows, load_models(training.models))
-    predictions = with_prediction(scored, settings.threshold)
+    predictions = with_prediction(scored, threshold)
     scored = OutputTable(reports / "scores", by_model).write(predictions)
 
-    metrics = judge(scored, settings).withColumnRenamed("n_pos", "n_winners")
-    shown = ["n_rows", "n_winners", "n_events", *CONFUSION_COUNTS, *metric_columns(settings.ks)]
+    metrics = judge(scored, threshold, ks).withColumnRenamed("n_pos", "n_winners")
+    shown = ["n_rows", "n_winners", "n_events", *CONFUSION_COUNTS, *metric_columns(ks)]
     board = checkpoint(with_place(metrics.select(*by_model, *shown), []))
     confusion = board.select(*by_model, *CONFUSION_COUNTS)
     concurrently(

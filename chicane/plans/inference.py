@@ -23,8 +23,9 @@ def predict_entries(
 ) -> DataFrame:
     """Publish predictions for normalised sheet entries, and return them as stored.
 
-    ``settings.models`` allows models of the run's latest training; it is an error if it has none of
-    them. ``event_code`` overrides the event that the entries name.
+    The settings give the ``ensemble_mode``, ``top_k`` and the ``models`` to use; it is an error if
+    the run's latest training has none of those. ``event_code`` overrides the entries' own. Events
+    that are not among the entries keep their earlier predictions.
     """
     spark, mode = entries.sparkSession, resolve_mode(settings.ensemble_mode)
     training = Training.latest(spark, run_dir)
@@ -41,7 +42,9 @@ def predict_entries(
     weights = materialize(weights_for(mode, scores, cards))
 
     names = [model.name for model in models]
-    report = prediction_report(scores, weights, mode, names, "entry_id", ENTRANT_DETAILS)
+    report = prediction_report(
+        scores, weights, mode, names, "entry_id", ENTRANT_DETAILS, exact_ties=True
+    )
     report = report.select(*described, *report.drop(*described).columns)
     favourites = model_top_k(scores, settings.top_k, "entry_id")
     folder = Folder(spark, run_dir) / REPORTS_FOLDER

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chicane.keys import SESSION, TABLE_KINDS
 from chicane.operators.catalog import SESSION_TABLE
-from chicane.runtime import concurrently, materialize
+from chicane.runtime import concurrently, materialized
 from chicane.sources import csv_files, session_files
 from chicane.sources.folders import Folder
 from chicane.sources.output_table import OutputTable
@@ -36,18 +36,11 @@ class LandingArea:
         written last, so after a stop the same call finishes the work.
         """
         offered = self._without_outdated(session_files.session_files(raw_files))
-        files = materialize(session_files.with_line_counts(offered))
-        origin = ["file_id", *SESSION_TABLE]
-        broken = csv_files.broken_lines(files.where("n_broken > 0"), origin)
-        refused = files.where("outcome != 'landed'").select(*origin, "outcome", "header", "lines")
-        writes = [
-            *(partial(self._replace_records, files, kind) for kind in TABLE_KINDS),
-            partial(self.broken_lines.replace, broken, SESSION_TABLE, files),
-            partial(self.refused_files.replace, refused, SESSION_TABLE, files),
-        ]
-        concurrently(files.sparkSession, writes)
-        listed = files.select(*CATALOGUE_COLUMNS, "file_path", "modified_at")
-        self._catalogue.replace(listed, SESSION_TABLE)
+        with materialized(session_files.with_line_counts(offered)) as files:
+            writes = [partial(self._replace_records, files, kind) for kind in TABLE_KINDS]
+            concurrently(files.sparkSession, [*writes, partial(self._quarantine, files)])
+            listed = files.select(*CATALOGUE_COLUMNS, "file_path", "modified_at")
+            self._catalogue.replace(listed, SESSION_TABLE)
 
     def catalogue(self) -> DataFrame:
         """One row per session file: its outcome, and how many records and broken lines it has."""
@@ -81,6 +74,13 @@ class LandingArea:
         of_kind = files.where(F.col("table_kind") == kind)
         self.tables[kind].replace(session_files.typed_records(of_kind, kind), SESSION, of_kind)
 
+    def _quarantine(self, files: DataFrame) -> None:
+        origin = ["file_id", *SESSION_TABLE]
+        broken = csv_files.broken_lines(files.where("n_broken > 0"), origin)
+        refused = files.where("outcome != 'landed'").select(*origin, "outcome", "header", "lines")
+        self.broken_lines.replace(broken, SESSION_TABLE, scope=files)
+        self.refused_files.replace(refused, SESSION_TABLE, scope=files)
+
 
 def land_session_files(raw_files: DataFrame, target: str) -> DataFrame:
     """Land session files in the folder ``target`` and return its catalogue."""

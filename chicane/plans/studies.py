@@ -58,7 +58,7 @@ def compare_leakage_guards(features: DataFrame, settings: Settings) -> DataFrame
         guarded = replace(settings, leakage_guard=guard).only(LOGISTIC)
         data = TrainingData.of(features, guarded)
         scored = materialize(score_labelled(data.part("test"), data.fit(guarded)))
-        return judge(scored, guarded).select(
+        return judge(scored, settings.threshold, settings.ks).select(
             F.lit(guard).alias("guard"),
             F.lit(len(data.roles.features)).alias("n_features"),
             "n_rows",

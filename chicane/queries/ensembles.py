@@ -52,7 +52,7 @@ def ensemble_rank_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three picks of every event under each ensemble mode."""
     weights = ensemble_weights(spark, data_dir)
-    return ensemble.ensemble_top_k(_scores(spark, data_dir), weights, list(ensemble.FUSIONS))
+    return ensemble.ensemble_top_k(_scores(spark, data_dir), weights, ensemble.MODES)
 
 
 def compare_ensemble_modes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, then run the evaluation job on what was saved; the result is the test leaderboard."""
-    return evaluate_models(spark, _trained_run(spark, data_dir), QUICK)
+    return evaluate_models(spark, _trained_run(spark, data_dir))
 
 
 def predict_entry_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

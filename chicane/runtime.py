@@ -1,14 +1,14 @@
 """The Spark session, and intermediate results that survive the loss of an executor."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from chicane.sources.folders import Folder
+from chicane.sources.folders import Folder, ScratchArea
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -55,7 +55,7 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder inside the shared one, removed again when the application ends."""
-    return shared_folder(spark).temporary_child(f"chicane-{uuid.uuid4().hex}")
+    return ScratchArea(shared_folder(spark)).folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -69,10 +69,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table can be read by column, and Spark plans joins by its true size.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running job leaves nothing."""
+    with closing(ScratchArea(shared_folder(rows.sparkSession))) as area:
+        yield _written(rows, area.folder)
 
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -80,3 +84,9 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
+    rows.write.parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Folders and small JSON documents on any file system that Spark can reach."""
 
 import json
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -33,16 +34,6 @@ class Folder:
         entries = file_system.listStatus(path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def temporary_child(self, name: str) -> "Folder":
-        """Create a child that is removed when the application ends. It must not exist yet."""
-        child = self / name
-        file_system, path = child._resolve()
-        if file_system.exists(path):
-            raise FileExistsError(child.path)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return child
-
     def read_json(self, name: str) -> dict[str, Any] | None:
         """The named document, or None if there is none."""
         file_system, path = (self / name)._resolve()
@@ -56,7 +47,7 @@ class Folder:
 
     def write_json(self, name: str, document: dict[str, Any]) -> None:
         """Add a document, which readers see either whole or not at all."""
-        file_system, draft = (self / f"{name}.draft")._resolve()
+        file_system, draft = (self / f"_draft-{uuid.uuid4().hex}")._resolve()
         stream = file_system.create(draft, False)
         try:
             stream.write(json.dumps(document, indent=2).encode())
@@ -70,6 +61,20 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+class ScratchArea:
+    """A new folder with a random name. It is removed on ``close`` or when the application ends."""
+
+    def __init__(self, parent: Folder) -> None:
+        self.folder = parent / f"chicane-{uuid.uuid4().hex}"
+        self._file_system, self._created = self.folder._resolve()
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def close(self) -> None:
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)
+
+
 @dataclass(frozen=True)
 class Version:
     """A numbered subfolder of an output. It counts only once its commit document exists.

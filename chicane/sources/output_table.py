@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,8 @@ FORMAT_OPTIONS = {
     },
 }
 
+type Write = tuple[Version, dict[str, Any]]
+
 
 @dataclass(frozen=True)
 class OutputTable:
@@ -44,6 +46,13 @@ class OutputTable:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "OutputTable":
+        """An existing table, with the partitioning and format that it was written with."""
+        folder = Folder(spark, path)
+        _, details = cls(folder)._current_writes()[0]
+        return cls(folder, details["partition_by"], details["file_format"])
+
     def exists(self) -> bool:
         return any(committed_versions(self.folder))
 
@@ -77,8 +86,6 @@ class OutputTable:
     def read(self, skip_corrupt_files: bool = False) -> DataFrame:
         """The table's current rows."""
         writes = self._current_writes()
-        if not writes:
-            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
         schema = StructType.fromJson(writes[0][1]["schema"])
         rows = self._scan([version for version, _ in writes], schema, skip_corrupt_files)
         for version, details in writes:
@@ -103,8 +110,8 @@ class OutputTable:
 
     def compact(self) -> list[str]:
         """Rewrite the current rows as one version, and list the folders that are no longer read."""
-        last_batch_id = self._current_writes()[0][1].get("batch_id") if self.exists() else None
-        self._add(self.read(), whole=True, batch_id=last_batch_id)
+        _, latest = self._current_writes()[0]
+        self._add(self.read(), whole=True, batch_id=latest.get("batch_id"))
         return [version.folder.path for version, _ in committed_versions(self.folder)][1:]
 
     def _add(self, rows: DataFrame, replaced: DataFrame | None = None, **details: Any) -> DataFrame:
@@ -114,16 +121,19 @@ class OutputTable:
         if replaced is not None:
             numbered = replaced.withColumn(VERSION_COLUMN, F.lit(version.number))
             numbered.write.parquet(self._scope_path(version))
-        version.commit(schema=rows.schema.jsonValue(), **details)
+        layout = {"partition_by": list(self.partition_by), "file_format": self.file_format}
+        version.commit(**details, **layout, schema=rows.schema.jsonValue())
         return self._scan([version], rows.schema).drop(VERSION_COLUMN)
 
-    def _current_writes(self) -> list[tuple[Version, dict[str, Any]]]:
+    def _current_writes(self) -> list[Write]:
         """The writes back to the last whole one, newest first."""
         writes = []
         for version, details in committed_versions(self.folder):
             writes.append((version, details))
             if details.get("whole"):
                 break
+        if not writes:
+            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
         return writes
 
     def _scan(
@@ -139,9 +149,7 @@ class OutputTable:
         )
         return rows.select(*schema.names, VERSION_COLUMN)
 
-    def _replacements(
-        self, rows: DataFrame, keys: list[str], writes: list[tuple[Version, dict[str, Any]]]
-    ) -> DataFrame:
+    def _replacements(self, rows: DataFrame, keys: list[str], writes: list[Write]) -> DataFrame:
         """Each replaced key with the last version that replaced it."""
         writes = [(version, details) for version, details in writes if details.get("keys") == keys]
         stored_keys = rows.select(*keys, VERSION_COLUMN)

@@ -1,6 +1,6 @@
 """Entry sheets in CSV files: the qualifying results of events that are still to be raced."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chicane.functions.durations import clock_seconds
@@ -28,10 +28,18 @@ SHEET_COLUMNS = [
 
 def read_sheet_files(raw_files: DataFrame) -> DataFrame:
     """The lines of all current sheet files as normalised entries. The path names the event."""
-    files = csv_files.split_files(csv_files.current_files(raw_files, SHEET_FILE_PATH))
-    sheets = files.where(csv_files.has_any(SHEET_COLUMNS)).withColumn(
-        "event_code", F.regexp_extract("file_path", SHEET_FILE_PATH, 1)
-    )
+    files = csv_files.current_files(raw_files, SHEET_FILE_PATH)
+    return _entries(files, F.regexp_extract("file_path", SHEET_FILE_PATH, 1))
+
+
+def read_sheet(spark: SparkSession, path: str, series_id: int, event_code: str) -> DataFrame:
+    """The lines of one CSV file, wherever it lies, as normalised entries of the given event."""
+    return _entries(csv_files.scan_folder(spark, path, series_id), F.lit(event_code))
+
+
+def _entries(files: DataFrame, event_code: Column) -> DataFrame:
+    files = csv_files.split_files(files.withColumn("event_code", event_code))
+    sheets = files.where(csv_files.has_any(SHEET_COLUMNS))
     entries = csv_files.read_columns(sheets, SHEET_COLUMNS, ["file_id", *CODED_EVENT])
     # Entries of one file get consecutive numbers, so that equal scores rank in sheet order.
     entry_id = F.shiftright(F.xxhash64("file_id"), 1) + F.col("line_no")

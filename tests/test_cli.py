@@ -38,6 +38,13 @@ def test_from_a_folder_of_csv_files_to_picks(spark, chicane, tmp_path):
     assert "Pole Sitter" in picks
     assert "Second" not in picks
 
+    sheet = tmp_path / "this_weekend.csv"
+    sheet.write_text("grid_pos,driver\n1,Lone Starter")
+    picks = chicane("predict", sheet, run, "--csv-series", 5, "--event", "2026_2")
+    assert "Lone Starter" in picks
+    assert "Pole Sitter" in picks
+    assert len(chicane("compact", run / "events" / "picks").split()) == 2
+
 
 @pytest.mark.parametrize(
     ("command", "shown"),

@@ -70,6 +70,20 @@ def test_rank_fusion_ignores_calibration(scores, cards):
     )
 
 
+@pytest.mark.parametrize(("exact_ties", "order"), [(False, "ABC"), (True, "CAB")])
+def test_the_order_of_adding_never_decides_a_tie(spark, cards, exact_ties, order):
+    chances = {"A": [0.3, 0.2, 0.1], "B": [0.1, 0.2, 0.3], "C": [0.1, 0.2, 0.3 + 1e-14]}
+    rows = [
+        {"abbreviation": name, "model_name": f"m{n}", "y_proba": chance}
+        for name, own in chances.items()
+        for n, chance in enumerate(own)
+    ]
+    scores = input_rows(spark, MODEL_SCORES, rows)
+    weights = ensemble.weights_for("mean", scores, cards)
+    report = ensemble.prediction_report(scores, weights, "mean", [], exact_ties=exact_ties)
+    assert values(report, "rank_proba_ensemble", "abbreviation") == list(enumerate(order, 1))
+
+
 def test_model_ranks_picks_and_rescaled_scores(scores, either_path):
     forest = scores.where("model_name = 'random_forest'")
     ranks = values(ensemble.model_ranks(forest), "abbreviation", "shared_rank", "strict_rank")
@@ -80,7 +94,7 @@ def test_model_ranks_picks_and_rescaled_scores(scores, either_path):
 
 def test_the_backtest_has_a_row_per_mode_even_without_races(scores, cards):
     rates = ensemble.backtest_modes(scores.limit(0), ensemble.ensemble_weights(scores, cards))
-    assert values(rates, *rates.columns) == [(mode, 0, 0, 0) for mode in sorted(ensemble.FUSIONS)]
+    assert values(rates, *rates.columns) == [(mode, 0, 0, 0) for mode in sorted(ensemble.MODES)]
 
 
 def test_mode_names():

@@ -7,6 +7,7 @@ from chicane.operators.labels import LEAKAGE_GUARDS, FeatureRoles, standard_role
 from chicane.plans.feature_store import FeatureStore
 from chicane.queries.files import features_from_files
 from chicane.sources import tables
+from chicane.sources.feature_files import read_feature_csv, write_feature_csv
 from chicane.sources.timing import TimingFolder, TimingFrames
 from tests.support import assert_has, assert_same_table, duration, values, write_input
 
@@ -45,6 +46,14 @@ def test_the_declared_columns_and_roles_are_those_of_a_built_table(three_races):
         assert FeatureRoles.of(training_frame(table, dropped)) == standard_roles(dropped)
 
 
+def test_the_feature_table_comes_back_from_csv_with_its_roles(spark, three_races, folder):
+    table = features.build_features(three_races).withColumn("form", F.lit(0.5))
+    write_feature_csv(table, (folder / "csv").path)
+    loaded = read_feature_csv(spark, (folder / "csv").path)
+    assert FeatureRoles.of(loaded) == FeatureRoles.of(table)
+    assert values(loaded, *table.columns) == values(table, *table.columns)
+
+
 def test_a_custom_block_adds_its_columns(three_races):
     def count_laps(timing):
         return timing.laps.groupBy(EVENT).agg(F.count("*").alias("field_laps"))

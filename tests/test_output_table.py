@@ -3,7 +3,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from chicane.runtime import CHECKPOINT_DIR_SETTING, materialize
+from chicane.runtime import CHECKPOINT_DIR_SETTING, materialized
+from chicane.sources.folders import Folder
 from chicane.sources.output_table import OutputTable
 from tests.support import frame, values
 
@@ -23,7 +24,8 @@ def test_replace_touches_only_its_keys(folder, pairs, file_format):
     table.replace(pairs((1, "a"), (1, "b"), (2, ' c, "d"\n'), (None, "e")), ["key"])
     stored = table.replace(pairs((1, "new"), (3, None), (None, "f")), ["key"])
     assert values(stored, "key") == [None, 1, 3]
-    assert content(table) == [(None, "f"), (1, "new"), (2, ' c, "d"\n'), (3, None)]
+    reopened = OutputTable.open(folder.spark, folder.path)
+    assert content(reopened) == [(None, "f"), (1, "new"), (2, ' c, "d"\n'), (3, None)]
 
 
 def test_a_scope_empties_keys_until_they_are_written_again(folder, pairs):
@@ -89,7 +91,10 @@ def test_an_unwritten_table_cannot_be_read(folder):
         OutputTable(folder / "nothing").read()
 
 
-def test_scratch_tables_go_to_the_shared_folder(spark, pairs):
-    [path] = materialize(pairs((1, "a")).coalesce(1)).inputFiles()
+def test_scratch_tables_lie_in_the_shared_folder_while_they_are_needed(spark, pairs):
+    with materialized(pairs((1, "a")).coalesce(1)) as rows:
+        [path] = rows.inputFiles()
+        assert Folder(spark, path).exists()
+    assert not Folder(spark, path).exists()
     shared = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert Path(shared).name in Path(path).parts

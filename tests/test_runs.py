@@ -60,7 +60,7 @@ def test_saved_models_reproduce_the_calibrated_validation_scores(spark, run_dir)
 
 
 def test_evaluation_judges_the_scores_that_it_writes(spark, run_dir):
-    board = evaluate_models(spark, run_dir, Settings(threshold=0.2, ks=[2])).collect()
+    board = evaluate_models(spark, run_dir, threshold=0.2, ks=[2]).collect()
     reports = Training.latest(spark, run_dir).test_reports
     written = OutputTable(reports / "scores").read().collect()
     for row in board:
