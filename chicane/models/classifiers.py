@@ -32,6 +32,7 @@ class ClassifierKind:
 
     Parameters go by their Spark ML names. The one addition is ``C``, the inverse strength of the
     L2 penalty against the summed loss. ``size_param`` is the parameter that counts trees.
+    A fit makes hundreds of passes, and ``min_partition_rows`` is the least that is worth a task.
     """
 
     estimator: type[Estimator]
@@ -40,6 +41,7 @@ class ClassifierKind:
     size_param: str | None = None
     vector: str = PLAIN_VECTOR
     balanced_weights: bool = False
+    min_partition_rows: int = 2_500
 
     def fit(
         self, vectors: DataFrame, params: Mapping[str, Any], balance: ClassBalance, seed: int
@@ -71,6 +73,7 @@ CLASSIFIERS = {
         LogisticRegressionModel,
         {"C": 1.0, "maxIter": 2_000, "standardization": False},
         vector=SCALED_VECTOR,
+        min_partition_rows=50_000,
     ),
     FOREST: ClassifierKind(
         RandomForestClassifier,

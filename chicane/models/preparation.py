@@ -5,7 +5,7 @@ that never vary are left out.
 """
 
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
@@ -34,6 +34,13 @@ class NumericRule:
     def scaled_sql(self) -> str:
         return f"({self.filled_sql()} - ({self.centre!r}D)) / {self.scale!r}D"
 
+    def rounded(self) -> "NumericRule":
+        """The rule without the last digits, which vary with the order in which rows were summed.
+
+        An iterative fit would magnify such differences, and the same rows should give one model.
+        """
+        return replace(self, centre=float(f"{self.centre:.10g}"), scale=float(f"{self.scale:.8g}"))
+
 
 @dataclass(frozen=True)
 class CategoryRule:
@@ -120,8 +127,9 @@ class Preparation:
             raise ValueError("No feature varies in the training rows")
         slots = [rule.slot_column for rule in self.categorical]
         indicators = [f"{slot}_indicators" for slot in slots]
-        plain = {f"_plain_{rule.feature}": F.expr(rule.filled_sql()) for rule in self.numeric}
-        scaled = {f"_scaled_{rule.feature}": F.expr(rule.scaled_sql()) for rule in self.numeric}
+        numeric = [rule.rounded() for rule in self.numeric]
+        plain = {f"_plain_{rule.feature}": F.expr(rule.filled_sql()) for rule in numeric}
+        scaled = {f"_scaled_{rule.feature}": F.expr(rule.scaled_sql()) for rule in numeric}
 
         encoded = self._with_slots(rows)
         for rule in self.categorical:

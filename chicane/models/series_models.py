@@ -8,6 +8,7 @@ The models are rows of a table of terms, so saving them is a write and scoring i
   coefficient of the category that fills nulls.
 """
 
+from dataclasses import asdict
 from functools import partial
 
 import pandas as pd
@@ -35,9 +36,8 @@ TERMS_SCHEMA = (
 
 def series_readiness(train: DataFrame) -> DataFrame:
     """Per series: ``n_train``, and ``has_model`` for whether its rows hold both classes."""
-    return train.groupBy("series_id").agg(
-        F.count("*").alias("n_train"), (F.min(LABEL) < F.max(LABEL)).alias("has_model")
-    )
+    figures = {"n_train": "count(*)", "has_model": f"min({LABEL}) < max({LABEL})"}
+    return aggregate(train, SERIES, figures)
 
 
 def fit_series_terms(
@@ -137,7 +137,7 @@ def _terms_of(model: WinnerModel) -> DataFrame:
         named = named.selectExpr("'category' AS kind", "feature", "category", "coefficient")
         parts += [named, named.where(F.col("category") == rule.fill_category).drop("category")]
     numbers = [
-        {"kind": "number", **vars(rule), "coefficient": value}
+        {"kind": "number", **asdict(rule.rounded()), "coefficient": value}
         for rule, value in zip(preparation.numeric, values[start:])
     ]
     intercept = {"kind": "intercept", "coefficient": model.classifier.intercept}

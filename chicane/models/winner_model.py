@@ -11,15 +11,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from chicane.models.calibration import CALIBRATORS, Calibrator
-from chicane.models.classifiers import classifier_kind
+from chicane.models.classifiers import ClassifierKind, classifier_kind
 from chicane.models.preparation import PLAIN_VECTOR, SCALED_VECTOR, Preparation
 from chicane.operators.labels import LABEL, FeatureRoles
 from chicane.operators.splits import ClassBalance
 from chicane.runtime import checkpoint, concurrently
 from chicane.sources.folders import Folder, committed_versions, next_version
 
-# Training makes hundreds of passes, so a partition should be worth a task but still fit in memory.
-TRAINING_PARTITION_ROWS = (5_000, 250_000)
+MAX_PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -77,13 +76,14 @@ def fit_models(
     preparation = Preparation.fit(train, roles)
     needed = sorted({kind.vector for kind in kinds.values()})
     encoded = preparation.with_vectors(train).select("result_id", LABEL, *needed)
+    n_partitions = {name: _partition_count(train, balance.n_rows, kinds[name]) for name in kinds}
     # A fixed layout makes sampling repeatable, also when a lost partition is computed again.
-    laid_out = encoded.repartition(_partition_count(train, balance.n_rows), "result_id")
+    laid_out = encoded.repartition(max(n_partitions.values()), "result_id")
     vectors = checkpoint(laid_out.sortWithinPartitions("result_id"))
 
     def fit(name: str) -> WinnerModel:
         params = {**kinds[name].defaults, **overrides[name]}
-        classifier = kinds[name].fit(vectors, params, balance, seed)
+        classifier = kinds[name].fit(vectors.coalesce(n_partitions[name]), params, balance, seed)
         return WinnerModel(name, params, preparation, classifier)
 
     return concurrently(train.sparkSession, (partial(fit, name) for name in kinds))
@@ -135,7 +135,7 @@ def _with_score(vectors: DataFrame, model: WinnerModel, output: str) -> DataFram
     return scored.withColumnRenamed("_raw", output)
 
 
-def _partition_count(rows: DataFrame, n_rows: int) -> int:
-    fewest_rows, most_rows = TRAINING_PARTITION_ROWS
+def _partition_count(rows: DataFrame, n_rows: int, kind: ClassifierKind) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(n_rows / fewest_rows)), math.ceil(n_rows / most_rows))
+    worthwhile = min(cores, math.ceil(n_rows / kind.min_partition_rows))
+    return max(worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))

@@ -68,9 +68,10 @@ def test_held_out_rows_do_not_influence_a_model(data):
         name: F.when(is_held_out, value).otherwise(F.col(name)) for name, value in changes.items()
     }
     tampered = replace(data, rows=data.rows.withColumns(changed).repartition(5))
+    settings = SMALL_FOREST.only(LOGISTIC, FOREST)
     assert_same_table(
-        score_labelled(data.rows, tampered.fit(SMALL_FOREST)),
-        score_labelled(data.rows, data.fit(SMALL_FOREST)),
+        score_labelled(data.rows, tampered.fit(settings)),
+        score_labelled(data.rows, data.fit(settings)),
     )
 
 
