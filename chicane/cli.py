@@ -1,6 +1,8 @@
 """The command line: one command per job. Each prints the first rows of its result."""
 
 import argparse
+import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -22,6 +24,7 @@ from chicane.settings import Settings
 from chicane.sources import tables
 from chicane.sources.csv_files import scan_folder
 from chicane.sources.feature_files import read_feature_csv, write_feature_csv
+from chicane.sources.folders import Folder
 from chicane.sources.output_table import OutputTable
 from chicane.sources.sheet_files import read_sheet, read_sheet_files
 from chicane.sources.timing import TimingFolder
@@ -45,10 +48,12 @@ ARGUMENTS = {
     "source": {"help": "folder of input tables"},
     "target": {"help": "folder for the job's output"},
     "run_dir": {"help": "folder of the run's features, models and reports"},
+    "name": {"help": "module and function, such as laps.race_pace"},
     "table": {"help": "folder of an output table"},
     "job": {"choices": LIVE_JOBS},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "--csv-series": {"type": int, "help": "source is this series' CSV folder or file"},
+    "--output": {"help": "folder in which to keep the result"},
     "--seasons": {"type": int, "nargs": "+", "help": "seasons to audit (default: all)"},
     "--sessions": {"nargs": "+", "default": ["Q", "R"], "help": "session codes to expect"},
     "--exclude": {"nargs": "+", "default": [], "help": "columns to leave unfilled"},
@@ -170,6 +175,12 @@ def live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one of the ready-made analyses of chicane.queries."""
+    result = pkgutil.resolve_name(f"chicane.queries.{args.name}")(spark, args.source)
+    return result if args.output is None else OutputTable(Folder(spark, args.output)).write(result)
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite an output table as one version, and print the folders that are no longer read."""
     print(*OutputTable.open(spark, args.table).compact(), sep="\n")
@@ -190,6 +201,7 @@ COMMANDS: dict[Command, str] = {
     predict: "source run_dir --csv-series --settings --models --ensemble-mode --top-k --event",
     run: "source run_dir --settings --stop-after",
     live: "job inbox target --interval --using",
+    query: "name source --output",
     compact: "table",
 }
 
@@ -204,6 +216,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument in arguments.split():
             subparser.add_argument(argument, **ARGUMENTS[argument])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("chicane").setLevel(logging.INFO)
     result = args.command(SparkSession.getActiveSession() or create_session(), args)
     if result is not None:
         result.show()

@@ -1,6 +1,8 @@
 """From timing tables to picks as one job that can be stopped and started again."""
 
+import json
 import logging
+from dataclasses import asdict
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,8 @@ def run_stages(
 ) -> list[str]:
     """Run the stages that ``run_dir`` does not record as finished, and return their names.
 
-    Each stage reads what the earlier ones stored. New data or settings need a new run folder.
+    Each stage reads what the earlier ones stored. A run resumes only with the settings that it
+    began with, and new data needs a new run folder.
     """
     store, records = FeatureStore(spark, run_dir), Folder(spark, run_dir) / "stages"
     actions = {
@@ -43,12 +46,18 @@ def run_stages(
             normalize_entry_sheets(ENTRY_SHEETS.read(spark, data_dir)), run_dir, settings
         ),
     }
+    stated = json.loads(json.dumps(asdict(settings)))
+    finished = {stage: records.read_json(f"{stage}.json") for stage in STAGES}
+    if any(record and record["settings"] != stated for record in finished.values()):
+        raise ValueError(f"The run in {run_dir} began with other settings")
+
     wanted = STAGES[: STAGES.index(stop_after) + 1]
-    unfinished = [stage for stage in wanted if records.read_json(f"{stage}.json") is None]
+    unfinished = [stage for stage in wanted if not finished[stage]]
     for stage in unfinished:
         logger.info("Running stage %s in %s", stage, run_dir)
         actions[stage]()
-        records.write_json(f"{stage}.json", {"finished_at": datetime.now(UTC).isoformat()})
+        record = {"finished_at": datetime.now(UTC).isoformat(), "settings": stated}
+        records.write_json(f"{stage}.json", record)
     return unfinished
 
 

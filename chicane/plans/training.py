@@ -1,6 +1,7 @@
 """The training job: label, split by event, fit, calibrate, save and rank on validation events."""
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -19,6 +20,8 @@ from chicane.runtime import checkpoint, concurrently, materialize
 from chicane.settings import Settings
 from chicane.sources.output_table import OutputTable
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainingData:
@@ -93,8 +96,10 @@ def _calibrate(
 ) -> tuple[list[WinnerModel], DataFrame]:
     """The models with their calibrators, and their final scores of the validation rows."""
     raw = materialize(score_labelled(validation, models))
-    to_calibrate = raw.where(F.col("model_name").isin(list(settings.calibrated_models)))
-    calibrators = fit_calibrators(to_calibrate, settings.calibration)
+    wanted = [model.name for model in models if model.name in settings.calibrated_models]
+    calibrators = fit_calibrators(raw.where(F.col("model_name").isin(wanted)), settings.calibration)
+    for name in set(wanted) - calibrators.keys():
+        logger.warning("%s stays uncalibrated: its validation labels or scores never vary", name)
     final = apply_calibrators(raw, calibrators, output="y_proba").drop("fitted")
     return [model.calibrated(calibrators.get(model.name)) for model in models], final
 

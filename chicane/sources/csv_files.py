@@ -16,6 +16,8 @@ from chicane.operators.grouping import latest_rows
 # Field texts that stand for a missing value.
 MISSING_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "nan", "None"]
 
+MAX_LINES_PER_PIECE = 20_000
+
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 # A field with its closing comma; a quote left open takes the rest of the line. Possessive
 # quantifiers keep very long fields off the stack.
@@ -131,10 +133,20 @@ def read_columns(files: DataFrame, columns: Sequence[CsvColumn], keep: Sequence[
 
 
 def _numbered_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``line_no`` counts the non-empty lines after the header, from 1."""
-    sized = files.selectExpr(*keep, "array_size(header) AS _n_fields", "lines")
-    lines = sized.selectExpr(*keep, "_n_fields", "posexplode(lines) AS (line_no, line)")
-    return lines.withColumn("line_no", F.col("line_no") + 1)
+    """``line_no`` counts the non-empty lines after the header, from 1.
+
+    Very long files are cut into pieces and dealt out, so that no task parses one of them alone.
+    """
+    size, carried = MAX_LINES_PER_PIECE, [*keep, "_n_fields"]
+    files = files.selectExpr(*keep, "array_size(header) AS _n_fields", "lines")
+    is_long = F.array_size("lines") > size
+    pieces = f"""transform(
+        sequence(0, array_size(lines), {size}),
+        skipped -> struct(slice(lines, skipped + 1, {size}) AS lines, skipped AS _skipped))"""
+    cut = files.where(is_long).selectExpr(*carried, f"inline({pieces})").hint("rebalance")
+    lines = files.where(~is_long).withColumn("_skipped", F.lit(0)).unionByName(cut)
+    lines = lines.selectExpr(*carried, "_skipped", "posexplode(lines) AS (_index, line)")
+    return lines.selectExpr(*carried, "_skipped + _index + 1 AS line_no", "line")
 
 
 def _is_record_sql(line: str, n_fields: str = "array_size(header)") -> str:

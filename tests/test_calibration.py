@@ -75,6 +75,13 @@ def test_the_isotonic_curve_equals_a_brute_force_fit(calibrated, name):
     assert own.y_calibrated.to_numpy() == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_isotonic_curve_is_the_same_from_many_partitions(spark, configure, score_log):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    own = scores.calibrate_isotonic(spark, score_log).where("model_name = 'noisy'").toPandas()
+    expected = np.interp(own.y_proba, *brute_force_isotonic(*labelled_arrays("noisy")))
+    assert own.y_calibrated.to_numpy() == pytest.approx(expected, abs=1e-9)
+
+
 @pytest.mark.parametrize(
     ("method", "also_skipped"), [("sigmoid", {"one score"}), ("isotonic", set())]
 )

@@ -2,6 +2,7 @@ import pytest
 
 from chicane.cli import main
 from chicane.plans.feature_store import FeatureStore
+from chicane.sources.output_table import OutputTable
 from chicane.sources.tables import WEATHER_SAMPLES
 from tests.support import data_dir, values, write_input
 
@@ -65,3 +66,9 @@ def test_table_jobs(chicane, tmp_path, command, shown):
 def test_a_live_job_catches_up_with_its_inbox(chicane, tmp_path):
     inbox = write_input(tmp_path / "inbox", WEATHER_SAMPLES, [{"air_temp": 21.5}])
     assert "21.5" in chicane("live", "weather", inbox, tmp_path / "weather")
+
+
+def test_a_ready_made_query_can_keep_its_result(spark, chicane, tmp_path):
+    source = write_input(tmp_path / "in", WEATHER_SAMPLES, [{"air_temp": 21.5}])
+    chicane("query", "features.weather_summary", source, "--output", tmp_path / "out")
+    assert values(OutputTable.open(spark, str(tmp_path / "out")).read(), "air_temp_max") == [21.5]

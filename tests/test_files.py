@@ -36,6 +36,15 @@ def test_fields_equal_those_that_a_csv_writer_wrote(spark, records):
     assert values(csv_files.records(files, []), "line_no", "fields") == list(enumerate(records, 1))
 
 
+@pytest.mark.parametrize("n_lines", [3, 6, 7])
+def test_a_long_file_is_read_whole_from_its_pieces(raw, monkeypatch, n_lines):
+    monkeypatch.setattr(csv_files, "MAX_LINES_PER_PIECE", 3)
+    numbers = range(1, n_lines + 1)
+    files = csv_files.split_files(raw(exported("a", "\n".join(["n", *map(str, numbers)]))))
+    records = values(csv_files.records(files, []), "line_no", "fields")
+    assert records == [(n, [str(n)]) for n in numbers]
+
+
 def test_values_bind_by_header_name(raw):
     files = raw(
         exported("2025_1_R/laps", "Driver,LapTime,Deleted,LapTime\nAAA,00:01:30,NA,00:00:01\n"),

@@ -99,6 +99,8 @@ def test_a_restart_resumes_at_the_first_unfinished_stage(spark, championship, ru
     assert resumed == ["evaluation", "inference"]
     assert end_to_end.run_stages(spark, championship, run_dir, SETTINGS) == []
     assert Training.latest(spark, run_dir) == trained
+    with pytest.raises(ValueError, match="other settings"):
+        end_to_end.run_stages(spark, championship, run_dir, replace(SETTINGS, seed=1))
 
 
 def test_the_validation_leaderboard_of_all_models(spark, championship):
