@@ -25,7 +25,7 @@ def duration_micros(name: str) -> Column:
     days = f"if(contains({text}, 'd'), bigint(substring_index({text}, 'd', 1)), 0)"
     hours = f"bigint(substring_index(substring_index({text}, ':', 1), ' ', -1))"
     minutes = f"bigint(substring_index(substring_index({text}, ':', 2), ':', -1))"
-    micros = f"bigint(double(substring_index({text}, ':', -1)) * {MICROS_PER_SECOND} + 0.5D)"
+    micros = f"floor(double(substring_index({text}, ':', -1)) * {MICROS_PER_SECOND} + 0.5D)"
     total = f"(({days} * 24 + {hours}) * 60 + {minutes}) * {60 * MICROS_PER_SECOND} + {micros}"
     return F.expr(f"CASE WHEN {matches_sql(name, DURATION)} THEN {total} END")
 

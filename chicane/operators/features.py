@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +19,7 @@ from chicane.operators.results import (
     with_standard_columns,
 )
 from chicane.operators.weather import WEATHER_FEATURES, weather_summary
-from chicane.runtime import materialize
+from chicane.runtime import concurrently, materialize
 from chicane.sources.timing import TimingData, TimingFrames
 
 # Lap columns that no feature reads, and which are therefore not worth filling.
@@ -101,11 +101,12 @@ def build_features(timing: TimingData, blocks: Sequence[FeatureBlock] = ALL_BLOC
     tables = {(block.session_code, block.table_kind) for block in blocks}
     per_event = listed_events(timing.manifest, sorted(tables)).join(leader_times(lines), EVENT)
     per_driver = []
-    for block in blocks:
+    built = concurrently(lines.sparkSession, (partial(block.build, timing) for block in blocks))
+    for block, figures in zip(blocks, built):
         if block.keys == EVENT:
-            per_event = per_event.join(block.build(timing), EVENT, "left")
+            per_event = per_event.join(figures, EVENT, "left")
         else:
-            per_driver.append(block.build(timing))
+            per_driver.append(figures)
 
     if per_driver:
         figures = reduce(lambda left, right: left.join(right, EVENT_DRIVER, "full"), per_driver)
@@ -127,5 +128,6 @@ def median_filled(timing: TimingData) -> TimingFrames:
     """
     filled = impute_laps(timing.laps.drop(*_UNUSED_LAP_COLUMNS), timing.results)
     named = filled.where("abbreviation IS NOT NULL").drop("driver", "driver_number", *FILL_COUNTS)
-    laps = materialize(named.withColumnRenamed("abbreviation", "driver"))
-    return TimingFrames(timing.manifest, materialize(impute_results(timing.results)), laps)
+    tables = (impute_results(timing.results), named.withColumnRenamed("abbreviation", "driver"))
+    stored = concurrently(filled.sparkSession, (partial(materialize, rows) for rows in tables))
+    return TimingFrames(timing.manifest, *stored)

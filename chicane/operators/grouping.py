@@ -20,7 +20,7 @@ from chicane.operators.slicing import Order, OrderStatistic
 from chicane.runtime import checkpoint, materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.chicane.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 500_000
+DEFAULT_MAX_GROUP_ROWS = 250_000
 # Up to this many oversized groups are picked by a filter, which reaches the scan, and not a join.
 MAX_FILTERED_GROUPS = 16
 MAX_BROADCAST_ROWS = 50_000

@@ -1,6 +1,6 @@
 """Filling missing values with the median of the same driver, or else of the whole session."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,8 @@ from chicane.sources.tables import LAP_DURATIONS, LAP_MEASURES, RESULT_DURATIONS
 FILLABLE_RESULT_COLUMNS = [f"{name}_us" for name in RESULT_DURATIONS] + RESULT_MEASURES
 FILLABLE_LAP_COLUMNS = [f"{name}_us" for name in LAP_DURATIONS] + LAP_MEASURES
 
-# What each filled row counts about its own cells; {0} stands for a fillable column.
-FILL_COUNTS = {
-    "n_missing": "{0} IS NULL",
-    "n_by_driver": "{0} IS NULL AND _own_{0} IS NOT NULL",
-    "n_by_session": "_own_{0} IS NULL AND _field_{0} IS NOT NULL",
-    "n_left": "_field_{0} IS NULL",
-}
+# What each filled row tells about its own cells. The last three add up to the first.
+FILL_COUNTS = ["n_missing", "n_by_driver", "n_by_session", "n_left"]
 
 
 def fill_with_medians(sessions: Grouped, columns: Sequence[str]) -> DataFrame:
@@ -39,10 +34,9 @@ def fill_with_medians(sessions: Grouped, columns: Sequence[str]) -> DataFrame:
         .rows()
     )
 
-    def count_cells(test: str) -> Column:
-        return F.expr(" + ".join(["0", *(f"int({test.format(name)})" for name in columns)]))
-
-    counts = {name: count_cells(test) for name, test in FILL_COUNTS.items()}
+    # A cell can lack its driver's median only if it is missing, and the session's only then.
+    missing, without_own, left = map(_null_count, (columns, own_medians, session_medians))
+    counts = dict(zip(FILL_COUNTS, [missing, missing - without_own, without_own - left, left]))
     filled = {name: F.expr(f"coalesce({name}, _own_{name}, _field_{name})") for name in columns}
     return with_medians.withColumns(filled | counts).drop(*session_medians, *own_medians)
 
@@ -70,6 +64,10 @@ def fill_report(filled: DataFrame, table_kind: str) -> DataFrame:
     )
 
 
+def _null_count(columns: Collection[str]) -> Column:
+    return F.expr(f"{len(columns)} - array_size(array_compact(array({', '.join(columns)})))")
+
+
 def _without(columns: Sequence[str], exclude: Sequence[str]) -> list[str]:
     """``exclude`` names columns as the input tables do, so durations have no suffix there."""
     return [name for name in columns if name.removesuffix("_us") not in exclude]

@@ -1,6 +1,6 @@
 """The input tables: their declared schemas, and readers that check them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,11 @@ class InputTable:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
+    def select(self, *optional: str) -> "InputTable":
+        """The same table with only its required columns and these."""
+        kept = [name for name in self.types if name in (*self.required, *optional)]
+        return replace(self, types={name: self.types[name] for name in kept})
+
     def path(self, data_dir: str) -> str:
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"
 

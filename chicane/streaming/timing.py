@@ -16,6 +16,8 @@ from chicane.sources.output_table import OutputTable
 from chicane.sources.tables import LAPS, RAW_FILES, WEATHER_SAMPLES
 from chicane.streaming.live_job import LiveJob
 
+LAP_TIMES = LAPS.select("driver_number", "lap_time", "deleted")
+
 
 class FileLanding(LiveJob):
     """Lands session files as they arrive. A newer export replaces the older one."""
@@ -85,7 +87,7 @@ class WeatherBoard(LiveJob):
 class QualifyingBoard(LiveJob):
     """Keeps each car's best valid lap, place and gap. With no results yet, cars go by number."""
 
-    source = LAPS
+    source = LAP_TIMES
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, target: str) -> None:
@@ -119,7 +121,7 @@ class RacePaceBoard(LiveJob):
     times are kept in a table, and the pace of the cars in a batch is computed again from it.
     """
 
-    source = LAPS
+    source = LAP_TIMES
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
