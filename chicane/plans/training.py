@@ -36,7 +36,11 @@ class TrainingData:
         frame = training_frame(features, settings.dropped_columns)
         shares = (settings.test_share, settings.val_share, settings.seed)
         split = stable_split(*shares) if settings.stable_split else exact_split(frame, *shares)
-        return cls(split.assign(frame), FeatureRoles.of(frame, settings.categorical_hints))
+        roles = FeatureRoles.of(frame, settings.categorical_hints)
+        # Sheets hold numbers as doubles, and car 7 must be the same category there as here.
+        hinted = set(FeatureRoles.of(frame).numeric) - set(roles.numeric)
+        frame = frame.withColumns({name: F.col(name).cast("double") for name in hinted})
+        return cls(split.assign(frame), roles)
 
     def part(self, *splits: str) -> DataFrame:
         return self.rows.where(in_split(*splits))

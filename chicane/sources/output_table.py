@@ -1,5 +1,6 @@
 """Output tables that a rerun or a restarted job can update safely."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -84,10 +85,12 @@ class OutputTable:
         return self._add(rows, partitions={column: list(values)})
 
     def read(self, skip_corrupt_files: bool = False) -> DataFrame:
-        """The table's current rows."""
+        """The table's current rows. A column that a write lacked is null in its rows."""
         writes = self._current_writes()
-        schema = StructType.fromJson(writes[0][1]["schema"])
-        rows = self._scan([version for version, _ in writes], schema, skip_corrupt_files)
+        rows = union_by_name(
+            self._scan(versions, schema, skip_corrupt_files)
+            for schema, versions in _by_schema(writes).items()
+        )
         for version, details in writes:
             for column, values in details.get("partitions", {}).items():
                 is_newer = F.col(VERSION_COLUMN) >= version.number
@@ -164,6 +167,13 @@ class OutputTable:
         return (self.folder / "replaced_keys" / str(version.number)).path
 
 
+def _by_schema(writes: list[Write]) -> dict[StructType, list[Version]]:
+    versions = defaultdict(list)
+    for version, details in writes:
+        versions[StructType.fromJson(details["schema"]).toNullable()].append(version)
+    return versions
+
+
 def _without_replaced(rows: DataFrame, replacements: DataFrame) -> DataFrame:
     keys = replacements.drop("replaced_in").columns
     marked = lookup_join(rows, replacements, keys, "left")

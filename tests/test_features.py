@@ -104,3 +104,24 @@ def test_the_store_builds_only_missing_and_unreadable_events(spark, championship
     all_files = files("*")
     assert {action for _, action in update("true")} == {"reused"}
     assert files("*") == all_files
+
+
+def test_repairing_a_season_keeps_its_intact_events(spark, three_races, tmp_path):
+    store = FeatureStore(spark, str(tmp_path / "store"))
+    inputs = (three_races.manifest, three_races.results, three_races.laps, three_races.weather)
+
+    def update(condition):
+        actions = store.update(TimingFrames(*(rows.where(condition) for rows in inputs)))
+        return values(actions, "round_no", "action")
+
+    update("round_no = 1")
+    files_of_first_race = list(tmp_path.rglob("season=*/*.parquet"))
+    update("true")
+    for path in files_of_first_race:
+        # Made-up damage.
+        path.write_bytes(b"no longer Parquet")
+
+    assert update("round_no = 2") == [(1, "lost"), (2, "reused")]
+    assert values(store.read(), "round_no") == [2] * 4
+    assert update("true") == [(1, "rebuilt"), (2, "reused")]
+    assert_same_table(store.read(), features.build_features(three_races))

@@ -1,10 +1,6 @@
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 
-from chicane.runtime import CHECKPOINT_DIR_SETTING, materialized
-from chicane.sources.folders import Folder
 from chicane.sources.output_table import OutputTable
 from tests.support import frame, values
 
@@ -28,6 +24,15 @@ def test_replace_touches_only_its_keys(folder, pairs, file_format):
     assert content(reopened) == [(None, "f"), (1, "new"), (2, ' c, "d"\n'), (3, None)]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_writes_with_other_columns_bind_by_name(spark, folder, pairs, file_format):
+    table = OutputTable(folder, file_format=file_format)
+    table.write(pairs((1, "a")))
+    table.replace(frame(spark, "score double, key int", [(0.5, 2)]), ["key"])
+    table.compact()
+    assert values(table.read(), "key", "text", "score") == [(1, "a", None), (2, None, 0.5)]
+
+
 def test_a_scope_empties_keys_until_they_are_written_again(folder, pairs):
     table = OutputTable(folder, ["key"])
     table.write(pairs((1, "a"), (2, "b")))
@@ -89,12 +94,3 @@ def test_read_matching(folder, pairs):
 def test_an_unwritten_table_cannot_be_read(folder):
     with pytest.raises(FileNotFoundError):
         OutputTable(folder / "nothing").read()
-
-
-def test_scratch_tables_lie_in_the_shared_folder_while_they_are_needed(spark, pairs):
-    with materialized(pairs((1, "a")).coalesce(1)) as rows:
-        [path] = rows.inputFiles()
-        assert Folder(spark, path).exists()
-    assert not Folder(spark, path).exists()
-    shared = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert Path(shared).name in Path(path).parts

@@ -9,7 +9,9 @@ from chicane.operators import feature_statistics, splits
 from chicane.operators.entry_sheets import align_to_training, normalize_entry_sheets
 from chicane.operators.labels import FeatureRoles, training_frame
 from chicane.plans.run_folder import Holdout
+from chicane.plans.training import TrainingData
 from chicane.queries.preparation import approx_grouped_split, grouped_split
+from chicane.settings import Settings
 from chicane.sources.tables import ENTRY_SHEETS
 from tests.support import assert_has, assert_same_table, frame, input_rows, only_row, values
 
@@ -114,6 +116,17 @@ def test_a_preparation_may_lack_either_kind_of_feature(spark, roles):
     assert vector.size == (1 if roles.numeric else 3)
 
 
+def test_a_number_hinted_as_a_category_is_recognised_on_a_sheet(spark):
+    schema = "result_id int, series_id int, event_code string, is_winner int, driver_number bigint"
+    table = frame(spark, schema, [(1, 1, "2024_1", 1, 7), (2, 1, "2024_1", 0, 8)])
+    settings = Settings(categorical_hints=["driver_number"], test_share=0, val_share=0)
+    data = TrainingData.of(table, settings)
+    entries = normalize_entry_sheets(input_rows(spark, ENTRY_SHEETS, [{"driver_number": "07"}]))
+    aligned = align_to_training(entries, data.roles)
+    encoded = Preparation.fit(data.part("train"), data.roles).with_vectors(aligned)
+    assert list(encoded.first()[PLAIN_VECTOR].toArray()) == [1, 0]
+
+
 def test_the_holdout_reads_back_unchanged(spark, folder):
     rows = frame(spark, SCHEMA, [*TRAIN, (7, None, None, None, None, "", " É ")])
     Holdout(rows, ROLES).save(folder)
