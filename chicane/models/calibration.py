@@ -14,6 +14,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from chicane.operators.frames import aggregate
 from chicane.operators.metrics import labelled, score_histogram
 from chicane.runtime import checkpoint, concurrently
 from chicane.sources.folders import Folder
@@ -22,6 +23,8 @@ MAX_NEWTON_PASSES = 100
 # Newton's method squares its error in each step, so a step this short ends at machine precision.
 FINAL_STEP = 1e-7
 
+_TRIAL_FIELDS = ["slope", "intercept", "centre", "width", "pos_target", "neg_target"]
+
 
 @dataclass(frozen=True)
 class SigmoidCalibrator:
@@ -99,12 +102,13 @@ def fit_calibrators(validation_scores: DataFrame, method: str) -> dict[str, Cali
     A model is skipped if its rows lack a class, or for a sigmoid if its scores are all equal.
     """
     histogram = checkpoint(score_histogram(labelled(validation_scores), ["model_name"]))
-    models = histogram.groupBy("model_name").agg(
-        F.expr("sum(pos) AS n_pos"),
-        F.expr("sum(neg) AS n_neg"),
-        F.expr("avg(y_proba) AS centre"),
-        F.expr("max(y_proba) - min(y_proba) AS width"),
-    )
+    figures = {
+        "n_pos": "sum(pos)",
+        "n_neg": "sum(neg)",
+        "centre": "avg(y_proba)",
+        "width": "max(y_proba) - min(y_proba)",
+    }
+    models = aggregate(histogram, ["model_name"], figures)
     with_both_classes = models.where("n_pos > 0 AND n_neg > 0").collect()
     return CALIBRATORS[method].fit_each(histogram, with_both_classes)
 
@@ -131,14 +135,17 @@ class _SigmoidSearch:
 
     def __init__(self, model: Row) -> None:
         self.centre, self.width = model.centre, model.width
-        self.targets = [(model.n_pos + 1) / (model.n_pos + 2), 1 / (model.n_neg + 2)]
+        self.pos_target = (model.n_pos + 1) / (model.n_pos + 2)
+        self.neg_target = 1 / (model.n_neg + 2)
         self.best = np.array([0.0, math.log((model.n_pos + 1) / (model.n_neg + 1))])
         self.best_loss = math.inf
         self.step = np.zeros(2)
         self.done = False
 
     def trial(self) -> list[float]:
-        return [*(self.best + self.step).tolist(), self.centre, self.width, *self.targets]
+        """The values of ``_TRIAL_FIELDS`` for the next pass."""
+        slope, intercept = (self.best + self.step).tolist()
+        return [slope, intercept, self.centre, self.width, self.pos_target, self.neg_target]
 
     def advance(self, sums: Row) -> None:
         if sums.loss <= self.best_loss or math.isclose(sums.loss, self.best_loss, rel_tol=1e-11):
@@ -161,13 +168,13 @@ def _sigmoid_sums(histogram: DataFrame, searches: Mapping[str, _SigmoidSearch])
     trial = F.create_map(*(part for pair in pairs for part in pair))[F.col("model_name")]
     terms = (
         histogram.where(F.col("model_name").isin(list(searches)))
-        .withColumn("trial", trial)
+        .withColumns({name: trial[index] for index, name in enumerate(_TRIAL_FIELDS)})
         .selectExpr(
             "model_name",
             "pos + neg AS n",
-            "pos * trial[4] + neg * trial[5] AS wins",
-            "(y_proba - trial[2]) / trial[3] AS x",
-            "trial[0] * x + trial[1] AS margin",
+            "pos * pos_target + neg * neg_target AS wins",
+            "(y_proba - centre) / width AS x",
+            "slope * x + intercept AS margin",
             "1 / (1 + exp(-margin)) AS p",
         )
     )
@@ -179,6 +186,4 @@ def _sigmoid_sums(histogram: DataFrame, searches: Mapping[str, _SigmoidSearch])
         "curvature_x": "n * p * (1 - p) * x",
         "curvature_xx": "n * p * (1 - p) * x * x",
     }
-    return terms.groupBy("model_name").agg(
-        *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
-    )
+    return aggregate(terms, ["model_name"], {name: f"sum({term})" for name, term in sums.items()})

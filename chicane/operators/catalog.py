@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.text import forward_slashes
 from chicane.keys import EVENT, QUALIFYING, RACE, SESSION, TABLE_KINDS, event_code
-from chicane.operators.frames import union_by_name
+from chicane.operators.frames import aggregate, union_by_name
 
 SEASON = ["series_id", "season"]
 SESSION_TABLE = [*SESSION, "table_kind"]
@@ -32,26 +32,19 @@ def listing_flag(session_code: str, table_kind: str) -> str:
 
 def listed_events(manifest: DataFrame, tables: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """The events whose race results are listed, with a flag for each of the other ``tables``."""
-    flags = (F.expr(f"bool_or({_lists(*table)}) AS {listing_flag(*table)}") for table in tables)
-    has_results = F.expr(f"bool_or({_lists(RACE, 'results')}) AS _buildable")
-    return manifest.groupBy(EVENT).agg(has_results, *flags).where("_buildable").drop("_buildable")
+    flags = {listing_flag(*table): f"bool_or({_lists(*table)})" for table in tables}
+    return _of_events_with_results(manifest, flags)
 
 
 def event_inputs(manifest: DataFrame) -> DataFrame:
     """The five input paths of each event with race results. A table's first line counts."""
+    first_path = "min_by(file_path, manifest_id)"
     paths = {
-        f"{code.lower()}_{kind}_path": F.expr(
-            f"min_by(file_path, manifest_id) FILTER (WHERE {_lists(code, kind)})"
-        )
+        f"{code.lower()}_{kind}_path": f"{first_path} FILTER (WHERE {_lists(code, kind)})"
         for code, kind in EVENT_INPUTS
     }
-    events = manifest.groupBy(EVENT).agg(
-        F.expr(f"bool_or({_lists(RACE, 'results')}) AS _buildable"),
-        *(path.alias(name) for name, path in paths.items()),
-    )
-    return events.where("_buildable").select(
-        *EVENT, event_code(), *(forward_slashes(name).alias(name) for name in paths)
-    )
+    normalised = (forward_slashes(name).alias(name) for name in paths)
+    return _of_events_with_results(manifest, paths).select(*EVENT, event_code(), *normalised)
 
 
 def season_coverage(
@@ -104,6 +97,12 @@ def reconcile_manifest(manifest: DataFrame, tables: Mapping[str, DataFrame]) ->
     return compared.fillna(0, ["n_lines", "found_rows"]).withColumn("verdict", F.expr(verdict))
 
 
+def _of_events_with_results(manifest: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    has_results = {"_has_results": f"bool_or({_lists(RACE, 'results')})"}
+    events = aggregate(manifest, EVENT, {**has_results, **figures})
+    return events.where("_has_results").drop("_has_results")
+
+
 def _listed_tables(manifest: DataFrame) -> DataFrame:
     """Each listed table with its number of lines and the size that the first of them declares."""
     lines = manifest.where(F.col("table_kind").isin(TABLE_KINDS))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.durations import in_seconds
 from chicane.keys import EVENT, SESSION
-from chicane.operators.frames import with_absent_as_null
+from chicane.operators.frames import aggregate, with_absent_as_null
 from chicane.operators.imputation import FILLABLE_LAP_COLUMNS
 from chicane.sources.tables import LAP_DURATIONS, LAP_MEASURES
 
@@ -27,7 +27,7 @@ def estimate_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
             approx_percentile(double(`{name}`), 0.5, {SKETCH_ACCURACY}) AS median_estimate)"""
         for name in columns
     )
-    per_group = rows.groupBy(*keys).agg(F.expr(f"array({estimates}) AS estimates"))
+    per_group = aggregate(rows, keys, {"estimates": f"array({estimates})"})
     return per_group.select(*keys, F.inline("estimates"))
 
 
@@ -41,10 +41,10 @@ def estimate_session_medians(laps: DataFrame) -> DataFrame:
 def estimate_field_pace(valid_laps: DataFrame) -> DataFrame:
     """The best, median and 95th-percentile lap of all cars of each race together."""
     quantiles = f"approx_percentile(double(lap_time_us), array(0.5, 0.95), {SKETCH_ACCURACY})"
-    pace = valid_laps.groupBy(EVENT).agg(
-        F.expr("count(*) AS n_laps"),
-        F.expr("min(lap_time_us) AS best_lap_us"),
-        F.expr(f"{quantiles}[0] AS median_pace_us"),
-        F.expr(f"{quantiles}[1] AS p95_us"),
-    )
-    return in_seconds(pace)
+    pace = {
+        "n_laps": "count(*)",
+        "best_lap_us": "min(lap_time_us)",
+        "median_pace_us": f"{quantiles}[0]",
+        "p95_us": f"{quantiles}[1]",
+    }
+    return in_seconds(aggregate(valid_laps, EVENT, pace))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chicane.keys import CODED_EVENT, RACE, event_code, in_session
-from chicane.operators.frames import lookup_join
+from chicane.operators.frames import aggregate, lookup_join
 from chicane.operators.grouping import group_rows, top_rows
 from chicane.operators.metrics import DEFAULT_THRESHOLD, classification_metrics
 
@@ -41,14 +41,12 @@ def hit_rates(
     """
     race = list(dict.fromkeys([*by, *CODED_EVENT]))
     front = top_rows(scored, race, favourites_first(ties=ties), max(ks), "_rank")
-    hits = front.groupBy(race).agg(F.expr("min(_rank) FILTER (WHERE y_true = 1) AS winner_rank"))
-    events = scored.groupBy(race).agg(F.expr("bool_or(y_true = 1) AS has_winner"))
-    shares = (
-        f"coalesce(try_divide(count_if(winner_rank <= {k}), count_if(has_winner)), 0) AS {name}"
-        for k, name in zip(ks, hit_rate_columns(ks))
-    )
-    figures = ["count_if(has_winner) AS n_events", "count_if(NOT has_winner) AS n_skipped", *shares]
-    return events.join(hits, race).groupBy(*by).agg(*map(F.expr, figures))
+    hits = aggregate(front, race, {"winner_rank": "min(_rank) FILTER (WHERE y_true = 1)"})
+    events = aggregate(scored, race, {"has_winner": "bool_or(y_true = 1)"})
+    figures = {"n_events": "count_if(has_winner)", "n_skipped": "count_if(NOT has_winner)"}
+    for k, name in zip(ks, hit_rate_columns(ks)):
+        figures[name] = f"count_if(winner_rank <= {k}) / greatest(count_if(has_winner), 1)"
+    return aggregate(events.join(hits, race), by, figures)
 
 
 def winner_ranks(scored: DataFrame, by: Sequence[str], ks: Sequence[int] = DEFAULT_KS) -> DataFrame:

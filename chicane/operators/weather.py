@@ -1,10 +1,9 @@
 """Reducing a session's weather samples to one row."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chicane.keys import SESSION
-from chicane.operators.frames import with_absent_as_null
+from chicane.operators.frames import aggregate, with_absent_as_null
 from chicane.sources.tables import WEATHER_MEASURES
 
 _OPTIONAL_TYPES = {
@@ -48,5 +47,4 @@ def weather_summary(samples: DataFrame) -> DataFrame:
 
     Every figure has fixed-size state, so ``samples`` may be a stream or hold a huge session.
     """
-    figures = (F.expr(f"{sql} AS {name}") for name, sql in _FIGURES.items())
-    return with_absent_as_null(samples, _OPTIONAL_TYPES).groupBy(SESSION).agg(*figures)
+    return aggregate(with_absent_as_null(samples, _OPTIONAL_TYPES), SESSION, _FIGURES)
