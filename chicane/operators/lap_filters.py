@@ -35,7 +35,7 @@ REJECTIONS = {
 
 def valid_qualifying_laps(laps: DataFrame) -> DataFrame:
     """Keep the laps that have a believable qualifying time and were not struck out."""
-    return _judgeable(laps).where(_counts_between(*QUALIFYING_RANGE_US))
+    return _with_validity_columns(laps).where(_counts_between(*QUALIFYING_RANGE_US))
 
 
 def with_best_lap_flag(laps: Grouped) -> DataFrame:
@@ -68,7 +68,7 @@ def rejection_audit(laps: DataFrame, results: DataFrame) -> DataFrame:
     low, high = QUALIFYING_RANGE_US
     fenced = with_race_fence(laps_by_driver(laps, results, RACE), keep=["session_code"]).rows()
     others = (
-        identify_laps(_judgeable(laps), results)
+        identify_laps(_with_validity_columns(laps), results)
         .where(in_session(QUALIFYING) | F.isnull("abbreviation"))
         .withColumns({"low_us": F.lit(low), "high_us": F.lit(high)})
     )
@@ -81,12 +81,12 @@ def rejection_audit(laps: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def _judgeable(laps: DataFrame) -> DataFrame:
+def _with_validity_columns(laps: DataFrame) -> DataFrame:
     return with_absent_as_null(laps, VALIDITY_TYPES)
 
 
 def _timed(laps: Grouped, keep: Sequence[str]) -> Grouped:
-    return laps.transform(_judgeable).narrow([*VALIDITY_TYPES, *keep])
+    return laps.transform(_with_validity_columns).narrow([*VALIDITY_TYPES, *keep])
 
 
 def _counts_between(low: Column | int, high: Column | int) -> Column:

@@ -16,7 +16,7 @@ from chicane.operators.metrics import (
 from chicane.operators.race_metrics import DEFAULT_KS, with_place
 from chicane.plans.reports import metric_columns, write_leaderboards, write_metrics_documents
 from chicane.plans.run_folder import Holdout, Training
-from chicane.plans.training import judge, score_labelled
+from chicane.plans.training import model_metrics, score_labelled
 from chicane.runtime import checkpoint, concurrently
 from chicane.sources.output_table import OutputTable
 
@@ -34,7 +34,7 @@ def evaluate_models(
     predictions = with_prediction(scored, threshold)
     scored = OutputTable(reports / "scores", by_model).write(predictions)
 
-    metrics = judge(scored, threshold, ks).withColumnRenamed("n_pos", "n_winners")
+    metrics = model_metrics(scored, threshold, ks).withColumnRenamed("n_pos", "n_winners")
     shown = ["n_rows", "n_winners", "n_events", *CONFUSION_COUNTS, *metric_columns(ks)]
     board = checkpoint(with_place(metrics.select(*by_model, *shown), []))
     confusion = board.select(*by_model, *CONFUSION_COUNTS)

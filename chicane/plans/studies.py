@@ -13,7 +13,7 @@ from chicane.models.winner_model import load_models
 from chicane.operators.frames import lookup_join, union_by_name
 from chicane.operators.labels import LABEL, LEAKAGE_GUARDS, ROW_KEY, SPLIT
 from chicane.plans.reports import metric_columns
-from chicane.plans.training import TrainingData, judge, score_labelled
+from chicane.plans.training import TrainingData, model_metrics, score_labelled
 from chicane.runtime import concurrently, materialize
 from chicane.settings import Settings
 from chicane.sources.folders import Folder
@@ -58,7 +58,7 @@ def compare_leakage_guards(features: DataFrame, settings: Settings) -> DataFrame
         guarded = replace(settings, leakage_guard=guard).only(LOGISTIC)
         data = TrainingData.of(features, guarded)
         scored = materialize(score_labelled(data.part("test"), data.fit(guarded)))
-        return judge(scored, settings.threshold, settings.ks).select(
+        return model_metrics(scored, settings.threshold, settings.ks).select(
             F.lit(guard).alias("guard"),
             F.lit(len(data.roles.features)).alias("n_features"),
             "n_rows",

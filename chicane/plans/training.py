@@ -60,7 +60,7 @@ def score_labelled(rows: DataFrame, models: Sequence[WinnerModel]) -> DataFrame:
     return score(rows, models, [*identity, LABEL]).withColumnRenamed(LABEL, "y_true")
 
 
-def judge(scored: DataFrame, threshold: float, ks: Sequence[int]) -> DataFrame:
+def model_metrics(scored: DataFrame, threshold: float, ks: Sequence[int]) -> DataFrame:
     """All metrics of ``score_labelled`` rows. Equal scores go by abbreviation, then by line."""
     ties = [name for name in ("abbreviation", "result_id") if name in scored.columns]
     return all_metrics(scored, ["model_name"], threshold, ks, ties)
@@ -112,7 +112,7 @@ def _leaderboard(
     scored: DataFrame, models: list[WinnerModel], balance: ClassBalance, settings: Settings
 ) -> DataFrame:
     calibrated = [model.name for model in models if model.calibrator]
-    metrics = judge(scored, settings.threshold, settings.ks).select(
+    metrics = model_metrics(scored, settings.threshold, settings.ks).select(
         "model_name",
         F.col("model_name").isin(calibrated).alias("calibrated"),
         F.lit(balance.n_rows).cast("bigint").alias("n_train"),
