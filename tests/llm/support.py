@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \n\t ",
     "one",
     "Two words",
-    "﻿École İstanbul ΟΔΟΣ straße é ́x",
-    "emoji 😀😀 and 漢字かな no break\x1c\x85 \x00 nul",
+    "\ufeffÉcole İstanbul ΟΔΟΣ straße e\u0301 \u0301x",
+    "emoji 😀😀 and 漢字かな\u00a0no\u2003break\x1c\x85 \x00 nul",
     "line one\r\n\r\nline one\r\n\x0bIt's  we'll   go\x0c 12345 <|endoftext|> <unk> ▁",
 ]
 
