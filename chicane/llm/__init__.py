@@ -5,7 +5,7 @@ The operators take and return DataFrames. They share these rules:
 * They read only the columns that they name. Where a result keeps the other columns, its own columns
   replace those of the same name.
 * A null text counts as empty, and bytes that are not UTF-8 as U+FFFD. Texts are never shortened.
-* A *word* is a run of characters other than ASCII white space, and a *paragraph* a line with a word.
+* A *word* is a run of anything but ASCII white space, and a *paragraph* a line with a word.
 * *Corpus order* is by ``doc_id``, null ids last, then by a hash of the text. Rows equal in both are
   one document: they get the same result and are not copies of each other.
 """

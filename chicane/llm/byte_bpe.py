@@ -34,7 +34,7 @@ LONGEST_REMEMBERED_PRE_TOKEN = 32
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A serialised sentencepiece model whose ids are the ranks, and the pattern of its pre-tokens."""
+    """A serialised sentencepiece model whose ids are the ranks, and its pre-tokens' pattern."""
 
     model: bytes
     pattern: str = SPLIT_PATTERN

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chicane.llm.corpus import LARGEST_LONG, whole_text
+from chicane.llm.scratch import lasting_table
 from chicane.operators.frames import lookup_join
 
 START, SYSTEM, USER, ASSISTANT = STATES = range(4)
@@ -104,7 +105,9 @@ def format_conversations(
         .groupBy("place.conv_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "costs"))).alias("parts"))
         .select(F.col("parts.place").alias("places"), border_states("parts.costs").alias("states"))
-        .selectExpr("states", "size(places) AS n_parts", "posexplode_outer(places) AS (part, place)")
+        .selectExpr(
+            "states", "size(places) AS n_parts", "posexplode_outer(places) AS (part, place)"
+        )
         .selectExpr("place", "part", "n_parts", "states[part] AS entry", "states[part + 1] AS goal")
     )
     task = F.expr("struct(turns.role AS roles, entry, goal, part = n_parts - 1 AS is_last)")
@@ -126,7 +129,7 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
 
     # Where turn numbers repeat so often that a block overflows, it is cut along the sort order.
     n_slices = F.ceil(F.count("*") / part_turns).alias("n_slices")
-    crowded = rows.groupBy("conv_id", "block").agg(n_slices).where("n_slices > 1")
+    crowded = lasting_table(rows.groupBy("conv_id", "block").agg(n_slices).where("n_slices > 1"))
     within_block = F.when(
         F.col("n_slices").isNotNull(),
         F.struct("turn", "role", F.shiftright(F.col("tie") * F.col("n_slices"), 32).alias("slice")),
@@ -155,7 +158,9 @@ def _rendered(parts: DataFrame, costs: RepairCosts, template: ChatTemplate) -> D
             if len(marker) > 1:
                 text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
         closing = F.when((index == 0) & (F.col("part") == 0), "").otherwise(template.closing)
-        head = F.concat(closing, F.lit(template.opening), segment["role"], F.lit(template.after_role))
+        head = F.concat(
+            closing, F.lit(template.opening), segment["role"], F.lit(template.after_role)
+        )
         return F.concat(F.when(segment["merged"], template.between_merged).otherwise(head), text)
 
     def n_segments(flag: str) -> Column:
@@ -199,10 +204,14 @@ class _Repairer:
     def border_states(self, tables: list[CostTable]) -> list[int]:
         """The states before, between and after the parts, on the cheapest way to a legal end."""
         costs, choices = _cheapest_paths(START, tables)
-        ends = {s: costs[s] + len(needed) * self._costs.insert for s, needed in NEEDED_TO_END.items()}
+        ends = {
+            s: costs[s] + len(needed) * self._costs.insert for s, needed in NEEDED_TO_END.items()
+        }
         return _trace_back(choices, min(ends, key=ends.get))
 
-    def segments(self, roles: list[int | None], entry: int, goal: int, is_last: bool) -> list[tuple]:
+    def segments(
+        self, roles: list[int | None], entry: int, goal: int, is_last: bool
+    ) -> list[tuple]:
         _, choices = _cheapest_paths(entry, (self._turn_tables[given] for given in roles))
         states, segments = _trace_back(choices, goal), []
         for source, (given, state, role) in enumerate(zip(roles, states, states[1:])):

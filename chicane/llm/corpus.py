@@ -12,7 +12,13 @@ from chicane.sources.tables import InputTable
 
 DOCUMENTS = InputTable(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
     required=["doc_id", "text"],
 )
 CONVERSATIONS = InputTable(

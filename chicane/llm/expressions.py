@@ -18,7 +18,7 @@ def words_of(text: Column) -> Column:
 
 
 def shingles_of(words: Column, size: int) -> Column:
-    """Every run of ``size`` words, joined by spaces. Fewer words give one shingle, and none none."""
+    """Every run of ``size`` words, joined by spaces. Fewer words, if any, are one shingle."""
 
     def runs(bound: Column) -> Column:
         starts = F.slice(bound, 1, F.greatest(F.size(bound) - size + 1, F.lit(1)))

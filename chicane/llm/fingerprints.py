@@ -1,7 +1,7 @@
 """Homomorphic fingerprints of a text's multiset of paragraphs (Bellare and Micciancio, 1997).
 
 Each paragraph is hashed to a vector of 256 lanes, and a fingerprint is their sum modulo 2**32. So
-order plays no role, and inserting or deleting paragraphs is adding or subtracting their fingerprint.
+order plays no role, and inserting or deleting paragraphs is adding or subtracting their vectors.
 
 The upper half of a paragraph's lane is uniformly random, which makes collisions hard to find. The
 lower half is a random sign times the root of the paragraph's length. The lower halves of a sum are

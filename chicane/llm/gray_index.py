@@ -49,7 +49,7 @@ class GrayIndex:
             self._levels.insert(0, level)
 
     def close_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions of all pairs of one cell within the distance, a bounded number at a time."""
+        """The positions of a cell's pairs within the distance, a bounded number at a time."""
         for start in range(0, len(self._leaves), QUERIES_PER_STEP):
             query = np.arange(start, min(start + QUERIES_PER_STEP, len(self._leaves)))
             node, distance = self._cells[query], np.zeros(len(query), np.uint8)

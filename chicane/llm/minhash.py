@@ -64,7 +64,9 @@ def verified_links(members: DataFrame, threshold: float, block: int, store: Stor
     compared = store(
         lookup_join(members, pivots, ["bucket"], "left")
         .where("node != pivot.node")
-        .select(*members.columns, F.when(similarity >= threshold, F.col("pivot.node")).alias("other"))
+        .select(
+            *members.columns, F.when(similarity >= threshold, F.col("pivot.node")).alias("other")
+        )
     )
     tiles = _tiles(compared.withColumn("settled", F.col("other").isNotNull()), block)
     in_tiles = map_groups(tiles, ["bucket", "tile"], partial(_check_tiles, threshold), LINK_SCHEMA)

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from chicane.llm.batches import as_binaries, expand, in_small_batches, offsets_of
 from chicane.llm.corpus import whole_text
 from chicane.llm.words import Words
+from chicane.runtime import shuffle_partitions
 
 SEQUENCE_TOKENS = 4096
 DOCUMENTS_PER_SHARD = 20_000
@@ -75,10 +76,11 @@ def pack_pieces(pieces: DataFrame, n_shards: int, capacity: int = SEQUENCE_TOKEN
     """
     pieces = pieces.drop("sequence_id", "offset")
     shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards))
+    n_partitions = min(n_shards, shuffle_partitions(pieces.sparkSession))
     # A sequence is numbered by its shard in the upper 32 bits and within the shard in the lower.
     longest_first = (
         pieces.withColumns({"sequence_id": shard, "offset": F.lit(0).cast("bigint")})
-        .repartitionById(n_shards, F.col("sequence_id").cast("int"))
+        .repartitionById(n_partitions, F.col("sequence_id").cast("int"))
         .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
     )
 
@@ -98,7 +100,7 @@ def pack_pieces(pieces: DataFrame, n_shards: int, capacity: int = SEQUENCE_TOKEN
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda a, b: F.concat(a, b))
     return (

@@ -66,7 +66,9 @@ def remove_repeated_paragraphs(
     with temporary_tables() as store:
         units = store(map_batches(texts, partial(_units, matching, banding), schema))
         members = _bucket_members(docs, units, matching, store)
-        roots = connected_components(verified_links(members, matching.threshold, block, store), store)
+        roots = connected_components(
+            verified_links(members, matching.threshold, block, store), store
+        )
         repeats = lasting_table(_later_occurrences(units.drop("buckets"), roots, store))
     return cut_passages(docs, repeats, matching.min_words)
 
@@ -90,7 +92,9 @@ def _bucket_members(
         partial(_shingle_sets, matching),
         "node bigint, buckets array<bigint>, shingles array<bigint>",
     )
-    sets = store(shingled.dropDuplicates(["node"]).withColumn("shingles", F.array_distinct("shingles")))
+    sets = store(
+        shingled.dropDuplicates(["node"]).withColumn("shingles", F.array_distinct("shingles"))
+    )
     return sets.select(F.explode("buckets").alias("bucket"), "node", "shingles")
 
 

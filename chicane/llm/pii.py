@@ -70,7 +70,9 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
 
     def all_spans(found: Column) -> Column:
         spans = F.concat("pii_spans", F.coalesce(found["spans"], F.array()))
-        return F.struct(F.array_sort(spans, lambda a, b: a["start"] - b["start"]).alias("pii_spans"))
+        return F.struct(
+            F.array_sort(spans, lambda a, b: a["start"] - b["start"]).alias("pii_spans")
+        )
 
     by_rules = docs.withColumn("pii_spans", let(whole_text(), rule_spans))
     return with_findings(by_rules, learned, all_spans)
@@ -113,7 +115,9 @@ def _mentions(docs: DataFrame, settings: Bootstrap) -> DataFrame:
             "start",
             "end",
             "by_rule",
-            (F.col("by_rule") | value.rlike(KEY_LIKE) | value.isin(*settings.seeds)).alias("is_seed"),
+            (
+                F.col("by_rule") | value.rlike(KEY_LIKE) | value.isin(*settings.seeds)
+            ).alias("is_seed"),
             F.xxhash64(value).alias("instance"),
             F.explode(F.array_compact(patterns)).alias("pattern"),
         )

@@ -32,7 +32,7 @@ def lasting_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a write's shuffle files at once, so that the steps' disk use does not add up."""
+    """Let Spark drop a write's shuffle files at once, so that disk use does not add up."""
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:

@@ -65,10 +65,14 @@ def near_duplicate_groups(
         )
         is_first = (F.struct(*KEY) == F.col("first")).alias("is_first")
         grouped = lookup_join(rooted, firsts, ["root"], "left")
-        return lasting_table(grouped.select("doc_id", "fingerprint", "component_id", is_first, *KEY))
+        return lasting_table(
+            grouped.select("doc_id", "fingerprint", "component_id", is_first, *KEY)
+        )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Keep one row, with all its columns, of the first document of each near-duplicate group."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where("is_first").groupBy(*KEY).count()

@@ -52,8 +52,8 @@ def remove_repeated_passages(
     """Cut every word that lies in a run of ``min_words`` words which also starts earlier.
 
     Earlier means in corpus order, or further up in the same text, so the first copy stays. White
-    space plays no role, and words are compared by hashes. ``seed_words`` and ``max_group``, the most
-    suffixes of one seed that are sorted together, change the cost but never the result.
+    space plays no role, and words are compared by hashes. ``seed_words`` and ``max_group``, the
+    most suffixes of one seed that are sorted together, change the cost but never the result.
 
     Returns all rows and columns of ``docs``, with ``text`` shortened, ``n_removed_words`` and the
     ``removed`` spans. Null, empty and short texts stay as they are, and a full copy becomes empty.
@@ -162,7 +162,7 @@ def _windows(lengths: _Lengths, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 class _Side:
-    """The words on one side of the seeds, sorted, with the prefix that neighbours have in common."""
+    """The words on one side of the seeds, sorted, with the common prefixes of neighbours."""
 
     def __init__(self, codes: pa.BinaryArray, seed: np.ndarray, reach: int) -> None:
         values = codes.to_pylist()
@@ -175,7 +175,7 @@ class _Side:
         self._common = np.where(changes(seed[order]), -1, np.append(0, agreeing))
 
     def classes(self, depth: int) -> np.ndarray:
-        """A number per suffix, equal for those that agree in their seed and ``depth`` more words."""
+        """A number per suffix, equal for those that share their seed and ``depth`` more words."""
         return np.cumsum(self._common < depth)[self._rank]
 
 

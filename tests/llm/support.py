@@ -62,4 +62,6 @@ def by_id(rows: DataFrame) -> dict:
 
 
 def assert_runs_no_python(rows: DataFrame) -> None:
-    assert not re.search("Python|Arrow|Pandas", rows._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas", rows._jdf.queryExecution().executedPlan().toString()
+    )

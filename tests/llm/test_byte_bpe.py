@@ -8,14 +8,23 @@ import tiktoken
 from chicane.llm import queries
 from chicane.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 from chicane.llm.corpus import tokenizer_file
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, write_documents
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    with_clashing_columns,
+    write_documents,
+)
 from tests.support import frame, values
 
 
 def library_encoder(name):
     lines = map(bytes.split, tokenizer_file(name).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -36,7 +45,9 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name):
 
 
 def test_the_report_digests_every_row(spark, tmp_path):
-    folder = write_documents(spark, tmp_path, [(1, "Hello world"), (1, "Hello world"), (None, None)])
+    folder = write_documents(
+        spark, tmp_path, [(1, "Hello world"), (1, "Hello world"), (None, None)]
+    )
     report = queries.byte_bpe_round_trip(spark, folder)
     empty, ids, text = (hashlib.sha256(x).hexdigest() for x in (b"", b"15496 995", b"Hello world"))
     assert values(report, *report.columns) == [(None, 0, empty, empty), *[(1, 2, ids, text)] * 2]

@@ -23,7 +23,9 @@ def least_cost(given):
         messages = [role for role, _ in groupby(roles)]
         if "system" in messages[1:]:
             continue
-        cost = sum(COSTS.relabel if old else COSTS.label for old, new in zip(given, roles) if old != new)
+        cost = sum(
+            COSTS.relabel if old else COSTS.label for old, new in zip(given, roles) if old != new
+        )
         for before, role in zip(roles, roles[1:]):
             if before == role:
                 cost += COSTS.merge if role == "system" else min(COSTS.merge, COSTS.insert)
@@ -40,7 +42,11 @@ def formatted(spark, rows, **options):
     for row in sorted(format_conversations(turns, **options).collect(), key=lambda row: row.part):
         parts[row.conv_id].append(row)
     return {
-        key: ("".join(p.text for p in own), sum(p.repair_cost for p in own), max(p.n_turns for p in own))
+        key: (
+            "".join(p.text for p in own),
+            sum(p.repair_cost for p in own),
+            max(p.n_turns for p in own),
+        )
         for key, own in parts.items()
     }
 
@@ -54,7 +60,9 @@ def messages(text):
 @pytest.mark.parametrize("part_turns", [2, 1024])
 def test_every_short_sequence_is_made_legal_at_the_least_cost(spark, part_turns):
     sequences = [s for n in range(1, 6) for s in product([*ROLES, None], repeat=n)]
-    rows = [(c, t, role, f"t{t}") for c, roles in enumerate(sequences) for t, role in enumerate(roles)]
+    rows = [
+        (c, t, role, f"t{t}") for c, roles in enumerate(sequences) for t, role in enumerate(roles)
+    ]
 
     found = formatted(spark, rows, part_turns=part_turns)
 

@@ -22,7 +22,9 @@ def brute_force_roots(links):
 def test_a_forest_spans_what_was_linked(links):
     forest = Forest(20)
     forest.link(*np.array(links, np.int64).reshape(-1, 2).T)
-    spanning = {row["node"]: row["other"] for row in forest.spanning_links(np.arange(20)).to_pylist()}
+    spanning = {
+        row["node"]: row["other"] for row in forest.spanning_links(np.arange(20)).to_pylist()
+    }
     assert spanning == {n: root for n, root in brute_force_roots(links).items() if n != root}
 
 
@@ -35,4 +37,6 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     with temporary_tables() as store:
         found = connected_components(frame(spark, LINK_SCHEMA, links), store).collect()
 
-    assert sorted(found) == sorted(item for item in brute_force_roots(links).items() if item[0] != item[1])
+    assert sorted(found) == sorted(
+        item for item in brute_force_roots(links).items() if item[0] != item[1]
+    )

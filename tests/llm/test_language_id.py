@@ -38,14 +38,18 @@ def brute_force(training, text):
 
 def test_scores_match_brute_force_for_known_and_unseen_words(spark):
     rng = random.Random(0)
-    training = [("aa", prose(rng, 200, "abcdé") + " " + "ab" * 100), ("bb", prose(rng, 300, "cdéfg"))]
+    training = [
+        ("aa", prose(rng, 200, "abcdé") + " " + "ab" * 100), ("bb", prose(rng, 300, "cdéfg"))
+    ]
     texts = [prose(rng, rng.randint(1, 4), "abcdéfgz") for _ in range(60)] + [training[0][1]]
 
     model = train_language_model(frame(spark, "lang string, text string", training))
     found = by_id(identify_languages(documents(spark, enumerate(texts)), model))
 
     for i, text in enumerate(texts):
-        assert (found[i]["lang_pred"], found[i]["score"]) == pytest.approx(brute_force(training, text))
+        assert (
+            found[i]["lang_pred"], found[i]["score"]
+        ) == pytest.approx(brute_force(training, text))
 
 
 def test_held_out_accuracy(spark):
@@ -64,7 +68,9 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 def test_odd_rows_ties_and_clashing_columns(spark):
     training = [("bb", "same words"), ("aa", "Same, WORDS!"), (None, "other"), ("cc", None)]
-    model = train_language_model(with_clashing_columns(frame(spark, "lang string, text string", training)))
+    model = train_language_model(
+        with_clashing_columns(frame(spark, "lang string, text string", training))
+    )
     rows = [(None, "same"), (1, None), (2, ""), (3, "12 !? \u0301"), (4, "漢字"), (5, "s" * 300_000)]
 
     found = identify_languages(with_clashing_columns(documents(spark, [*rows, rows[0]])), model)

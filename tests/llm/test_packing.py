@@ -68,7 +68,9 @@ def test_sequences_of_many_shards_hold_every_row(spark, vocabulary, encode):
     unpacked = [
         (doc_id, ids.tolist())
         for row in sequences
-        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.token_ids, "<u4"), row.offsets[1:]))
+        for doc_id, ids in zip(
+            row.doc_ids, np.split(np.frombuffer(row.token_ids, "<u4"), row.offsets[1:])
+        )
     ]
     assert sorted(unpacked, key=str) == sorted(((i, encode(text)) for i, text in rows), key=str)
 

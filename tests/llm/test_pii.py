@@ -58,7 +58,9 @@ def test_rule_spans_match_the_plain_patterns(spark, tmp_path):
     assert_runs_no_python(report)
     found = by_id(report)
     for i, expected in enumerate(map(brute_force, texts)):
-        spans = [span for span in found[i]["spans"].split(",") if span.split(":")[0] in PLAIN_PATTERNS]
+        spans = [
+            span for span in found[i]["spans"].split(",") if span.split(":")[0] in PLAIN_PATTERNS
+        ]
         assert spans == expected
         assert found[i]["base_sha256"] == hashlib.sha256(",".join(expected).encode()).hexdigest()
         for kind in PLAIN_PATTERNS:
@@ -66,7 +68,9 @@ def test_rule_spans_match_the_plain_patterns(spark, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_trust_spreads_over_two_steps_but_not_through_common_words(spark, monkeypatch, broadcast_limit):
+def test_trust_spreads_over_two_steps_but_not_through_common_words(
+    spark, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(pii, "MAX_BROADCAST_PATTERNS", broadcast_limit)
     rng = random.Random(1)
     lines = [f"Login: user{n}@example.org" for n in range(40)]

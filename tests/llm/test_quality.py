@@ -53,7 +53,9 @@ def test_failing_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     found = by_id(assess_quality(documents(spark, rows)))
 
     assert found[1]["clean_text"] == found[2]["clean_text"] == body
-    assert_has(found[1], kept=True, n_navigation_lines=1, n_punctuation_lines=2, n_boilerplate_lines=1)
+    assert_has(
+        found[1], kept=True, n_navigation_lines=1, n_punctuation_lines=2, n_boilerplate_lines=1
+    )
     assert_has(found[2], kept=False, base_failed=False, n_punctuation_lines=1)
 
 

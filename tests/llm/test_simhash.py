@@ -68,7 +68,9 @@ def test_fingerprints_and_groups_match_brute_force(spark, tmp_path):
     texts = [*drifting_copies(rng, 60), *ODD_TEXTS, "ONE", prose(rng, 30_000)]
 
     folder = write_documents(spark, tmp_path, enumerate(texts))
-    found = values(queries.simhash_near_dedup(spark, folder), "doc_id", "fingerprint", "component_id")
+    found = values(
+        queries.simhash_near_dedup(spark, folder), "doc_id", "fingerprint", "component_id"
+    )
 
     digits = [f"{fingerprint(text):016x}" for text in texts]
     assert found == list(zip(range(len(texts)), digits, components(texts)))
