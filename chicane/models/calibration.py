@@ -38,10 +38,10 @@ class SigmoidCalibrator:
     def fit_each(cls, histogram: DataFrame, models: list[Row]) -> dict[str, "SigmoidCalibrator"]:
         """Newton's method for all models together, with one pass over the histogram per step."""
         searches = {model.model_name: _SigmoidSearch(model) for model in models if model.width > 0}
-        for _ in range(MAX_NEWTON_PASSES):
-            unfinished = {name: search for name, search in searches.items() if not search.done}
-            if not unfinished:
-                break
+        n_passes = 0
+        while unfinished := {name: search for name, search in searches.items() if not search.done}:
+            if (n_passes := n_passes + 1) > MAX_NEWTON_PASSES:
+                raise RuntimeError(f"The sigmoid did not converge for {', '.join(unfinished)}")
             for sums in _sigmoid_sums(histogram, unfinished).collect():
                 searches[sums.model_name].advance(sums)
         return {name: cls(*search.line()) for name, search in searches.items()}

@@ -1,5 +1,6 @@
 """The classifiers that can be trained, by name. To add one, add an entry to ``CLASSIFIERS``."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -13,18 +14,30 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from chicane.models.leafwise import LeafwiseModel
 from chicane.models.preparation import PLAIN_VECTOR, SCALED_VECTOR
 from chicane.operators.labels import LABEL
 from chicane.operators.splits import ClassBalance
+from chicane.sources.folders import Folder
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
+LEAFY = "boost_leafy"
 
 # The greatest depth that Spark's trees can have.
 DEEPEST_TREE = 30
 
+MAX_PARTITION_ROWS = 250_000
+MAX_SMALL_PARTITIONS = 8
+# Spark's trees hold four bytes per row and feature in each task, and every node on the driver.
+MAX_TREE_PARTITION_BYTES = 2**31
+BYTES_PER_NODE = 400
+
+type Classifier = Model | LeafwiseModel
+
 
 @dataclass(frozen=True)
 class ClassifierKind:
@@ -35,17 +48,43 @@ class ClassifierKind:
     A fit makes hundreds of passes, and ``min_partition_rows`` is the least that is worth a task.
     """
 
-    estimator: type[Estimator]
-    model: type[Model]
+    estimator: type[Estimator] | None
+    model: type[Classifier]
     defaults: Mapping[str, Any]
     size_param: str | None = None
     vector: str = PLAIN_VECTOR
     balanced_weights: bool = False
-    min_partition_rows: int = 2_500
+    min_partition_rows: int = 50_000
+
+    def partition_count(self, n_rows: int) -> int:
+        """Spark samples per partition, so this depends on the rows alone and not on the cluster."""
+        worthwhile = min(MAX_SMALL_PARTITIONS, math.ceil(n_rows / self.min_partition_rows))
+        return max(worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
+
+    def require_room(
+        self, params: Mapping[str, Any], balance: ClassBalance, width: int, heap_bytes: int
+    ) -> None:
+        """Fail before a tree model is fitted that would exhaust a task's memory or the heap."""
+        partition_rows = balance.n_rows / self.partition_count(balance.n_rows)
+        if self.size_param and 4 * width * partition_rows > MAX_TREE_PARTITION_BYTES:
+            raise ValueError(f"{width} encoded features are too many for trees; set max_categories")
+        if self.size_param == "numTrees":
+            # An unlimited tree ends with about one leaf per row of the rarer class.
+            n_leaves = min(
+                balance.n_winners,
+                balance.n_others,
+                2 ** params["maxDepth"],
+                balance.n_rows // params["minInstancesPerNode"],
+            )
+            if (n_nodes := 2 * n_leaves * params["numTrees"]) * BYTES_PER_NODE > heap_bytes:
+                raise ValueError(
+                    f"A forest of about {n_nodes} nodes does not fit in spark.driver.memory; "
+                    "raise that or minInstancesPerNode, or lower maxDepth or numTrees"
+                )
 
     def fit(
         self, vectors: DataFrame, params: Mapping[str, Any], balance: ClassBalance, seed: int
-    ) -> Model:
+    ) -> Classifier:
         estimator = self.estimator(featuresCol=self.vector, labelCol=LABEL, weightCol="_weight")
         params = {"seed": seed, **params} if estimator.hasParam("seed") else dict(params)
         if "C" in params:
@@ -55,6 +94,41 @@ class ClassifierKind:
         weight = balance.balanced_weight() if self.balanced_weights else balance.weight()
         return estimator.setParams(**params).fit(vectors.withColumn("_weight", weight))
 
+    def with_probability(self, vectors: DataFrame, fitted: Classifier, output: str) -> DataFrame:
+        unused = {fitted.rawPredictionCol: "", fitted.predictionCol: ""}
+        scored = fitted.transform(vectors, {fitted.probabilityCol: output, **unused})
+        return scored.withColumn(output, vector_to_array(output)[1])
+
+    def count_trees(self, fitted: Classifier) -> int | None:
+        return fitted.getNumTrees if self.size_param else None
+
+    def save(self, fitted: Classifier, folder: Folder) -> None:
+        fitted.save(folder.path)
+
+    def load(self, folder: Folder) -> Classifier:
+        return self.model.load(folder.path)
+
+
+class _LeafwiseKind(ClassifierKind):
+    def fit(
+        self, vectors: DataFrame, params: Mapping[str, Any], balance: ClassBalance, seed: int
+    ) -> Classifier:
+        rows = vectors.select("result_id", self.vector, LABEL, balance.weight())
+        rows = rows.toDF("row_id", "features", "label", "weight")
+        return LeafwiseModel.fit(rows, {"seed": seed, **params})
+
+    def with_probability(self, vectors: DataFrame, fitted: Classifier, output: str) -> DataFrame:
+        return vectors.withColumn(output, fitted.probability(self.vector))
+
+    def count_trees(self, fitted: Classifier) -> int:
+        return len(fitted.trees)
+
+    def save(self, fitted: Classifier, folder: Folder) -> None:
+        fitted.save(folder)
+
+    def load(self, folder: Folder) -> Classifier:
+        return LeafwiseModel.load(folder)
+
 
 def _boosted(n_trees: int, sampled: bool) -> ClassifierKind:
     defaults = {"maxIter": n_trees, "stepSize": 0.05, "maxDepth": 6}
@@ -64,8 +138,22 @@ def _boosted(n_trees: int, sampled: bool) -> ClassifierKind:
 
 
 CLASSIFIERS = {
-    # Spark limits trees by depth only: six levels allow up to 64 leaves.
-    "boost_leafy": _boosted(800, sampled=True),
+    LEAFY: _LeafwiseKind(
+        None,
+        LeafwiseModel,
+        {
+            "maxIter": 800,
+            "stepSize": 0.05,
+            "maxLeaves": 63,
+            "subsamplingRate": 0.8,
+            "featureShare": 0.8,
+            "maxDepth": DEEPEST_TREE,
+            "minInstancesPerNode": 20,
+            # This bounds the deep tree of each round by 2,000 leaves, however many rows there are.
+            "minWeightFractionPerNode": 0.0005,
+        },
+        size_param="maxIter",
+    ),
     "boost_long": _boosted(1_000, sampled=False),
     "boost_sampled": _boosted(500, sampled=True),
     LOGISTIC: ClassifierKind(
@@ -87,6 +175,7 @@ CLASSIFIERS = {
         },
         size_param="numTrees",
         balanced_weights=True,
+        min_partition_rows=1_250,
     ),
 }
 

@@ -11,7 +11,13 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chicane.operators.feature_statistics import category_statistics, numeric_statistics
+from chicane.operators.feature_statistics import (
+    category_statistics,
+    most_frequent_categories,
+    numeric_statistics,
+)
+from chicane.operators.frames import lookup_join
+from chicane.operators.grouping import MAX_BROADCAST_ROWS
 from chicane.operators.labels import FeatureRoles
 from chicane.runtime import concurrently, materialize
 from chicane.sources.folders import Folder
@@ -71,15 +77,26 @@ class Preparation:
     vocabulary: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, roles: FeatureRoles) -> "Preparation":
+    def fit(
+        cls,
+        train: DataFrame,
+        roles: FeatureRoles,
+        approximate_medians: bool = False,
+        max_categories: int = 0,
+    ) -> "Preparation":
+        """A positive ``max_categories`` gives only so many, the most frequent, an indicator."""
+
         def learn_numbers() -> list[NumericRule]:
-            varying = numeric_statistics(train, roles.numeric).where("NOT is_constant")
+            statistics = numeric_statistics(train, roles.numeric, approximate=approximate_medians)
+            varying = statistics.where("NOT is_constant")
             rows = varying.select("feature", "fill_value", "centre", "scale").collect()
             return [NumericRule(*row) for row in sorted(rows)]
 
         def learn_categories() -> tuple[list[CategoryRule], DataFrame]:
-            statistics = category_statistics(train, roles.categorical)
-            varying = materialize(statistics.where("n_categories > 1"))
+            varying = category_statistics(train, roles.categorical).where("n_categories > 1")
+            if max_categories:
+                varying = most_frequent_categories(varying, max_categories)
+            varying = materialize(varying)
             rows = varying.where("is_fill").select("feature", "category", "n_categories").collect()
             vocabulary = varying.select("feature", "category", "slot")
             return [CategoryRule(*row) for row in sorted(rows)], vocabulary
@@ -108,6 +125,10 @@ class Preparation:
         }
         folder.write_json("rules.json", rules)
 
+    @property
+    def width(self) -> int:
+        return len(self.numeric) + sum(rule.n_categories for rule in self.categorical)
+
     def cells(self, rows: DataFrame, keep: list[str]) -> DataFrame:
         """The standardised matrix in long form. Indicators that are 0 are left out."""
         cells = [(f"'{rule.feature}'", rule.scaled_sql()) for rule in self.numeric]
@@ -154,5 +175,9 @@ class Preparation:
                 f"category AS {rule.value_column}", f"slot AS {rule.slot_column}"
             )
             filled = F.coalesce(F.col(rule.feature).cast("string"), F.lit(rule.fill_category))
-            rows = rows.withColumn(rule.value_column, filled).join(known, rule.value_column, "left")
+            rows = rows.withColumn(rule.value_column, filled)
+            if rule.n_categories <= MAX_BROADCAST_ROWS:
+                rows = rows.join(F.broadcast(known), rule.value_column, "left")
+            else:
+                rows = lookup_join(rows, known, [rule.value_column], "left")
         return rows

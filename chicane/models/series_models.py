@@ -8,138 +8,154 @@ The models are rows of a table of terms, so saving them is a write and scoring i
   coefficient of the category that fills nulls.
 """
 
-from dataclasses import asdict
+import operator
+from collections.abc import Mapping
 from functools import partial
+from itertools import batched
+from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.models import series_solver
 from chicane.models.classifiers import CLASSIFIERS, LOGISTIC
-from chicane.models.winner_model import WinnerModel, fit_models
+from chicane.models.series_solver import Block, minimise
+from chicane.operators.feature_statistics import category_statistics, numeric_statistics
 from chicane.operators.frames import aggregate, lookup_join, union_by_name
 from chicane.operators.grouping import group_rows
 from chicane.operators.labels import LABEL, FeatureRoles
-from chicane.runtime import checkpoint, concurrently, materialize, shuffle_partitions
+from chicane.runtime import checkpoint, materialize, shuffle_partitions
 
 cloudpickle.register_pickle_by_value(series_solver)
 
 SERIES = ["series_id"]
-TERMS_SCHEMA = (
-    "series_id bigint, kind string, feature string, category string, "
-    "fill_value double, centre double, scale double, coefficient double"
-)
+PARAMETERS = {"C", "maxIter"}
+BLOCK_ROWS = 20_000
+_BLOCK_COLUMNS = ["place", "values", LABEL, "weight"]
 
 
 def series_readiness(train: DataFrame) -> DataFrame:
-    """Per series: ``n_train``, and ``has_model`` for whether its rows hold both classes."""
-    figures = {"n_train": "count(*)", "has_model": f"min({LABEL}) < max({LABEL})"}
+    """Per series: ``n_train``, ``n_winners``, and ``has_model`` for whether both classes occur."""
+    figures = {
+        "n_train": "count(*)",
+        "n_winners": f"sum({LABEL})",
+        "has_model": f"min({LABEL}) < max({LABEL})",
+    }
     return aggregate(train, SERIES, figures)
 
 
 def fit_series_terms(
-    train: DataFrame, roles: FeatureRoles, overrides: dict, seed: int
+    train: DataFrame, roles: FeatureRoles, overrides: Mapping[str, Any]
 ) -> DataFrame:
     """The terms of every series whose train rows hold both classes.
 
-    A series that fits in a task is solved there. Each oversized one gets a distributed fit.
+    One solver fits them all: a series that fits in a task is solved there, and the oversized ones
+    are solved together from sums over the cluster. It takes ``C`` and ``maxIter`` and refuses other
+    parameters.
     """
+    if unknown := sorted(overrides.keys() - PARAMETERS):
+        raise ValueError(f"Models per series do not take the parameter(s) {', '.join(unknown)}")
     params = {**CLASSIFIERS[LOGISTIC].defaults, **overrides}
-    fit_terms = partial(
-        series_solver.fit_terms,
-        label=LABEL,
-        numeric=roles.numeric,
-        categorical=roles.categorical,
-        inverse_penalty=params["C"],
-        max_steps=params["maxIter"],
-    )
-
-    def fit_in_task(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return fit_terms(rows.sort_values("result_id")).assign(series_id=key[0])
-
-    def fit_small(rows: DataFrame) -> DataFrame:
-        # A fit costs far more than the size of its input suggests, so partitions must not merge.
-        spread = rows.repartition(shuffle_partitions(rows.sparkSession), *SERIES)
-        return spread.groupBy(SERIES).applyInPandas(fit_in_task, TERMS_SCHEMA)
-
     fittable = checkpoint(series_readiness(train).where("has_model"))
-    inputs = _as_model_input(train, roles, [*SERIES, "result_id", LABEL])
-    inputs = lookup_join(inputs, fittable.select(SERIES), SERIES, "left_semi")
-    series = group_rows(inputs, SERIES, counts=fittable.withColumnRenamed("n_train", "count"))
-    fit_oversized = partial(_fit_distributed, roles=roles, overrides=overrides, seed=seed)
-    return series.transform(fit_small, fit_oversized).rows()
+    weight = params["C"] * F.expr(f"if({LABEL} = 1, n_train / n_winners - 1, 1)")
+    train = lookup_join(train, fittable, SERIES, "inner").withColumn("weight", weight)
+    terms = materialize(_numbered_terms(train, roles))
+
+    encoded = _encoded(train, terms, roles, [*SERIES, "result_id", LABEL, "weight"], "place")
+    series = group_rows(encoded, SERIES, counts=fittable.withColumnRenamed("n_train", "count"))
+    fits = (partial(fit, max_steps=params["maxIter"]) for fit in (_fit_in_tasks, _fit_together))
+    return terms.join(series.transform(*fits).rows(), [*SERIES, "place"]).drop("place")
 
 
 def score_by_series(
     rows: DataFrame, terms: DataFrame, roles: FeatureRoles, keep: list[str]
 ) -> DataFrame:
     """The ``keep`` columns and ``y_proba``, which is null for a series without a model."""
-    numbers = ", ".join(f"'{name}', `{name}`" for name in roles.numeric)
-    number_term = "struct(feature, fill_value, centre, coefficient / scale AS slope)"
-    line_parts = {
-        "intercept": "max(coefficient) FILTER (WHERE kind = 'intercept')",
-        "slopes": f"sort_array(collect_list({number_term}) FILTER (WHERE kind = 'number'))",
-    }
-    lines = aggregate(terms, SERIES, line_parts)
-    margin = """aggregate(slopes, intercept, (total, term) ->
-        total + (coalesce(numbers[term.feature], term.fill_value) - term.centre) * term.slope)"""
-    scored = (
-        lookup_join(_as_model_input(rows, roles, keep), lines, SERIES, "left")
-        .withColumn("numbers", F.expr(f"map({numbers})"))
-        .selectExpr(*dict.fromkeys([*keep, *roles.categorical]), f"{margin} AS _margin")
-    )
-    for name in roles.categorical:
-        effects = terms.where(f"kind = 'category' AND feature = '{name}'").selectExpr(
-            "series_id", f"category AS `{name}`", "coefficient"
-        )
-        matched = lookup_join(scored, effects, ["series_id", name], "left")
-        total = F.col("_margin") + F.zeroifnull("coefficient")
-        scored = matched.withColumn("_margin", total).drop("coefficient")
-    return scored.selectExpr(*keep, "1 / (1 + exp(-_margin)) AS y_proba")
-
-
-def _as_model_input(rows: DataFrame, roles: FeatureRoles, keep: list[str]) -> DataFrame:
-    return rows.selectExpr(
-        *(name for name in keep if name not in roles.features),
-        *(f"string(`{name}`) AS `{name}`" for name in roles.categorical),
-        *(f"double(`{name}`) AS `{name}`" for name in roles.numeric),
+    products = "zip_with(values, coefficient, (value, factor) -> value * factor)"
+    margin = f"aggregate({products}, 0D, (total, product) -> total + product)"
+    encoded = _encoded(rows, terms, roles, keep, "coefficient")
+    return encoded.selectExpr(*keep, f"1 / (1 + exp(-{margin})) AS y_proba")
+
+
+def _numbered_terms(train: DataFrame, roles: FeatureRoles) -> DataFrame:
+    """The terms without coefficients, but with the ``place`` of each among those of its series."""
+    intercepts = train.select(*SERIES, F.lit("intercept").alias("kind"), F.lit(0).alias("place"))
+    numbers = numeric_statistics(train, roles.numeric, SERIES).where("NOT is_constant")
+    categories = category_statistics(train, roles.categorical, SERIES).where("n_categories > 1")
+    position = F.array_position(F.lit([*roles.numeric, *roles.categorical]), F.col("feature"))
+    numbers = numbers.withColumn("place", position)
+    categories = categories.withColumn("place", position + F.col("slot") * len(roles.categorical))
+    with_null = "explode(if(is_fill, array(category, NULL), array(category))) AS category"
+    shared = [*SERIES, "place", "feature"]
+    return union_by_name(
+        [
+            intercepts.distinct(),
+            categories.selectExpr(*shared, "'category' AS kind", with_null),
+            numbers.selectExpr(*shared, "'number' AS kind", "fill_value", "centre", "scale"),
+        ]
     )
 
 
-def _fit_distributed(
-    train: DataFrame, roles: FeatureRoles, overrides: dict, seed: int
+def _encoded(
+    rows: DataFrame, terms: DataFrame, roles: FeatureRoles, keep: list[str], field: str
 ) -> DataFrame:
-    train = materialize(train)
-
-    def fit(series_id: int) -> DataFrame:
-        own_rows = train.where(F.col("series_id") == series_id)
-        [model] = fit_models(own_rows, roles, {LOGISTIC: overrides}, seed)
-        return _terms_of(model).withColumn("series_id", F.lit(series_id).cast("bigint"))
-
-    series = train.select("series_id").distinct().toLocalIterator()
-    fits = (partial(fit, row.series_id) for row in series)
-    return union_by_name(concurrently(train.sparkSession, fits))
-
-
-def _terms_of(model: WinnerModel) -> DataFrame:
-    """Name the coefficients of a fitted logistic model."""
-    preparation, spark = model.preparation, model.preparation.vocabulary.sparkSession
-    values = model.classifier.coefficients.toArray()
-    parts, start = [], 0
-    for rule in preparation.categorical:
-        own = values[start : start + rule.n_categories]
-        start += rule.n_categories
-        by_slot = spark.createDataFrame(pa.table({"slot": range(len(own)), "coefficient": own}))
-        named = preparation.vocabulary.where(F.col("feature") == rule.feature).join(by_slot, "slot")
-        named = named.selectExpr("'category' AS kind", "feature", "category", "coefficient")
-        parts += [named, named.where(F.col("category") == rule.fill_category).drop("category")]
-    numbers = [
-        {"kind": "number", **asdict(rule.rounded()), "coefficient": value}
-        for rule, value in zip(preparation.numeric, values[start:])
-    ]
-    intercept = {"kind": "intercept", "coefficient": model.classifier.intercept}
-    other_terms = spark.createDataFrame(pa.Table.from_pylist([*numbers, intercept]))
-    return union_by_name([other_terms, *parts])
+    """The ``keep`` columns, and the ``values`` and the ``field`` of the terms that apply."""
+    term = f"struct(feature, fill_value, centre, scale, {field})"
+    lines = aggregate(
+        terms.where("kind != 'category'"), SERIES, {"_line": f"sort_array(collect_list({term}))"}
+    )
+    joined, effects = lookup_join(rows, lines, SERIES, "left"), []
+    for index, name in enumerate(roles.categorical):
+        effects.append(f"_effect_{index}")
+        known = terms.where((F.col("kind") == "category") & (F.col("feature") == name))
+        known = known.selectExpr(*SERIES, "category AS _category", f"{field} AS {effects[-1]}")
+        joined = joined.withColumn("_category", F.col(name).cast("string"))
+        joined = lookup_join(joined, known, [*SERIES, "_category"], "left")
+
+    numbers = ", ".join(f"'{name}', double(`{name}`)" for name in roles.numeric)
+    scaled = "(coalesce(_numbers[term.feature], term.fill_value) - term.centre) / term.scale"
+    line_values = f"transform(_line, term -> if(term.feature IS NULL, 1D, {scaled}))"
+    found = f"array_compact(array({', '.join(effects)}))"
+    # As a plain column the map would be copied into the lambda and built again for every term.
+    return joined.selectExpr("*", f"explode(array(map({numbers}))) AS _numbers").selectExpr(
+        *keep,
+        f"{line_values} || transform({found}, effect -> 1D) AS values",
+        f"_line.{field} || {found} AS {field}",
+    )
+
+
+def _fit_in_tasks(encoded: DataFrame, max_steps: int) -> DataFrame:
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        block = Block(rows.sort_values("result_id")[_BLOCK_COLUMNS].itertuples(index=False))
+        places = np.arange(block.places.max() + 1)
+        solution = minimise(lambda figure: figure(block), places > 0, max_steps)
+        return pd.DataFrame({"series_id": key[0], "place": places, "coefficient": solution})
+
+    # A fit costs far more than the size of its input suggests, so partitions must not merge.
+    spread = encoded.repartition(shuffle_partitions(encoded.sparkSession), *SERIES).groupBy(SERIES)
+    return spread.applyInPandas(fit, "series_id bigint, place bigint, coefficient double")
+
+
+def _fit_together(encoded: DataFrame, max_steps: int) -> DataFrame:
+    """Fit all series as one model, in which each has a stretch of the coefficients to itself."""
+    widths = dict(sorted(aggregate(encoded, SERIES, {"n": "max(array_max(place)) + 1"}).collect()))
+    places = np.concatenate([np.arange(width) for width in widths.values()])
+    starts = dict(zip(widths, np.flatnonzero(places == 0)))
+    blocks = (
+        encoded.repartition("result_id")
+        .select(*SERIES, *_BLOCK_COLUMNS)
+        .rdd.map(lambda row: (starts[row.series_id] + np.array(row.place), *row[2:]))
+        .mapPartitions(lambda rows: map(Block, batched(rows, BLOCK_ROWS)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        solution = minimise(lambda f: blocks.map(f).treeReduce(operator.add), places > 0, max_steps)
+    finally:
+        blocks.unpersist()
+    series = np.repeat(list(widths), list(widths.values()))
+    fitted = pa.table({"series_id": series, "place": places, "coefficient": solution})
+    return encoded.sparkSession.createDataFrame(fitted)

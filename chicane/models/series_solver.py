@@ -1,89 +1,67 @@
-"""Fitting the logistic model of one small series inside a Spark task.
+"""Newton's method for the logistic models of series, on sums over blocks of their rows.
 
-This module is sent to the executors by value, so it depends on numpy and pandas only.
+This module is sent to the executors by value, so it depends on numpy only.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from typing import Any
 
 import numpy as np
-import pandas as pd
-
-TERM_COLUMNS = ["kind", "feature", "category", "fill_value", "centre", "scale", "coefficient"]
-GRADIENT_TOLERANCE = 1e-8
-
-
-def fit_terms(
-    train: pd.DataFrame,
-    label: str,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    inverse_penalty: float,
-    max_steps: int,
-) -> pd.DataFrame:
-    """Prepare the rows as ``Preparation`` does, fit them, and list the model's terms."""
-    numbers = train[list(numeric)].astype(float)
-    numbers = numbers.loc[:, numbers.max() > numbers.min()]
-    values = numbers.to_numpy()
-    fills = np.nanmedian(values, axis=0)
-    values = np.where(np.isnan(values), fills, values)
-    centres, scales = values.mean(axis=0), values.std(axis=0)
-    dense = np.column_stack([np.ones(len(train)), (values - centres) / scales])
-
-    terms = [("intercept", None, None, None, None, None, 0)]
-    for place, (name, *rule) in enumerate(zip(numbers.columns, fills, centres, scales), start=1):
-        terms.append(("number", name, None, *rule, place))
-    slots, width = [], dense.shape[1]
-    for name in categorical:
-        codes, categories = pd.factorize(train[name], sort=True)
-        if len(categories) > 1:
-            fill = np.bincount(codes[codes >= 0]).argmax()
-            slots.append(width + np.where(codes < 0, fill, codes))
-            for code, category in [*enumerate(categories), (fill, None)]:
-                terms.append(("category", name, category, None, None, None, width + code))
-            width += len(categories)
-
-    won = train[label].to_numpy() == 1
-    weights = inverse_penalty * np.where(won, (~won).sum() / won.sum(), 1.0)
-    solution = _minimise(dense, slots, width, won, weights, max_steps)
-    return pd.DataFrame([(*term, solution[place]) for *term, place in terms], columns=TERM_COLUMNS)
-
-
-def _minimise(
-    dense: np.ndarray,
-    slots: list[np.ndarray],
-    width: int,
-    won: np.ndarray,
-    weights: np.ndarray,
-    max_steps: int,
+
+GRADIENT_TOLERANCE = 1e-10
+
+
+class Block:
+    """Encoded rows: each has ``places`` of coefficients, their ``values``, a label and a weight."""
+
+    def __init__(self, rows: Iterable[tuple]) -> None:
+        places, values, labels, weights = zip(*rows)
+        self.places, self._values = np.concatenate(places), np.concatenate(values)
+        self._rows = np.repeat(np.arange(len(places)), list(map(len, places)))
+        self._labels, self.weights = np.array(labels), np.array(weights)
+
+    def loss(self, solution: np.ndarray) -> float:
+        return self.weights @ np.logaddexp(0, (1 - 2 * self._labels) * self._margins(solution))
+
+    def gradient(self, solution: np.ndarray) -> np.ndarray:
+        return self._by_place(self._chances(solution) - self._labels, len(solution))
+
+    def curvature(self, solution: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        chances = self._chances(solution)
+        return self._by_place(chances * (1 - chances) * self._margins(direction), len(solution))
+
+    def _margins(self, solution: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, self._values * solution[self.places])
+
+    def _chances(self, solution: np.ndarray) -> np.ndarray:
+        return (1 + np.tanh(self._margins(solution) / 2)) / 2
+
+    def _by_place(self, per_row: np.ndarray, width: int) -> np.ndarray:
+        return np.bincount(self.places, self._values * (self.weights * per_row)[self._rows], width)
+
+
+def minimise(
+    total: Callable[[Callable[[Block], Any]], Any], penalised: np.ndarray, max_steps: int
 ) -> np.ndarray:
-    """Newton's method on weighted log loss plus half the squared coefficients, bar the intercept.
+    """The coefficients with the least weighted log loss plus half the squared penalised ones.
 
-    Indicators are never expanded: each array of ``slots`` holds the coefficient that a row uses.
+    ``total`` adds up a function's results over all blocks, wherever these lie.
     """
-    penalised = np.arange(width) > 0
-
-    def margins(coefficients: np.ndarray) -> np.ndarray:
-        return dense @ coefficients[: dense.shape[1]] + sum(coefficients[slot] for slot in slots)
 
-    def column_sums(per_row: np.ndarray) -> np.ndarray:
-        sums = sum((np.bincount(slot, per_row, width) for slot in slots), np.zeros(width))
-        sums[: dense.shape[1]] = per_row @ dense
-        return sums
+    def loss(point: np.ndarray) -> float:
+        return total(lambda block: block.loss(point)) + np.square(point[penalised]).sum() / 2
 
-    def loss(coefficients: np.ndarray) -> float:
-        log_losses = np.logaddexp(0, np.where(won, -1, 1) * margins(coefficients))
-        return weights @ log_losses + np.square(coefficients[penalised]).sum() / 2
+    def curved(direction: np.ndarray) -> np.ndarray:
+        return total(lambda block: block.curvature(solution, direction)) + penalised * direction
 
-    solution = np.zeros(width)
+    solution = np.zeros(len(penalised))
+    tolerance = GRADIENT_TOLERANCE * total(lambda block: block.weights.sum())
     for _ in range(max_steps):
-        chances = (1 + np.tanh(margins(solution) / 2)) / 2
-        gradient = column_sums(weights * (chances - won)) + penalised * solution
-        if np.abs(gradient).max() <= GRADIENT_TOLERANCE * weights.sum():
+        gradient = total(lambda block: block.gradient(solution)) + penalised * solution
+        if np.abs(gradient).max() <= tolerance:
             break
-        curvature = weights * chances * (1 - chances)
-        step = _solve(lambda v: column_sums(curvature * margins(v)) + penalised * v, -gradient)
-        loss_before = loss(solution)
-        while loss(solution + step) > loss_before:
+        step, acceptable = _solve(curved, -gradient), loss(solution) * (1 + 1e-12)
+        while loss(solution + step) > acceptable:
             step /= 2
         solution += step
     return solution

@@ -1,37 +1,32 @@
 """A fitted model of who wins: its preparation, its classifier and its optional calibration."""
 
-import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
-from pyspark.ml import Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from chicane.models.calibration import CALIBRATORS, Calibrator
-from chicane.models.classifiers import ClassifierKind, classifier_kind
+from chicane.models.classifiers import Classifier, classifier_kind
 from chicane.models.preparation import PLAIN_VECTOR, SCALED_VECTOR, Preparation
-from chicane.operators.labels import LABEL, FeatureRoles
+from chicane.operators.labels import LABEL
 from chicane.operators.splits import ClassBalance
-from chicane.runtime import checkpoint, concurrently
+from chicane.runtime import checkpoint, concurrently, heap_bytes
 from chicane.sources.folders import Folder, committed_versions, next_version
 
-MAX_PARTITION_ROWS = 250_000
-
 
 @dataclass(frozen=True)
 class WinnerModel:
     name: str
     params: Mapping[str, Any]
     preparation: Preparation
-    classifier: Model
+    classifier: Classifier
     calibrator: Calibrator | None = None
 
     @property
     def n_trees(self) -> int | None:
-        return self.params.get(classifier_kind(self.name).size_param)
+        return classifier_kind(self.name).count_trees(self.classifier)
 
     def calibrated(self, calibrator: Calibrator | None) -> "WinnerModel":
         return replace(self, calibrator=calibrator)
@@ -40,7 +35,7 @@ class WinnerModel:
         """Store the whole model under its name, as a new version beside any earlier ones."""
         version = next_version(models / self.name)
         self.preparation.save(version.folder / "preparation")
-        self.classifier.save((version.folder / "classifier").path)
+        classifier_kind(self.name).save(self.classifier, version.folder / "classifier")
         if self.calibrator:
             self.calibrator.save(version.folder / "calibration")
         method = self.calibrator.method if self.calibrator else None
@@ -55,38 +50,41 @@ class WinnerModel:
             name,
             details["params"],
             Preparation.load(version.folder / "preparation"),
-            classifier_kind(name).model.load((version.folder / "classifier").path),
+            classifier_kind(name).load(version.folder / "classifier"),
             CALIBRATORS[method].load(version.folder / "calibration") if method else None,
         )
 
 
 def fit_models(
     train: DataFrame,
-    roles: FeatureRoles,
+    preparation: Preparation,
     overrides: Mapping[str, Mapping[str, Any]],
     seed: int,
-    balance: ClassBalance | None = None,
+    balance: ClassBalance,
 ) -> list[WinnerModel]:
     """Fit the models named in ``overrides``, side by side, on one shared preparation.
 
-    Each name maps to the parameters that replace its defaults. Fails if a class is empty.
+    Each name maps to the parameters that replace its defaults.
     """
+    spark = train.sparkSession
     kinds = {name: classifier_kind(name) for name in sorted(overrides)}
-    balance = balance or ClassBalance.of(train)
-    preparation = Preparation.fit(train, roles)
+    params = {name: {**kind.defaults, **overrides[name]} for name, kind in kinds.items()}
+    for name, kind in kinds.items():
+        kind.require_room(params[name], balance, preparation.width, heap_bytes(spark))
     needed = sorted({kind.vector for kind in kinds.values()})
     encoded = preparation.with_vectors(train).select("result_id", LABEL, *needed)
-    n_partitions = {name: _partition_count(train, balance.n_rows, kinds[name]) for name in kinds}
     # A fixed layout makes sampling repeatable, also when a lost partition is computed again.
-    laid_out = encoded.repartition(max(n_partitions.values()), "result_id")
-    vectors = checkpoint(laid_out.sortWithinPartitions("result_id"))
+    layouts = {
+        count: checkpoint(encoded.repartition(count, "result_id").sortWithinPartitions("result_id"))
+        for count in {kind.partition_count(balance.n_rows) for kind in kinds.values()}
+    }
 
     def fit(name: str) -> WinnerModel:
-        params = {**kinds[name].defaults, **overrides[name]}
-        classifier = kinds[name].fit(vectors.coalesce(n_partitions[name]), params, balance, seed)
-        return WinnerModel(name, params, preparation, classifier)
+        vectors = layouts[kinds[name].partition_count(balance.n_rows)]
+        classifier = kinds[name].fit(vectors, params[name], balance, seed)
+        return WinnerModel(name, params[name], preparation, classifier)
 
-    return concurrently(train.sparkSession, (partial(fit, name) for name in kinds))
+    return concurrently(spark, (partial(fit, name) for name in kinds))
 
 
 def save_models(models: Sequence[WinnerModel], folder: Folder) -> None:
@@ -122,20 +120,7 @@ def score(rows: DataFrame, models: Sequence[WinnerModel], keep: Sequence[str]) -
 
 
 def _with_score(vectors: DataFrame, model: WinnerModel, output: str) -> DataFrame:
-    classifier = model.classifier
-    columns = {
-        classifier.probabilityCol: "_probabilities",
-        classifier.rawPredictionCol: "",
-        classifier.predictionCol: "",
-    }
-    scored = classifier.transform(vectors, columns)
-    scored = scored.withColumn("_raw", vector_to_array("_probabilities")[1]).drop("_probabilities")
+    scored = classifier_kind(model.name).with_probability(vectors, model.classifier, "_raw")
     if model.calibrator:
         return model.calibrator.apply(scored, "_raw", output).drop("_raw")
     return scored.withColumnRenamed("_raw", output)
-
-
-def _partition_count(rows: DataFrame, n_rows: int, kind: ClassifierKind) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_rows / kind.min_partition_rows))
-    return max(worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))

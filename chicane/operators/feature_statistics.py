@@ -5,33 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chicane.operators.frames import long_form
-from chicane.operators.grouping import group_rows, quantile
+from chicane.operators.estimates import SKETCH_ACCURACY
+from chicane.operators.frames import aggregate, long_form
+from chicane.operators.grouping import group_rows, quantile, top_rows
 
 
-def numeric_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: the exact median that fills it, and its centre, variance and scale once filled.
+def numeric_statistics(
+    train: DataFrame, features: Sequence[str], by: Sequence[str] = (), approximate: bool = False
+) -> DataFrame:
+    """Per group and feature: the median that fills it, and its centre, variance and scale then.
 
-    The moments of the filled column follow from those of the present values, so the rows are not
-    read again. All four figures are null for a feature without any value.
+    The median is exact, unless ``approximate`` asks for a sketch, which needs no sort. The moments
+    of the filled column follow from those of the present values, so the rows are not read again.
+    All four figures are null for a feature without any value.
     """
-    cells = long_form(train, [], features, "double")
-    sizes = train.groupBy().count().withColumn("feature", F.explode(F.lit(list(features))))
-    present = group_rows(cells, ["feature"], sizes).summarise(
-        {
-            "n_rows": "count(*)",
-            "n_filled": "count(value)",
-            "fill_value": quantile("value", 0.5),
-            "is_constant": "min(value) = max(value)",
-            "mean": "avg(value)",
-            "spread": "var_pop(value)",
-        }
-    )
+    cells, keys = long_form(train, by, features, "double"), [*by, "feature"]
+    figures = {
+        "n_rows": "count(*)",
+        "n_filled": "count(value)",
+        "fill_value": f"approx_percentile(value, 0.5, {SKETCH_ACCURACY})",
+        "is_constant": "min(value) = max(value)",
+        "mean": "avg(value)",
+        "spread": "var_pop(value)",
+    }
+    if approximate:
+        present = aggregate(cells, keys, figures)
+    else:
+        sizes = train.groupBy(*by).count().withColumn("feature", F.explode(F.lit(list(features))))
+        exact = figures | {"fill_value": quantile("value", 0.5)}
+        present = group_rows(cells, keys, sizes).summarise(exact)
     share = "(n_filled / n_rows)"
     centre = f"{share} * mean + (1 - {share}) * fill_value"
     variance = f"{share} * (spread + (1 - {share}) * pow(mean - fill_value, 2))"
     filled = present.selectExpr(
-        "feature",
+        *keys,
         "n_filled",
         "fill_value",
         "is_constant",
@@ -41,25 +48,28 @@ def numeric_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
     return filled.withColumn("scale", F.expr("if(variance = 0, 1, sqrt(variance))"))
 
 
-def category_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature and category: its one-hot ``slot``, its frequency, and whether it fills nulls.
+def category_statistics(
+    train: DataFrame, features: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, feature and category: its one-hot ``slot``, its frequency, and whether it fills.
 
     Slots follow code point order. The most frequent category fills, on a tie the first of them.
     ``share`` is the part of all rows that have the category once nulls are filled.
     """
-    cells = long_form(train, [], features, "string")
-    counts = cells.groupBy("feature", F.col("value").alias("category")).agg(
+    cells = long_form(train, by, features, "string")
+    counts = cells.groupBy(*by, "feature", F.col("value").alias("category")).agg(
         F.count("*").alias("n_train")
     )
     most_frequent = "min_by(category, struct(category IS NULL, -n_train, category))"
     return (
-        group_rows(counts, ["feature"])
+        group_rows(counts, [*by, "feature"])
         .with_figures({"n_rows": "sum(n_train)", "fill_category": most_frequent})
         .where("category IS NOT NULL")
         .transform(lambda rows: rows.withColumn("categories", F.lit(1)))
         .with_running_totals(["category"], ["categories", "n_train"])
         .rows()
         .selectExpr(
+            *by,
             "feature",
             "category",
             "int(running_categories - 1) AS slot",
@@ -71,6 +81,13 @@ def category_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def most_frequent_categories(statistics: DataFrame, limit: int) -> DataFrame:
+    """``category_statistics`` cut to each feature's ``limit`` most frequent, with slots by rank."""
+    ranked = top_rows(statistics, ["feature"], [F.desc("n_train"), "category"], limit, "slot")
+    n_kept = F.least("n_categories", F.lit(limit))
+    return ranked.withColumns({"slot": F.col("slot") - 1, "n_categories": n_kept})
+
+
 def encoded_variances(numeric: DataFrame, categories: DataFrame) -> DataFrame:
     """The training variance of every encoded feature, and whether it varies and so is ``kept``."""
     of_numbers = numeric.where("n_filled > 0").selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chicane.keys import CODED_EVENT, RACE, event_code, in_session
-from chicane.operators.frames import aggregate, lookup_join
+from chicane.operators.frames import aggregate, lookup_join, union_by_name
 from chicane.operators.grouping import group_rows, top_rows
 from chicane.operators.metrics import DEFAULT_THRESHOLD, classification_metrics
 
@@ -41,12 +41,15 @@ def hit_rates(
     """
     race = list(dict.fromkeys([*by, *CODED_EVENT]))
     front = top_rows(scored, race, favourites_first(ties=ties), max(ks), "_rank")
-    hits = aggregate(front, race, {"winner_rank": "min(_rank) FILTER (WHERE y_true = 1)"})
-    events = aggregate(scored, race, {"has_winner": "bool_or(y_true = 1)"})
+    both = union_by_name([scored.select(*race, "y_true"), front.select(*race, "y_true", "_rank")])
+    winners = {
+        "has_winner": "bool_or(y_true = 1)",
+        "winner_rank": "min(_rank) FILTER (WHERE y_true = 1)",
+    }
     figures = {"n_events": "count_if(has_winner)", "n_skipped": "count_if(NOT has_winner)"}
     for k, name in zip(ks, hit_rate_columns(ks)):
         figures[name] = f"count_if(winner_rank <= {k}) / greatest(count_if(has_winner), 1)"
-    return aggregate(events.join(hits, race), by, figures)
+    return aggregate(aggregate(both, race, winners), by, figures)
 
 
 def winner_ranks(scored: DataFrame, by: Sequence[str], ks: Sequence[int] = DEFAULT_KS) -> DataFrame:

@@ -7,12 +7,12 @@ from chicane.keys import CODED_EVENT
 from chicane.models.winner_model import load_models, score
 from chicane.operators.ensemble import model_top_k, prediction_report, resolve_mode, weights_for
 from chicane.operators.entry_sheets import ENTRY_KEY, align_to_training
-from chicane.plans.reports import EventReports, metrics_documents
+from chicane.plans.reports import EventFiles, EventReports, metrics_documents
 from chicane.plans.run_folder import Training, load_roles
 from chicane.runtime import concurrently, materialize
 from chicane.settings import Settings
 from chicane.sources.folders import Folder
-from chicane.sources.output_table import OutputTable
+from chicane.sources.sheet_files import read_sheet_files
 
 ENTRANT_DETAILS = ["driver", "team", "grid_pos", "driver_number", "abbreviation"]
 REPORTS_FOLDER = "events"
@@ -27,13 +27,33 @@ def predict_entries(
     the run's latest training has none of those. ``event_code`` overrides the entries' own. Events
     that are not among the entries keep their earlier predictions.
     """
+    if event_code is not None:
+        entries = entries.withColumn("event_code", F.lit(event_code))
+    reports = EventReports(Folder(entries.sparkSession, run_dir) / REPORTS_FOLDER)
+    return _predict(entries, run_dir, settings, reports, ENTRY_KEY)
+
+
+def predict_sheet_files(
+    raw_files: DataFrame, run_dir: str, target: str, settings: Settings
+) -> DataFrame:
+    """Score the current sheet files, and export each event's predictions and picks as CSV files.
+
+    Returns the predictions as read back from ``target``. Other events there are left as they are.
+    """
+    reports = EventFiles(Folder(raw_files.sparkSession, target))
+    identity = ["file_id", "record_no", *CODED_EVENT]
+    return _predict(read_sheet_files(raw_files), run_dir, settings, reports, identity)
+
+
+def _predict(
+    entries: DataFrame, run_dir: str, settings: Settings, reports: EventReports, identity: list[str]
+) -> DataFrame:
     spark, mode = entries.sparkSession, resolve_mode(settings.ensemble_mode)
     training = Training.latest(spark, run_dir)
     models = load_models(training.models, only=settings.models)
-    if event_code is not None:
-        entries = entries.withColumn("event_code", F.lit(event_code))
 
-    described = [*ENTRY_KEY, *ENTRANT_DETAILS]
+    details = [name for name in (*identity, *ENTRANT_DETAILS) if name not in ENTRY_KEY]
+    described = [*ENTRY_KEY, *details]
     roles = load_roles(training.holdout)
     aligned = align_to_training(entries, roles, described, settings.sheet_aliases)
     scores = materialize(score(aligned, models, described))
@@ -42,17 +62,14 @@ def predict_entries(
     weights = materialize(weights_for(mode, scores, cards))
 
     names = [model.name for model in models]
-    report = prediction_report(
-        scores, weights, mode, names, "entry_id", ENTRANT_DETAILS, exact_ties=True
-    )
-    report = report.select(*described, *report.drop(*described).columns)
+    report = prediction_report(scores, weights, mode, names, "entry_id", details, exact_ties=True)
+    report = report.select(*identity, *ENTRANT_DETAILS, *report.drop(*described).columns)
     favourites = model_top_k(scores, settings.top_k, "entry_id")
-    folder = Folder(spark, run_dir) / REPORTS_FOLDER
     published, _ = concurrently(
         spark,
         [
-            lambda: EventReports(folder).publish(report, weights, mode, settings.top_k),
-            lambda: OutputTable(folder / "model_picks").replace(favourites, CODED_EVENT),
+            lambda: reports.publish(report, weights, mode, settings.top_k),
+            lambda: reports.model_picks.replace(favourites, CODED_EVENT),
         ],
     )
     return published

@@ -11,7 +11,7 @@ from chicane.operators.ensemble import DEFAULT_TOP_K, prediction_report, resolve
 from chicane.operators.labels import SPLIT
 from chicane.operators.metrics import CLASSIFICATION_METRICS, DEFAULT_THRESHOLD, labelled
 from chicane.operators.race_metrics import DEFAULT_KS, all_metrics, hit_rate_columns, with_place
-from chicane.runtime import checkpoint, concurrently, materialize
+from chicane.runtime import checkpoint, concurrently, materialize, shuffle_partitions
 from chicane.sources.folders import Folder
 from chicane.sources.output_table import OutputTable
 
@@ -60,12 +60,12 @@ class EventReports:
         self.predictions = OutputTable(folder / "predictions")
         self.picks = OutputTable(folder / "picks", file_format="csv")
         self.weights = OutputTable(folder / "weights", file_format="json")
+        self.model_picks = OutputTable(folder / "model_picks")
 
     def publish(self, report: DataFrame, weights: DataFrame, mode: str, k: int) -> DataFrame:
         """Store a ``prediction_report`` best first, its top ``k``, and how it was fused."""
-        best_first = [*CODED_EVENT, "rank_proba_ensemble"]
-        stored = self.predictions.replace(report.orderBy(best_first), CODED_EVENT)
-        picks = stored.where(F.col("rank_proba_ensemble") <= k).sortWithinPartitions(best_first)
+        stored = self.predictions.replace(self._arranged(report), CODED_EVENT)
+        picks = self._arranged(stored.where(F.col("rank_proba_ensemble") <= k))
         by_model = "map_from_entries(sort_array(collect_list(struct(model_name, weight))))"
         fusion = weights.groupBy(CODED_EVENT).agg(
             F.lit(mode).alias("ensemble_mode"), F.expr(by_model).alias("weights")
@@ -75,7 +75,24 @@ class EventReports:
             lambda: self.weights.replace(fusion, CODED_EVENT),
         ]
         concurrently(report.sparkSession, writes)
-        return stored
+        return stored.select(report.columns)
+
+    def _arranged(self, report: DataFrame) -> DataFrame:
+        return report.orderBy(*CODED_EVENT, "rank_proba_ensemble")
+
+
+class EventFiles(EventReports):
+    """The same reports, with one CSV file of predictions and one of picks for each event."""
+
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder)
+        self.predictions = OutputTable(folder / "predictions", ["event"], "csv")
+        self.picks = OutputTable(folder / "picks", ["event"], "csv")
+
+    def _arranged(self, report: DataFrame) -> DataFrame:
+        named = report.withColumn("event", _folder_name(CODED_EVENT))
+        spread = named.repartition(shuffle_partitions(report.sparkSession), "event")
+        return spread.sortWithinPartitions("event", "rank_proba_ensemble")
 
 
 def publish_event_reports(
@@ -89,5 +106,9 @@ def publish_event_reports(
 
 
 def _folder_name(columns: Sequence[str]) -> Column:
-    """A name that any file system accepts. The exact values stay in the rows."""
-    return F.left(F.regexp_replace(F.concat_ws(".", *columns), r"[^\w.-]", "_"), F.lit(100))
+    """A name that any file system accepts. One that had to be altered ends in a hash."""
+    plain = (F.regexp_replace(F.col(name).cast("string"), r"[^\w-]", "_") for name in columns)
+    name = F.left(F.concat_ws(".", *plain), F.lit(100))
+    exact = F.array(*(F.col(name).cast("string") for name in columns))
+    marked = F.concat_ws("~", name, F.md5(F.to_json(exact)))
+    return F.when(F.split(name, r"\.") == exact, name).otherwise(marked)

@@ -1,19 +1,27 @@
-"""Modelling jobs beside the main run: per-series models, rescoring, and the cost of leakage."""
+"""Modelling jobs beside the main run: per-series models, backtests, rescoring and leakage."""
 
 from collections.abc import Collection
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chicane.keys import CODED_EVENT
 from chicane.models.classifiers import LOGISTIC
 from chicane.models.series_models import fit_series_terms, score_by_series, series_readiness
 from chicane.models.winner_model import load_models
-from chicane.operators.frames import lookup_join, union_by_name
-from chicane.operators.labels import LABEL, LEAKAGE_GUARDS, ROW_KEY, SPLIT
+from chicane.operators.frames import aggregate, lookup_join, union_by_name, with_absent_as_null
+from chicane.operators.labels import (
+    LABEL,
+    LEAKAGE_GUARDS,
+    ROW_KEY,
+    SPLIT,
+    FeatureRoles,
+    training_frame,
+)
 from chicane.plans.reports import metric_columns
-from chicane.plans.training import TrainingData, model_metrics, score_labelled
+from chicane.plans.training import TrainingData, fit_on, model_metrics, score_labelled
 from chicane.runtime import concurrently, materialize
 from chicane.settings import Settings
 from chicane.sources.folders import Folder
@@ -29,12 +37,12 @@ def train_series_models(features: DataFrame, target: str, settings: Settings) ->
     folder = Folder(features.sparkSession, target)
     data = TrainingData.of(features, settings)
     train, overrides = data.part("train"), settings.params.get(LOGISTIC, {})
-    fitted = fit_series_terms(train, data.roles, overrides, settings.seed)
+    fitted = fit_series_terms(train, data.roles, overrides)
     terms = OutputTable(folder / "terms").write(fitted)
 
     all_series = data.rows.select("series_id").distinct()
     readiness = all_series.join(series_readiness(train), "series_id", "left")
-    without_train_rows = {"n_train": 0, "has_model": False}
+    without_train_rows = {"n_train": 0, "n_winners": 0, "has_model": False}
     series = OutputTable(folder / "series").write(readiness.fillna(without_train_rows))
     scored = score_by_series(data.part("val", "test"), terms, data.roles, [*ROW_KEY, SPLIT, LABEL])
     return lookup_join(scored, series, ["series_id"], "inner").selectExpr(
@@ -42,6 +50,32 @@ def train_series_models(features: DataFrame, target: str, settings: Settings) ->
     )
 
 
+def backtest_seasons(features: DataFrame, target: str, settings: Settings) -> DataFrame:
+    """Judge each season by a logistic model that knows only the seasons before it.
+
+    ``target`` gets the ``scores`` and the ``metrics`` per season, which are returned. A season
+    whose past lacks a class has no model, and null metrics.
+    """
+    folder = Folder(features.sparkSession, target)
+    frame = training_frame(features, set(settings.dropped_columns) - {"season"})
+    roles = FeatureRoles.of(frame.drop(*settings.dropped_columns), settings.categorical_hints)
+    seasons = materialize(_season_sizes(frame))
+
+    def replay(season: int) -> DataFrame:
+        models = fit_on(frame.where(F.col("season") < season), roles, settings.only(LOGISTIC))
+        scored = score_labelled(frame.where(F.col("season") == season), models)
+        return scored.withColumn("season", F.lit(season))
+
+    metrics = metric_columns(settings.ks)
+    if fittable := [row.season for row in seasons.where("has_model").collect()]:
+        replays = concurrently(folder.spark, (partial(replay, season) for season in fittable))
+        scores = OutputTable(folder / "scores", ["season"]).write(union_by_name(replays))
+        judged = model_metrics(scores, settings.threshold, settings.ks, by=["season"])
+        seasons = seasons.join(judged.select("season", *metrics), "season", "left")
+    report = with_absent_as_null(seasons, dict.fromkeys(metrics, "double"))
+    return OutputTable(folder / "metrics").write(report)
+
+
 def rescore_history(
     frame: DataFrame, models_dir: str, target: str, only: Collection[str] | None = None
 ) -> DataFrame:
@@ -68,3 +102,13 @@ def compare_leakage_guards(features: DataFrame, settings: Settings) -> DataFrame
 
     trials = (partial(trial, guard) for guard in LEAKAGE_GUARDS)
     return union_by_name(concurrently(features.sparkSession, trials))
+
+
+def _season_sizes(frame: DataFrame) -> DataFrame:
+    events = aggregate(frame, ["season", *CODED_EVENT], {"n": "count(*)", "won": f"sum({LABEL})"})
+    sizes = {"n_rows": "sum(n)", "n_winners": "sum(won)", "n_events": "count_if(won > 0)"}
+    earlier = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    n_train, n_won = (F.zeroifnull(F.sum(name).over(earlier)) for name in ("n_rows", "n_winners"))
+    has_model = ((n_won > 0) & (n_won < n_train)).alias("has_model")
+    per_season = aggregate(events, ["season"], sizes)
+    return per_season.select("season", has_model, n_train.alias("n_train"), *sizes)

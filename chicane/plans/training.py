@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.models.calibration import apply_calibrators, fit_calibrators
+from chicane.models.preparation import Preparation
 from chicane.models.winner_model import WinnerModel, fit_models, save_models, score
 from chicane.operators.labels import LABEL, ROW_KEY, SPLIT, FeatureRoles, training_frame
 from chicane.operators.metrics import with_prediction
@@ -33,12 +34,19 @@ class TrainingData:
     @classmethod
     def of(cls, features: DataFrame, settings: Settings) -> "TrainingData":
         """``features`` is read several times, so it should be a stored table."""
-        frame = training_frame(features, settings.dropped_columns)
+        return cls.of_frame(training_frame(features, settings.dropped_columns), settings)
+
+    @classmethod
+    def of_frame(
+        cls, frame: DataFrame, settings: Settings, carried: Sequence[str] = ()
+    ) -> "TrainingData":
+        """Split labelled rows. Their ``carried`` columns stay, but are no features."""
         shares = (settings.test_share, settings.val_share, settings.seed)
         split = stable_split(*shares) if settings.stable_split else exact_split(frame, *shares)
-        roles = FeatureRoles.of(frame, settings.categorical_hints)
+        inputs = frame.drop(*carried)
+        roles = FeatureRoles.of(inputs, settings.categorical_hints)
         # Sheets hold numbers as doubles, and car 7 must be the same category there as here.
-        hinted = set(FeatureRoles.of(frame).numeric) - set(roles.numeric)
+        hinted = set(FeatureRoles.of(inputs).numeric) - set(roles.numeric)
         frame = frame.withColumns({name: F.col(name).cast("double") for name in hinted})
         return cls(split.assign(frame), roles)
 
@@ -50,8 +58,16 @@ class TrainingData:
 
     def fit(self, settings: Settings, balance: ClassBalance | None = None) -> list[WinnerModel]:
         """The enabled models, fitted on the train split and not calibrated."""
-        overrides = settings.model_overrides
-        return fit_models(self.part("train"), self.roles, overrides, settings.seed, balance)
+        return fit_on(self.part("train"), self.roles, settings, balance)
+
+
+def fit_on(
+    train: DataFrame, roles: FeatureRoles, settings: Settings, balance: ClassBalance | None = None
+) -> list[WinnerModel]:
+    """The enabled models with all that they learn from these rows. Fails if a class is empty."""
+    balance = balance or ClassBalance.of(train)
+    prepared = Preparation.fit(train, roles, settings.approximate_medians, settings.max_categories)
+    return fit_models(train, prepared, settings.model_overrides, settings.seed, balance)
 
 
 def score_labelled(rows: DataFrame, models: Sequence[WinnerModel]) -> DataFrame:
@@ -60,10 +76,12 @@ def score_labelled(rows: DataFrame, models: Sequence[WinnerModel]) -> DataFrame:
     return score(rows, models, [*identity, LABEL]).withColumnRenamed(LABEL, "y_true")
 
 
-def model_metrics(scored: DataFrame, threshold: float, ks: Sequence[int]) -> DataFrame:
+def model_metrics(
+    scored: DataFrame, threshold: float, ks: Sequence[int], by: Sequence[str] = ("model_name",)
+) -> DataFrame:
     """All metrics of ``score_labelled`` rows. Equal scores go by abbreviation, then by line."""
     ties = [name for name in ("abbreviation", "result_id") if name in scored.columns]
-    return all_metrics(scored, ["model_name"], threshold, ks, ties)
+    return all_metrics(scored, list(by), threshold, ks, ties)
 
 
 def train_models(features: DataFrame, run_dir: str, settings: Settings) -> DataFrame:
@@ -72,8 +90,12 @@ def train_models(features: DataFrame, run_dir: str, settings: Settings) -> DataF
     Calibration and leaderboard both use the validation rows, so judge the losses of calibrated
     models by the evaluation job. The test rows are only stored.
     """
-    spark = features.sparkSession
-    data = TrainingData.of(features, settings)
+    return run_training(TrainingData.of(features, settings), run_dir, settings)
+
+
+def run_training(data: TrainingData, run_dir: str, settings: Settings) -> DataFrame:
+    """``train_models`` on rows that are labelled and split already."""
+    spark = data.rows.sparkSession
     balance = ClassBalance.of(data.part("train"))
     models, scored = _calibrate(data.fit(settings, balance), data.part("val"), settings)
 

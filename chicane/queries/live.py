@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chicane.models.classifiers import LOGISTIC
 from chicane.queries.models import fit_and_save
-from chicane.queries.preparation import training_data
+from chicane.queries.preparation import DEFAULTS, training_data
 from chicane.runtime import scratch_folder
 from chicane.sources.tables import MODEL_CARDS
 from chicane.streaming import scoring, timing
@@ -39,7 +39,7 @@ def stream_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's ranking under a saved logistic model, kept current line by line."""
-    _, models_dir = fit_and_save(training_data(spark, data_dir), LOGISTIC)
+    _, models_dir = fit_and_save(training_data(spark, data_dir), DEFAULTS.only(LOGISTIC))
     return _replayed(spark, data_dir, scoring.SheetRanking, models_dir, LOGISTIC)
 
 

@@ -1,6 +1,6 @@
 """Training, evaluating and applying the winner models.
 
-These queries are meant for a quick look, so they grow fewer trees than the defaults.
+Each query takes optional settings. The defaults grow 500 to 1,000 trees per model.
 """
 
 from dataclasses import replace
@@ -8,117 +8,179 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chicane.keys import CODED_EVENT
-from chicane.models.classifiers import FOREST, LOGISTIC
+from chicane.keys import CODED_EVENT, EVENT
+from chicane.models.classifiers import FOREST, LEAFY, LOGISTIC
 from chicane.models.winner_model import WinnerModel, save_models
-from chicane.operators.features import ALL_BLOCKS
+from chicane.operators.features import ALL_BLOCKS, blocks_surviving
 from chicane.operators.labels import ROW_KEY, SPLIT
-from chicane.plans import studies
+from chicane.plans import inference, own_table, studies
 from chicane.plans.end_to_end import published_picks, run_stages
 from chicane.plans.evaluation import evaluate_models
-from chicane.plans.inference import predict_entries
 from chicane.plans.training import TrainingData, score_labelled, train_models
-from chicane.queries.preparation import normalize_entry_sheets, stored_features, training_data
+from chicane.queries.preparation import DEFAULTS, normalize_entry_sheets, stored_features
 from chicane.runtime import scratch_folder
 from chicane.settings import Settings
-
-QUICK = Settings(
-    params={
-        FOREST: {"numTrees": 20},
-        "boost_sampled": {"maxIter": 10},
-        "boost_leafy": {"maxIter": 12},
-        "boost_long": {"maxIter": 15},
-    }
+from chicane.sources.tables import RAW_FILES, SESSION_RESULTS
+
+# The raw result lines, described as a table that the library knows nothing about.
+RESULT_LINES = Settings(
+    label_column="won",
+    finish_column="finish_order",
+    group_columns=EVENT,
+    leakage_guard=[
+        "finish_order",
+        "classified_position",
+        "race_time",
+        "status",
+        "points",
+        "laps_completed",
+    ],
+    drop_columns=["result_id", "issued_at", "q1", "q2", "q3"],
+    categorical_hints=["driver_number"],
+    models=[LOGISTIC],
 )
 
 
-def fit_and_save(data: TrainingData, *names: str) -> tuple[list[WinnerModel], str]:
-    """The named models, uncalibrated, and the scratch folder in which they are saved."""
+def fit_and_save(data: TrainingData, settings: Settings) -> tuple[list[WinnerModel], str]:
+    """The enabled models, uncalibrated, and the scratch folder in which they are saved."""
     folder = scratch_folder(data.rows.sparkSession)
-    models = data.fit(QUICK.only(*names))
+    models = data.fit(settings)
     save_models(models, folder)
     return models, folder.path
 
 
-def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_logistic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every driver's score under the class-weighted logistic model."""
-    return _train_one(spark, data_dir, LOGISTIC)
+    return _train_one(spark, data_dir, settings.only(LOGISTIC))
 
 
-def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every driver's score under the class-balanced random forest."""
-    return _train_one(spark, data_dir, FOREST)
+    return _train_one(spark, data_dir, settings.only(FOREST))
 
 
-def train_boost_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boost_sampled(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every driver's score under boosted trees with row and feature sampling."""
-    return _train_one(spark, data_dir, "boost_sampled")
+    return _train_one(spark, data_dir, settings.only("boost_sampled"))
 
 
-def train_boost_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boost_long(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every driver's score under the long run of boosted trees without sampling."""
-    return _train_one(spark, data_dir, "boost_long")
+    return _train_one(spark, data_dir, settings.only("boost_long"))
 
 
-def train_boost_leafy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every driver's score under boosted trees of up to 64 leaves."""
-    return _train_one(spark, data_dir, "boost_leafy")
+def train_boost_leafy(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every driver's score under boosted trees that grow best split first, to 63 leaves."""
+    return _train_one(spark, data_dir, settings.only(LEAFY))
 
 
-def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_all_models(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run the training job; the result is the validation leaderboard of the five models."""
-    return train_models(stored_features(spark, data_dir), scratch_folder(spark).path, QUICK)
+    return train_models(_features(spark, data_dir, settings), scratch_folder(spark).path, settings)
 
 
-def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_saved_models(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train, then run the evaluation job on what was saved; the result is the test leaderboard."""
-    return evaluate_models(spark, _trained_run(spark, data_dir))
+    return evaluate_models(spark, _trained_run(spark, data_dir, settings))
 
 
-def predict_entry_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_entry_sheets(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train, then score and rank all entry sheets with the saved models and their ensemble."""
     entries = normalize_entry_sheets(spark, data_dir)
-    return predict_entries(entries, _trained_run(spark, data_dir), QUICK)
+    return inference.predict_entries(entries, _trained_run(spark, data_dir, settings), settings)
+
+
+def predict_sheet_files(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train, then turn all entry-sheet files into prediction files; the result is their content."""
+    run_dir, target = _trained_run(spark, data_dir, settings), scratch_folder(spark).path
+    return inference.predict_sheet_files(RAW_FILES.read(spark, data_dir), run_dir, target, settings)
 
 
-def timing_to_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def timing_to_picks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each coming event's top picks, from a whole run that pauses after training and resumes."""
-    settings = replace(QUICK.only(LOGISTIC, FOREST), ensemble_mode="weighted")
+    settings = replace(settings.only(LOGISTIC, FOREST), ensemble_mode="weighted")
     run_dir = scratch_folder(spark).path
     run_stages(spark, data_dir, run_dir, settings, stop_after="training")
     run_stages(spark, data_dir, run_dir, settings)
     return published_picks(spark, run_dir, settings.top_k)
 
 
-def train_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_series_models(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The held-out rows of each series, scored by a logistic model of that series alone."""
-    features = stored_features(spark, data_dir)
-    return studies.train_series_models(features, scratch_folder(spark).path, QUICK)
+    features = _features(spark, data_dir, settings)
+    return studies.train_series_models(features, scratch_folder(spark).path, settings)
 
 
-def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All rows scored by two models loaded from storage, beside their scores before saving."""
-    data = training_data(spark, data_dir)
+    data = _training_data(spark, data_dir, settings)
     names, key = (LOGISTIC, FOREST), ["result_id", "model_name"]
-    fitted, models_dir = fit_and_save(data, *names)
+    fitted, models_dir = fit_and_save(data, settings.only(*names))
     before = score_labelled(data.rows, fitted).selectExpr(*key, "y_proba AS y_proba_before")
     after = studies.rescore_history(data.rows, models_dir, scratch_folder(spark).path, only=names)
     return after.select(*key, *CODED_EVENT, "abbreviation", "y_true", "y_proba").join(before, key)
 
 
-def compare_leakage_guards(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_leakage_guards(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Test metrics with and without the columns that are known only after the start."""
-    return studies.compare_leakage_guards(stored_features(spark, data_dir, ALL_BLOCKS), QUICK)
+    return studies.compare_leakage_guards(stored_features(spark, data_dir, ALL_BLOCKS), settings)
+
+
+def backtest_seasons(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each season's metrics under a logistic model that was fitted on the seasons before it."""
+    features = _features(spark, data_dir, settings)
+    return studies.backtest_seasons(features, scratch_folder(spark).path, settings)
+
+
+def train_own_table(
+    spark: SparkSession, data_dir: str, settings: Settings = RESULT_LINES
+) -> DataFrame:
+    """Every result line's score, by a model that is told the table's columns through settings."""
+    table = spark.read.parquet(SESSION_RESULTS.path(data_dir))
+    scored = own_table.train_own_table(table, scratch_folder(spark).path, settings.only(LOGISTIC))
+    shown = [SPLIT, "y_true", "y_proba", "n_categorical", "n_numeric"]
+    return scored.select(f"{own_table.SOURCE_ROW}.result_id", *shown)
+
+
+def _train_one(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    data = _training_data(spark, data_dir, settings)
+    [model], _ = fit_and_save(data, settings)
+    sizes = {"n_trees": model.n_trees}
+    if model.name == LEAFY:
+        sizes["max_leaves"] = model.classifier.max_leaves
+    shown = (F.lit(size).alias(name) for name, size in sizes.items() if size is not None)
+    return score_labelled(data.rows, [model]).select(*ROW_KEY, SPLIT, "y_true", "y_proba", *shown)
+
+
+def _features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return stored_features(spark, data_dir, blocks_surviving(settings.dropped_columns))
 
 
-def _train_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    data = training_data(spark, data_dir)
-    [model], _ = fit_and_save(data, name)
-    scored = score_labelled(data.rows, [model]).select(*ROW_KEY, SPLIT, "y_true", "y_proba")
-    return scored if model.n_trees is None else scored.withColumn("n_trees", F.lit(model.n_trees))
+def _training_data(spark: SparkSession, data_dir: str, settings: Settings) -> TrainingData:
+    return TrainingData.of(_features(spark, data_dir, settings), settings)
 
 
-def _trained_run(spark: SparkSession, data_dir: str) -> str:
+def _trained_run(spark: SparkSession, data_dir: str, settings: Settings) -> str:
     run_dir = scratch_folder(spark).path
-    train_models(stored_features(spark, data_dir), run_dir, QUICK)
+    train_models(_features(spark, data_dir, settings), run_dir, settings)
     return run_dir

@@ -37,6 +37,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The most memory that the session's own JVM can use."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all machines share for intermediate data: ``spark.checkpoint.dir``.
 

@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
+from chicane.keys import CODED_EVENT
 from chicane.models.calibration import CALIBRATORS
 from chicane.models.classifiers import CLASSIFIERS, classifier_kind
 from chicane.operators.ensemble import DEFAULT_TOP_K, resolve_mode
-from chicane.operators.labels import LEAKAGE_GUARDS
+from chicane.operators.labels import LABEL, LEAKAGE_GUARDS
 from chicane.operators.metrics import DEFAULT_THRESHOLD
 from chicane.operators.race_metrics import DEFAULT_KS
 
@@ -21,9 +22,15 @@ class Settings:
 
     seed: int = 42
 
-    leakage_guard: str = "pre_race"
+    leakage_guard: str | Sequence[str] = "pre_race"
     drop_columns: Sequence[str] = ()
     categorical_hints: Sequence[str] = ()
+    approximate_medians: bool = False
+    max_categories: int = 0
+
+    label_column: str = LABEL
+    finish_column: str = "finish_pos"
+    group_columns: Sequence[str] = tuple(CODED_EVENT)
 
     test_share: float = 0.15
     val_share: float = 0.15
@@ -46,7 +53,11 @@ class Settings:
             classifier_kind(name)
         resolve_mode(self.ensemble_mode)
         rules = {
-            f"leakage_guard is one of {list(LEAKAGE_GUARDS)}": self.leakage_guard in LEAKAGE_GUARDS,
+            f"leakage_guard is a list of columns or one of {list(LEAKAGE_GUARDS)}": (
+                not isinstance(self.leakage_guard, str) or self.leakage_guard in LEAKAGE_GUARDS
+            ),
+            "max_categories is not negative": self.max_categories >= 0,
+            "there is a group column": len(self.group_columns) > 0,
             f"calibration is one of {list(CALIBRATORS)}": self.calibration in CALIBRATORS,
             "at least one model is enabled": len(self.models) > 0,
             "no share is negative": min(self.test_share, self.val_share) >= 0,
@@ -65,7 +76,8 @@ class Settings:
     @property
     def dropped_columns(self) -> list[str]:
         """The feature columns that no model may see."""
-        return [*LEAKAGE_GUARDS[self.leakage_guard], *self.drop_columns]
+        guard = self.leakage_guard
+        return [*(LEAKAGE_GUARDS[guard] if isinstance(guard, str) else guard), *self.drop_columns]
 
     @property
     def model_overrides(self) -> dict[str, Mapping[str, Any]]:

@@ -19,6 +19,8 @@ MISSING_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "nan", "None"]
 MAX_LINES_PER_PIECE = 20_000
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
+# This non-character opens a line that was not UTF-8.
+_UNDECODED = "\ufffe"
 # A field with its closing comma; a quote left open takes the rest of the line. Possessive
 # quantifiers keep very long fields off the stack.
 _FIELD = r'\G((?:"[^"]*+"|[^,"]++)*+(?:"[^"]*)?),'
@@ -71,10 +73,22 @@ def scan_folder(spark: SparkSession, folder: str, series_id: int) -> DataFrame:
         F.lit(series_id).cast("bigint").alias("series_id"),
         F.regexp_replace("path", "^.*/(?=data/(?:raw|inference)/)", "").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
+        decoded_text("content").alias("file_text"),
     )
 
 
+def decoded_text(content: str) -> Column:
+    """A file's bytes as text; null if not one line of it is UTF-8.
+
+    Any other line that is not is read as Latin-1, which loses no byte, and counts as broken.
+    """
+    in_utf8 = "try_validate_utf8(string(encode(line, 'ISO-8859-1')))"
+    lines = rf"split(decode({content}, 'ISO-8859-1'), '\n')"
+    marked = f"transform({lines}, line -> coalesce({in_utf8}, '{_UNDECODED}' || line))"
+    by_line = rf"if(exists({lines}, line -> {in_utf8} != ''), array_join({marked}, '\n'), NULL)"
+    return F.expr(f"coalesce(try_validate_utf8(string({content})), {by_line})")
+
+
 def current_files(files: DataFrame, path_pattern: str) -> DataFrame:
     """The newest version of each file whose path matches, in whatever order versions arrived."""
     matching = files.where(F.col("file_path").rlike(path_pattern))
@@ -85,7 +99,8 @@ def split_files(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by ``header``, null if there is none, and the later ``lines``."""
     unmarked = F.regexp_replace("file_text", _BYTE_ORDER_MARK, "")
     lines = F.array_remove(F.split(unmarked, r"\r?\n"), "")
-    header, later = _fields_sql("get(_lines, 0)"), "slice(_lines, 2, array_size(_lines))"
+    header = _fields_sql(f"replace(get(_lines, 0), '{_UNDECODED}')")
+    later = "slice(_lines, 2, array_size(_lines))"
     # As plain columns these would be copied into every later filter and split the text again.
     parts = f"inline(array(struct({header} AS header, {later} AS lines)))"
     return files.withColumn("_lines", lines).selectExpr("*", parts).drop("file_text", "_lines")
@@ -106,6 +121,17 @@ def record_count() -> Column:
     return F.expr(f"bigint(array_size(filter(lines, line -> {_is_record_sql('line')})))")
 
 
+def without_broken_lines(files: DataFrame) -> DataFrame:
+    """The files with only their records as ``lines``, so that ``line_no`` counts records."""
+    return files.withColumn("lines", F.expr(f"filter(lines, line -> {_is_record_sql('line')})"))
+
+
+def absent_columns(columns: Sequence[CsvColumn]) -> Column:
+    """The names of those columns that the file's header lacks."""
+    names = (f"if({column.is_present_sql()}, NULL, '{column.name}')" for column in columns)
+    return F.expr(f"array_compact(array({', '.join(names)}))")
+
+
 def records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record: the ``keep`` columns, its ``line_no`` and its unquoted ``fields``."""
     lines = _numbered_lines(files, keep).where(_is_record_sql("line", "_n_fields"))
@@ -115,7 +141,7 @@ def records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 def broken_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per line that has the wrong number of fields or leaves a quote open."""
     lines = _numbered_lines(files, keep).where(f"NOT {_is_record_sql('line', '_n_fields')}")
-    return lines.select(*keep, "line_no", "line")
+    return lines.selectExpr(*keep, "line_no", f"replace(line, '{_UNDECODED}') AS line")
 
 
 def read_columns(files: DataFrame, columns: Sequence[CsvColumn], keep: Sequence[str]) -> DataFrame:
@@ -155,10 +181,10 @@ def _is_record_sql(line: str, n_fields: str = "array_size(header)") -> str:
     def has_all_fields(text: str) -> str:
         return f"octet_length({text}) - octet_length(replace({text}, ',')) + 1 = {n_fields}"
 
-    return f"""if(
+    return f"""(NOT startswith({line}, '{_UNDECODED}') AND if(
         contains({line}, '"'),
         NOT contains({outside_quotes}, '"') AND {has_all_fields(outside_quotes)},
-        {has_all_fields(line)})"""
+        {has_all_fields(line)}))"""
 
 
 def _fields_sql(line: str) -> str:

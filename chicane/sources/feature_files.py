@@ -30,3 +30,10 @@ def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
 
     schema = ", ".join(f"`{name}` {declared(name, kind)}" for name, kind in inferred.dtypes)
     return with_nan_as_null(reader.csv(path, schema=schema))
+
+
+def read_any_table(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with a header and inferred types, or else a Parquet file or folder."""
+    if not path.lower().endswith(".csv"):
+        return spark.read.parquet(path)
+    return spark.read.options(**FORMAT_OPTIONS["csv"]).csv(path, inferSchema=True, nanValue="nan")

@@ -39,8 +39,9 @@ def read_sheet(spark: SparkSession, path: str, series_id: int, event_code: str)
 
 def _entries(files: DataFrame, event_code: Column) -> DataFrame:
     files = csv_files.split_files(files.withColumn("event_code", event_code))
-    sheets = files.where(csv_files.has_any(SHEET_COLUMNS))
+    sheets = csv_files.without_broken_lines(files.where(csv_files.has_any(SHEET_COLUMNS)))
     entries = csv_files.read_columns(sheets, SHEET_COLUMNS, ["file_id", *CODED_EVENT])
     # Entries of one file get consecutive numbers, so that equal scores rank in sheet order.
     entry_id = F.shiftright(F.xxhash64("file_id"), 1) + F.col("line_no")
-    return with_best_qualifying_time(entries).withColumn("entry_id", entry_id).drop("line_no")
+    numbered = with_best_qualifying_time(entries).withColumn("entry_id", entry_id)
+    return numbered.withColumnRenamed("line_no", "record_no")

@@ -7,9 +7,20 @@ malformed values, a series that is never won, and entrants that no model has see
 import random
 from pathlib import Path
 
+from chicane.settings import Settings
 from chicane.sources import tables
 from tests.support import duration, write_input
 
+# So small a championship needs few trees.
+FEW_TREES = Settings(
+    params={
+        "random_forest": {"numTrees": 20},
+        "boost_sampled": {"maxIter": 10},
+        "boost_leafy": {"maxIter": 4},
+        "boost_long": {"maxIter": 15},
+    }
+)
+
 FIELD = range(1, 9)
 SERIES_WITHOUT_WINNERS = 3
 EVENTS = [

@@ -7,7 +7,7 @@ from chicane.models.calibration import apply_calibrators
 from chicane.plans.calibration import calibrate_scores, load_calibrators
 from chicane.queries import scores
 from chicane.sources.tables import MODEL_SCORES
-from tests.support import assert_has, assert_same_table, write_input
+from tests.support import assert_has, assert_same_table, frame, write_input
 
 chance = random.Random(11)
 NOISY = [(int(chance.random() < x**3), x) for x in (round(chance.random(), 2) for _ in range(400))]
@@ -110,3 +110,11 @@ def test_saved_calibrators_give_the_same_scores(spark, folder, score_log, method
     log = MODEL_SCORES.read(spark, score_log)
     at_first = calibrate_scores(log, method, folder.path)
     assert_same_table(apply_calibrators(log, load_calibrators(spark, folder.path)), at_first)
+
+
+def test_a_sigmoid_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("chicane.models.calibration.MAX_NEWTON_PASSES", 1)
+    rows = [("m", 0, 0.1), ("m", 1, 0.4), ("m", 0, 0.5), ("m", 1, 0.9)]
+    scored = frame(spark, "model_name string, y_true int, y_proba double", rows)
+    with pytest.raises(RuntimeError, match="did not converge for m"):
+        fit_calibrators(scored, "sigmoid")

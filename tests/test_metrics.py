@@ -127,3 +127,10 @@ def test_each_split_gets_a_leaderboard_and_each_model_a_document(spark, tmp_path
     boards = [path.read_text().splitlines() for path in tmp_path.rglob("*.csv")]
     assert [[line.split(",")[1] for line in own[1:]] for own in boards] == [[good, poor]] * 2
     assert len(list(tmp_path.rglob("about=*/*.json"))) == 4
+
+
+def test_names_that_differ_only_in_odd_characters_get_folders_of_their_own(spark, tmp_path):
+    names = ["a/b", "a_b", "a b", "a.b", "x" * 100 + "1", "x" * 100 + "2"]
+    rows = [row for name in names for row in score_rows([(1, 0.9)], model_name=name)]
+    publish_leaderboards(input_rows(spark, MODEL_SCORES, rows), str(tmp_path))
+    assert len(list(tmp_path.rglob("about=*"))) == len(names)

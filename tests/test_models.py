@@ -2,20 +2,24 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from chicane.models.classifiers import FOREST, LOGISTIC
+from chicane.models.classifiers import CLASSIFIERS, FOREST, LEAFY, LOGISTIC
+from chicane.models.leafwise import LeafwiseModel
 from chicane.models.preparation import SCALED_VECTOR
 from chicane.models.winner_model import load_models, save_models
 from chicane.operators.grouping import MAX_GROUP_ROWS_SETTING
+from chicane.operators.splits import ClassBalance
 from chicane.plans import studies
 from chicane.plans.training import TrainingData, score_labelled
 from chicane.queries import models
 from chicane.queries.preparation import stored_features
 from chicane.settings import Settings
 from chicane.sources.output_table import OutputTable
-from tests.championship import SERIES_WITHOUT_WINNERS
-from tests.support import assert_same_table, roc_auc, values
+from tests.championship import FEW_TREES, SERIES_WITHOUT_WINNERS
+from tests.support import assert_same_table, frame, roc_auc, values
 
 SMALL_FOREST = Settings(models=[FOREST], params={FOREST: {"numTrees": 3, "maxDepth": 4}})
 
@@ -42,7 +46,7 @@ def data(features):
     ids=lambda query: query.__name__,
 )
 def test_each_model_finds_the_winners_of_held_out_events(spark, championship, data, query):
-    scored = query(spark, championship).collect()
+    scored = query(spark, championship, FEW_TREES).collect()
     assert sorted(row.result_id for row in scored) == values(data.rows, "result_id")
     assert all(0 <= row.y_proba <= 1 for row in scored)
     assert roc_auc((row.y_true, row.y_proba) for row in scored if row.split_name != "train") > 0.75
@@ -76,7 +80,7 @@ def test_held_out_rows_do_not_influence_a_model(data):
 
 
 def test_saved_models_score_as_they_did_before(spark, championship, data):
-    scored = models.rescore_history(spark, championship).collect()
+    scored = models.rescore_history(spark, championship, FEW_TREES).collect()
     assert len(scored) == 2 * data.rows.count()
     assert max(abs(row.y_proba - row.y_proba_before) for row in scored) < 1e-9
 
@@ -102,17 +106,99 @@ def test_a_series_that_cannot_be_fitted_does_not_fail_the_others(spark, champion
     assert roc_auc((row.y_true, row.y_proba) for row in scored if row.has_model) > 0.75
 
 
-def test_a_series_gets_the_same_model_in_one_task_as_spread_out(features, data, folder, configure):
-    settings = Settings(models=[LOGISTIC], params={LOGISTIC: {"tol": 1e-12}})
+def test_series_get_the_same_models_in_tasks_as_spread_out(features, data, folder, configure):
+    def scores():
+        scored = studies.train_series_models(features, folder.path, Settings())
+        assert set(values(OutputTable(folder / "terms").read(), "series_id")) == {1, 2}
+        return dict(values(scored.where("has_model"), "result_id", "y_proba"))
+
+    in_tasks = scores()
+    configure(MAX_GROUP_ROWS_SETTING, 50)
+    assert scores() == pytest.approx(in_tasks, abs=1e-6)
+
     alone = replace(data, rows=data.rows.where("series_id = 1"))
-    expected = score_labelled(alone.part("val", "test"), alone.fit(settings))
-    for limit in (10_000, alone.part("train").count() - 1):
-        configure(MAX_GROUP_ROWS_SETTING, limit)
-        scored = studies.train_series_models(features, folder.path, settings).where("series_id = 1")
-        assert dict(values(scored, "result_id", "y_proba")) == pytest.approx(
-            dict(values(expected, "result_id", "y_proba")), abs=1e-4
+    exact = alone.fit(Settings(models=[LOGISTIC], params={LOGISTIC: {"tol": 1e-12}}))
+    for row in score_labelled(alone.part("val", "test"), exact).collect():
+        assert in_tasks[row.result_id] == pytest.approx(row.y_proba, abs=1e-4)
+
+
+def test_series_models_refuse_parameters_that_they_would_ignore(features, folder):
+    with pytest.raises(ValueError, match="regParam"):
+        studies.train_series_models(
+            features, folder.path, Settings(params={LOGISTIC: {"regParam": 1}})
         )
-        assert set(values(OutputTable(folder / "terms").read(), "series_id")) == {1, 2}
+
+
+def test_tree_models_do_not_depend_on_the_cluster_or_on_each_other(data, monkeypatch, configure):
+    names = [FOREST, LEAFY, "boost_sampled"]
+    for name, rows in zip(names, (100, 300, 200)):
+        monkeypatch.setitem(CLASSIFIERS, name, replace(CLASSIFIERS[name], min_partition_rows=rows))
+    settings = Settings(params={name: {CLASSIFIERS[name].size_param: 2} for name in names})
+    together = data.fit(settings.only(*names))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    configure("spark.sql.shuffle.partitions", 3)
+    apart = [*data.fit(settings.only(FOREST)), *data.fit(settings.only(*names[1:]))]
+
+    scored = score_labelled(data.rows, together)
+    assert_same_table(score_labelled(data.rows, apart), scored)
+    assert [model.n_trees for model in together] == [2, 2, 2]
+    by_model = scored.toPandas().pivot(index="result_id", columns="model_name", values="y_proba")
+    assert by_model[LEAFY].corr(by_model["boost_sampled"]) < 0.99
+
+
+def test_a_leafwise_tree_spends_its_leaves_where_they_gain_most(spark):
+    labels = [0] * 16 + [1] * 8 + [0] * 4 + [1] * 2 + [0]
+    rows = [(x, float(x), label, 1.0) for x, label in enumerate(labels)]
+    table = frame(spark, "row_id int, x double, label int, weight double", rows).coalesce(1)
+    vectors = VectorAssembler(inputCols=["x"], outputCol="features").transform(table)
+    plain = {"subsamplingRate": 1, "minInstancesPerNode": 1, "maxIter": 1, "seed": 1, "stepSize": 1}
+
+    model = LeafwiseModel.fit(vectors, {**CLASSIFIERS[LEAFY].defaults, **plain, "maxLeaves": 4})
+
+    assert [node.threshold for node in model.trees[0] if node.left] == [15.5, 23.5, 27.5]
+    margins = [-2] * 16 + [2] * 8 + [-2] * 4 + [2 / 3] * 3
+    scored = values(vectors.withColumn("p", model.probability("features")), "x", "p")
+    assert [p for _, p in scored] == pytest.approx(1 / (1 + np.exp(-np.array(margins))))
+    assert model.max_leaves == 4
+
+
+def test_trees_that_would_exhaust_memory_are_refused_with_advice():
+    forest, huge = CLASSIFIERS[FOREST], ClassBalance(10**6, 10**7)
+    with pytest.raises(ValueError, match="maxDepth"):
+        forest.require_room(forest.defaults, huge, 100, 2**33)
+    forest.require_room({**forest.defaults, "maxDepth": 10}, huge, 100, 2**33)
+    with pytest.raises(ValueError, match="max_categories"):
+        CLASSIFIERS[LEAFY].require_room({}, huge, 100_000, 2**33)
+
+
+def test_preparation_can_bound_its_width_and_estimate_its_medians(data):
+    [exact] = data.fit(SMALL_FOREST)
+    [bounded] = data.fit(replace(SMALL_FOREST, max_categories=2, approximate_medians=True))
+    assert {rule.n_categories for rule in bounded.preparation.categorical} == {2}
+    fills = [[r.fill_category for r in m.preparation.categorical] for m in (exact, bounded)]
+    assert fills[0] == fills[1]
+    times = values(data.part("train").where("q_best_lap_s IS NOT NULL"), "q_best_lap_s")
+    [fill] = [r.fill_value for r in bounded.preparation.numeric if r.feature == "q_best_lap_s"]
+    assert abs(times.index(fill) - len(times) / 2) <= 3
+
+
+def test_a_backtest_judges_each_season_by_its_past_alone(spark, features, folder):
+    def replayed(table, name):
+        report = studies.backtest_seasons(table, (folder / name).path, Settings())
+        return report.orderBy("season").collect(), OutputTable(folder / name / "scores").read()
+
+    (first, second, third), scores = replayed(features, "all")
+    assert (
+        first.has_model, first.n_train, first.roc_auc, first.race_top1
+    ) == (False, 0, None, None)
+    assert third.n_train == first.n_rows + second.n_rows
+    assert third.roc_auc == pytest.approx(
+        roc_auc(values(scores.where("season = 2024"), "y_true", "y_proba"))
+    )
+    assert min(second.roc_auc, third.roc_auc) > 0.75
+    assert_same_table(
+        replayed(features.where("season < 2024"), "early")[1], scores.where("season = 2022")
+    )
 
 
 def test_both_leakage_guards_are_judged_on_the_same_rows(spark, championship, data):

@@ -1,5 +1,6 @@
 """Training, evaluation and inference as they hand over through a run folder."""
 
+import csv
 import json
 from dataclasses import asdict, replace
 from pathlib import Path
@@ -12,15 +13,16 @@ from chicane.models.winner_model import load_models
 from chicane.plans import end_to_end
 from chicane.plans.evaluation import evaluate_models
 from chicane.plans.feature_store import FeatureStore
-from chicane.plans.inference import predict_entries
+from chicane.plans.inference import predict_entries, predict_sheet_files
 from chicane.plans.run_folder import Training
 from chicane.plans.training import TrainingData, score_labelled
 from chicane.queries import models
 from chicane.queries.preparation import normalize_entry_sheets
 from chicane.settings import Settings
 from chicane.sources.output_table import OutputTable
-from tests.championship import ENTRIES
-from tests.support import assert_same_table, roc_auc, values
+from chicane.sources.tables import RAW_FILES
+from tests.championship import ENTRIES, FEW_TREES
+from tests.support import assert_same_table, input_rows, roc_auc, values
 
 SETTINGS = Settings(
     models=[LOGISTIC, FOREST],
@@ -93,6 +95,31 @@ def test_inference_takes_an_event_override_and_an_allow_list(spark, championship
         predict_entries(entries, run_dir, SETTINGS.only("boost_long"))
 
 
+def test_sheet_files_become_one_csv_file_per_event(spark, run_dir, tmp_path):
+    def predict(**sheets):
+        files = [
+            {"file_path": f"data/inference/2025_{name[1:]}.csv", "file_text": text}
+            for name, text in sheets.items()
+        ]
+        raw_files = input_rows(spark, RAW_FILES, files)
+        return predict_sheet_files(raw_files, run_dir, str(tmp_path), SETTINGS)
+
+    # Made-up names that are hard on a CSV writer.
+    report = predict(
+        r1='POS,DRIVER\n5," a, ""b"" "\nbroken\n1,é\\\n2,NA\n7,"#x\ry"', r2="POS\n1", r3="POS"
+    )
+    drivers = values(report.where("event_code = '2025_1'"), "record_no", "driver")
+    assert drivers == [(1, ' a, "b" '), (2, "é\\"), (3, None), (4, "#x\ry")]
+    for table, ranks in (("predictions", "1234"), ("picks", "123")):
+        [path] = tmp_path.glob(f"{table}/*/event=1.2025_1/*.csv")
+        with path.open(newline="") as file:
+            assert [row["rank_proba_ensemble"] for row in csv.DictReader(file)] == list(ranks)
+
+    predict(r1="POS\n3")
+    stored = OutputTable.open(spark, str(tmp_path / "predictions")).read()
+    assert values(stored, "event_code", "grid_pos") == [("2025_1", 3), ("2025_2", 1)]
+
+
 def test_a_restart_resumes_at_the_first_unfinished_stage(spark, championship, run_dir):
     trained = Training.latest(spark, run_dir)
     resumed = end_to_end.run_stages(spark, championship, run_dir, SETTINGS)
@@ -104,7 +131,7 @@ def test_a_restart_resumes_at_the_first_unfinished_stage(spark, championship, ru
 
 
 def test_the_validation_leaderboard_of_all_models(spark, championship):
-    board = models.train_all_models(spark, championship).orderBy("place").collect()
+    board = models.train_all_models(spark, championship, FEW_TREES).orderBy("place").collect()
     assert {row.model_name for row in board if row.calibrated} == CLASSIFIERS.keys() - {LOGISTIC}
     figures = [(row.race_top1, row.roc_auc) for row in board]
     assert figures == sorted(figures, reverse=True)
@@ -112,7 +139,7 @@ def test_the_validation_leaderboard_of_all_models(spark, championship):
 
 
 def test_the_test_leaderboard_of_all_models(spark, championship):
-    board = models.evaluate_saved_models(spark, championship).collect()
+    board = models.evaluate_saved_models(spark, championship, FEW_TREES).collect()
     assert sorted(row.model_name for row in board) == sorted(CLASSIFIERS)
     for row in board:
         assert (row.tp + row.fn, row.tp + row.fp + row.fn + row.tn) == (row.n_winners, row.n_rows)
@@ -120,10 +147,11 @@ def test_the_test_leaderboard_of_all_models(spark, championship):
 
 
 def test_every_entry_is_scored_and_ranked_by_every_model(spark, championship):
-    report = models.predict_entry_sheets(spark, championship).toPandas().sort_values("entry_id")
+    report = models.predict_entry_sheets(spark, championship, FEW_TREES)
+    report = report.toPandas().sort_values("entry_id")
     assert list(report.entry_id) == list(range(1, len(ENTRIES) + 1))
     events = report.groupby(["series_id", "event_code"])
-    for name in CLASSIFIERS:
+    for name in (*CLASSIFIERS, "ensemble"):
         assert report[f"proba_{name}"].between(0, 1).all()
         ranks = events[f"proba_{name}"].rank(method="first", ascending=False)
         assert list(report[f"rank_proba_{name}"]) == list(ranks)
@@ -131,11 +159,22 @@ def test_every_entry_is_scored_and_ranked_by_every_model(spark, championship):
     assert by_pole[True] > by_pole[False]
 
 
-def test_a_whole_run_picks_up_to_three_entries_per_event(spark, championship):
-    picks = models.timing_to_picks(spark, championship)
+def test_a_whole_run_picks_the_three_best_weighted_scores(spark, championship, folder, monkeypatch):
+    monkeypatch.setattr(models, "scratch_folder", lambda _: folder)
+    picks = models.timing_to_picks(spark, championship, FEW_TREES)
     assert values(picks, "n_entries", "pick_rank") == [
         (n_entries, rank) for n_entries in (2, 8, 9) for rank in (1, 2, 3) if rank <= n_entries
     ]
+    report = OutputTable(folder / "events" / "predictions").read().toPandas()
+    documents = validation_documents(folder.path)
+    rates = {name: own["validation"]["race_top1"] for name, own in documents.items()}
+    weighted = sum(rate * report[f"proba_{name}"] for name, rate in rates.items())
+    report["fused"] = weighted / sum(rates.values())
+    event = ["series_id", "event_code"]
+    best = report.sort_values([*event, "fused", "entry_id"], ascending=[True, True, False, True])
+    best, found = best.groupby(event).head(3), picks.orderBy(*event, "pick_rank").toPandas()
+    assert list(found.entry_id) == list(best.entry_id)
+    assert np.allclose(found.proba_ensemble, best.fused, rtol=1e-12)
 
 
 @pytest.mark.parametrize(
