@@ -11,6 +11,9 @@ EVENT_CAR = [*EVENT, "driver_number"]
 # Scores and entry sheets name an event by its code instead of season and round number.
 CODED_EVENT = ["series_id", "event_code"]
 
+# Rows from exported files list here the columns that their file lacks.
+ABSENT_COLUMNS = "absent_columns"
+
 QUALIFYING = "Q"
 RACE = "R"
 TABLE_KINDS = ["results", "laps", "weather"]

@@ -5,15 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chicane.keys import SESSION, TABLE_KINDS
+from chicane.keys import EVENT, SESSION, TABLE_KINDS
 from chicane.operators.catalog import SESSION_TABLE
 from chicane.runtime import concurrently, materialized
 from chicane.sources import csv_files, session_files
 from chicane.sources.folders import Folder
+from chicane.sources.listed_files import listed_files
 from chicane.sources.output_table import OutputTable
 from chicane.sources.timing import TimingFrames
 
-CATALOGUE_COLUMNS = ["file_id", *SESSION_TABLE, "outcome", "n_rows", "n_broken"]
+_OUTCOME_COLUMNS = ["outcome", "n_rows", "n_broken"]
+CATALOGUE_COLUMNS = ["file_id", *SESSION_TABLE, *_OUTCOME_COLUMNS]
 
 
 class LandingArea:
@@ -27,7 +29,9 @@ class LandingArea:
         self.tables = {kind: OutputTable(folder / kind, ["season"]) for kind in TABLE_KINDS}
         self.broken_lines = OutputTable(folder / "quarantine" / "lines")
         self.refused_files = OutputTable(folder / "quarantine" / "files")
-        self._catalogue = OutputTable(folder / "catalogue")
+        self._catalogue = OutputTable(folder / "catalogue", bucket_by=EVENT)
+        records = [self.broken_lines, self.refused_files, self._catalogue]
+        self.all_tables = [*self.tables.values(), *records]
 
     def land(self, raw_files: DataFrame) -> None:
         """Land the session files among ``raw_files``, in place of their older versions.
@@ -35,12 +39,16 @@ class LandingArea:
         A newer file removes the older one's rows even if it is itself refused. The catalogue is
         written last, so after a stop the same call finishes the work.
         """
-        offered = self._without_outdated(session_files.session_files(raw_files))
-        with materialized(session_files.with_line_counts(offered)) as files:
-            writes = [partial(self._replace_records, files, kind) for kind in TABLE_KINDS]
-            concurrently(files.sparkSession, [*writes, partial(self._quarantine, files)])
-            listed = files.select(*CATALOGUE_COLUMNS, "file_path", "modified_at")
-            self._catalogue.replace(listed, SESSION_TABLE)
+        self._store(self._without_outdated(session_files.session_files(raw_files)))
+
+    def land_listed(self, manifest: DataFrame, root: str) -> DataFrame:
+        """Land the ``listed_files`` as of now, and return what became of each.
+
+        A file that is missing, like one that is refused, leaves its session without rows.
+        """
+        files = listed_files(manifest, root).withColumn("modified_at", F.current_timestamp())
+        outcomes = self._store(files, "n_lines")
+        return outcomes.select(*SESSION_TABLE, "n_lines", "file_path", *_OUTCOME_COLUMNS)
 
     def catalogue(self) -> DataFrame:
         """One row per session file: its outcome, and how many records and broken lines it has."""
@@ -62,11 +70,19 @@ class LandingArea:
             weather,
         )
 
+    def _store(self, offered: DataFrame, *noted: str) -> DataFrame:
+        with materialized(session_files.with_line_counts(offered)) as files:
+            writes = [partial(self._replace_records, files, kind) for kind in TABLE_KINDS]
+            concurrently(files.sparkSession, [*writes, partial(self._quarantine, files)])
+            listed = files.select(*CATALOGUE_COLUMNS, "file_path", "modified_at", *noted)
+            return self._catalogue.replace(listed, SESSION_TABLE)
+
     def _without_outdated(self, files: DataFrame) -> DataFrame:
         if not self._catalogue.exists():
             return files
         version = "struct(modified_at, file_id)"
-        known = self._catalogue.read().selectExpr(*SESSION_TABLE, f"{version} AS known_version")
+        listed = self._catalogue.read_matching(files, SESSION_TABLE)
+        known = listed.selectExpr(*SESSION_TABLE, f"{version} AS known_version")
         compared = files.join(known, SESSION_TABLE, "left")
         return compared.where(f"({version} < known_version) IS NOT TRUE").drop("known_version")
 

@@ -22,6 +22,12 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -90,24 +96,40 @@ class Version:
         self.folder.write_json(COMMIT_DOCUMENT, details)
 
 
-def next_version(output: Folder) -> Version:
-    """A version number that no earlier write, finished or not, has used."""
-    return _version(output, max(_version_numbers(output), default=0) + 1)
+class Versions:
+    """The versions of an output. It is listed once; later versions are found by their numbers."""
 
+    def __init__(self, output: Folder) -> None:
+        self._output = output
+        names = (name.partition("=") for name in output.subfolders())
+        numbers = (int(text) for key, _, text in names if key == VERSION_COLUMN and text.isdigit())
+        self._highest = max(numbers, default=0)
 
-def committed_versions(output: Folder) -> Iterator[tuple[Version, dict[str, Any]]]:
-    """The finished versions of an output with their commit details, newest first."""
-    for number in sorted(_version_numbers(output), reverse=True):
-        version = _version(output, number)
-        details = version.folder.read_json(COMMIT_DOCUMENT)
-        if details is not None:
-            yield version, details
+    def next(self) -> Version:
+        """A version number that no earlier write, finished or not, has used."""
+        while self._version(self._highest + 1).folder.exists():
+            self._highest += 1
+        return self._version(self._highest + 1)
+
+    def committed(self) -> Iterator[tuple[Version, dict[str, Any]]]:
+        """The finished versions with their commit details, newest first.
 
+        One whose details hold ``since`` stands for all versions from that number on.
+        """
+        number = self.next().number
+        while (number := number - 1) > 0:
+            version = self._version(number)
+            if (details := version.folder.read_json(COMMIT_DOCUMENT)) is not None:
+                yield version, details
+                number = details.get("since", number)
 
-def _version(output: Folder, number: int) -> Version:
-    return Version(number, output / f"{VERSION_COLUMN}={number}")
+    def _version(self, number: int) -> Version:
+        return Version(number, self._output / f"{VERSION_COLUMN}={number}")
 
 
-def _version_numbers(output: Folder) -> list[int]:
-    names = (name.partition("=") for name in output.subfolders())
-    return [int(number) for key, _, number in names if key == VERSION_COLUMN and number.isdigit()]
+def next_version(output: Folder) -> Version:
+    return Versions(output).next()
+
+
+def committed_versions(output: Folder) -> Iterator[tuple[Version, dict[str, Any]]]:
+    return Versions(output).committed()

@@ -3,21 +3,15 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chicane.operators.frames import lookup_join, union_by_name
-from chicane.sources.folders import (
-    VERSION_COLUMN,
-    Folder,
-    Version,
-    committed_versions,
-    next_version,
-)
+from chicane.sources.folders import VERSION_COLUMN, Folder, Version, Versions
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -31,6 +25,10 @@ FORMAT_OPTIONS = {
     },
 }
 
+MERGED_WRITES = 8
+N_BUCKETS = 64
+BUCKET = "key_bucket"
+
 type Write = tuple[Version, dict[str, Any]]
 
 
@@ -40,22 +38,24 @@ class OutputTable:
 
     Each write costs only its own rows and touches no earlier file; ``read`` hides the rows that
     later writes have replaced. Every write returns the rows it stored, read back. A table has one
-    writer at a time.
+    writer at a time. ``bucket_by`` names columns that all its replacements and lookups have.
     """
 
     folder: Folder
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    bucket_by: Sequence[str] = ()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "OutputTable":
         """An existing table, with the partitioning and format that it was written with."""
         folder = Folder(spark, path)
         _, details = cls(folder)._current_writes()[0]
-        return cls(folder, details["partition_by"], details["file_format"])
+        layout = details["partition_by"], details["file_format"], details.get("bucket_by", ())
+        return cls(folder, *layout)
 
     def exists(self) -> bool:
-        return any(committed_versions(self.folder))
+        return any(self._versions.committed())
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table."""
@@ -63,9 +63,9 @@ class OutputTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows. Repeating the last ``batch_id``, as a restarted stream does, adds nothing."""
-        version, details = next(committed_versions(self.folder), (None, {}))
+        _, details = next(self._versions.committed(), (None, {}))
         if batch_id is not None and details.get("batch_id") == batch_id:
-            return self._scan([version], rows.schema).drop(VERSION_COLUMN)
+            return rows
         return self._add(rows, batch_id=batch_id)
 
     def replace(
@@ -86,52 +86,105 @@ class OutputTable:
 
     def read(self, skip_corrupt_files: bool = False) -> DataFrame:
         """The table's current rows. A column that a write lacked is null in its rows."""
-        writes = self._current_writes()
-        rows = union_by_name(
-            self._scan(versions, schema, skip_corrupt_files)
-            for schema, versions in _by_schema(writes).items()
-        )
-        for version, details in writes:
-            for column, values in details.get("partitions", {}).items():
-                is_newer = F.col(VERSION_COLUMN) >= version.number
-                rows = rows.where(is_newer | ~F.col(column).isin(values) | F.isnull(column))
-        key_sets = {tuple(details["keys"]) for _, details in writes if "keys" in details}
-        replacements = [self._replacements(rows, list(keys), writes) for keys in key_sets]
-        return reduce(_without_replaced, replacements, rows).drop(VERSION_COLUMN)
+        return self._resolved(self._current_writes(), F.lit(True), skip_corrupt_files)
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The current rows whose non-null keys occur in ``wanted``.
 
-        The range of each key reaches the scan, so files of other seasons or series are skipped.
+        Only the buckets of these keys are opened, and the range of each key reaches the scan.
         """
         wanted = wanted.select(*keys)
-        ranges = wanted.selectExpr(*(f"array(min({key}), max({key}))" for key in keys)).first()
-        rows = self.read()
+        extremes = (F.array(F.min(key), F.max(key)) for key in keys)
+        buckets, *ranges = wanted.select(F.collect_set(self._bucket()), *extremes).first()
+        rows = self._resolved(self._current_writes(), F.col(BUCKET).isin(buckets))
         for key, (low, high) in zip(keys, ranges):
             rows = rows.where(F.col(key).between(low, high))
         return lookup_join(rows, wanted.distinct(), keys, "left_semi")
 
+    def merge_recent(self) -> None:
+        """Merge the newest writes whenever ``MERGED_WRITES`` of them were merged equally often.
+
+        So the writes to read, and the times that a row is rewritten, grow only with the logarithm
+        of the number of writes.
+        """
+        while self.exists() and len(writes := self._current_writes()) >= MERGED_WRITES:
+            recent = writes[:MERGED_WRITES]
+            tiers = {details.get("tier", 0) for _, details in recent}
+            key_sets = _key_sets(recent)
+            if len(tiers) > 1 or len(key_sets) > 1 or any("partitions" in d for _, d in recent):
+                return
+            merged = {"tier": tiers.pop() + 1, "batch_id": recent[0][1].get("batch_id")}
+            merged["since"] = recent[-1][1].get("since", recent[-1][0].number)
+            merged["whole"] = len(writes) == MERGED_WRITES
+            replaced = None
+            if key_sets and not merged["whole"]:
+                merged |= {"keys": key_sets[0], "scoped": True}
+                stored = self._stored(recent, F.lit(True))
+                replaced = self._replacements(stored, key_sets[0], recent, F.lit(True))
+                replaced = replaced.drop("replaced_in")
+            self._add(self._bucketed(self._resolved(recent, F.lit(True))), replaced, **merged)
+
     def compact(self) -> list[str]:
         """Rewrite the current rows as one version, and list the folders that are no longer read."""
         _, latest = self._current_writes()[0]
-        self._add(self.read(), whole=True, batch_id=latest.get("batch_id"))
-        return [version.folder.path for version, _ in committed_versions(self.folder)][1:]
+        earlier = [name for name in self.folder.subfolders() if name.startswith(VERSION_COLUMN)]
+        self._add(self._bucketed(self.read()), whole=True, tier=-1, batch_id=latest.get("batch_id"))
+        return [(self.folder / name).path for name in earlier]
+
+    @cached_property
+    def _versions(self) -> Versions:
+        return Versions(self.folder)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.concat_ws(":", *self.bucket_by)), F.lit(N_BUCKETS))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return rows.hint("rebalance", *self.partition_by)
+        return rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
 
     def _add(self, rows: DataFrame, replaced: DataFrame | None = None, **details: Any) -> DataFrame:
-        version = next_version(self.folder)
+        version = self._versions.next()
+        folders = [name for name in (*self.partition_by, BUCKET) if name in rows.columns]
         writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        writer.partitionBy(*self.partition_by).save(version.folder.path)
+        writer.partitionBy(*folders).save(version.folder.path)
         if replaced is not None:
-            numbered = replaced.withColumn(VERSION_COLUMN, F.lit(version.number))
-            numbered.write.parquet(self._scope_path(version))
-        layout = {"partition_by": list(self.partition_by), "file_format": self.file_format}
+            placed = {VERSION_COLUMN: F.lit(version.number), BUCKET: self._bucket()}
+            in_order = replaced.withColumns(placed).sortWithinPartitions(BUCKET)
+            in_order.write.parquet(self._scope_path(version))
+        layout = {
+            name: getattr(self, name) for name in ("partition_by", "file_format", "bucket_by")
+        }
         version.commit(**details, **layout, schema=rows.schema.jsonValue())
         return self._scan([version], rows.schema).drop(VERSION_COLUMN)
 
+    def _stored(
+        self, writes: list[Write], buckets: Column, skip_corrupt: bool = False
+    ) -> DataFrame:
+        """All rows of the writes, with their version. Only merged writes are cut into buckets."""
+        scans = (
+            self._scan(own, schema, skip_corrupt) for schema, own in _by_schema(writes).items()
+        )
+        return union_by_name(
+            rows.where(buckets).drop(BUCKET) if BUCKET in rows.columns else rows for rows in scans
+        )
+
+    def _resolved(
+        self, writes: list[Write], buckets: Column, skip_corrupt: bool = False
+    ) -> DataFrame:
+        """The rows of the writes that no later one of them has replaced."""
+        rows = self._stored(writes, buckets, skip_corrupt)
+        for version, details in writes:
+            for column, values in details.get("partitions", {}).items():
+                is_newer = F.col(VERSION_COLUMN) >= version.number
+                rows = rows.where(is_newer | ~F.col(column).isin(values) | F.isnull(column))
+        replaced = [self._replacements(rows, keys, writes, buckets) for keys in _key_sets(writes)]
+        return reduce(_without_replaced, replaced, rows).drop(VERSION_COLUMN)
+
     def _current_writes(self) -> list[Write]:
         """The writes back to the last whole one, newest first."""
         writes = []
-        for version, details in committed_versions(self.folder):
+        for version, details in self._versions.committed():
             writes.append((version, details))
             if details.get("whole"):
                 break
@@ -152,7 +205,9 @@ class OutputTable:
         )
         return rows.select(*schema.names, VERSION_COLUMN)
 
-    def _replacements(self, rows: DataFrame, keys: list[str], writes: list[Write]) -> DataFrame:
+    def _replacements(
+        self, rows: DataFrame, keys: list[str], writes: list[Write], buckets: Column
+    ) -> DataFrame:
         """Each replaced key with the last version that replaced it."""
         writes = [(version, details) for version, details in writes if details.get("keys") == keys]
         stored_keys = rows.select(*keys, VERSION_COLUMN)
@@ -160,13 +215,19 @@ class OutputTable:
         scopes = [self._scope_path(version) for version, details in writes if details["scoped"]]
         parts = [stored_keys.where(F.col(VERSION_COLUMN).isin(unscoped))] if unscoped else []
         if scopes:
-            parts.append(self.folder.spark.read.schema(stored_keys.schema).parquet(*scopes))
+            schema = StructType(list(stored_keys.schema)).add(BUCKET, "integer")
+            listed = self.folder.spark.read.schema(schema).parquet(*scopes)
+            parts.append(listed.where(buckets | F.isnull(BUCKET)))
         return union_by_name(parts).groupBy(keys).agg(F.max(VERSION_COLUMN).alias("replaced_in"))
 
     def _scope_path(self, version: Version) -> str:
         return (self.folder / "replaced_keys" / str(version.number)).path
 
 
+def _key_sets(writes: list[Write]) -> list[list[str]]:
+    return [list(keys) for keys in {tuple(own["keys"]) for _, own in writes if "keys" in own}]
+
+
 def _by_schema(writes: list[Write]) -> dict[StructType, list[Version]]:
     versions = defaultdict(list)
     for version, details in writes:

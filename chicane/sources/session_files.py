@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chicane.functions.durations import duration_micros
 from chicane.functions.text import flag, number, whole_number
-from chicane.keys import SESSION
+from chicane.keys import ABSENT_COLUMNS, SESSION
 from chicane.sources import csv_files
 from chicane.sources.csv_files import CsvColumn
 
@@ -78,11 +78,7 @@ _ESSENTIAL = {
 
 
 def session_files(raw_files: DataFrame, table_kind: str | None = None) -> DataFrame:
-    """The current session files, split into lines, with their session, kind and ``outcome``.
-
-    A file is ``unreadable`` without a header, ``rejected`` if the header lacks the essentials of
-    its kind, and otherwise ``landed``.
-    """
+    """The current session files, split into lines, with their session, kind and ``outcome``."""
     if table_kind is not None:
         raw_files = raw_files.where(F.col("file_path").endswith(f"/{table_kind}.csv"))
     season, round_no, session_code, kind = (
@@ -96,6 +92,15 @@ def session_files(raw_files: DataFrame, table_kind: str | None = None) -> DataFr
             "table_kind": kind,
         }
     )
+    return with_outcome(located, table_kind)
+
+
+def with_outcome(located: DataFrame, table_kind: str | None = None) -> DataFrame:
+    """Split files of a known ``table_kind`` into lines, and judge their headers.
+
+    A file is ``unreadable`` without a header, ``rejected`` if the header lacks the essentials of
+    its kind, and otherwise ``landed``.
+    """
     outcome = F.when(F.isnull("header"), "unreadable")
     for name, essentials in _ESSENTIAL.items():
         if table_kind in (name, None):
@@ -111,8 +116,13 @@ def accepted(files: DataFrame, table_kind: str | None = None) -> DataFrame:
 
 
 def typed_records(files: DataFrame, table_kind: str) -> DataFrame:
-    """The records of the accepted ``session_files`` of one kind, typed like the live feeds."""
-    return csv_files.read_columns(accepted(files, table_kind), FILE_COLUMNS[table_kind], FILE_KEY)
+    """The records of the accepted ``session_files`` of one kind, typed like the live feeds.
+
+    ``ABSENT_COLUMNS`` tells which of a record's nulls are columns that its file does not have.
+    """
+    columns = FILE_COLUMNS[table_kind]
+    own = accepted(files, table_kind).withColumn(ABSENT_COLUMNS, csv_files.absent_columns(columns))
+    return csv_files.read_columns(own, columns, [*FILE_KEY, ABSENT_COLUMNS])
 
 
 def with_line_counts(files: DataFrame) -> DataFrame:

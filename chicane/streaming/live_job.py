@@ -1,11 +1,14 @@
 """What all streaming jobs share: a folder, a checkpoint and a way to start."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chicane.sources.folders import Folder
+from chicane.sources.output_table import OutputTable
 from chicane.sources.tables import InputTable
 
 
@@ -14,6 +17,7 @@ class LiveJob(ABC):
 
     Records can be days late and must still count, so no job has a watermark. After a stop Spark
     delivers the unfinished batch again, so ``store`` must leave the same tables if it is repeated.
+    After each batch the job merges its tables' recent writes, which keeps later batches fast.
     """
 
     source: InputTable
@@ -21,6 +25,12 @@ class LiveJob(ABC):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         self.folder = Folder(spark, target)
+        self.tables: list[OutputTable] = []
+
+    def table(self, name: str, bucket_by: Sequence[str] = (), **layout: Any) -> OutputTable:
+        """A table of this job. One that batches look rows up in should be bucketed by event."""
+        self.tables.append(OutputTable(self.folder / name, bucket_by=bucket_by, **layout))
+        return self.tables[-1]
 
     def transform(self, feed: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming query."""
@@ -39,9 +49,14 @@ class LiveJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(feed).writeStream.outputMode(self.output_mode).trigger(**trigger)
         checkpoint = (self.folder / "checkpoint").path
-        return writer.foreachBatch(self.store).start(checkpointLocation=checkpoint)
+        return writer.foreachBatch(self._process).start(checkpointLocation=checkpoint)
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""
         self.start(feed).awaitTermination()
         return self.result()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(batch, batch_id)
+        for table in self.tables:
+            table.merge_recent()

@@ -1,5 +1,7 @@
 """Live jobs on entry sheets and model scores."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chicane.keys import CODED_EVENT
@@ -10,7 +12,6 @@ from chicane.operators.entry_sheets import ENTRY_KEY, align_to_training, normali
 from chicane.operators.grouping import group_rows
 from chicane.operators.race_metrics import favourites_first
 from chicane.sources.folders import Folder
-from chicane.sources.output_table import OutputTable
 from chicane.sources.tables import ENTRY_SHEETS, MODEL_SCORES
 from chicane.streaming.live_job import LiveJob
 
@@ -20,14 +21,23 @@ class SheetRanking(LiveJob):
 
     source = ENTRY_SHEETS
 
-    def __init__(self, spark: SparkSession, target: str, models_dir: str, model_name: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        models_dir: str,
+        model_name: str,
+        sheet_aliases: Mapping[str, str] | None = None,
+    ) -> None:
         super().__init__(spark, target)
+        self.sheet_aliases = sheet_aliases
         [self.model] = load_models(Folder(spark, models_dir), only=[model_name])
-        self.scores = OutputTable(self.folder / "scores")
-        self.rankings = OutputTable(self.folder / "rankings")
+        self.scores = self.table("scores", CODED_EVENT)
+        self.rankings = self.table("rankings")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        aligned = align_to_training(normalize_entry_sheets(feed), self.model.preparation.roles)
+        entries, roles = normalize_entry_sheets(feed), self.model.preparation.roles
+        aligned = align_to_training(entries, roles, aliases=self.sheet_aliases)
         return score(aligned, [self.model], ENTRY_KEY).drop("model_name")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -60,8 +70,8 @@ class EnsemblePicks(LiveJob):
     ) -> None:
         super().__init__(spark, target)
         self.cards, self.mode, self.k = cards, resolve_mode(mode), k
-        self.scores = OutputTable(self.folder / "scores")
-        self.picks = OutputTable(self.folder / "picks")
+        self.scores = self.table("scores", CODED_EVENT)
+        self.picks = self.table("picks")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return feed.select(*CODED_EVENT, "abbreviation", "model_name", "y_proba")
@@ -88,7 +98,7 @@ class ModelMonitor(LiveJob):
     ) -> None:
         super().__init__(spark, target)
         self.threshold = threshold
-        self.figures = OutputTable(self.folder / "metrics")
+        self.figures = self.table("metrics")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return metrics.pointwise_metrics(metrics.labelled(feed), self.by, self.threshold)

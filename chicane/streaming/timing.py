@@ -12,7 +12,6 @@ from chicane.operators.lap_filters import VALIDITY_TYPES, valid_qualifying_laps
 from chicane.operators.weather import weather_summary
 from chicane.plans.landing import LandingArea
 from chicane.plans.session_tables import clean_laps
-from chicane.sources.output_table import OutputTable
 from chicane.sources.tables import LAPS, RAW_FILES, WEATHER_SAMPLES
 from chicane.streaming.live_job import LiveJob
 
@@ -27,6 +26,7 @@ class FileLanding(LiveJob):
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
         self.area = LandingArea(spark, target)
+        self.tables += self.area.all_tables
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.area.land(batch)
@@ -45,12 +45,12 @@ class LapLanding(LiveJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.laps = OutputTable(self.folder / "laps", ["season"])
+        self.laps = self.table("laps", EVENT, partition_by=["season"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = top_rows(clean_laps(batch), ["lap_id"], ["lap_id"], 1, "copy").drop("copy")
         if self.laps.exists():
-            known = self.laps.read_matching(batch, ["season", "lap_id"])
+            known = self.laps.read_matching(batch, [*EVENT, "lap_id"])
             arrived = arrived.join(known, "lap_id", "left_anti")
         self.laps.append(arrived)
 
@@ -72,7 +72,7 @@ class WeatherBoard(LiveJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.summaries = OutputTable(self.folder / "summaries")
+        self.summaries = self.table("summaries")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return weather_summary(type_weather(feed))
@@ -92,8 +92,8 @@ class QualifyingBoard(LiveJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.best_laps = OutputTable(self.folder / "best_laps")
-        self.boards = OutputTable(self.folder / "boards")
+        self.best_laps = self.table("best_laps", EVENT)
+        self.boards = self.table("boards")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         cars = valid_qualifying_laps(_numbered_laps(feed, QUALIFYING)).groupBy(EVENT_CAR)
@@ -125,8 +125,8 @@ class RacePaceBoard(LiveJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.lap_times = OutputTable(self.folder / "lap_times")
-        self.paces = OutputTable(self.folder / "paces")
+        self.lap_times = self.table("lap_times", EVENT)
+        self.paces = self.table("paces")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return _numbered_laps(feed, RACE).select(*EVENT_CAR, *VALIDITY_TYPES)

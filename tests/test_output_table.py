@@ -1,6 +1,10 @@
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 
+from chicane.sources import output_table
+from chicane.sources.folders import Folder
 from chicane.sources.output_table import OutputTable
 from tests.support import frame, values
 
@@ -91,6 +95,42 @@ def test_read_matching(folder, pairs):
     assert table.read_matching(pairs(), ["key"]).isEmpty()
 
 
+def test_merging_bounds_what_a_lookup_opens_however_many_writes_there_were(
+    folder, pairs, monkeypatch
+):
+    monkeypatch.setattr(output_table, "MERGED_WRITES", 2)
+    table, expected = OutputTable(folder, bucket_by=["key"]), {}
+    for step in range(15):
+        key, emptied = step % 6, (step + 4) % 6 if step % 5 == 3 else None
+        table.replace(pairs((key, f"v{step}")), ["key"], scope=pairs((key, ""), (emptied, "")))
+        table.merge_recent()
+        expected = {k: text for k, text in expected.items() if k != emptied} | {key: f"v{step}"}
+
+    opened, read_json = [], Folder.read_json
+    monkeypatch.setattr(
+        Folder, "read_json", lambda *where: opened.append(where) or read_json(*where)
+    )
+    monkeypatch.setattr(Folder, "subfolders", lambda _: pytest.fail("The table was listed again"))
+    assert content(table) == sorted(expected.items())
+    assert len(opened) == 4
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(folder, pairs, tmp_path):
+    table = OutputTable(folder, bucket_by=["key"])
+    table.write(pairs(*((key, f"text of {key}.") for key in range(20))))
+    table.compact()
+    others = [
+        path
+        for path in tmp_path.rglob("key_bucket=*/*.parquet")
+        if not re.search(rb"of (0|19)\.", path.read_bytes())
+    ]
+    for path in others:
+        # Made-up damage.
+        path.write_bytes(b"no longer Parquet")
+    assert len(others) > 10
+    assert values(table.read_matching(pairs((0, ""), (19, "")), ["key"]), "key") == [0, 19]
+
+
 def test_an_unwritten_table_cannot_be_read(folder):
     with pytest.raises(FileNotFoundError):
         OutputTable(folder / "nothing").read()

@@ -9,12 +9,19 @@ from pyspark.errors import StreamingQueryException
 
 from chicane.models.classifiers import LOGISTIC
 from chicane.models.winner_model import score
+from chicane.operators.entry_sheets import align_to_training
 from chicane.queries import live, models, preparation
+from chicane.settings import Settings
+from chicane.sources import output_table
+from chicane.sources.folders import Version
 from chicane.sources.tables import MODEL_CARDS, WEATHER_SAMPLES
 from chicane.streaming import scoring, timing
 from chicane.streaming.feeds import read_feed, replay
+from tests.championship import ENTRIES
 from tests.support import assert_has, duration, input_rows, later, only_row, values
 
+ONE_MODEL = Settings(models=[LOGISTIC])
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -106,7 +113,7 @@ def test_running_metrics_are_over_rows_and_not_over_batches(deliver):
 
 def test_streamed_sheets_get_their_batch_scores(spark, championship):
     ranked = live.stream_score_sheets(spark, championship).toPandas().sort_values("entry_id")
-    fitted, _ = models.fit_and_save(preparation.training_data(spark, championship), LOGISTIC)
+    fitted, _ = models.fit_and_save(preparation.training_data(spark, championship), ONE_MODEL)
     at_once = score(preparation.align_entry_sheets(spark, championship), fitted, ["entry_id"])
     expected = dict(values(at_once, "entry_id", "y_proba"))
     assert dict(zip(ranked.entry_id, ranked.y_proba)) == pytest.approx(expected, abs=1e-9)
@@ -115,6 +122,44 @@ def test_streamed_sheets_get_their_batch_scores(spark, championship):
     assert list(ranked.n_entries) == list(events.transform("size"))
 
 
+def test_restarted_sheet_scoring_applies_aliases_as_the_batch_job_does(
+    spark, championship, deliver
+):
+    fitted, saved = models.fit_and_save(preparation.training_data(spark, championship), ONE_MODEL)
+    lines = [{**entry, "entry_id": number} for number, entry in enumerate(ENTRIES, start=1)]
+    aliases = {"q_best_lap_s": "quali_best_s"}
+    job = deliver(scoring.SheetRanking, [lines[::2], lines[1::2]], saved, LOGISTIC, aliases)
+
+    def at_once(aliases):
+        entries = preparation.normalize_entry_sheets(spark, championship)
+        aligned = align_to_training(entries, fitted[0].preparation.roles, aliases=aliases)
+        return values(score(aligned, fitted, ["entry_id"]), "entry_id", "y_proba")
+
+    assert values(job.result(), "entry_id", "y_proba") == at_once(aliases) != at_once({})
+    assert values(job.result().where("series_id = 2"), "pick_rank") == list(range(1, 9))
+
+
+def test_a_stop_while_tables_are_merged_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(output_table, "MERGED_WRITES", 2)
+    kind, inbox, commit, merges = timing.RacePaceBoard, str(tmp_path / "inbox"), Version.commit, []
+
+    def stop_at_first_and_third_merge(version, **details):
+        merges.extend([version] * ("since" in details))
+        if "since" in details and len(merges) in (1, 3):
+            raise RuntimeError("stopped")
+        commit(version, **details)
+
+    monkeypatch.setattr(Version, "commit", stop_at_first_and_third_merge)
+    for seconds in (90, 91, 92, 93):
+        input_rows(spark, kind.source, [lap(1, seconds)]).coalesce(1).write.parquet(inbox, "append")
+    feed = read_feed(spark, kind.source, inbox, files_per_batch=1)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            kind(spark, str(tmp_path / "job")).catch_up(feed)
+    pace = only_row(kind(spark, str(tmp_path / "job")).catch_up(feed))
+    assert_has(pace, n_laps=4, race_median_pace_s=91.5)
+
+
 def test_a_table_of_many_files_is_replayed_in_several_batches(spark, folder):
     samples = input_rows(spark, WEATHER_SAMPLES, [{}] * 12)
     samples.repartitionByRange(6, "sample_id").write.parquet(WEATHER_SAMPLES.path(folder.path))
