@@ -11,19 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from chicane.models.classifiers import LOGISTIC
 from chicane.operators.entry_sheets import normalize_entry_sheets
 from chicane.operators.features import median_filled
-from chicane.plans import column_selection, landing, manifests, session_tables
+from chicane.operators.form import pre_race_form
+from chicane.plans import (
+    column_selection,
+    file_processing,
+    landing,
+    manifests,
+    session_tables,
+    studies,
+)
 from chicane.plans.amendments import Classification
 from chicane.plans.end_to_end import STAGES, published_picks, run_stages
 from chicane.plans.evaluation import evaluate_models
 from chicane.plans.feature_store import FeatureStore
-from chicane.plans.inference import predict_entries
+from chicane.plans.inference import predict_entries, predict_sheet_files
+from chicane.plans.own_table import train_own_table
 from chicane.plans.run_folder import Training
 from chicane.plans.training import train_models
 from chicane.runtime import create_session, materialize
 from chicane.settings import Settings
 from chicane.sources import tables
 from chicane.sources.csv_files import scan_folder
-from chicane.sources.feature_files import read_feature_csv, write_feature_csv
+from chicane.sources.feature_files import read_any_table, read_feature_csv, write_feature_csv
 from chicane.sources.folders import Folder
 from chicane.sources.output_table import OutputTable
 from chicane.sources.sheet_files import read_sheet, read_sheet_files
@@ -50,6 +59,9 @@ ARGUMENTS = {
     "run_dir": {"help": "folder of the run's features, models and reports"},
     "name": {"help": "module and function, such as laps.race_pace"},
     "table": {"help": "folder of an output table"},
+    "manifest": {"help": "Parquet table or CSV file in the form of session_manifest"},
+    "root": {"help": "folder with a subfolder per series id, where relative paths start"},
+    "own_table": {"help": "Parquet table or CSV file whose columns the settings name"},
     "job": {"choices": LIVE_JOBS},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "--csv-series": {"type": int, "help": "source is this series' CSV folder or file"},
@@ -63,6 +75,7 @@ ARGUMENTS = {
     "--feature-csv": {"help": "train on these CSV files instead of the run's feature table"},
     "--settings": {"help": "TOML file of settings"},
     "--models": {"nargs": "+", "help": "use only these models"},
+    "--model": {"default": LOGISTIC, "help": "the saved model that the sheets job uses"},
     "--threshold": {"type": float, "help": "score from which an entrant is predicted to win"},
     "--ks": {"type": int, "nargs": "+", "help": "the K values of the hit rates"},
     "--ensemble-mode": {"help": "mean, weighted or rank_rrf"},
@@ -81,6 +94,17 @@ def land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return landing.land_session_files(_raw_files(spark, args), args.target)
 
 
+def land_listed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Land the session files that a manifest names, and report the missing ones."""
+    manifest = read_any_table(spark, args.manifest)
+    return landing.LandingArea(spark, args.target).land_listed(manifest, args.root)
+
+
+def process_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Select the columns of session files, and fill their gaps with medians."""
+    return file_processing.process_session_files(_raw_files(spark, args), args.target)
+
+
 def select_columns(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy session files with only the columns that later jobs use."""
     return column_selection.select_session_columns(_raw_files(spark, args), args.target)
@@ -126,6 +150,13 @@ def features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.update(data) if args.resume else store.rebuild(data)
 
 
+def form(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write what was known of each starter before the race."""
+    data = TimingFolder(spark, args.source)
+    starters = pre_race_form(data.results, data.laps)
+    return OutputTable(Folder(spark, args.target), ["season"]).write(starters)
+
+
 def export_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the feature table of a run as CSV files."""
     write_feature_csv(FeatureStore(spark, args.run_dir).read(), args.target)
@@ -140,6 +171,19 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return train_models(table, args.run_dir, _settings(args))
 
 
+def train_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train and save models on a table of your own, and write the scores of all its rows."""
+    table = materialize(read_any_table(spark, args.own_table))
+    scored = train_own_table(table, args.run_dir, _settings(args))
+    return OutputTable(Folder(spark, args.run_dir) / "scores", ["model_name"]).write(scored)
+
+
+def backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Judge each season of a run's features by a model of the seasons before it."""
+    table = FeatureStore(spark, args.run_dir).read()
+    return studies.backtest_seasons(table, args.target, _settings(args))
+
+
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Judge the saved models of a run on its hold-out."""
     settings = _settings(args)
@@ -153,6 +197,11 @@ def predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return published_picks(spark, args.run_dir, settings.top_k)
 
 
+def predict_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score entry-sheet files, and export each event's predictions and picks as CSV."""
+    return predict_sheet_files(_raw_files(spark, args), args.run_dir, args.target, _settings(args))
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run features, training, evaluation and inference, resuming where a run stopped."""
     settings = _settings(args)
@@ -167,9 +216,12 @@ def live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if kind in (scoring.SheetRanking, scoring.EnsemblePicks) and args.using is None:
         raise SystemExit(f"The {args.job} job needs --using")
     if kind is scoring.SheetRanking:
-        needs = [Training.latest(spark, args.using).models.path, LOGISTIC]
+        models_dir = Training.latest(spark, args.using).models.path
+        needs = [models_dir, args.model, _settings(args).sheet_aliases]
     elif kind is scoring.EnsemblePicks:
-        needs = [tables.MODEL_CARDS.read(spark, args.using)]
+        settings = _settings(args)
+        mode = settings.ensemble_mode if args.settings or args.ensemble_mode else "weighted"
+        needs = [tables.MODEL_CARDS.read(spark, args.using), mode, settings.top_k]
     job = kind(spark, args.target, *needs)
     job.start(read_feed(spark, job.source, args.inbox), args.interval).awaitTermination()
     return job.result()
@@ -177,7 +229,8 @@ def live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made analyses of chicane.queries."""
-    result = pkgutil.resolve_name(f"chicane.queries.{args.name}")(spark, args.source)
+    given = {"settings": _settings(args)} if args.settings else {}
+    result = pkgutil.resolve_name(f"chicane.queries.{args.name}")(spark, args.source, **given)
     return result if args.output is None else OutputTable(Folder(spark, args.output)).write(result)
 
 
@@ -188,6 +241,8 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 COMMANDS: dict[Command, str] = {
     land: "source target --csv-series",
+    land_listed: "manifest root target",
+    process_files: "source target --csv-series",
     select_columns: "source target --csv-series",
     stitch_manifests: "source target --csv-series",
     audit_seasons: "source target --seasons --sessions",
@@ -195,13 +250,17 @@ COMMANDS: dict[Command, str] = {
     merge_results: "source target",
     impute: "source target --exclude",
     features: "source run_dir --landed --filled --resume",
+    form: "source target",
     export_features: "run_dir target",
     train: "run_dir --settings --models --feature-csv",
+    train_table: "own_table run_dir --settings --models",
+    backtest: "run_dir target --settings",
     evaluate: "run_dir --settings --threshold --ks",
     predict: "source run_dir --csv-series --settings --models --ensemble-mode --top-k --event",
+    predict_files: "source run_dir target --csv-series --settings --ensemble-mode --top-k",
     run: "source run_dir --settings --stop-after",
-    live: "job inbox target --interval --using",
-    query: "name source --output",
+    live: "job inbox target --interval --using --settings --model --ensemble-mode --top-k",
+    query: "name source --output --settings",
     compact: "table",
 }
 

@@ -11,7 +11,7 @@ from chicane.operators import lap_features
 from chicane.operators.catalog import listed_events, listing_flag
 from chicane.operators.frames import lookup_join
 from chicane.operators.identity import laps_by_driver
-from chicane.operators.imputation import FILL_COUNTS, impute_laps, impute_results
+from chicane.operators.imputation import impute_laps, impute_results
 from chicane.operators.results import (
     RESULT_COLUMNS,
     leader_times,
@@ -127,7 +127,7 @@ def median_filled(timing: TimingData) -> TimingFrames:
     Filling names each lap by its car number; laps of unknown cars are left out afterwards.
     """
     filled = impute_laps(timing.laps.drop(*_UNUSED_LAP_COLUMNS), timing.results)
-    named = filled.where("abbreviation IS NOT NULL").drop("driver", "driver_number", *FILL_COUNTS)
+    named = filled.where("abbreviation IS NOT NULL").drop("driver", "driver_number")
     tables = (impute_results(timing.results), named.withColumnRenamed("abbreviation", "driver"))
     stored = concurrently(filled.sparkSession, (partial(materialize, rows) for rows in tables))
     return TimingFrames(timing.manifest, *stored)

@@ -34,11 +34,11 @@ def identify_laps(laps: DataFrame, results: DataFrame) -> DataFrame:
         raise ValueError("laps need a driver or a driver_number column")
     laps = with_absent_as_null(laps, LAP_IDENTITY_TYPES).where(in_session(QUALIFYING, RACE))
     race_cars = car_drivers(results.where(in_session(RACE))).drop("session_code")
-    by_name = laps.where("driver IS NOT NULL").selectExpr(
-        "*", "driver AS abbreviation", "'driver' AS named_by"
+    by_name = laps.where("driver IS NOT NULL OR driver_number IS NULL").selectExpr(
+        "*", "driver AS abbreviation", "if(driver IS NULL, 'none', 'driver') AS named_by"
     )
     by_number = (
-        laps.where("driver IS NULL")
+        laps.where("driver IS NULL AND driver_number IS NOT NULL")
         .join(race_cars, EVENT_CAR, "left")
         .selectExpr("*", "if(abbreviation IS NULL, 'none', 'number') AS named_by")
     )
@@ -59,17 +59,17 @@ def laps_by_driver(laps: DataFrame, results: DataFrame, session_code: str) -> Gr
     return group_rows(named(laps), EVENT_DRIVER, counts=named(_lap_counts(crowded)))
 
 
-def laps_by_session(laps: DataFrame, results: DataFrame) -> Grouped:
-    """All laps grouped by session, named by car number from that session's own results.
+def named_by_car(laps: DataFrame, results: DataFrame) -> DataFrame:
+    """Laps with the ``abbreviation`` of their car in that session's own results, or else null."""
+    laps = with_absent_as_null(laps, LAP_IDENTITY_TYPES)
+    # All of a session's laps without a number share one key, which this join can split.
+    return lookup_join(laps, car_drivers(results), SESSION_CAR, "left")
 
-    A lap of an unknown car stays, with a null abbreviation.
-    """
 
-    def named(rows: DataFrame) -> DataFrame:
-        return rows.join(car_drivers(results), SESSION_CAR, "left")
-
-    laps = with_absent_as_null(laps, LAP_IDENTITY_TYPES)
-    return group_rows(named(laps), SESSION, counts=named(_lap_counts(laps.drop("driver"))))
+def laps_by_session(laps: DataFrame, results: DataFrame) -> Grouped:
+    """All laps, ``named_by_car`` and grouped by session."""
+    counts = named_by_car(_lap_counts(laps.drop("driver")), results)
+    return group_rows(named_by_car(laps, results), SESSION, counts=counts)
 
 
 def _lap_counts(laps: DataFrame) -> DataFrame:

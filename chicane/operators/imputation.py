@@ -1,12 +1,12 @@
 """Filling missing values with the median of the same driver, or else of the whole session."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.keys import SESSION
-from chicane.operators.frames import require_columns
+from chicane.operators.frames import aggregate, require_columns
 from chicane.operators.grouping import Grouped, group_rows, quantile
 from chicane.operators.identity import laps_by_session
 from chicane.sources.tables import LAP_DURATIONS, LAP_MEASURES, RESULT_DURATIONS, RESULT_MEASURES
@@ -14,12 +14,12 @@ from chicane.sources.tables import LAP_DURATIONS, LAP_MEASURES, RESULT_DURATIONS
 FILLABLE_RESULT_COLUMNS = [f"{name}_us" for name in RESULT_DURATIONS] + RESULT_MEASURES
 FILLABLE_LAP_COLUMNS = [f"{name}_us" for name in LAP_DURATIONS] + LAP_MEASURES
 
-# What each filled row tells about its own cells. The last three add up to the first.
+# The missing cells, and how they are filled. The last three add up to the first.
 FILL_COUNTS = ["n_missing", "n_by_driver", "n_by_session", "n_left"]
 
 
 def fill_with_medians(sessions: Grouped, columns: Sequence[str]) -> DataFrame:
-    """Fill the nulls of those ``columns`` that exist, and add ``FILL_COUNTS`` to each row.
+    """Fill the nulls of those ``columns`` that exist.
 
     Both medians are exact and use only original values. A session's unnamed rows form one group.
     """
@@ -33,12 +33,8 @@ def fill_with_medians(sessions: Grouped, columns: Sequence[str]) -> DataFrame:
         .with_figures(own_medians)
         .rows()
     )
-
-    # A cell can lack its driver's median only if it is missing, and the session's only then.
-    missing, without_own, left = map(_null_count, (columns, own_medians, session_medians))
-    counts = dict(zip(FILL_COUNTS, [missing, missing - without_own, without_own - left, left]))
     filled = {name: F.expr(f"coalesce({name}, _own_{name}, _field_{name})") for name in columns}
-    return with_medians.withColumns(filled | counts).drop(*session_medians, *own_medians)
+    return with_medians.withColumns(filled).drop(*session_medians, *own_medians)
 
 
 def impute_results(results: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
@@ -55,19 +51,41 @@ def impute_laps(laps: DataFrame, results: DataFrame, exclude: Sequence[str] = ()
     return fill_with_medians(laps_by_session(laps, results), columns)
 
 
-def fill_report(filled: DataFrame, table_kind: str) -> DataFrame:
-    """Per session: the rows, those without a known driver, and how missing cells were filled."""
-    return filled.groupBy(*SESSION, F.lit(table_kind).alias("table_kind")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("abbreviation")).alias("n_unnamed"),
+def column_fill_report(
+    named: DataFrame, table_kind: str, keys: Sequence[str] = SESSION, exclude: Sequence[str] = ()
+) -> DataFrame:
+    """Per session and fillable ``column_name``: its rows, the unnamed ones and ``FILL_COUNTS``.
+
+    ``named`` are the rows before filling. Counts decide which median exists, so none is computed.
+    """
+    fillable = FILLABLE_LAP_COLUMNS if table_kind == "laps" else FILLABLE_RESULT_COLUMNS
+    columns = [name for name in _without(fillable, exclude) if name in named.columns]
+    present = ", ".join(f"'{name}', count({name})" for name in columns)
+    counts = {"n": "count(*)", "present": f"CAST(map({present}) AS map<string, bigint>)"}
+    drivers = aggregate(named, [*keys, "abbreviation"], counts).selectExpr(
+        "*", "explode_outer(present) AS (column_name, n_present)"
+    )
+    without_own = "sum(if(n_present = 0, n, 0))"
+    figures = {
+        "n_rows": "sum(n)",
+        "n_unnamed": "sum(if(abbreviation IS NULL, n, 0))",
+        "n_missing": "coalesce(sum(n - n_present), 0)",
+        "n_by_driver": "sum(if(n_present > 0, n - n_present, 0))",
+        "n_by_session": f"if(sum(n_present) > 0, {without_own}, 0)",
+        "n_left": f"if(sum(n_present) > 0, 0, {without_own})",
+    }
+    return aggregate(drivers, [*keys, "column_name"], figures)
+
+
+def fill_report(named: DataFrame, table_kind: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """The ``column_fill_report`` added up per session."""
+    by_column = column_fill_report(named, table_kind, exclude=exclude)
+    return by_column.groupBy(*SESSION, F.lit(table_kind).alias("table_kind")).agg(
+        *(F.max(name).alias(name) for name in ("n_rows", "n_unnamed")),
         *(F.sum(name).alias(name) for name in FILL_COUNTS),
     )
 
 
-def _null_count(columns: Collection[str]) -> Column:
-    return F.expr(f"{len(columns)} - array_size(array_compact(array({', '.join(columns)})))")
-
-
 def _without(columns: Sequence[str], exclude: Sequence[str]) -> list[str]:
     """``exclude`` names columns as the input tables do, so durations have no suffix there."""
     return [name for name in columns if name.removesuffix("_us") not in exclude]

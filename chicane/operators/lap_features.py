@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chicane.functions.durations import in_seconds
+from chicane.keys import ABSENT_COLUMNS
 from chicane.operators.frames import with_absent_as_null
 from chicane.operators.grouping import DistinctCount, Figure, Grouped, nth_smallest, quantile
 from chicane.operators.lap_filters import valid_qualifying_laps, valid_race_laps
@@ -42,7 +44,7 @@ QUALIFYING_FEATURES = [
     "q_best_compound",
 ]
 
-_TYRE_INPUTS = ["lap_id", "lap_number", "stint", "compound"]
+_TYRE_INPUTS = ["lap_id", "lap_number", "stint", "compound", ABSENT_COLUMNS]
 _RACE_INPUTS = [*_TYRE_INPUTS, *(f"{name}_us" for name in SECTOR_TIMES), *LAP_SPEEDS]
 _OPTIONAL_TYPES = {
     **{f"{name}_us": "bigint" for name in SECTOR_TIMES},
@@ -51,7 +53,7 @@ _OPTIONAL_TYPES = {
     "is_personal_best": "boolean",
 }
 
-# Figures that differ between a feed without some column and a feed where it is null.
+# Figures that differ between a feed or file without some column and one where it is null.
 _FIGURES_WITHOUT_COLUMN = {
     "lap_number": {"race_laps": "count(*)"},
     "stint": {"stints": "1L"},
@@ -138,9 +140,16 @@ def _top_speeds(prefix: str) -> dict[str, Figure]:
 
 
 def _summarise(laps: Grouped, figures: Mapping[str, Figure]) -> DataFrame:
-    """Summarise laps that may lack optional columns."""
+    """Summarise laps that may lack optional columns, all of them or those of some files."""
     stand_ins = {}
-    for column in _FIGURES_WITHOUT_COLUMN.keys() - set(laps.columns):
-        stand_ins |= _FIGURES_WITHOUT_COLUMN[column]
+    for column, instead in _FIGURES_WITHOUT_COLUMN.items():
+        is_absent = f"bool_and(array_contains({ABSENT_COLUMNS}, '{column}'))"
+        for name in sorted(instead.keys() & figures.keys()):
+            if column not in laps.columns:
+                stand_ins[name] = instead[name]
+            elif ABSENT_COLUMNS in laps.columns:
+                stand_ins[name] = f"if({is_absent}, {instead[name]}, NULL)"
     complete = laps.transform(lambda rows: with_absent_as_null(rows, _OPTIONAL_TYPES))
-    return complete.summarise({name: stand_ins.get(name, value) for name, value in figures.items()})
+    added = {f"_instead_{name}": sql for name, sql in stand_ins.items()}
+    chosen = {name: F.coalesce(f"_instead_{name}", name) for name in stand_ins}
+    return complete.summarise({**figures, **added}).withColumns(chosen).drop(*added)

@@ -25,6 +25,9 @@ RESULT_COLUMNS = [
     "race_gap_s",
 ]
 
+# Of a driver's lines in a session, the one that is highest in these columns counts.
+RECENCY = ["issued_at", "result_id"]
+
 _LEADER_TIME = {"leader_time_us": "min(race_time_us)"}
 _OPTIONAL_TYPES = {
     **dict.fromkeys(["driver_number", "race_time_us"], "bigint"),

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chicane.keys import SESSION
 from chicane.operators.frames import require_columns, with_nan_as_null
 from chicane.operators.grouping import latest_rows
+from chicane.operators.results import RECENCY
 from chicane.sources.folders import Folder
 from chicane.sources.output_table import OutputTable
 
 SESSION_DRIVER = [*SESSION, "abbreviation"]
-RECENCY = ["issued_at", "result_id"]
 
 
 class Classification:

@@ -11,19 +11,47 @@ from chicane.sources import csv_files
 from chicane.sources.csv_files import CsvColumn
 from chicane.sources.folders import Folder
 from chicane.sources.output_table import OutputTable
-from chicane.sources.session_files import FILE_KEY, accepted, session_files
+from chicane.sources.session_files import FILE_COLUMNS, FILE_KEY, accepted, session_files
 
 # The headers that are kept of each kind of file, in output order. Weather keeps all of its own.
 KEPT_HEADERS = {
-    "results": """
-        Abbreviation DriverNumber TeamId Position ClassifiedPosition GridPosition Q1 Q2 Q3 RaceTime
-        Status Points Laps
-    """.split(),
-    "laps": """
-        Time DriverNumber LapNumber LapTime Stint Sector1Time Sector2Time Sector3Time SpeedI1
-        SpeedI2 SpeedFL SpeedST IsPersonalBest Compound TyreLife FreshTyre LapStartTime TrackStatus
-        Position Deleted
-    """.split(),
+    "results": [
+        "Abbreviation",
+        "DriverNumber",
+        "TeamId",
+        "Position",
+        "ClassifiedPosition",
+        "GridPosition",
+        "Q1",
+        "Q2",
+        "Q3",
+        "RaceTime",
+        "Status",
+        "Points",
+        "Laps",
+    ],
+    "laps": [
+        "Time",
+        "DriverNumber",
+        "LapNumber",
+        "LapTime",
+        "Stint",
+        "Sector1Time",
+        "Sector2Time",
+        "Sector3Time",
+        "SpeedI1",
+        "SpeedI2",
+        "SpeedFL",
+        "SpeedST",
+        "IsPersonalBest",
+        "Compound",
+        "TyreLife",
+        "FreshTyre",
+        "LapStartTime",
+        "TrackStatus",
+        "Position",
+        "Deleted",
+    ],
 }
 # Older results files call the race time just "Time".
 _FORMER_HEADERS = {"RaceTime": ["Time"]}
@@ -50,13 +78,23 @@ def select_session_columns(raw_files: DataFrame, target: str) -> DataFrame:
 
 
 def _kept_text(files: DataFrame, kind: str) -> DataFrame:
-    """Weather files have no fixed columns, so each of their records keeps its file's header."""
     files = accepted(files, kind)
     if kind not in _KEPT_COLUMNS:
-        return csv_files.records(files, [*FILE_KEY, "header"])
+        return _weather_text(files)
     return csv_files.read_columns(files, _KEPT_COLUMNS[kind], FILE_KEY)
 
 
+def _weather_text(files: DataFrame) -> DataFrame:
+    """A column per known header, and whatever else a file has as named ``other_fields``."""
+    known = [column.headers[0] for column in FILE_COLUMNS["weather"]]
+    own = (f"get(fields, int(array_position(header, '{name}')) - 1) AS {name}" for name in known)
+    others = f"""filter(
+        zip_with(header, fields, (name, value) -> struct(name, value)),
+        (cell, i) -> cell.name NOT IN {tuple(known)} OR array_position(header, cell.name) <= i)"""
+    records = csv_files.records(files, [*FILE_KEY, "header"])
+    return records.selectExpr(*FILE_KEY, "line_no", *own, f"{others} AS other_fields")
+
+
 def _column_report(files: DataFrame) -> DataFrame:
     kept, missing = F.col("header"), F.array()
     for kind, columns in _KEPT_COLUMNS.items():

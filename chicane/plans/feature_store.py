@@ -14,7 +14,7 @@ from chicane.sources.output_table import OutputTable
 from chicane.sources.timing import TimingData, TimingFrames
 
 _ACTION = """CASE
-    WHEN n_recorded = n_readable THEN 'reused'
+    WHEN n_recorded = n_readable AND n_recorded = coalesce(n_rows, n_recorded) THEN 'reused'
     WHEN n_rows IS NULL THEN 'lost'
     WHEN n_recorded IS NULL AND n_readable IS NULL THEN 'built'
     ELSE 'rebuilt'
@@ -38,10 +38,10 @@ class FeatureStore:
         return self.features.write(_in_reading_order(build_features(timing)))
 
     def update(self, timing: TimingData) -> DataFrame:
-        """Build only the events that are missing or unreadable, and return each event's ``action``.
+        """Build only the events that are missing, unreadable or have gained or lost result lines.
 
-        That is ``reused``, ``built``, ``rebuilt``, or ``lost`` for an unreadable event that
-        ``timing`` no longer holds.
+        Returns each event's ``action``: ``reused``, ``built``, ``rebuilt``, or ``lost`` for an
+        unreadable event that ``timing`` no longer holds.
         """
         plan = materialize(self._plan(timing))
         work = plan.where("action != 'reused'").select("season", "action").distinct().collect()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chicane.functions.durations import in_seconds
 from chicane.operators.cleaning import restore_durations, type_laps
 from chicane.operators.frames import require_columns, union_by_name
+from chicane.operators.identity import named_by_car
 from chicane.operators.imputation import fill_report, impute_laps, impute_results
 from chicane.runtime import concurrently
 from chicane.sources.folders import Folder
@@ -34,15 +35,17 @@ def impute_session_tables(
     timing, folder = TimingFolder(spark, source), Folder(spark, target)
     require_columns(timing.results, ["abbreviation", "driver_number"], "session_results")
 
-    def write(kind: str, filled: DataFrame) -> DataFrame:
-        stored = OutputTable(folder / kind, ["season"]).write(restore_durations(filled))
-        return fill_report(stored, kind)
+    def write(kind: str, filled: DataFrame) -> None:
+        OutputTable(folder / kind, ["season"]).write(restore_durations(filled))
 
-    reports = concurrently(
+    named = {"results": timing.results, "laps": named_by_car(timing.laps, timing.results)}
+    report = union_by_name(fill_report(rows, kind, exclude) for kind, rows in named.items())
+    *_, stored_report = concurrently(
         spark,
         [
             lambda: write("results", impute_results(timing.results, exclude).drop("finish_pos")),
             lambda: write("laps", impute_laps(timing.laps, timing.results, exclude)),
+            lambda: OutputTable(folder / "fill_report").write(report),
         ],
     )
-    return OutputTable(folder / "fill_report").write(union_by_name(reports))
+    return stored_report

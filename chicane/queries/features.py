@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from chicane.functions.durations import duration_text, in_seconds
 from chicane.keys import SESSION
-from chicane.operators import features, imputation, results, weather
+from chicane.operators import features, form, imputation, results, weather
 from chicane.plans import session_tables
 from chicane.plans.feature_store import FeatureStore
 from chicane.runtime import scratch_folder
+from chicane.sources.output_table import OutputTable
 from chicane.sources.timing import TimingFolder
 
 
@@ -52,3 +53,10 @@ def features_after_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result and lap features built from median-filled results and laps."""
     filled = features.median_filled(TimingFolder(spark, data_dir))
     return features.build_features(filled, [features.RACE_LAPS, features.QUALIFYING_LAPS])
+
+
+def pre_race_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored form table: each starter's record, recent form and qualifying gap to teammates."""
+    timing = TimingFolder(spark, data_dir)
+    starters = form.pre_race_form(timing.results, timing.laps)
+    return OutputTable(scratch_folder(spark), ["season"]).write(starters)

@@ -16,6 +16,7 @@ from chicane.queries.common_sql import (
     each,
     flag,
     micros,
+    number,
 )
 
 
@@ -140,3 +141,42 @@ FEATURE_TABLE = f"""
 """
 
 FEATURES_AFTER_IMPUTATION = _driver_features(_FILLED_RESULTS, _FILLED_LAPS)
+
+_SAME_SERIES_EARLIER = """
+    old.series_id = own.series_id AND (old.season, old.round_no) < (own.season, own.round_no)
+"""
+PRE_RACE_FORM = f"""
+    WITH current_lines AS (
+        SELECT {EVENT}, abbreviation, team_id AS team,
+            {number("classified_position")} AS finish_pos, {each(WITHOUT_NAN, ["points"])}
+        FROM session_results WHERE session_code = 'R' AND abbreviation IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY {EVENT}, abbreviation ORDER BY issued_at DESC, result_id DESC
+        ) = 1
+    ), starts AS MATERIALIZED (
+        SELECT current_lines.*, q_best_lap_s,
+            rank() OVER (PARTITION BY series_id, abbreviation ORDER BY season, round_no) AS race,
+            dense_rank() OVER (PARTITION BY series_id, team ORDER BY season, round_no) AS team_race
+        FROM current_lines LEFT JOIN ({laps_sql.QUALI_FEATURES}) USING ({EVENT}, abbreviation)
+    )
+    SELECT {EVENT}, abbreviation, team, career.*,
+        (
+            SELECT avg(points) FROM starts old
+            WHERE {_SAME_SERIES_EARLIER} AND team = own.team AND team_race >= own.team_race - 5
+        ) AS team_form_points,
+        q_best_lap_s - (
+            SELECT min(q_best_lap_s) FROM starts
+            WHERE series_id = own.series_id AND season = own.season AND round_no = own.round_no
+                AND team = own.team AND abbreviation <> own.abbreviation
+        ) AS teammate_gap_s
+    FROM starts own, LATERAL (
+        SELECT count(*) AS n_starts, count(*) FILTER (finish_pos = 1) AS n_wins,
+            avg(finish_pos) FILTER (is_recent) AS form_finish,
+            avg(points) FILTER (is_recent) AS form_points,
+            avg((finish_pos IS NULL)::INT) FILTER (is_recent) AS form_unclassified
+        FROM (
+            SELECT *, race >= own.race - 5 AS is_recent FROM starts old
+            WHERE {_SAME_SERIES_EARLIER} AND abbreviation = own.abbreviation
+        )
+    ) career
+"""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chicane.functions.durations import in_seconds
+from chicane.keys import ABSENT_COLUMNS
 from chicane.operators import catalog
 from chicane.operators.features import build_features
-from chicane.plans import column_selection, landing, manifests
+from chicane.plans import column_selection, file_processing, landing, manifests
 from chicane.runtime import scratch_folder
 from chicane.sources import session_files, sheet_files
 from chicane.sources.tables import RACE_CALENDAR, RAW_FILES, SESSION_MANIFEST
@@ -30,6 +31,12 @@ def select_session_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_selection.select_session_columns(raw_files, scratch_folder(spark).path)
 
 
+def process_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select the files' columns and fill their gaps; the result tells how, per file and column."""
+    raw_files = RAW_FILES.read(spark, data_dir)
+    return file_processing.process_session_files(raw_files, scratch_folder(spark).path)
+
+
 def read_lap_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all lap files, typed, whatever their column order."""
     return _typed_records(spark, data_dir, "laps")
@@ -61,7 +68,8 @@ def read_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_sheet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all entry-sheet files, in either header style, as one table."""
-    return sheet_files.read_sheet_files(RAW_FILES.read(spark, data_dir)).drop("entry_id")
+    entries = sheet_files.read_sheet_files(RAW_FILES.read(spark, data_dir))
+    return entries.drop("entry_id", "record_no")
 
 
 def stitch_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +97,6 @@ def reconcile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typed_records(spark: SparkSession, data_dir: str, table_kind: str) -> DataFrame:
     files = session_files.session_files(RAW_FILES.read(spark, data_dir), table_kind)
-    return in_seconds(session_files.typed_records(files, table_kind).drop("line_no"))
+    return in_seconds(
+        session_files.typed_records(files, table_kind).drop("line_no", ABSENT_COLUMNS)
+    )

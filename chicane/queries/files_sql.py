@@ -262,3 +262,50 @@ MANIFEST_RECONCILIATION = f"""
     FROM (SELECT {SESSION}, table_kind, count(*) AS n_found FROM stored GROUP BY ALL)
     FULL JOIN ({_FIRST_LINES}) USING ({SESSION}, table_kind)
 """
+
+
+def _fill_report(table_kind: str, named: str, durations: list[str], numbers: list[str]) -> str:
+    def cell(header: str) -> str:
+        return _cell(header, "Time") if header == "RaceTime" else _cell(header)
+
+    parsed = [f"{micros(cell(header))} / 1e6" for header in durations]
+    parsed += [number(cell(header)) for header in numbers]
+    return f"""
+        SELECT file_id, {SESSION}, table_kind, column_name, count(n) AS n_rows,
+            count(n) FILTER (driver IS NULL) AS n_unnamed, count(n) - count(x) AS n_missing,
+            count(own) - count(x) AS n_by_driver, count(field) - count(own) AS n_by_session,
+            count(n) - count(field) AS n_left, sum(coalesce(x, own, field)) AS filled_sum
+        FROM (SELECT *, unnest(kept_columns) AS column_name FROM ({COLUMN_REPORT}))
+        LEFT JOIN (
+            SELECT *, 1 AS n, median(x) OVER (PARTITION BY file_id, column_name, driver) AS own,
+                median(x) OVER (PARTITION BY file_id, column_name) AS field
+            FROM (
+                SELECT file_id, driver, unnest({durations + numbers}) AS column_name,
+                    unnest([{", ".join(parsed)}]) AS x
+                FROM ({named})
+            )
+        ) USING (file_id, column_name)
+        WHERE table_kind = '{table_kind}' AND column_name IN {durations + numbers}
+        GROUP BY ALL
+    """
+
+
+_CAR = f"{whole_number(_cell('DriverNumber'))} AS car"
+_NAMED_RESULT_RECORDS = f"""
+    SELECT *, {_cell("Abbreviation")} AS driver, {_CAR} FROM ({_landed_records("results")})
+"""
+_NAMED_LAP_RECORDS = f"""
+    FROM (SELECT *, {_CAR} FROM ({_landed_records("laps")})) LEFT JOIN (
+        SELECT DISTINCT {SESSION}, car, driver FROM ({_NAMED_RESULT_RECORDS}) WHERE driver NOTNULL
+    ) USING ({SESSION}, car)
+"""
+_RESULT_FILLS = _fill_report(
+    "results",
+    _NAMED_RESULT_RECORDS,
+    ["Q1", "Q2", "Q3", "RaceTime"],
+    ["Position", "GridPosition", "Points", "Laps"],
+)
+_LAP_FILLS = _fill_report(
+    "laps", _NAMED_LAP_RECORDS, [*_LAP_TIME_HEADERS.values()], [*_LAP_NUMBER_HEADERS.values()]
+)
+FILE_FILL_REPORT = f"({_RESULT_FILLS}) UNION ALL ({_LAP_FILLS})"

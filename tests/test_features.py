@@ -79,6 +79,27 @@ def test_features_from_exported_files(spark, tmp_path):
     assert_has(second, race_gap_s=5, q_median_pace_s=81, q_pb_rate=None)
 
 
+def test_a_lap_file_without_some_columns_gets_their_stand_ins(spark, tmp_path, either_path):
+    texts = {
+        "1_R/laps": "Driver,LapTime,LapNumber,Stint,Compound\nA,00:01:30,1,,\nA,00:01:31,,,",
+        "2_R/laps": "Driver,LapTime\nA,00:01:30\nA,00:01:31",
+        **dict.fromkeys(["1_R/results", "2_R/results"], "Abbreviation\nA"),
+    }
+    files = [{"file_path": f"data/raw/2025_{n}.csv", "file_text": t} for n, t in texts.items()]
+    table = features_from_files(spark, write_input(tmp_path, tables.RAW_FILES, files))
+    figures = values(table, "round_no", "race_laps", "stints", "pit_stop_count", "laps_soft")
+    assert figures == [(1, 1, 0, 0, None), (2, 2, 1, 0, 0)]
+
+
+def test_an_event_that_gained_result_lines_is_rebuilt(spark, three_races, folder):
+    store = FeatureStore(spark, folder.path)
+    fewer = three_races.results.where("result_id != 1")
+    store.rebuild(TimingFrames(three_races.manifest, fewer, three_races.laps, three_races.weather))
+    actions = store.update(three_races)
+    assert values(actions, "round_no", "action") == [(1, "rebuilt"), (2, "reused")]
+    assert_same_table(store.read(), features.build_features(three_races))
+
+
 def test_the_store_builds_only_missing_and_unreadable_events(spark, championship, tmp_path):
     timing, store = TimingFolder(spark, championship), FeatureStore(spark, str(tmp_path))
     inputs = (timing.manifest, timing.results, timing.laps, timing.weather)

@@ -8,14 +8,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chicane.plans.column_selection import select_session_columns
+from chicane.plans.file_processing import process_session_files
 from chicane.plans.landing import LandingArea
 from chicane.plans.manifests import stitch_manifests
 from chicane.sources import csv_files
 from chicane.sources.output_table import OutputTable
 from chicane.sources.session_files import session_files, typed_records
 from chicane.sources.sheet_files import read_sheet_files
-from chicane.sources.tables import RAW_FILES
-from tests.support import assert_has, input_rows, later, only_row, values
+from chicane.sources.tables import RAW_FILES, SESSION_MANIFEST
+from tests.support import assert_has, duration, input_rows, later, only_row, values
 
 
 def exported(name, text, **more):
@@ -170,3 +171,60 @@ def test_a_folder_of_files_reads_like_the_table_of_files(spark, tmp_path):
         (9, "laps", "landed"),
         (9, "results", "unreadable"),
     ]
+
+
+def test_a_bad_byte_costs_only_its_own_line(spark, folder, tmp_path):
+    session = tmp_path / "exports" / "data" / "raw" / "2025_1_R"
+    session.mkdir(parents=True)
+    (session / "laps.csv").write_bytes(
+        b"Driver,Not\xe9\r\n" + "É,a\r\n".encode() + b"P\xe9rez,b\r\nB,c"
+    )
+    area = LandingArea(spark, (folder / "landed").path)
+    area.land(csv_files.scan_folder(spark, str(tmp_path / "exports"), series_id=1))
+    assert values(area.tables["laps"].read(), "driver") == ["B", "É"]
+    assert values(area.broken_lines.read(), "line") == ["Pérez,b"]
+
+
+def test_listed_files_are_opened_wherever_they_lie(spark, folder, tmp_path):
+    (tmp_path / "1" / "odd [1]").mkdir(parents=True)
+    (tmp_path / "1" / "odd [1]" / "a 100%.txt").write_text("Driver\nA\nB,broken")
+    (tmp_path / "far.csv").write_text("Abbreviation\nA\nB")
+    lines = [
+        ("laps", "odd [1]\\\\a 100%.txt"),
+        ("laps", "later.csv"),
+        ("results", str(tmp_path / "far.csv")),
+        ("weather", "gone.csv"),
+        ("ERROR", "timed out"),
+    ]
+    rows = [{"table_kind": kind, "file_path": path} for kind, path in lines]
+    manifest = input_rows(spark, SESSION_MANIFEST, [*rows, {"table_kind": "laps", "round_no": 2}])
+    area = LandingArea(spark, (folder / "landed").path)
+
+    report = area.land_listed(manifest, str(tmp_path))
+
+    assert values(report, "round_no", "table_kind", "n_lines", "outcome", "n_rows", "n_broken") == [
+        (1, "laps", 2, "landed", 1, 1),
+        (1, "results", 1, "landed", 2, 0),
+        (1, "weather", 1, "missing", 0, 0),
+        (2, "laps", 1, "missing", 0, 0),
+    ]
+    assert values(area.timing().results, "abbreviation") == ["A", "B"]
+    with pytest.raises(ValueError, match="file_path"):
+        area.land_listed(manifest.drop("file_path"), str(tmp_path))
+
+
+def test_processed_files_are_filled_under_their_own_headers(folder, raw):
+    files = raw(
+        exported("2025_1_R/results", "Abbreviation,DriverNumber,Time\nA,1,00:00:10\nB,2,"),
+        exported("2025_1_R/laps", "DriverNumber,LapTime,Compound\n1,00:01:30,S\n1.0,NaT,H\n9,,H"),
+        exported("2025_1_R/weather", "Gust,AirTemp,AirTemp\n7,,21"),
+    )
+    for _ in range(2):
+        report = process_session_files(files, folder.path)
+    shown = ["column_name", "n_rows", "n_unnamed", "n_by_driver", "n_by_session", "filled_sum"]
+    assert values(report, *shown) == [("LapTime", 3, 1, 1, 1, 270), ("RaceTime", 2, 0, 0, 1, 20)]
+    laps = OutputTable(folder / "filled" / "laps").read()
+    assert values(laps, "Abbreviation", "Compound") == [(None, "H"), ("A", "H"), ("A", "S")]
+    assert values(laps, "LapTime", "Stint") == [(duration(90), None)] * 3
+    weather = only_row(OutputTable(folder / "filled" / "weather").read())
+    assert (weather["AirTemp"], weather["other_fields"]) == ("", [("Gust", "7"), ("AirTemp", "21")])

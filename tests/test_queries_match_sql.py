@@ -24,6 +24,7 @@ from tests.support import assert_same_table, data_dir, run_sql
 STATEMENTS = {
     files.land_session_files: files_sql.FILE_CATALOGUE,
     files.select_session_columns: files_sql.COLUMN_REPORT,
+    files.process_session_files: files_sql.FILE_FILL_REPORT,
     files.read_lap_files: files_sql.LAP_FILE_RECORDS,
     files.read_weather_files: files_sql.WEATHER_FILE_RECORDS,
     files.read_result_files: files_sql.RESULT_FILE_RECORDS,
@@ -50,6 +51,7 @@ STATEMENTS = {
     features.impute_session_tables: features_sql.FILL_REPORT,
     features.build_feature_table: features_sql.FEATURE_TABLE,
     features.features_after_imputation: features_sql.FEATURES_AFTER_IMPUTATION,
+    features.pre_race_form: features_sql.PRE_RACE_FORM,
     preparation.normalize_entry_sheets: preparation_sql.NORMALIZED_SHEETS,
     preparation.align_entry_sheets: preparation_sql.ALIGNED_SHEETS,
     preparation.training_frame: preparation_sql.TRAINING_FRAME,

@@ -98,6 +98,7 @@ def test_the_fill_job_writes_durations_and_can_be_run_again(spark, folder, tmp_p
     counts = only_row(report.where("table_kind = 'laps'"))
     assert_has(counts, n_rows=4, n_unnamed=1)
     assert_has(counts, n_missing=58, n_by_driver=1, n_by_session=1, n_left=56)
+    assert "n_missing" not in OutputTable(folder / "laps").read().columns
     written = values(OutputTable(folder / "laps").read(), "lap_time")
     assert written == [duration(90)] * 3 + [duration(90.000001)]
 
