@@ -1,31 +1,27 @@
 """Repairs the roles of conversations at the least cost, and renders them with a chat template.
 
-A legal conversation is an optional system message, then user and assistant by turns, ending with
-the assistant. Dynamic programming over that automaton chooses among merging a turn into the message
-before it, relabelling it, and inserting an empty message.
-
-A long conversation is cut into *parts*. Each part reports its least cost between any two states.
-The same search over these small tables fixes the states at the borders, and then every part is
-repaired on its own. The result is the optimum of the whole conversation.
+A long conversation is cut into *parts*, and each part is reduced to a small table of costs. The
+tables are chained within ranges of parts, and then across the ranges. That fixes the state at every
+border, and each part is repaired on its own. The result is the optimum of the whole conversation,
+which no task ever holds.
 """
 
-import math
-from collections.abc import Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from chicane.llm.batches import in_small_batches
 from chicane.llm.corpus import LARGEST_LONG, whole_text
-from chicane.llm.scratch import lasting_table
+from chicane.llm.expressions import running
+from chicane.llm.role_repair import ASSISTANT, SYSTEM, USER, RepairCosts, RoleRepair, Segment
+from chicane.llm.scratch import lasting_table, temporary_tables
 from chicane.operators.frames import lookup_join
-
-START, SYSTEM, USER, ASSISTANT = STATES = range(4)
-ROLE_NAMES = {SYSTEM: "system", USER: "user", ASSISTANT: "assistant"}
-MAY_FOLLOW = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
-NEEDED_TO_END = {SYSTEM: (USER, ASSISTANT), USER: (ASSISTANT,), ASSISTANT: ()}
+from chicane.runtime import shuffle_partitions
 
 # The spellings of the roles in common chat data sets.
 ROLE_SPELLINGS = {
@@ -34,17 +30,11 @@ ROLE_SPELLINGS = {
     ASSISTANT: ("assistant", "gpt", "bot", "model"),
 }
 
-CostTable = list[list[float]]
-
-
-@dataclass(frozen=True)
-class RepairCosts:
-    """What each repair costs. ``label`` is for naming a role that is null or unknown."""
-
-    label: float = 1.0
-    merge: float = 2.0
-    insert: float = 3.0
-    relabel: float = 6.0
+_TABLE_TYPE = pa.list_(pa.list_(pa.float64()))
+_STATES_TYPE = pa.list_(pa.int32())
+_SEGMENTS_TYPE = pa.list_(
+    pa.struct(zip(Segment._fields, [pa.string(), pa.int32(), pa.bool_(), pa.bool_()]))
+)
 
 
 @dataclass(frozen=True)
@@ -57,15 +47,6 @@ class ChatTemplate:
     between_merged: str = "\n\n"
 
 
-class _Segment(NamedTuple):
-    """A turn or an inserted message. ``source`` is the turn's index in its part."""
-
-    role: str
-    source: int | None = None
-    merged: bool = False
-    relabelled: bool = False
-
-
 def format_conversations(
     turns: DataFrame,
     costs: RepairCosts = RepairCosts(),
@@ -83,62 +64,89 @@ def format_conversations(
     come last, ties go by role and a hash of the text, and equal rows count once. Rows with a null
     ``conv_id`` form one conversation. The template's markers are defused where a text holds them.
     """
-    repairer = _Repairer(costs)
-
-    @F.arrow_udf("array<array<double>>")
-    def cost_tables(parts: pa.Array) -> pa.Array:
-        return pa.array([repairer.cost_table(roles) for roles in parts.to_pylist()])
-
-    @F.arrow_udf("array<bigint>")
-    def border_states(conversations: pa.Array) -> pa.Array:
-        return pa.array([repairer.border_states(tables) for tables in conversations.to_pylist()])
-
-    @F.arrow_udf("array<struct<role: string, source: int, merged: boolean, relabelled: boolean>>")
-    def repaired(parts: pa.Array) -> pa.Array:
-        kinds = [pa.string(), pa.int32(), pa.bool_(), pa.bool_()]
-        segments = [repairer.segments(**part) for part in parts.to_pylist()]
-        return pa.array(segments, pa.list_(pa.struct(zip(_Segment._fields, kinds))))
-
-    parts = _parts(turns, part_turns)
-    routes = (
-        parts.select("place", cost_tables("turns.role").alias("costs"))
-        .groupBy("place.conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "costs"))).alias("parts"))
-        .select(F.col("parts.place").alias("places"), border_states("parts.costs").alias("states"))
-        .selectExpr(
-            "states", "size(places) AS n_parts", "posexplode_outer(places) AS (part, place)"
-        )
-        .selectExpr("place", "part", "n_parts", "states[part] AS entry", "states[part + 1] AS goal")
+    repair, placed = RoleRepair(costs), _placed(in_small_batches(turns), part_turns)
+    routes = _routes(_parts(placed, "turn", "role", "tie"), repair)
+    task = "turns.role AS roles, entry, goal, part = n_parts - 1 AS is_last"
+    repaired = (
+        _parts(placed, "turn", "role", "tie", "text")
+        .join(routes, "place")
+        .withColumn("segments", _per_row(repair.segments, _SEGMENTS_TYPE, task))
     )
-    task = F.expr("struct(turns.role AS roles, entry, goal, part = n_parts - 1 AS is_last)")
-    routed = parts.join(routes, "place").withColumn("segments", repaired(task))
-    return _rendered(routed, costs, template)
+    return _rendered(repaired, costs, template)
+
+
+def _per_row(function: Callable, result: pa.DataType, keywords: str) -> Column:
+    """Call a function on each row, with the named SQL expressions as its keyword arguments."""
+
+    def call(rows: pa.Array) -> pa.Array:
+        return pa.array([function(**row) for row in rows.to_pylist()], result)
+
+    return F.arrow_udf(call, from_arrow_type(result))(F.expr(f"struct({keywords})"))
 
 
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The sorted, distinct ``turns`` of each part, whose ``place`` sorts it in its conversation."""
+def _placed(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The turns with the ``place`` of their part, which sorts it within its conversation."""
     spelling = F.lower(F.trim(F.col("role").cast("string")))
     role = F.coalesce(*(F.when(spelling.isin(*s), role) for role, s in ROLE_SPELLINGS.items()))
     rows = turns.select(
         "conv_id",
         F.coalesce(F.col("turn").cast("bigint"), F.lit(LARGEST_LONG)).alias("turn"),
         role.alias("role"),
-        F.crc32(whole_text().cast("binary")).alias("tie"),
+        F.xxhash64(whole_text()).alias("tie"),
         whole_text().alias("text"),
     ).withColumn("block", F.expr(f"turn DIV {part_turns}"))
 
     # Where turn numbers repeat so often that a block overflows, it is cut along the sort order.
     n_slices = F.ceil(F.count("*") / part_turns).alias("n_slices")
     crowded = lasting_table(rows.groupBy("conv_id", "block").agg(n_slices).where("n_slices > 1"))
-    within_block = F.when(
-        F.col("n_slices").isNotNull(),
-        F.struct("turn", "role", F.shiftright(F.col("tie") * F.col("n_slices"), 32).alias("slice")),
-    )
-    return (
-        lookup_join(rows, crowded, ["conv_id", "block"], "left")
-        .groupBy(F.struct("conv_id", "block", within_block.alias("within")).alias("place"))
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "tie", "text"))).alias("turns"))
+    tie_slice = "shiftright(shiftright(tie, 32) * n_slices, 32)"
+    within = f"if(n_slices IS NULL, NULL, struct(turn, role, {tie_slice} AS slice))"
+    place = F.expr(f"struct(conv_id, block, {within} AS within)")
+    return lookup_join(rows, crowded, ["conv_id", "block"], "left").withColumn("place", place)
+
+
+def _parts(placed: DataFrame, *fields: str) -> DataFrame:
+    return placed.groupBy("place").agg(_in_order(*fields).alias("turns"))
+
+
+def _in_order(*fields: str) -> Column:
+    return F.sort_array(F.collect_set(F.struct(*fields)))
+
+
+def _routes(parts: DataFrame, repair: RoleRepair) -> DataFrame:
+    """For each ``place``: its ``part`` number, ``n_parts``, and its ``entry`` and ``goal`` state.
+
+    A *stretch* is a conversation's share of one range, so it has at most one per partition.
+    """
+    own_costs = _per_row(repair.cost_table, _TABLE_TYPE, "turns.role AS roles")
+    chained = _per_row(repair.chained, _TABLE_TYPE, "items.costs AS tables")
+    outer_states = _per_row(repair.border_states, _STATES_TYPE, "items.costs AS tables")
+    inner_states = _per_row(
+        repair.border_states, _STATES_TYPE, "items.costs AS tables, entry, goal"
     )
+    borders = ["states[pos] AS entry", "states[pos + 1] AS goal"]
+    with temporary_tables() as store:
+        tables = store(parts.select("place", own_costs.alias("costs")))
+        stretches = store(
+            tables.repartitionByRange(shuffle_partitions(parts.sparkSession), "place")
+            .withColumn("range", F.spark_partition_id())
+            .groupBy(F.struct("place.conv_id", "range").alias("stretch"))
+            .agg(_in_order("place", "costs").alias("items"))
+        )
+        crossings = (
+            stretches.select("stretch", F.size("items").alias("n"), chained.alias("costs"))
+            .groupBy("stretch.conv_id")
+            .agg(_in_order("stretch", "n", "costs").alias("items"))
+            .withColumns({"states": outer_states, "ends": running(F.col("items.n"), add)})
+            .selectExpr("states", "ends", "posexplode_outer(items.stretch) AS (pos, stretch)")
+            .selectExpr("stretch", "ends[pos] AS end", "element_at(ends, -1) AS n_parts", *borders)
+        )
+        return lasting_table(
+            stretches.join(crossings, "stretch")
+            .withColumns({"states": inner_states, "first": F.expr("end - size(items)")})
+            .selectExpr("states", "first", "n_parts", "posexplode_outer(items.place)")
+            .selectExpr("col AS place", "first + pos AS part", "n_parts", *borders)
+        )
 
 
 def _rendered(parts: DataFrame, costs: RepairCosts, template: ChatTemplate) -> DataFrame:
@@ -184,71 +192,3 @@ def _rendered(parts: DataFrame, costs: RepairCosts, template: ChatTemplate) -> D
         *(n_segments(flag).alias(f"n_{flag}") for flag in ("merged", "relabelled", "inserted")),
         cost.cast("double").alias("repair_cost"),
     )
-
-
-class _Repairer:
-    """The dynamic programme. A state is the role of the message that is open."""
-
-    def __init__(self, costs: RepairCosts) -> None:
-        self._costs = costs
-        self._turn_tables = {
-            given: [[self._step(state, role, given)[0] for role in STATES] for state in STATES]
-            for given in (None, *ROLE_NAMES)
-        }
-
-    def cost_table(self, roles: list[int | None]) -> CostTable:
-        """The least cost of these turns from each state before them to each state after them."""
-        tables = [self._turn_tables[given] for given in roles]
-        return [_cheapest_paths(entry, tables)[0] for entry in STATES]
-
-    def border_states(self, tables: list[CostTable]) -> list[int]:
-        """The states before, between and after the parts, on the cheapest way to a legal end."""
-        costs, choices = _cheapest_paths(START, tables)
-        ends = {
-            s: costs[s] + len(needed) * self._costs.insert for s, needed in NEEDED_TO_END.items()
-        }
-        return _trace_back(choices, min(ends, key=ends.get))
-
-    def segments(
-        self, roles: list[int | None], entry: int, goal: int, is_last: bool
-    ) -> list[tuple]:
-        _, choices = _cheapest_paths(entry, (self._turn_tables[given] for given in roles))
-        states, segments = _trace_back(choices, goal), []
-        for source, (given, state, role) in enumerate(zip(roles, states, states[1:])):
-            _, merged, fillers = self._step(state, role, given)
-            segments += [_Segment(ROLE_NAMES[filler]) for filler in fillers]
-            segments.append(_Segment(ROLE_NAMES[role], source, merged, role != given))
-        if is_last:
-            segments += [_Segment(ROLE_NAMES[filler]) for filler in NEEDED_TO_END[goal]]
-        return segments
-
-    def _step(self, state: int, role: int, given: int | None) -> tuple[float, bool, tuple]:
-        """The cheapest way to let a turn follow in a role: cost, whether merged, insertions."""
-        ways = [(math.inf, False, ())]
-        if role in MAY_FOLLOW[state]:
-            ways.append((0.0, False, ()))
-        if role == state != START:
-            ways.append((self._costs.merge, True, ()))
-        bridges = (filler for filler in MAY_FOLLOW[state] if role in MAY_FOLLOW[filler])
-        ways += [(self._costs.insert, False, (filler,)) for filler in bridges]
-        cost, merged, fillers = min(ways)
-        if role != given:
-            cost += self._costs.label if given is None else self._costs.relabel
-        return cost, merged, fillers
-
-
-def _cheapest_paths(entry: int, tables: Iterable[CostTable]) -> tuple[list[float], list[tuple]]:
-    """The least cost of reaching each state, and per step each state's best predecessor."""
-    costs, choices = [0.0 if state == entry else math.inf for state in STATES], []
-    for table in tables:
-        best = [min((costs[old] + table[old][new], old) for old in STATES) for new in STATES]
-        costs, predecessors = zip(*best)
-        choices.append(predecessors)
-    return list(costs), choices
-
-
-def _trace_back(choices: list[tuple], goal: int) -> list[int]:
-    states = [goal]
-    for predecessors in reversed(choices):
-        states.append(predecessors[states[-1]])
-    return states[::-1]

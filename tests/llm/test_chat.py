@@ -7,8 +7,9 @@ from itertools import groupby, product
 
 import pytest
 
-from chicane.llm.chat import RepairCosts, format_conversations
+from chicane.llm.chat import format_conversations
 from chicane.llm.corpus import CONVERSATIONS
+from chicane.llm.role_repair import RepairCosts
 from tests.llm.support import with_clashing_columns
 from tests.support import frame
 
