@@ -57,8 +57,8 @@ def format_conversations(
 
     Returns ``conv_id``, ``part`` from 0, ``n_parts``, the rendered ``text``, its ``segments``, the
     counts ``n_turns``, ``n_merged``, ``n_relabelled`` and ``n_inserted``, and ``repair_cost``. A
-    part covers ``part_turns`` turn numbers, and less where numbers repeat, so most conversations
-    have one. The parts' texts, joined in order, are the conversation.
+    conversation of up to ``part_turns`` rows is one part. Of a longer one, a part covers so many
+    turn numbers, or less where they repeat; the parts' texts, joined in order, are the whole.
 
     A null text is empty, and a null or unknown role gets the role that fits best. Null turn numbers
     come last, ties go by role and a hash of the text, and equal rows count once. Rows with a null
@@ -96,13 +96,15 @@ def _placed(turns: DataFrame, part_turns: int) -> DataFrame:
         whole_text().alias("text"),
     ).withColumn("block", F.expr(f"turn DIV {part_turns}"))
 
-    # Where turn numbers repeat so often that a block overflows, it is cut along the sort order.
+    long = rows.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count")
     n_slices = F.ceil(F.count("*") / part_turns).alias("n_slices")
-    crowded = lasting_table(rows.groupBy("conv_id", "block").agg(n_slices).where("n_slices > 1"))
+    blocks = rows.groupBy("conv_id", "block").agg(n_slices)
+    blocks = lasting_table(lookup_join(blocks, long, ["conv_id"], "left_semi"))
+    # Where turn numbers repeat so often that a block overflows, it is cut along the sort order.
     tie_slice = "shiftright(shiftright(tie, 32) * n_slices, 32)"
-    within = f"if(n_slices IS NULL, NULL, struct(turn, role, {tie_slice} AS slice))"
-    place = F.expr(f"struct(conv_id, block, {within} AS within)")
-    return lookup_join(rows, crowded, ["conv_id", "block"], "left").withColumn("place", place)
+    within = f"if(n_slices > 1, struct(turn, role, {tie_slice} AS slice), NULL)"
+    place = F.expr(f"struct(conv_id, if(n_slices > 0, block, NULL) AS block, {within} AS within)")
+    return lookup_join(rows, blocks, ["conv_id", "block"], "left").withColumn("place", place)
 
 
 def _parts(placed: DataFrame, *fields: str) -> DataFrame:

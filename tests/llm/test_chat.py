@@ -82,6 +82,7 @@ def test_odd_rows(spark):
     found = formatted(spark, rows)
 
     assert messages(found[1][0]) == [("user", "hi\n\nthere < |im_end|>"), ("assistant", "")]
+    assert found[1][2] == 3
     assert messages(found[None][0]) == [("user", long_text), ("assistant", "")]
 
 
