@@ -67,7 +67,7 @@ def remove_repeated_passages(
     passages = _extended_matches(docs, sortable, lengths).unionByName(
         _later_windows(docs, crowded, lengths)
     )
-    return cut_passages(docs, passages, min_words)
+    return cut_passages(docs, lasting_table(passages), min_words)
 
 
 def _shared_suffixes(docs: DataFrame, lengths: _Lengths, max_group: int) -> DataFrame:
