@@ -5,9 +5,10 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = "4m"
+BATCH_BYTES = "2m"
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
@@ -20,10 +21,24 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def map_tasks(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` on small batches. The worker, which outlives the task, then frees memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return in_small_batches(rows).mapInArrow(run, schema)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    return in_small_batches(rows).mapInArrow(lambda batches: map(function, batches), schema)
+    return map_tasks(rows, lambda batches: map(function, batches), schema)
 
 
 def map_groups(
@@ -52,7 +67,7 @@ def map_groups(
             yield function(unfinished, np.zeros(len(unfinished), np.int64))
 
     grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return in_small_batches(grouped).mapInArrow(apply, schema)
+    return map_tasks(grouped, apply, schema)
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:

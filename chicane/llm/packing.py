@@ -2,16 +2,16 @@
 
 import math
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chicane.llm.batches import as_binaries, expand, in_small_batches, offsets_of
+from chicane.llm.batches import as_binaries, expand, map_tasks
 from chicane.llm.corpus import whole_text
 from chicane.llm.words import Words
 from chicane.runtime import shuffle_partitions
@@ -21,8 +21,7 @@ DOCUMENTS_PER_SHARD = 20_000
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 32
+REMEMBERED_BYTES = 32 * 2**20
 WORDS_PER_CALL = 256
 
 
@@ -40,9 +39,11 @@ def tokenize_into_pieces(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _require_dropped_white_space(Tokenizer.from_str(definition))
+    # A worker keeps its copy of a broadcast between tasks, so each task profits from the last.
+    memory = docs.sparkSession.sparkContext.broadcast({})
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _WordEncoder(definition)
+        encoder = _WordEncoder(definition, memory.value)
         for batch in batches:
             ids, offsets = encoder.encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -60,7 +61,7 @@ def tokenize_into_pieces(
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return in_small_batches(texts).mapInArrow(pieces, PIECE_SCHEMA)
+    return map_tasks(texts, pieces, PIECE_SCHEMA)
 
 
 def shards_for(docs: DataFrame) -> int:
@@ -96,7 +97,7 @@ def pack_pieces(pieces: DataFrame, n_shards: int, capacity: int = SEQUENCE_TOKEN
                 places[:, row] = number << 32 | sequence, offset
             yield pa.record_batch([*batch.columns[:-2], *map(pa.array, places)], batch.schema)
 
-    return in_small_batches(longest_first).mapInArrow(place, longest_first.schema)
+    return map_tasks(longest_first, place, longest_first.schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -159,43 +160,48 @@ class BestFitPacker:
 
 
 class _WordEncoder:
-    """Encodes texts through their distinct words, and remembers a bounded number of these."""
+    """Encodes texts through their distinct words, and remembers a bounded number of these.
 
-    def __init__(self, definition: str) -> None:
+    ``memory`` holds them as an Arrow table, at a quarter of the size of a dictionary of words.
+    """
+
+    def __init__(self, definition: str, memory: dict[str, pa.Table]) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         # No word holds a line break, so as a token it parts the words of one call.
         self._tokenizer.add_special_tokens(["\n"])
         self._separator = self._tokenizer.token_to_id("\n")
-        self._known: dict[str, bytes] = {}
+        self._memory = memory
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset among them."""
         words = Words.of(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, spellings))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for indexes in batched(unknown, WORDS_PER_CALL):
-            for index, ids in zip(indexes, self._learn([spellings[index] for index in indexes])):
-                encoded[index] = ids
-
-        borders = offsets_of(list(map(len, encoded))) // ID_TYPE.itemsize
-        per_word = pa.ListArray.from_arrays(borders, np.frombuffer(b"".join(encoded), ID_TYPE))
-        in_order = per_word.take(words.codes)
+        known = self._memory.setdefault("words", self._encoded(pa.array([], pa.string())))
+        codes = pc.index_in(known["word"], words.vocabulary)
+        known_codes = codes.drop_null().to_numpy()
+        new_codes = np.flatnonzero(np.bincount(known_codes, minlength=len(words.vocabulary)) == 0)
+        new = self._encoded(words.vocabulary.take(new_codes))
+        if known.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self._memory["words"] = pa.concat_tables([known, new])
+
+        lists = pa.concat_arrays(
+            [*known["ids"].filter(codes.is_valid()).chunks, *new["ids"].chunks]
+        )
+        in_order = lists.take(np.argsort(np.append(known_codes, new_codes))[words.codes])
         return in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.offsets]
 
-    def _learn(self, words: list[str]) -> list[bytes]:
-        line = "\n".join(words) + "\n"
-        [encoding] = self._tokenizer.encode_batch_fast([line], add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        ends = (np.flatnonzero(ids == self._separator) * ID_TYPE.itemsize).tolist()
-        data = ids.tobytes()
-        encoded = [data[a + ID_TYPE.itemsize : b] for a, b in zip([-ID_TYPE.itemsize, *ends], ends)]
-        if len(self._known) < REMEMBERED_WORDS:
-            pairs = zip(words, encoded)
-            self._known.update(pair for pair in pairs if len(pair[0]) <= LONGEST_REMEMBERED_WORD)
-        return encoded
+    def _encoded(self, words: pa.StringArray) -> pa.Table:
+        parts = [np.empty(0, ID_TYPE)]
+        for start in range(0, len(words), WORDS_PER_CALL):
+            line = "\n".join(words[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False))
+            [encoding] = self._tokenizer.encode_batch_fast([line + "\n"], add_special_tokens=False)
+            parts.append(np.array(encoding.ids, ID_TYPE))
+        ids = np.concatenate(parts)
+        ends = np.flatnonzero(ids == self._separator)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        lists = pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+        return pa.table({"word": words, "ids": lists})
 
 
 def _require_dropped_white_space(tokenizer: Tokenizer) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chicane.llm.batches import flattened, in_small_batches
 from chicane.llm.corpus import KEY, whole_text, with_findings
+from chicane.llm.expressions import let
 from chicane.operators.frames import lookup_join
 
 CUT_SCHEMA = "text string, n_removed_words bigint, removed array<struct<start: int, end: int>>"
@@ -39,9 +40,9 @@ def cut_passages(docs: DataFrame, passages: DataFrame, min_words: int) -> DataFr
         return pa.array(results, pa.struct(fields))
 
     def shortened(found: Column) -> Column:
-        # Only the texts that have something to lose are sent to Python.
-        result = cut(F.when(found.isNotNull(), whole_text()), found["ranges"])
-        return result.withField("text", F.coalesce(result["text"], F.col("text")))
+        # Only texts with something to lose go to Python, and only once even if a filter follows.
+        result = cut.asNondeterministic()(F.when(found.isNotNull(), whole_text()), found["ranges"])
+        return let(result, lambda own: own.withField("text", F.coalesce(own["text"], "text")))
 
     ranges = passages.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return with_findings(in_small_batches(docs), ranges, shortened)
