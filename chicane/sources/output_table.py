@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,15 +108,19 @@ class OutputTable:
         So the writes to read, and the times that a row is rewritten, grow only with the logarithm
         of the number of writes.
         """
-        while self.exists() and len(writes := self._current_writes()) >= MERGED_WRITES:
-            recent = writes[:MERGED_WRITES]
-            tiers = {details.get("tier", 0) for _, details in recent}
+        while self.exists():
+            writes = self._current_writes()
+            recent = list(takewhile(lambda write: _tier(write) <= _tier(writes[0]), writes))
             key_sets = _key_sets(recent)
-            if len(tiers) > 1 or len(key_sets) > 1 or any("partitions" in d for _, d in recent):
+            is_mixed = len(key_sets) > 1 or any("partitions" in details for _, details in recent)
+            if len(recent) < MERGED_WRITES or is_mixed:
                 return
-            merged = {"tier": tiers.pop() + 1, "batch_id": recent[0][1].get("batch_id")}
-            merged["since"] = recent[-1][1].get("since", recent[-1][0].number)
-            merged["whole"] = len(writes) == MERGED_WRITES
+            merged = {
+                "tier": _tier(recent[0]) + 1,
+                "batch_id": recent[0][1].get("batch_id"),
+                "since": recent[-1][1].get("since", recent[-1][0].number),
+                "whole": len(recent) == len(writes),
+            }
             replaced = None
             if key_sets and not merged["whole"]:
                 merged |= {"keys": key_sets[0], "scoped": True}
@@ -126,9 +131,10 @@ class OutputTable:
 
     def compact(self) -> list[str]:
         """Rewrite the current rows as one version, and list the folders that are no longer read."""
-        _, latest = self._current_writes()[0]
+        writes = self._current_writes()
+        carried = {"tier": max(map(_tier, writes)) + 1, "batch_id": writes[0][1].get("batch_id")}
         earlier = [name for name in self.folder.subfolders() if name.startswith(VERSION_COLUMN)]
-        self._add(self._bucketed(self.read()), whole=True, tier=-1, batch_id=latest.get("batch_id"))
+        self._add(self._bucketed(self.read()), whole=True, **carried)
         return [(self.folder / name).path for name in earlier]
 
     @cached_property
@@ -224,6 +230,11 @@ class OutputTable:
         return (self.folder / "replaced_keys" / str(version.number)).path
 
 
+def _tier(write: Write) -> int:
+    """How often the rows of a write have been merged."""
+    return write[1].get("tier", 0)
+
+
 def _key_sets(writes: list[Write]) -> list[list[str]]:
     return [list(keys) for keys in {tuple(own["keys"]) for _, own in writes if "keys" in own}]
 
