@@ -175,7 +175,7 @@ CLASSIFIERS = {
         },
         size_param="numTrees",
         balanced_weights=True,
-        min_partition_rows=1_250,
+        min_partition_rows=5_000,
     ),
 }
 
