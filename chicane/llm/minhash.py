@@ -53,20 +53,21 @@ class Banding:
 def verified_links(members: DataFrame, threshold: float, block: int, store: Store) -> DataFrame:
     """Links that connect all sets of a bucket whose exact Jaccard similarity reaches the threshold.
 
-    ``members`` has distinct rows of ``bucket``, ``node`` and its distinct ``shingles``. Each is
-    first compared with its bucket's smallest node, which settles a group of near copies in linear
-    time. Only those that fail there are compared with the rest, in tiles of two blocks of about
-    ``block`` sets. A tile returns a spanning forest, never its pairs.
+    ``members`` has distinct rows of ``bucket``, ``node``, its ``n_copies`` and its distinct
+    ``shingles``. Each is first compared with its bucket's most copied node, the likely original,
+    which settles a group of near copies in linear time. Only those that fail there are compared
+    with the rest, in tiles of two blocks of about ``block`` sets. A tile returns a spanning forest,
+    never its pairs.
     """
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("node", "shingles")).alias("pivot"))
+    pivot = F.max(F.struct("n_copies", "node", "shingles")).alias("pivot")
+    pivots = members.groupBy("bucket").agg(pivot)
     n_common = F.size(F.array_intersect("shingles", "pivot.shingles"))
     similarity = n_common / (F.size("shingles") + F.size("pivot.shingles") - n_common)
+    other = F.when(similarity >= threshold, F.col("pivot.node")).alias("other")
     compared = store(
         lookup_join(members, pivots, ["bucket"], "left")
         .where("node != pivot.node")
-        .select(
-            *members.columns, F.when(similarity >= threshold, F.col("pivot.node")).alias("other")
-        )
+        .select("bucket", "node", "shingles", other)
     )
     tiles = _tiles(compared.withColumn("settled", F.col("other").isNotNull()), block)
     in_tiles = map_groups(tiles, ["bucket", "tile"], partial(_check_tiles, threshold), LINK_SCHEMA)

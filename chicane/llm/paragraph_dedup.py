@@ -28,6 +28,7 @@ from chicane.llm.words import Minimisers, RunHashes, Words
 from chicane.operators.frames import lookup_join
 
 PLACE = [*KEY, "start", "end"]
+CANDIDATE = ["node", "buckets", "n_copies"]
 
 
 @dataclass(frozen=True)
@@ -82,20 +83,18 @@ def _bucket_members(
     wanted = store(
         lookup_join(paragraphs.drop("buckets"), candidates, ["node"], "inner")
         .groupBy("node", "buckets")
-        .agg(F.min(F.struct(*PLACE)).alias("first"))
-        .select("first.*", "node", "buckets")
+        .agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n_copies"))
+        .select("first.*", *CANDIDATE)
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("node", "buckets", "start", "end")).alias("paragraphs"))
+        .agg(F.collect_list(F.struct(*CANDIDATE, "start", "end")).alias("paragraphs"))
     )
     shingled = map_batches(
         with_texts(wanted, docs),
         partial(_shingle_sets, matching),
-        "node bigint, buckets array<bigint>, shingles array<bigint>",
+        "node bigint, buckets array<bigint>, n_copies bigint, shingles array<bigint>",
     )
-    sets = store(
-        shingled.dropDuplicates(["node"]).withColumn("shingles", F.array_distinct("shingles"))
-    )
-    return sets.select(F.explode("buckets").alias("bucket"), "node", "shingles")
+    sets = shingled.withColumn("shingles", F.array_distinct("shingles")).dropDuplicates(["node"])
+    return store(sets).withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
 def _later_occurrences(units: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
@@ -151,6 +150,5 @@ def _shingle_sets(matching: ParagraphMatching, batch: pa.RecordBatch) -> pa.Reco
     starts, ends = (paragraphs.field(name).to_numpy() + text_starts for name in ("start", "end"))
     shingles, offsets = _shingles(RunHashes(words.hashes()), starts, ends, matching.shingle_words)
     sets = pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
-    return pa.record_batch(
-        {"node": paragraphs.field("node"), "buckets": paragraphs.field("buckets"), "shingles": sets}
-    )
+    described = {name: paragraphs.field(name) for name in CANDIDATE}
+    return pa.record_batch(described | {"shingles": sets})
