@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chicane.llm.batches import as_binaries, expand, map_tasks
-from chicane.llm.corpus import whole_text
+from chicane.llm.corpus import unused_name, whole_text, with_fields
 from chicane.llm.words import Words
 from chicane.runtime import shuffle_partitions
 
@@ -73,31 +73,30 @@ def pack_pieces(pieces: DataFrame, n_shards: int, capacity: int = SEQUENCE_TOKEN
     """Add to every piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     A hash deals the pieces to shards, so that each has the corpus' mix of lengths. Spark sorts a
-    shard longest first, ties by ``doc_id`` and ``piece``, and streams it through the packer.
+    shard longest first, ties by ``doc_id`` and ``piece``, and the packer sees only the lengths.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards))
-    n_partitions = min(n_shards, shuffle_partitions(pieces.sparkSession))
-    # A sequence is numbered by its shard in the upper 32 bits and within the shard in the lower.
-    longest_first = (
-        pieces.withColumns({"sequence_id": shard, "offset": F.lit(0).cast("bigint")})
-        .repartitionById(n_partitions, F.col("sequence_id").cast("int"))
-        .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
-    )
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current, packer = None, None
-        for batch in batches:
-            places = np.empty((2, len(batch)), np.int64)
-            shards, lengths = batch["sequence_id"].to_pylist(), batch["length"].to_pylist()
-            for row, (number, length) in enumerate(zip(shards, lengths)):
+        for shards, lengths in batches:
+            places = np.empty((2, len(shards)), np.int64)
+            for row, (number, length) in enumerate(zip(shards.to_pylist(), lengths.to_pylist())):
                 if number != current:
                     current, packer = number, BestFitPacker(capacity)
                 sequence, offset = packer.place(length)
                 places[:, row] = number << 32 | sequence, offset
-            yield pa.record_batch([*batch.columns[:-2], *map(pa.array, places)], batch.schema)
+            yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
 
-    return map_tasks(longest_first, place, longest_first.schema)
+    shard = unused_name(pieces, "shard")
+    dealt = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards)).cast("int")
+    longest_first = (
+        pieces.withColumn(shard, dealt)
+        .repartitionById(min(n_shards, shuffle_partitions(pieces.sparkSession)), shard)
+        .sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece")
+    )
+    # A place depends on the rows before it, so Spark must neither drop the sort nor filter first.
+    return with_fields(longest_first, place.asNondeterministic()(shard, "length")).drop(shard)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
