@@ -5,7 +5,7 @@ sentencepiece, which merges the best-scored pair first, merges exactly as the ra
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -67,14 +67,8 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            split, ids_of = regex.compile(pattern).findall, _PreTokenIds(model).__getitem__
-            for texts in batches:
-                packed = [b"".join(map(ids_of, split(text))) for text in texts.to_pylist()]
-                ids = np.frombuffer(b"".join(packed), np.int32)
-                offsets = offsets_of([len(row) // ids.itemsize for row in packed])
-                yield pa.ListArray.from_arrays(offsets, ids)
-
-        model, pattern = self.model, self.pattern
+            return map(self.encoder(), batches)
+
         return in_small_batches(docs).withColumn("token_ids", encoded(whole_text()))
 
     def decode(self, rows: DataFrame) -> DataFrame:
@@ -86,16 +80,34 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-            pieces = processor.id_to_piece(list(range(processor.unk_id())))
-            tokens = pa.array([piece.translate(LETTER_BYTES).encode("latin-1") for piece in pieces])
-            for lists in batches:
-                ids, offsets = flattened(lists)
-                yield pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(ids)), b"")
-
-        model = self.model
+            return map(self.decoder(), batches)
+
         return in_small_batches(rows).withColumn("decoded", decoded("token_ids"))
 
+    def encoder(self) -> Callable[[pa.StringArray], pa.ListArray]:
+        """``encode`` for the batches of one task."""
+        split, ids_of = regex.compile(self.pattern).findall, _PreTokenIds(self.model).__getitem__
+
+        def encode(texts: pa.StringArray) -> pa.ListArray:
+            packed = [b"".join(map(ids_of, split(text))) for text in texts.to_pylist()]
+            ids = np.frombuffer(b"".join(packed), np.int32)
+            offsets = offsets_of([len(row) // ids.itemsize for row in packed])
+            return pa.ListArray.from_arrays(offsets, ids)
+
+        return encode
+
+    def decoder(self) -> Callable[[pa.ListArray], pa.BinaryArray]:
+        """``decode`` for the batches of one task."""
+        processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
+        pieces = processor.id_to_piece(list(range(processor.unk_id())))
+        tokens = pa.array([piece.translate(LETTER_BYTES).encode("latin-1") for piece in pieces])
+
+        def decode(lists: pa.ListArray) -> pa.BinaryArray:
+            ids, offsets = flattened(lists)
+            return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(ids)), b"")
+
+        return decode
+
 
 class _PreTokenIds(dict):
     """The packed ids of any pre-token. A bounded number of short ones is remembered."""

@@ -1,11 +1,17 @@
 """Each corpus operator, with its usual settings, over a whole table of a data folder."""
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chicane.llm.batches import map_tasks
 from chicane.llm.byte_bpe import ByteBpe
 from chicane.llm.chat import format_conversations
-from chicane.llm.corpus import CONVERSATIONS, DOCUMENTS, tokenizer_file
+from chicane.llm.corpus import CONVERSATIONS, DOCUMENTS, tokenizer_file, whole_text
 from chicane.llm.fingerprints import likeness, with_fingerprints
 from chicane.llm.language_id import identify_languages, train_language_model
 from chicane.llm.packing import pack_pieces, shards_for, tokenize_into_pieces
@@ -79,13 +85,24 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of their decoding."""
     bpe = ByteBpe.from_rank_file(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(bpe.encode(_texts(spark, data_dir))).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(decimal_ids, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+
+    # Both directions run in one worker, so that the ids need not travel to the JVM and back.
+    def round_trips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, decode = bpe.encoder(), bpe.decoder()
+        for batch in batches:
+            ids = encode(batch["text"])
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": ids.value_lengths().cast(pa.int64()),
+                    "ids_sha256": _digests(pc.binary_join(ids.cast(pa.list_(pa.string())), " ")),
+                    "decoded_sha256": _digests(decode(ids)),
+                }
+            )
+
+    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    texts = _texts(spark, data_dir).withColumn("text", whole_text())
+    return map_tasks(texts, round_trips, schema)
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +136,8 @@ def revision_likeness(revisions: DataFrame) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return DOCUMENTS.select().read(spark, data_dir)
+
+
+def _digests(values: pa.Array) -> pa.StringArray:
+    contents = values.cast(pa.binary()).to_pylist()
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
