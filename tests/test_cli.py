@@ -45,12 +45,23 @@ def test_from_a_folder_of_csv_files_to_picks(spark, chicane, tmp_path):
     assert "Lone Starter" in picks
     assert "Pole Sitter" in picks
     assert len(chicane("compact", run / "events" / "picks").split()) == 2
+    assert "Third" in chicane("predict-files", exports, run, tmp_path / "out", "--csv-series", 5)
+    assert "false" in chicane("backtest", run, tmp_path / "backtest")
+
+
+def test_landing_by_a_csv_manifest(chicane, tmp_path):
+    (tmp_path / "laps.txt").write_text("Driver\nA")
+    header = "manifest_id,series_id,season,round_no,session_code,table_kind,file_path"
+    (tmp_path / "list.csv").write_text(f"{header}\n1,1,2025,1,R,laps,{tmp_path}/laps.txt")
+    assert "landed" in chicane("land-listed", tmp_path / "list.csv", tmp_path, tmp_path / "out")
 
 
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
         ("select-columns", "missing_columns"),
+        ("process-files", "filled_sum"),
+        ("form", "teammate_gap_s"),
         ("stitch-manifests", "declared_rows"),
         ("audit-seasons", "from_calendar"),
         ("clean-laps", "lap_time_s"),
