@@ -24,6 +24,7 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 # Up to this many oversized groups are picked by a filter, which reaches the scan, and not a join.
 MAX_FILTERED_GROUPS = 16
 MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_VERSIONS = 1_000_000
 
 type Step = Callable[[DataFrame], DataFrame]
 
@@ -60,15 +61,14 @@ def group_rows(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None =
     keys = list(keys)
     counts = rows.select(*keys, F.lit(1).alias("count")) if counts is None else counts
     sizes = aggregate(counts, keys, {"count": "sum(count)"})
-    too_large = sizes.where(F.col("count") > max_group_rows(rows.sparkSession))
-    too_large = checkpoint(too_large.select(keys))
+    too_large = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).select(keys)
     listed = too_large.take(MAX_FILTERED_GROUPS + 1)
     if not listed:
         return Grouped.of_small_groups(rows, keys)
     if len(listed) <= MAX_FILTERED_GROUPS:
         is_oversized = reduce(or_, map(_has_key, listed))
         return Grouped(keys, [rows.where(~is_oversized)], rows.where(is_oversized))
-    too_large = _broadcast_if_few(too_large)
+    too_large = _broadcast_if_few(checkpoint(too_large))
     whole = lookup_join(rows, too_large, keys, "left_anti")
     return Grouped(keys, [whole], lookup_join(rows, too_large, keys, "left_semi"))
 
@@ -88,6 +88,28 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) ->
     return top_rows(rows, keys, newest_first, 1, "_position").drop("_position")
 
 
+def latest_wide_rows(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """``latest_rows`` for rows that are costly to shuffle, such as whole files.
+
+    A job that reads only these columns finds the groups with several versions, and the rows stay
+    where they are. They are shuffled only if such groups are too many, or a version is repeated.
+    """
+    version = f"struct({', '.join(recency)})"
+    copies = aggregate(rows, [*keys, *recency], {"n": "count(*)"})
+    figures = {"_newest": f"max({version})", "n_rows": "sum(n)", "repeats": "max(n) > 1"}
+    revised = checkpoint(aggregate(copies, keys, figures).where("n_rows > 1"))
+    n_revised, repeats = revised.selectExpr("count(*)", "bool_or(repeats)").first()
+    if repeats or n_revised > MAX_BROADCAST_VERSIONS:
+        return latest_rows(rows, keys, recency)
+    compared = lookup_join(rows, F.broadcast(revised.select(*keys, "_newest")), keys, "left")
+    return compared.where(f"_newest IS NULL OR {version} = _newest").drop("_newest")
+
+
+def with_group_rows(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the rows of oversized groups to at most one row per group, which is computed once."""
+    return lookup_join(rows, _broadcast_if_few(checkpoint(per_group)), keys, "left")
+
+
 @dataclass(frozen=True)
 class Grouped:
     """Rows in groups, with the oversized groups kept apart from those that fit in a task.
@@ -146,8 +168,7 @@ class Grouped:
         """Give every row aggregates and exact quantiles of its group."""
 
         def joined(rows: DataFrame) -> DataFrame:
-            per_group = checkpoint(_summarise_oversized(rows, self.keys, figures))
-            return lookup_join(rows, _broadcast_if_few(per_group), self.keys, "left")
+            return with_group_rows(rows, _summarise_oversized(rows, self.keys, figures), self.keys)
 
         group = self._window()
         windowed = {name: _window_function(figure).over(group) for name, figure in figures.items()}

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chicane.operators.grouping import latest_rows
+from chicane.operators.grouping import latest_wide_rows
 
 # Field texts that stand for a missing value.
 MISSING_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "nan", "None"]
@@ -92,7 +92,7 @@ def decoded_text(content: str) -> Column:
 def current_files(files: DataFrame, path_pattern: str) -> DataFrame:
     """The newest version of each file whose path matches, in whatever order versions arrived."""
     matching = files.where(F.col("file_path").rlike(path_pattern))
-    return latest_rows(matching, ["series_id", "file_path"], ["modified_at", "file_id"])
+    return latest_wide_rows(matching, ["series_id", "file_path"], ["modified_at", "file_id"])
 
 
 def split_files(files: DataFrame) -> DataFrame:

@@ -135,3 +135,16 @@ def test_top_and_latest_rows(rows):
     assert Counter(values(first, "key")) == {key: min(n, 2) for key, n in Counter(KEYS).items()}
     latest = grouping.latest_rows(rows, ["key"], ["id"])
     assert dict(values(latest, "key", "id")) == {key: row_id for row_id, key, _ in ROWS}
+
+
+@pytest.mark.parametrize(("n_copies", "max_broadcast"), [(1, 100), (1, 0), (2, 100)])
+def test_the_latest_wide_rows_are_the_same_on_every_path(
+    spark, monkeypatch, n_copies, max_broadcast
+):
+    monkeypatch.setattr(grouping, "MAX_BROADCAST_VERSIONS", max_broadcast)
+    newest = [("a", 2, 1), ("b", 1, 4), ("c", None, 5), ("d", None, 7), (None, 1, 8)]
+    older = [("a", 1, 2), ("b", 1, 3), ("d", None, 6), (None, None, 9)]
+    rows = frame(spark, "path string, day int, id int", older + newest * n_copies)
+    latest = grouping.latest_wide_rows(rows, ["path"], ["day", "id"])
+    assert latest.columns == rows.columns
+    assert values(latest, "id") == [1, 4, 5, 7, 8]
