@@ -1,14 +1,16 @@
 """Filling missing values with the median of the same driver, or else of the whole session."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.keys import SESSION
 from chicane.operators.frames import aggregate, require_columns
-from chicane.operators.grouping import Grouped, group_rows, quantile
+from chicane.operators.grouping import Grouped, group_rows, quantile, with_group_rows
 from chicane.operators.identity import laps_by_session
+from chicane.operators.slicing import OrderStatistic
 from chicane.sources.tables import LAP_DURATIONS, LAP_MEASURES, RESULT_DURATIONS, RESULT_MEASURES
 
 FILLABLE_RESULT_COLUMNS = [f"{name}_us" for name in RESULT_DURATIONS] + RESULT_MEASURES
@@ -22,19 +24,17 @@ def fill_with_medians(sessions: Grouped, columns: Sequence[str]) -> DataFrame:
     """Fill the nulls of those ``columns`` that exist.
 
     Both medians are exact and use only original values. A session's unnamed rows form one group.
+    A session's median is computed only for the columns in which one of its drivers has no value.
     """
     columns = [name for name in columns if name in sessions.columns]
-    session_medians = {f"_field_{name}": quantile(name, 0.5) for name in columns}
-    own_medians = {f"_own_{name}": quantile(name, 0.5) for name in columns}
-    with_medians = (
-        sessions.narrow(sessions.columns)
-        .with_figures(session_medians)
-        .subdivide("abbreviation")
-        .with_figures(own_medians)
-        .rows()
+    if not columns:
+        return sessions.rows()
+    with_medians = sessions.narrow(sessions.columns).transform(
+        partial(_medians_within_tasks, sessions.keys, columns),
+        partial(_medians_across_tasks, sessions.keys, columns),
     )
     filled = {name: F.expr(f"coalesce({name}, _own_{name}, _field_{name})") for name in columns}
-    return with_medians.withColumns(filled).drop(*session_medians, *own_medians)
+    return with_medians.rows().withColumns(filled).select(sessions.columns)
 
 
 def impute_results(results: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
@@ -86,6 +86,44 @@ def fill_report(named: DataFrame, table_kind: str, exclude: Sequence[str] = ())
     )
 
 
+def _medians_within_tasks(keys: list[str], columns: list[str], rows: DataFrame) -> DataFrame:
+    """For sessions that fit in a task. All windows share one shuffle and one sort."""
+    return (
+        Grouped.of_small_groups(rows.repartition(*keys), [*keys, "abbreviation"])
+        .with_figures(_own_medians(columns))
+        .regroup(keys)
+        .with_figures({f"_lacked_{name}": f"bool_or(_own_{name} IS NULL)" for name in columns})
+        .transform(partial(_with_needed_values, columns))
+        .with_figures(_field_medians(columns))
+        .rows()
+    )
+
+
+def _medians_across_tasks(keys: list[str], columns: list[str], rows: DataFrame) -> DataFrame:
+    """For oversized sessions. Counts tell which of their columns need sorting as a whole."""
+    driver = [*keys, "abbreviation"]
+    lacked = {f"_lacked_{name}": f"count({name}) = 0" for name in columns}
+    by_any_driver = {flag: f"bool_or({flag})" for flag in lacked}
+    flags = aggregate(aggregate(rows, driver, lacked), keys, by_any_driver)
+    needed = _with_needed_values(columns, with_group_rows(rows, flags, keys))
+    of_field = Grouped(keys, [], needed).summarise(_field_medians(columns))
+    with_own = group_rows(rows, driver).with_figures(_own_medians(columns)).rows()
+    return with_group_rows(with_own, of_field, keys)
+
+
+def _own_medians(columns: list[str]) -> dict[str, OrderStatistic]:
+    return {f"_own_{name}": quantile(name, 0.5) for name in columns}
+
+
+def _field_medians(columns: list[str]) -> dict[str, OrderStatistic]:
+    return {f"_field_{name}": quantile(f"_needed_{name}", 0.5) for name in columns}
+
+
+def _with_needed_values(columns: list[str], rows: DataFrame) -> DataFrame:
+    needed = (f"if(_lacked_{name}, {name}, NULL) AS _needed_{name}" for name in columns)
+    return rows.selectExpr("*", *needed)
+
+
 def _without(columns: Sequence[str], exclude: Sequence[str]) -> list[str]:
     """``exclude`` names columns as the input tables do, so durations have no suffix there."""
     return [name for name in columns if name.removesuffix("_us") not in exclude]
