@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +11,8 @@ from chicane.keys import EVENT, EVENT_DRIVER, QUALIFYING, RACE, in_session
 from chicane.operators import lap_features
 from chicane.operators.catalog import listed_events, listing_flag
 from chicane.operators.frames import lookup_join
-from chicane.operators.identity import laps_by_driver
+from chicane.operators.grouping import Grouped
+from chicane.operators.identity import laps_by_session_and_driver, of_session
 from chicane.operators.imputation import impute_laps, impute_results
 from chicane.operators.results import (
     RESULT_COLUMNS,
@@ -34,6 +36,27 @@ _UNUSED_LAP_COLUMNS = [
 ]
 
 
+class BlockInputs:
+    """The tables of some timing data, and the identified laps that all blocks share."""
+
+    def __init__(self, timing: TimingData) -> None:
+        self._timing = timing
+        self._counting = Lock()
+
+    def __getattr__(self, table: str) -> DataFrame:
+        return getattr(self._timing, table)
+
+    def laps_by_driver(self, session_code: str) -> Grouped:
+        """Qualifying or race laps by event and driver. Both kinds are counted in one pass."""
+        with self._counting:
+            both_kinds = self._driver_laps
+        return of_session(both_kinds, session_code)
+
+    @cached_property
+    def _driver_laps(self) -> Grouped:
+        return laps_by_session_and_driver(self.laps, self.results, [QUALIFYING, RACE])
+
+
 @dataclass(frozen=True)
 class FeatureBlock:
     """Feature columns that ``build`` derives from one table of one session, one row per key.
@@ -45,22 +68,22 @@ class FeatureBlock:
     table_kind: str
     keys: list[str]
     columns: list[str]
-    build: Callable[[TimingData], DataFrame]
+    build: Callable[[BlockInputs], DataFrame]
 
 
-def _race_laps(timing: TimingData) -> DataFrame:
-    return lap_features.race_features(laps_by_driver(timing.laps, timing.results, RACE))
+def _race_laps(inputs: BlockInputs) -> DataFrame:
+    return lap_features.race_features(inputs.laps_by_driver(RACE))
 
 
-def _qualifying_laps(timing: TimingData) -> DataFrame:
-    return lap_features.qualifying_features(laps_by_driver(timing.laps, timing.results, QUALIFYING))
+def _qualifying_laps(inputs: BlockInputs) -> DataFrame:
+    return lap_features.qualifying_features(inputs.laps_by_driver(QUALIFYING))
 
 
 def _weather_block(session_code: str) -> FeatureBlock:
     columns = [f"wx_{session_code.lower()}_{name}" for name in WEATHER_FEATURES]
 
-    def build(timing: TimingData) -> DataFrame:
-        summary = weather_summary(timing.weather.where(in_session(session_code)))
+    def build(inputs: BlockInputs) -> DataFrame:
+        summary = weather_summary(inputs.weather.where(in_session(session_code)))
         return summary.drop("session_code").toDF(*EVENT, *columns)
 
     return FeatureBlock(session_code, "weather", EVENT, columns, build)
@@ -100,8 +123,8 @@ def build_features(timing: TimingData, blocks: Sequence[FeatureBlock] = ALL_BLOC
     lines = race_lines(timing.results)
     tables = {(block.session_code, block.table_kind) for block in blocks}
     per_event = listed_events(timing.manifest, sorted(tables)).join(leader_times(lines), EVENT)
-    per_driver = []
-    built = concurrently(lines.sparkSession, (partial(block.build, timing) for block in blocks))
+    per_driver, inputs = [], BlockInputs(timing)
+    built = concurrently(lines.sparkSession, (partial(block.build, inputs) for block in blocks))
     for block, figures in zip(blocks, built):
         if block.keys == EVENT:
             per_event = per_event.join(figures, EVENT, "left")

@@ -1,5 +1,7 @@
 """Telling whose lap is whose. A car number means something only within its event."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chicane.keys import EVENT, EVENT_CAR, EVENT_DRIVER, QUALIFYING, RACE, SESSION, in_session
@@ -7,6 +9,7 @@ from chicane.operators.frames import aggregate, lookup_join, with_absent_as_null
 from chicane.operators.grouping import Grouped, group_rows
 
 SESSION_CAR = [*SESSION, "driver_number"]
+SESSION_DRIVER = [*SESSION, "abbreviation"]
 LAP_IDENTITY_TYPES = {"driver": "string", "driver_number": "bigint"}
 
 
@@ -47,16 +50,28 @@ def identify_laps(laps: DataFrame, results: DataFrame) -> DataFrame:
 
 def laps_by_driver(laps: DataFrame, results: DataFrame, session_code: str) -> Grouped:
     """The identified laps of the qualifying or race sessions, grouped by event and driver."""
+    return of_session(laps_by_session_and_driver(laps, results, [session_code]), session_code)
+
+
+def laps_by_session_and_driver(
+    laps: DataFrame, results: DataFrame, session_codes: Sequence[str]
+) -> Grouped:
+    """The identified laps of qualifying sessions, races or both, all counted in one pass."""
 
     def named(rows: DataFrame) -> DataFrame:
         return identify_laps(rows, results).where("abbreviation IS NOT NULL")
 
-    laps = laps.where(in_session(session_code))
+    laps = laps.where(in_session(*session_codes))
     # A driver has no more laps than the session, so only oversized sessions need a closer count.
-    crowded = group_rows(laps, EVENT).oversized
+    crowded = group_rows(laps, SESSION).oversized
     if crowded is None:
-        return Grouped.of_small_groups(named(laps), EVENT_DRIVER)
-    return group_rows(named(laps), EVENT_DRIVER, counts=named(_lap_counts(crowded)))
+        return Grouped.of_small_groups(named(laps), SESSION_DRIVER)
+    return group_rows(named(laps), SESSION_DRIVER, counts=named(_lap_counts(crowded)))
+
+
+def of_session(driver_laps: Grouped, session_code: str) -> Grouped:
+    """One kind of session out of ``laps_by_session_and_driver``, grouped by event and driver."""
+    return driver_laps.where(in_session(session_code)).regroup(EVENT_DRIVER)
 
 
 def named_by_car(laps: DataFrame, results: DataFrame) -> DataFrame:

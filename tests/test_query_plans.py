@@ -1,10 +1,14 @@
 """The shape of physical plans, where a change would cost dearly at scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from chicane.operators import identity
+from chicane.operators.features import build_features
 from chicane.queries import ensembles, features, files, laps, preparation
+from chicane.sources.timing import TimingFolder
 from tests.support import data_dir
 
 
@@ -32,6 +36,27 @@ def test_the_training_frame_does_not_build_race_features_only_to_drop_them(plan_
     assert "Window" not in plan_of(preparation.training_frame)
 
 
+def test_the_feature_table_counts_laps_once_and_scans_disjoint_parts_of_them(plan_of):
+    with patch.object(identity, "group_rows", wraps=identity.group_rows) as counting:
+        plan = plan_of(lambda spark, folder: build_features(TimingFolder(spark, folder)))
+    filters = re.findall(r"/laps\.parquet\]\n(PushedFilters:.*)", plan)
+    parts = [
+        (re.search(r"EqualTo\(session_code,(\w)\)", pushed)[1], "IsNull(driver)," in pushed)
+        for pushed in filters
+    ]
+    assert counting.call_count == 1
+    assert sorted(parts) == [("Q", False), ("Q", True), ("R", False), ("R", True)]
+
+
+def test_driver_and_session_medians_share_one_sort(plan_of):
+    assert len(re.findall(r"\(\d+\) Sort\n", plan_of(features.impute_laps))) == 1
+
+
+def test_the_newest_files_are_found_without_shuffling_their_text(plan_of):
+    shuffled = re.findall(r"\(\d+\) Exchange\n(Input.*)", plan_of(files.read_lap_files))
+    assert shuffled and not any("file_text" in columns for columns in shuffled)
+
+
 def test_top_picks_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(ensembles.model_top_k))
 
