@@ -14,8 +14,9 @@ from chicane.llm.components import LINK_SCHEMA, Forest
 from chicane.llm.passages import sharing
 from chicane.llm.scratch import Store
 from chicane.llm.words import GOLDEN_GAMMA, mix
-from chicane.operators.frames import lookup_join
+from chicane.operators.frames import lookup_join, union_by_name
 
+MEMBER = ["bucket", "node"]
 SHINGLES_PER_STEP = 4096
 
 
@@ -57,7 +58,7 @@ def verified_links(members: DataFrame, threshold: float, block: int, store: Stor
     ``shingles``. Each is first compared with its bucket's most copied node, the likely original,
     which settles a group of near copies in linear time. Only those that fail there are compared
     with the rest, in tiles of two blocks of about ``block`` sets. A tile returns a spanning forest,
-    never its pairs.
+    never its pairs. Where more than a block fail, two of each kind of ``_twins`` stand for all.
     """
     pivot = F.max(F.struct("n_copies", "node", "shingles")).alias("pivot")
     pivots = members.groupBy("bucket").agg(pivot)
@@ -69,9 +70,15 @@ def verified_links(members: DataFrame, threshold: float, block: int, store: Stor
         .where("node != pivot.node")
         .select("bucket", "node", "shingles", other)
     )
-    tiles = _tiles(compared.withColumn("settled", F.col("other").isNotNull()), block)
-    in_tiles = map_groups(tiles, ["bucket", "tile"], partial(_check_tiles, threshold), LINK_SCHEMA)
-    return compared.where("other IS NOT NULL").select("node", "other").unionByName(in_tiles)
+    judged = compared.withColumn("settled", F.col("other").isNotNull())
+    twins = store(_twins(judged, block, store))
+    tiles = _tiles(judged.join(twins, MEMBER, "left_anti"), block)
+    check, schema = partial(_check_tiles, threshold), f"{LINK_SCHEMA}, bucket bigint"
+    in_tiles = store(map_groups(tiles, ["bucket", "tile"], check, schema))
+    linked = in_tiles.selectExpr("bucket", "explode(array(node, other)) AS other").distinct()
+    inherited = lookup_join(twins, linked, ["bucket", "other"], "left_semi")
+    found = [judged.where("settled"), in_tiles, inherited]
+    return union_by_name(links.select("node", "other") for links in found)
 
 
 def colliding(nodes: DataFrame) -> DataFrame:
@@ -80,6 +87,37 @@ def colliding(nodes: DataFrame) -> DataFrame:
     return shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
 
 
+def _twins(members: DataFrame, block: int, store: Store) -> DataFrame:
+    """The members of crowded buckets that need no comparison, each with an ``other`` in its place.
+
+    Twins have the same size, and differ only in shingles that no other member holds, as the
+    fillings of one template do. So all are equally similar to any third set, and to each other.
+    Comparing two of them thus shows whether the rest are linked.
+    """
+    n_open = members.where("NOT settled").groupBy("bucket").count()
+    buckets = store(n_open.where(F.col("count") > block))
+    crowded = lookup_join(members, buckets, ["bucket"], "left_semi")
+    unshared = (
+        crowded.select(*MEMBER, F.explode("shingles").alias("shingle"))
+        .groupBy("bucket", "shingle")
+        .agg(F.count("*").alias("n_holders"), F.min("node").alias("node"))
+        .where("n_holders = 1")
+        .groupBy(*MEMBER)
+        .agg(F.bit_xor("shingle").alias("unshared"))
+    )
+    whole = "aggregate(shingles, 0L, (a, b) -> a ^ b) AS whole"
+    kinds = store(
+        crowded.selectExpr(*MEMBER, "settled", "size(shingles) AS size", whole)
+        .join(unshared, MEMBER, "left")
+        .selectExpr(*MEMBER, "xxhash64(settled, size, whole ^ zeroifnull(unshared)) AS kind")
+    )
+    ends = kinds.groupBy("bucket", "kind").agg(
+        F.min("node").alias("other"), F.max("node").alias("last")
+    )
+    placed = lookup_join(kinds, ends, ["bucket", "kind"], "inner")
+    return placed.where("node NOT IN (other, last)").select(*MEMBER, "other")
+
+
 def _tiles(members: DataFrame, block: int) -> DataFrame:
     """Copies of the members, such that each unsettled one shares a tile with every other.
 
@@ -111,7 +149,9 @@ def _check_tiles(threshold: float, batch: pa.RecordBatch, tiles: np.ndarray) ->
         common = _overlaps(shingles[offsets[first] : offsets[end]], own_sizes)
         left, right = np.nonzero(common / (own_sizes + own_sizes[:, None] - common) >= threshold)
         forest.link(first + left[left < right], first + right[left < right])
-    return forest.spanning_links(batch["node"].to_numpy())
+    rows = forest.spanning_links(np.arange(len(batch)))
+    ends = {end: batch["node"].take(rows[end]) for end in ("node", "other")}
+    return pa.record_batch(ends | {"bucket": batch["bucket"].take(rows["node"])})
 
 
 def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:

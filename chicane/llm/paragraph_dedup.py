@@ -98,14 +98,14 @@ def _bucket_members(
 
 
 def _later_occurrences(units: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
-    """All occurrences of the nodes of a component but its first."""
+    """All occurrences of the nodes of a component but its first, and each only once."""
     linked = roots.selectExpr("explode(array(node, root)) AS node", "root")
     repeated = units.groupBy("node").count().where("count > 1").selectExpr("node", "node AS root")
     classes = store(linked.unionByName(repeated).groupBy("node").agg(F.min("root").alias("root")))
     classed = store(lookup_join(units, classes, ["node"], "inner"))
     firsts = classed.groupBy("root").agg(F.min(F.struct(*PLACE)).alias("first"))
     ranked = lookup_join(classed, firsts, ["root"], "left")
-    return ranked.where(F.struct(*PLACE) != F.col("first")).select(*PLACE)
+    return ranked.where(F.struct(*PLACE) != F.col("first")).select(*PLACE).distinct()
 
 
 def _shingles(

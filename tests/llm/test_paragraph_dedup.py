@@ -1,13 +1,16 @@
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
-from chicane.llm.minhash import Banding
+from chicane.llm import minhash
+from chicane.llm.minhash import Banding, verified_links
 from chicane.llm.paragraph_dedup import ParagraphMatching, remove_repeated_paragraphs
+from chicane.llm.scratch import lasting_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
 from tests.llm.test_components import brute_force_roots
-from tests.support import values
+from tests.support import frame, values
 
 
 def jaccard(a, b):
@@ -47,6 +50,28 @@ def test_keeps_the_first_of_each_brute_force_component(spark, block):
     assert 12 <= len(kept) < 60
 
 
+def test_the_fillings_of_a_template_are_linked_exactly_without_comparing_them_all(spark):
+    rng = random.Random(6)
+
+    def fresh(n):
+        return [rng.getrandbits(63) for _ in range(n)]
+
+    pivot, apart, alike, bridged = fresh(40), fresh(30), fresh(38), fresh(35)
+    templates = [pivot[:38], apart, alike, bridged]
+    sets = [pivot, bridged, *(t + fresh(40 - len(t)) for t in templates for _ in range(100))]
+    rows = [(0, node, 1 + (node == 0), shingles) for node, shingles in enumerate(sets)]
+    schema = "bucket bigint, node bigint, n_copies bigint, shingles array<bigint>"
+
+    with patch.object(minhash, "map_groups", wraps=minhash.map_groups) as tiling:
+        links = verified_links(frame(spark, schema, rows), 0.8, 16, lasting_table)
+
+    pairs = combinations(enumerate(map(set, sets)), 2)
+    expected = [(i, j) for (i, a), (j, b) in pairs if len(a & b) / len(a | b) >= 0.8]
+    assert brute_force_roots(values(links, "node", "other")) == brute_force_roots(expected)
+    compared = tiling.call_args.args[0].select("node").distinct()
+    assert compared.count() == 2 * len(templates) + 1
+
+
 def test_finds_pasted_passages_and_spares_short_common_lines(spark):
     rng = random.Random(4)
     passage, footer = prose(rng, 50), prose(rng, 12)
