@@ -104,6 +104,7 @@ def _mentions(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     """A row per occurrence of an instance and pattern before it."""
     value = F.col("value")
     by_rule = F.coalesce(reduce(or_, (kind.describes(value) for kind in KINDS)), F.lit(False))
+    is_seed = F.col("by_rule") | value.rlike(KEY_LIKE) | value.isin(*settings.seeds)
     patterns = let(_tokens(F.col("gap")), lambda t: _patterns_ending_at(t, F.size(t) - 1))
     return (
         docs.where(may_hold_identifier(whole_text()))
@@ -115,9 +116,7 @@ def _mentions(docs: DataFrame, settings: Bootstrap) -> DataFrame:
             "start",
             "end",
             "by_rule",
-            (
-                F.col("by_rule") | value.rlike(KEY_LIKE) | value.isin(*settings.seeds)
-            ).alias("is_seed"),
+            is_seed.alias("is_seed"),
             F.xxhash64(value).alias("instance"),
             F.explode(F.array_compact(patterns)).alias("pattern"),
         )

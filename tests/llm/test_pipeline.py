@@ -32,11 +32,10 @@ def test_the_decisions_of_every_stage_reach_the_packed_tokens(spark, tmp_path):
 
     tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER)))
     expected = {1: clean, 4: rows[3][1], 5: after, 6: f"{foreign} <EMAIL>"}
-    assert {i: np.frombuffer(row["token_ids"], "<u4").tolist() for i, row in packed.items()} == {
-        i: [
-            *tokenizer.encode(text, add_special_tokens=False).ids, 1
-        ] for i, text in expected.items()
-    }
+    assert packed.keys() == expected.keys()
+    for i, text in expected.items():
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(packed[i]["token_ids"], "<u4").tolist() == [*ids, 1]
 
 
 @pytest.mark.parametrize(
