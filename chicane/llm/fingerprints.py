@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chicane.llm.batches import as_binaries, changes, in_small_batches
+from chicane.llm.batches import as_binaries, changes, expand, flattened, in_small_batches
 from chicane.llm.corpus import whole_text
 
 LANES = 256
@@ -52,6 +52,16 @@ def likeness(fingerprint: Column, other: Column) -> Column:
     return F.arrow_udf(_likeness, "double")(fingerprint, other)
 
 
+def compared(text: Column, *others: Column) -> Column:
+    """Hash and compare texts in one pass, where the two steps would each take a Python worker.
+
+    Gives ``fingerprints``, of ``text`` and then the others, and the ``likeness`` of each of the
+    others to ``text``. A null text is empty.
+    """
+    schema = "fingerprints array<binary>, likeness array<double>"
+    return F.arrow_udf(_compared, schema)(F.array(text, *others))
+
+
 def _paragraph_vectors(paragraphs: tuple[bytes, ...]) -> np.ndarray:
     digests = [hashlib.shake_128(paragraph).digest(FINGERPRINT_BYTES) for paragraph in paragraphs]
     noise = np.frombuffer(b"".join(digests), LANE_TYPE).reshape(-1, LANES)
@@ -93,8 +103,23 @@ def _updated(fingerprints: pa.Array, inserted: pa.Array, deleted: pa.Array) -> p
     return _packed(_unpacked(fingerprints) + _sums(inserted) - _sums(deleted))
 
 
+def _compared(lists: pa.Array) -> pa.Array:
+    texts, offsets = flattened(lists)
+    sums = _sums(texts)
+    row, other = expand(offsets[:-1] + 1, offsets[1:])
+    near = _likeness_of_lanes(sums[offsets[row]], sums[other])
+    fields = [
+        pa.ListArray.from_arrays(offsets, _packed(sums)),
+        pa.ListArray.from_arrays(offsets - np.arange(len(offsets)), near),
+    ]
+    return pa.StructArray.from_arrays(fields, ["fingerprints", "likeness"])
+
+
 def _likeness(fingerprints: pa.Array, others: pa.Array) -> pa.Array:
-    lanes = _unpacked(fingerprints), _unpacked(others)
+    return _likeness_of_lanes(_unpacked(fingerprints), _unpacked(others))
+
+
+def _likeness_of_lanes(*lanes: np.ndarray) -> pa.Array:
     a, b = (whole.astype(np.int16).astype(np.float64) for whole in lanes)
     common = np.vecdot(a, b)
     either = np.maximum(np.vecdot(a, a) + np.vecdot(b, b) - common, 1)

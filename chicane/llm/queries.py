@@ -8,11 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chicane.llm.batches import map_tasks
+from chicane.llm.batches import in_small_batches, map_tasks
 from chicane.llm.byte_bpe import ByteBpe
 from chicane.llm.chat import format_conversations
-from chicane.llm.corpus import CONVERSATIONS, DOCUMENTS, tokenizer_file, whole_text
-from chicane.llm.fingerprints import likeness, with_fingerprints
+from chicane.llm.corpus import CONVERSATIONS, DOCUMENTS, tokenizer_file, whole_text, with_fields
+from chicane.llm.fingerprints import compared
 from chicane.llm.language_id import identify_languages, train_language_model
 from chicane.llm.packing import pack_pieces, shards_for, tokenize_into_pieces
 from chicane.llm.paragraph_dedup import remove_repeated_paragraphs
@@ -122,15 +122,15 @@ def revision_likeness(revisions: DataFrame) -> DataFrame:
 
     The wide fingerprints are reported by their SHA-256 digests.
     """
-    hashed = with_fingerprints(revisions, own="text", edited="edited_text", following="next_text")
-    return hashed.select(
+    texts = map(whole_text, ["text", "edited_text", "next_text"])
+    return with_fields(in_small_batches(revisions), compared(*texts)).select(
         "doc_id",
         F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
         F.sha2("edited_text", 256).alias("edited_sha256"),
-        F.sha2("own", 256).alias("fingerprint"),
-        F.sha2("edited", 256).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("own"), F.col("following")).alias("near_next"),
+        F.sha2(F.col("fingerprints")[0], 256).alias("fingerprint"),
+        F.sha2(F.col("fingerprints")[1], 256).alias("edited_fingerprint"),
+        F.col("likeness")[0].alias("near_edited"),
+        F.col("likeness")[1].alias("near_next"),
     )
 
 

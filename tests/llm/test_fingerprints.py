@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chicane.llm.fingerprints import FINGERPRINT_BYTES, likeness, updated, with_fingerprints
-from tests.llm.support import by_id, documents, prose, with_clashing_columns
+from chicane.llm.queries import revision_likeness
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import frame, values
 
 
@@ -39,6 +40,26 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     assert found[0][1] == 1
 
 
+def test_revisions_are_hashed_and_compared_in_one_python_pass(spark, capsys):
+    texts = [*ODD_TEXTS, "a\nb\nc", "a\nb\nd", "c\nb\na"]
+    rows = [(i, *triple) for i, triple in enumerate(zip(texts, texts[1:], texts[2:]))]
+    schema = "doc_id bigint, text string, edited_text string, next_text string"
+    revisions = with_clashing_columns(frame(spark, schema, rows)).withColumn("likeness", F.lit(0))
+    expected = with_fingerprints(revisions, a="text", b="edited_text", c="next_text").select(
+        "doc_id",
+        F.sha2("a", 256).alias("fingerprint"),
+        F.sha2("b", 256).alias("edited_fingerprint"),
+        likeness(F.col("a"), F.col("b")).alias("near_edited"),
+        likeness(F.col("a"), F.col("c")).alias("near_next"),
+    )
+
+    found = revision_likeness(revisions)
+
+    assert by_id(found.select(expected.columns)) == by_id(expected)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_repeated_rows_and_empty_table(spark):
     first, second = values(with_fingerprints(documents(spark, [(None, "a")] * 2)), "fingerprint")
     assert first == second
