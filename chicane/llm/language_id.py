@@ -55,7 +55,8 @@ def train_language_model(
         words = store(per_batch.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
         grams = store(_gram_counts(words, max_gram))
         counts = grams.unionByName(words.withColumn("order", F.lit(WHOLE_WORD)))
-        totals = counts.groupBy("lang", "order").agg(F.sum("n").alias("total"))
+        # Spark knows the size of stored totals, and need not shuffle the vocabulary to so few keys.
+        totals = store(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")))
         share = F.col("n") / F.col("total")
         entries = store(
             lookup_join(counts, totals, ["lang", "order"], "inner")
