@@ -81,3 +81,11 @@ def test_a_saved_sparse_forest_scores_missing_and_unseen_values_as_before(starte
     odd = starters.replace("3", "unseen", "team").replace(1.0, None, "grid")
     assert loaded.n_trees == 3
     assert chances(odd, loaded) == chances(odd, model)
+
+
+def test_a_run_picks_with_a_forest_that_spark_could_not_hold(spark, championship, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_DENSE_NODES", 0)
+    monkeypatch.setattr(classifiers, "BYTES_PER_NODE", 2**40)
+    picks = timing_to_picks(spark, championship, replace(SHORT_RUN, top_k=1))
+    events = values(normalize_entry_sheets(spark, championship), "series_id", "event_code")
+    assert values(picks, "series_id", "event_code") == sorted(set(events))
