@@ -89,3 +89,9 @@ def test_a_run_picks_with_a_forest_that_spark_could_not_hold(spark, championship
     picks = timing_to_picks(spark, championship, replace(SHORT_RUN, top_k=1))
     events = values(normalize_entry_sheets(spark, championship), "series_id", "event_code")
     assert values(picks, "series_id", "event_code") == sorted(set(events))
+
+
+def test_sampled_sparse_boosting_learns_and_is_repeatable(starters, fit):
+    first, second = (fit("boost_sampled", {"maxIter": 2, "maxDepth": 3}) for _ in range(2))
+    assert chances(starters, first) == chances(starters, second)
+    assert auc(starters, first) > 0.75
