@@ -95,3 +95,12 @@ def test_sampled_sparse_boosting_learns_and_is_repeatable(starters, fit):
     first, second = (fit("boost_sampled", {"maxIter": 2, "maxDepth": 3}) for _ in range(2))
     assert chances(starters, first) == chances(starters, second)
     assert auc(starters, first) > 0.75
+
+
+def test_a_sparse_forest_grows_until_no_split_gains(starters, fit):
+    model = fit(FOREST, {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": "all"})
+    scored = score(starters, [model], starters.columns).toPandas()
+    alike = scored.groupby(["grid", "pace", "team"]).is_winner.transform("nunique") == 1
+    missed = scored[alike & ((scored.y_proba > 0.5) != (scored.is_winner == 1))]
+    # These lie in two nodes where every split leaves half winners on both sides.
+    assert sorted(missed.result_id) == [74, 282, 402, 517, 663, 875]
