@@ -104,3 +104,18 @@ def test_a_sparse_forest_grows_until_no_split_gains(starters, fit):
     missed = scored[alike & ((scored.y_proba > 0.5) != (scored.is_winner == 1))]
     # These lie in two nodes where every split leaves half winners on both sides.
     assert sorted(missed.result_id) == [74, 282, 402, 517, 663, 875]
+
+
+@pytest.fixture(scope="module")
+def sparse_run(spark, championship, tmp_path_factory):
+    """The folder and leaderboard of a training for whose dense matrix there is no room."""
+    run_dir = str(tmp_path_factory.mktemp("sparse_run"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(classifiers, "MAX_DENSE_CELLS", 0)
+        patch.setattr(classifiers, "MAX_TREE_PARTITION_BYTES", 0)
+        return run_dir, train_models(stored_features(spark, championship), run_dir, SHORT_RUN)
+
+
+def test_saved_sparse_models_find_the_winners_of_the_holdout(spark, sparse_run):
+    areas = values(evaluate_models(spark, sparse_run[0]), "roc_auc")
+    assert len(areas) == 5 and min(areas) > 0.7
