@@ -119,3 +119,10 @@ def sparse_run(spark, championship, tmp_path_factory):
 def test_saved_sparse_models_find_the_winners_of_the_holdout(spark, sparse_run):
     areas = values(evaluate_models(spark, sparse_run[0]), "roc_auc")
     assert len(areas) == 5 and min(areas) > 0.7
+
+
+def test_sparse_models_score_every_sheet_entry(spark, championship, sparse_run):
+    entries = normalize_entry_sheets(spark, championship)
+    report = predict_entries(entries, sparse_run[0], SHORT_RUN).collect()
+    assert sorted(row.entry_id for row in report) == values(entries, "entry_id")
+    assert all(0 <= row[f"proba_{name}"] <= 1 for row in report for name in TREE_MODELS)
