@@ -126,3 +126,11 @@ def test_sparse_models_score_every_sheet_entry(spark, championship, sparse_run):
     report = predict_entries(entries, sparse_run[0], SHORT_RUN).collect()
     assert sorted(row.entry_id for row in report) == values(entries, "entry_id")
     assert all(0 <= row[f"proba_{name}"] <= 1 for row in report for name in TREE_MODELS)
+
+
+def test_sparse_models_score_sheet_files(spark, sparse_run, tmp_path):
+    sheet = {"file_path": "data/inference/2025_1.csv", "file_text": "POS\n8\n1\nPL"}
+    files = input_rows(spark, RAW_FILES, [sheet])
+    report = predict_sheet_files(files, sparse_run[0], str(tmp_path), SHORT_RUN).collect()
+    assert sorted(row.record_no for row in report) == [1, 2, 3]
+    assert all(0 <= row[f"proba_{name}"] <= 1 for row in report for name in TREE_MODELS)
