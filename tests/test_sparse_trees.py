@@ -134,3 +134,8 @@ def test_sparse_models_score_sheet_files(spark, sparse_run, tmp_path):
     report = predict_sheet_files(files, sparse_run[0], str(tmp_path), SHORT_RUN).collect()
     assert sorted(row.record_no for row in report) == [1, 2, 3]
     assert all(0 <= row[f"proba_{name}"] <= 1 for row in report for name in TREE_MODELS)
+
+
+def test_the_training_job_calibrates_all_sparse_models(sparse_run):
+    calibrated = dict(values(sparse_run[1], "model_name", "calibrated"))
+    assert calibrated == {name: name in TREE_MODELS for name in CLASSIFIERS}
