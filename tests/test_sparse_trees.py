@@ -139,3 +139,10 @@ def test_sparse_models_score_sheet_files(spark, sparse_run, tmp_path):
 def test_the_training_job_calibrates_all_sparse_models(sparse_run):
     calibrated = dict(values(sparse_run[1], "model_name", "calibrated"))
     assert calibrated == {name: name in TREE_MODELS for name in CLASSIFIERS}
+
+
+def test_sparse_leafwise_trees_are_those_of_the_dense_booster(starters, fit):
+    params = {"maxIter": 2, "maxLeaves": 7, "subsamplingRate": 1, "featureShare": 1}
+    model, expected = fit(LEAFY, params), chances(starters, fit(LEAFY, params, dense=True))
+    assert chances(starters, model) == pytest.approx(expected, abs=1e-9)
+    assert model.classifier.max_leaves == 7
