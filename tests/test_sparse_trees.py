@@ -146,3 +146,9 @@ def test_sparse_leafwise_trees_are_those_of_the_dense_booster(starters, fit):
     model, expected = fit(LEAFY, params), chances(starters, fit(LEAFY, params, dense=True))
     assert chances(starters, model) == pytest.approx(expected, abs=1e-9)
     assert model.classifier.max_leaves == 7
+
+
+def test_sparse_boosting_takes_the_steps_of_spark_also_past_a_checkpoint(starters, fit):
+    params = {"maxIter": 11, "maxDepth": 2}
+    expected = chances(starters, fit("boost_long", params, dense=True))
+    assert chances(starters, fit("boost_long", params)) == pytest.approx(expected, abs=1e-9)
