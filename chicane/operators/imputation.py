@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chicane.keys import SESSION
-from chicane.operators.frames import aggregate, require_columns
+from chicane.operators.frames import aggregate, require_columns, with_absent_as_null
 from chicane.operators.grouping import Grouped, group_rows, quantile, with_group_rows
-from chicane.operators.identity import laps_by_session
+from chicane.operators.identity import (
+    LAP_IDENTITY_TYPES,
+    SESSION_HASH,
+    laps_by_session,
+    named_by_car,
+)
 from chicane.operators.slicing import OrderStatistic
 from chicane.sources.tables import LAP_DURATIONS, LAP_MEASURES, RESULT_DURATIONS, RESULT_MEASURES
 
@@ -48,38 +53,56 @@ def impute_laps(laps: DataFrame, results: DataFrame, exclude: Sequence[str] = ()
     """Name laps by their car number and fill their times and measures, but for ``exclude``."""
     require_columns(results, ["abbreviation", "driver_number"], "results")
     columns = _without(FILLABLE_LAP_COLUMNS, exclude)
-    return fill_with_medians(laps_by_session(laps, results), columns)
+    return fill_with_medians(laps_by_session(laps, results), columns).drop(SESSION_HASH)
 
 
 def column_fill_report(
-    named: DataFrame, table_kind: str, keys: Sequence[str] = SESSION, exclude: Sequence[str] = ()
+    rows: DataFrame,
+    table_kind: str,
+    keys: Sequence[str] = SESSION,
+    exclude: Sequence[str] = (),
+    named_by: DataFrame | None = None,
 ) -> DataFrame:
     """Per session and fillable ``column_name``: its rows, the unnamed ones and ``FILL_COUNTS``.
 
-    ``named`` are the rows before filling. Counts decide which median exists, so none is computed.
+    ``rows`` are the rows before filling. Counts decide which median exists, so none is computed.
+    Laps that are yet to be ``named_by`` results are counted per car, and only the counts joined.
     """
     fillable = FILLABLE_LAP_COLUMNS if table_kind == "laps" else FILLABLE_RESULT_COLUMNS
-    columns = [name for name in _without(fillable, exclude) if name in named.columns]
-    present = ", ".join(f"'{name}', count({name})" for name in columns)
-    counts = {"n": "count(*)", "present": f"CAST(map({present}) AS map<string, bigint>)"}
-    drivers = aggregate(named, [*keys, "abbreviation"], counts).selectExpr(
-        "*", "explode_outer(present) AS (column_name, n_present)"
+    columns = [name for name in _without(fillable, exclude) if name in rows.columns]
+    counts = {"n": "count(*)", **{f"n_{name}": f"count({name})" for name in columns}}
+    if named_by is not None:
+        laps = with_absent_as_null(rows, LAP_IDENTITY_TYPES)
+        rows = named_by_car(aggregate(laps, [*keys, "driver_number"], counts), named_by)
+        counts = {name: f"sum({name})" for name in counts}
+    drivers = aggregate(rows, [*keys, "abbreviation"], counts)
+    cells = ", ".join(
+        f"struct('{name}', sum(n - n_{name}), sum(if(n_{name} = 0, n, 0)))" for name in columns
     )
-    without_own = "sum(if(n_present = 0, n, 0))"
+    kind = "array<struct<column_name: string, missing: bigint, without_own: bigint>>"
     figures = {
         "n_rows": "sum(n)",
         "n_unnamed": "sum(if(abbreviation IS NULL, n, 0))",
-        "n_missing": "coalesce(sum(n - n_present), 0)",
-        "n_by_driver": "sum(if(n_present > 0, n - n_present, 0))",
-        "n_by_session": f"if(sum(n_present) > 0, {without_own}, 0)",
-        "n_left": f"if(sum(n_present) > 0, 0, {without_own})",
+        "cells": f"CAST(array({cells}) AS {kind})",
     }
-    return aggregate(drivers, [*keys, "column_name"], figures)
+    by_column = aggregate(drivers, keys, figures).selectExpr("*", "inline_outer(cells)")
+    return by_column.selectExpr(
+        *keys,
+        "column_name",
+        "n_rows",
+        "n_unnamed",
+        "coalesce(missing, 0) AS n_missing",
+        "coalesce(missing - without_own, 0) AS n_by_driver",
+        "if(missing < n_rows, without_own, 0) AS n_by_session",
+        "if(missing = n_rows, without_own, 0) AS n_left",
+    )
 
 
-def fill_report(named: DataFrame, table_kind: str, exclude: Sequence[str] = ()) -> DataFrame:
+def fill_report(
+    rows: DataFrame, table_kind: str, exclude: Sequence[str] = (), named_by: DataFrame | None = None
+) -> DataFrame:
     """The ``column_fill_report`` added up per session."""
-    by_column = column_fill_report(named, table_kind, exclude=exclude)
+    by_column = column_fill_report(rows, table_kind, exclude=exclude, named_by=named_by)
     return by_column.groupBy(*SESSION, F.lit(table_kind).alias("table_kind")).agg(
         *(F.max(name).alias(name) for name in ("n_rows", "n_unnamed")),
         *(F.sum(name).alias(name) for name in FILL_COUNTS),
@@ -88,8 +111,9 @@ def fill_report(named: DataFrame, table_kind: str, exclude: Sequence[str] = ())
 
 def _medians_within_tasks(keys: list[str], columns: list[str], rows: DataFrame) -> DataFrame:
     """For sessions that fit in a task. All windows share one shuffle and one sort."""
+    placed_by = [SESSION_HASH] if SESSION_HASH in keys else keys
     return (
-        Grouped.of_small_groups(rows.repartition(*keys), [*keys, "abbreviation"])
+        Grouped.of_small_groups(rows.repartition(*placed_by), [*keys, "abbreviation"])
         .with_figures(_own_medians(columns))
         .regroup(keys)
         .with_figures({f"_lacked_{name}": f"bool_or(_own_{name} IS NULL)" for name in columns})
