@@ -148,3 +148,13 @@ def test_sheets_get_exactly_the_training_features(spark):
         ("season", None),
         ("q_best_lap_s", 80.5),
     ]
+
+
+def test_medians_of_many_long_features_need_no_join_of_their_cells(spark, configure, capsys):
+    configure("spark.chicane.maxGroupRows", 2)
+    names = [f"x{number}" for number in range(20)]
+    train = spark.range(4).selectExpr(*(f"id + {name[1:]} AS {name}" for name in names))
+    statistics = feature_statistics.numeric_statistics(train, names)
+    statistics.explain()
+    assert "LeftAnti" not in capsys.readouterr().out
+    assert values(statistics, "fill_value") == [number + 1.5 for number in range(20)]
