@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from chicane.queries import features
+from chicane.queries import features, laps
 from tests.support import data_dir
 
 
@@ -29,3 +29,10 @@ def test_naming_and_filling_laps_share_one_shuffle_of_them(spark, configure, wri
     [plan] = [plan for plan, _ in writes if "Window" in plan and "lap_id" in plan]
     shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*)", plan)
     assert len([keys for keys in shuffle_keys if not re.search("abbreviation|_car_", keys)]) == 1
+
+
+def test_typed_laps_are_written_by_season_without_a_sort(spark, writes):
+    typed = laps.clean_laps(spark, data_dir("sf0.001"))
+    [(plan, open_files)] = writes
+    assert "Exchange" not in plan and open_files > typed.select("season").distinct().count()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
