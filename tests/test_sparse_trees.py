@@ -3,7 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from chicane.models import classifiers
+from chicane.models import classifiers, sparse_trees, winner_model
 from chicane.models.classifiers import CLASSIFIERS, FOREST, LEAFY
 from chicane.models.preparation import Preparation
 from chicane.models.tree_ensemble import TreeEnsemble
@@ -152,3 +152,15 @@ def test_sparse_boosting_takes_the_steps_of_spark_also_past_a_checkpoint(starter
     params = {"maxIter": 11, "maxDepth": 2}
     expected = chances(starters, fit("boost_long", params, dense=True))
     assert chances(starters, fit("boost_long", params)) == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_forest_is_refused_only_if_its_real_nodes_exceed_the_heap(fit, monkeypatch):
+    def fit_within(n_bytes):
+        for module in (winner_model, sparse_trees):
+            monkeypatch.setattr(module, "heap_bytes", lambda _: n_bytes, raising=False)
+        return fit(FOREST, {"numTrees": 2, "maxDepth": 7})
+
+    n_bytes = sum(tree.nbytes for tree in fit_within(2**30).classifier.trees)
+    assert fit_within(n_bytes).n_trees == 2
+    with pytest.raises(ValueError, match="spark.driver.memory"):
+        fit_within(n_bytes - 1)
