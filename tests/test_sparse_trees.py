@@ -15,8 +15,9 @@ from chicane.plans.inference import predict_entries, predict_sheet_files
 from chicane.plans.training import train_models
 from chicane.queries.models import timing_to_picks
 from chicane.queries.preparation import normalize_entry_sheets, stored_features
-from chicane.runtime import materialize
+from chicane.runtime import materialize, shared_folder
 from chicane.settings import TREE_MODELS, Settings
+from chicane.sources.folders import Folder
 from chicane.sources.tables import RAW_FILES
 from tests.support import frame, input_rows, roc_auc, values
 
@@ -164,3 +165,21 @@ def test_a_forest_is_refused_only_if_its_real_nodes_exceed_the_heap(fit, monkeyp
     assert fit_within(n_bytes).n_trees == 2
     with pytest.raises(ValueError, match="spark.driver.memory"):
         fit_within(n_bytes - 1)
+
+
+def test_boosting_keeps_one_checkpoint_at_a_time_and_leaves_none(spark, starters, monkeypatch):
+    shared_folder(spark)
+    checkpoints = Folder(spark, spark.sparkContext.getCheckpointDir())
+    others, counts, grow = set(checkpoints.subfolders()), [], sparse_trees._grow
+
+    def counting(*arguments):
+        trees = grow(*arguments)
+        counts.append(len(set(checkpoints.subfolders()) - others))
+        return trees
+
+    monkeypatch.setattr(sparse_trees, "ROUNDS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(sparse_trees, "_grow", counting)
+    rows = starters.selectExpr("array(grid, pace) AS features", "is_winner AS label", "1 AS weight")
+    sparse_trees.fit_boosted(rows, [], {"seed": 1, "maxIter": 3, "maxDepth": 1, "stepSize": 0.1})
+    assert counts == [1, 1, 1]
+    assert set(checkpoints.subfolders()) <= others
