@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import StorageLevel
 
 from chicane.models import classifiers, sparse_trees, winner_model
 from chicane.models.classifiers import CLASSIFIERS, FOREST, LEAFY
@@ -183,3 +184,11 @@ def test_boosting_keeps_one_checkpoint_at_a_time_and_leaves_none(spark, starters
     sparse_trees.fit_boosted(rows, [], {"seed": 1, "maxIter": 3, "maxDepth": 1, "stepSize": 0.1})
     assert counts == [1, 1, 1]
     assert set(checkpoints.subfolders()) <= others
+
+
+def test_leafwise_rounds_come_out_the_same_without_their_cache(starters, fit, monkeypatch):
+    params = {"maxIter": 5, "maxLeaves": 3}
+    expected = chances(starters, fit(LEAFY, params))
+    monkeypatch.setattr(sparse_trees, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(sparse_trees, "BLOCK_STORAGE", StorageLevel.NONE)
+    assert chances(starters, fit(LEAFY, params)) == expected
