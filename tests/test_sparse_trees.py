@@ -11,6 +11,7 @@ from chicane.models.tree_ensemble import TreeEnsemble
 from chicane.models.winner_model import fit_models, load_models, save_models, score
 from chicane.operators.labels import FeatureRoles
 from chicane.operators.splits import ClassBalance
+from chicane.plans import inference
 from chicane.plans.evaluation import evaluate_models
 from chicane.plans.inference import predict_entries, predict_sheet_files
 from chicane.plans.training import train_models
@@ -192,3 +193,20 @@ def test_leafwise_rounds_come_out_the_same_without_their_cache(starters, fit, mo
     monkeypatch.setattr(sparse_trees, "ROUNDS_PER_CHECKPOINT", 2)
     monkeypatch.setattr(sparse_trees, "BLOCK_STORAGE", StorageLevel.NONE)
     assert chances(starters, fit(LEAFY, params)) == expected
+
+
+def test_sheet_files_are_decoded_a_few_at_a_time(spark, sparse_run, folder, monkeypatch):
+    sheet = {"file_path": "data/inference/2025_1.csv", "file_text": "POS\n8\n1"}
+    files = materialize(input_rows(spark, RAW_FILES, [sheet]))
+    setting, batch_sizes = "spark.sql.parquet.columnarReaderBatchSize", []
+    usual = spark.conf.get(setting)
+
+    def watched(rows):
+        if set(files.inputFiles()) & set(rows.inputFiles()):
+            batch_sizes.append(int(spark.conf.get(setting)))
+        return materialize(rows)
+
+    monkeypatch.setattr(inference, "materialize", watched)
+    assert predict_sheet_files(files, sparse_run[0], folder.path, SHORT_RUN).count() == 2
+    assert batch_sizes == [32]
+    assert spark.conf.get(setting) == usual
