@@ -1,12 +1,13 @@
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 
 from chicane.models import classifiers, sparse_trees, winner_model
 from chicane.models.classifiers import CLASSIFIERS, FOREST, LEAFY
-from chicane.models.preparation import Preparation
+from chicane.models.preparation import COMPACT_VECTOR, Preparation
 from chicane.models.tree_ensemble import TreeEnsemble
 from chicane.models.winner_model import fit_models, load_models, save_models, score
 from chicane.operators.labels import FeatureRoles
@@ -210,3 +211,49 @@ def test_sheet_files_are_decoded_a_few_at_a_time(spark, sparse_run, folder, monk
     assert predict_sheet_files(files, sparse_run[0], folder.path, SHORT_RUN).count() == 2
     assert batch_sizes == [32]
     assert spark.conf.get(setting) == usual
+
+
+def test_fits_side_by_side_bin_their_rows_once_and_grow_the_same_trees(
+    starters, preparation, monkeypatch
+):
+    overrides = {**SHORT_RUN.params, "boost_long": {"maxIter": 2, "maxDepth": 2, "maxBins": 4}}
+    balance, binned, made = ClassBalance.of(starters), sparse_trees._binned, []
+
+    def watched(rows, n_categories, max_bins):
+        blocks, layout = binned(rows, n_categories, max_bins)
+        made.append((max_bins, blocks))
+        return blocks, layout
+
+    with monkeypatch.context() as patch:
+        patch.setattr(classifiers, "MAX_DENSE_CELLS", 0)
+        patch.setattr(sparse_trees, "_binned", watched)
+        models = fit_models(starters, preparation, overrides, 42, balance)
+    assert sorted(max_bins for max_bins, _ in made) == [4, 32]
+    assert not any(blocks.cache.is_cached for _, blocks in made)
+
+    vectors = preparation.with_vectors(starters).repartition(1).sortWithinPartitions("result_id")
+    for model in models:
+        kind = CLASSIFIERS[model.name]
+        rows = vectors.select(COMPACT_VECTOR, "is_winner", kind.weight(balance))
+        rows = rows.toDF("features", "label", "weight")
+        alone = kind.sparse_fit(rows, [12], {"seed": 42, **model.params})
+        assert np.array_equal(np.concatenate(model.classifier.trees), np.concatenate(alone.trees))
+
+
+def test_boosting_caches_a_large_partition_compactly_and_in_small_pieces(spark, monkeypatch):
+    cached, persist = [], RDD.persist
+
+    def measured(rdd, level):
+        cached.append(persist(rdd, level).map(lambda item: len(pickle.dumps(item))).collect())
+        return rdd
+
+    monkeypatch.setattr(RDD, "persist", measured)
+    features = "concat(array(id % 1000), transform(sequence(2, 41), n -> id % n))"
+    rows = spark.range(20_000, numPartitions=1).selectExpr(
+        f"{features} AS features", "int(id % 1000 = 700) AS label", "1D AS weight"
+    )
+    params = {"seed": 1, "maxIter": 2, "maxDepth": 1, "stepSize": 0.1}
+    root = sparse_trees.fit_boosted(rows, [1000], params).trees[0][0]
+    assert (root["column"], root["threshold"]) == (0, 700)
+    assert max(map(max, cached)) < 512 * 1024
+    assert max(map(sum, cached)) < 20_000 * 80
