@@ -4,13 +4,14 @@ import csv
 import json
 from dataclasses import asdict, replace
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from chicane.models.classifiers import CLASSIFIERS, FOREST, LOGISTIC
 from chicane.models.winner_model import load_models
-from chicane.plans import end_to_end
+from chicane.plans import end_to_end, inference
 from chicane.plans.evaluation import evaluate_models
 from chicane.plans.feature_store import FeatureStore
 from chicane.plans.inference import predict_entries, predict_sheet_files
@@ -85,6 +86,19 @@ def test_inference_fuses_ranks_with_the_validation_weights(spark, championship,
     assert np.allclose(report.proba_ensemble, fused, rtol=1e-12)
 
 
+def test_inference_joins_one_weight_per_model_but_reports_each_event(spark, championship, run_dir):
+    entries = normalize_entry_sheets(spark, championship)
+    with patch.object(inference, "prediction_report", wraps=inference.prediction_report) as fusing:
+        predict_entries(entries, run_dir, SETTINGS)
+    joined = values(fusing.call_args.args[1], "model_name", "weight")
+    assert [name for name, _ in joined] == [LOGISTIC, FOREST]
+    written = OutputTable.open(spark, f"{run_dir}/events/weights").read().collect()
+    by_event = {(row.series_id, row.event_code): row.weights for row in written}
+    assert len(by_event) == len(written)
+    for event in values(entries, "series_id", "event_code"):
+        assert by_event[event] == dict(joined)
+
+
 def test_inference_takes_an_event_override_and_an_allow_list(spark, championship, run_dir):
     entries = normalize_entry_sheets(spark, championship).where("series_id = 1")
     settings = replace(SETTINGS.only(LOGISTIC), ensemble_mode="mean")
